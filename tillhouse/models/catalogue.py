@@ -1,0 +1,86 @@
+"""Filing unclassified products under a sub-category, from the words of their names.
+
+The classifier is naive Bayes over word counts, with each word weighted by how well it separates
+labels: "skillet" decides, "deluxe" hardly counts. The model is itself a table, joined to the
+names, so the vocabulary can be of any size.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillhouse.sources.inputs import read_clean
+from tillhouse.sources.workspace import materialize
+
+# A word's label counts are smoothed as if it had also been seen on this many random products.
+_SMOOTHING = 5
+
+
+def most_frequent(counted: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key, the non-null value with the highest ``count``, ties to the smallest; else null."""
+    candidate = F.when(F.col(value).isNotNull(), F.struct(-F.col("count"), value))
+    return counted.groupBy(key).agg(F.min(candidate)[value].alias(value))
+
+
+def product_labels(silver: DataFrame, column: str) -> DataFrame:
+    """Every product with the ``label`` that most of its lines carry in a column, if any does."""
+    counted = silver.groupBy("product_name", F.col(column).alias("label")).count()
+    return most_frequent(counted, "product_name", "label")
+
+
+def _words(products: DataFrame) -> DataFrame:
+    words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return products.withColumn("word", F.explode(F.array_distinct(words)))
+
+
+def classify_names(training: DataFrame, products: DataFrame) -> DataFrame:
+    """``products`` with a ``predicted`` label, learned from the names and labels of ``training``.
+
+    A name without a known word gets the most common label.
+    """
+    labels = materialize(training.groupBy("label").agg(F.count("*").alias("label_count")))
+    commonest = F.min(F.struct(-F.col("label_count"), "label"))["label"]
+    total, fallback = labels.agg(F.sum("label_count"), commonest).first()
+
+    # The chance that two products with this word have the same label.
+    word, count = Window.partitionBy("word"), F.col("count")
+    seen = F.sum(count).over(word).cast("double")
+    purity = (F.sum(count * (count - 1.0)).over(word) + 0.5) / (seen * (seen - 1) + 1)
+    lift = F.log1p(count * F.lit(total) / (F.col("label_count") * _SMOOTHING))
+    evidence = materialize(
+        _words(training)
+        .groupBy("word", "label")
+        .count()
+        .join(labels, "label")
+        # Whole numbers add up to the same score in any order.
+        .select("word", "label", F.ceil(purity * lift * 1e6).alias("points"))
+    )
+    best = (
+        _words(products.select("product_name"))
+        .join(evidence, "word")
+        .groupBy("product_name", "label")
+        .agg(F.sum("points").alias("count"))
+        .transform(most_frequent, "product_name", "label")
+        .toDF("product_name", "predicted")
+    )
+    predicted = F.coalesce("predicted", F.lit(fallback))
+    return products.join(best, "product_name", "left").withColumn("predicted", predicted)
+
+
+def predict_subcategories(silver: DataFrame) -> DataFrame:
+    """A predicted sub-category for every unlabelled product and for a held-out fifth of the rest.
+
+    Products are held out by the length of their name, which a rerun or new data cannot change.
+    """
+    products = materialize(product_labels(silver, "product_sub_category"))
+    role = (
+        F.when(F.isnull("label"), "unlabelled")
+        .when(F.length("product_name") % 5 == 0, "test")
+        .otherwise("train")
+    )
+    products = products.select("product_name", role.alias("role"), "label")
+    return classify_names(products.where("role = 'train'"), products.where("role != 'train'"))
+
+
+def subcategory_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the sub-category of unclassified products, so their sales leave the null group."""
+    return predict_subcategories(read_clean(spark, data_dir))
