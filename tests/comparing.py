@@ -6,6 +6,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillhouse.specs import sql_for
+
 INPUT_TABLES = (
     "bronze_lines",
     "csv_lines",
@@ -36,6 +38,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def over_silver(data_dir: str, select: str) -> list[tuple]:
+    """The rows of a DuckDB statement over ``silver``, the clean lines of a data folder."""
+    return duck(data_dir).sql(f"WITH {sql_for('from_bronze')} {select}").fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(cell) for cell in row if not isinstance(cell, float)]
     return exact, [f"{cell + 0.0:.6f}" for cell in row if isinstance(cell, float)]

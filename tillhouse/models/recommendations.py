@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.models.catalogue import product_labels
+from tillhouse.models.subcategories import product_labels
 from tillhouse.operators.ranking import top_per_group, with_running_totals
 from tillhouse.sources.inputs import read_clean
 from tillhouse.sources.workspace import materialize

@@ -15,7 +15,9 @@ from tillhouse.sources.workspace import materialize
 BINS = 2**17
 
 # A value that lies on a limit stays. This relative slack keeps binary noise from deciding that.
-_SLACK = 1e-12
+_SLACK = 1e-13
+
+_OUTCOME = "low double, high double, steps int, settled boolean, kept_count long, kept_mean double"
 
 
 def clip_outliers(
@@ -71,12 +73,8 @@ def _bin_moments(values: DataFrame, intervals: DataFrame, bins: int) -> DataFram
     )
 
 
-_OUTCOME = "low double, high double, steps int, settled boolean, kept_count long, kept_mean double"
-
-
 def _step_player(sigmas: float):
     """The task that plays steps on one group's bins. As a closure it is shipped by value."""
-    reach_in_sigmas = sigmas * (1 + _SLACK)
 
     def play(table):
         import numpy as np
@@ -91,7 +89,8 @@ def _step_player(sigmas: float):
             mean = edge[0] + (n * (edge - edge[0]) + offsets).sum() / n.sum()
             shift = edge - mean
             variance = (squares + 2 * shift * offsets + n * shift**2).sum() / n.sum()
-            reach = reach_in_sigmas * np.sqrt(max(variance, 0.0))
+            reach = sigmas * np.sqrt(max(variance, 0.0))
+            reach += (reach + abs(mean)) * _SLACK
             low, high = max(least[0], mean - reach), min(greatest[-1], mean + reach)
             inside = (least >= low) & (greatest <= high)
             settled = bool(inside.all())

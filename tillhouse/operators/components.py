@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node merges into the neighbour, or itself, with the smallest hash. The graph
-shrinks by a constant factor on average, so even a long chain takes a logarithmic number of passes,
-and a hub's edges are reduced map-side rather than gathered in one task.
+In each pass every task joins up the edges that it happens to hold, and every node merges into the
+node with the smallest hash that any task has connected it to. That is at least as good as merging
+with a direct neighbour, which already shrinks a graph by a constant factor on average. So even a
+long chain takes a logarithmic number of passes, and a hub's edges are never gathered in one task.
 """
 
 from itertools import count
@@ -12,31 +13,74 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.workspace import materialize
 
+# A task joins up about this many edges at a time, which bounds its memory.
+EDGES_AT_ONCE = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected edges (``a``, ``b``) with a ``component``: one of its nodes."""
+
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
+    """Each ``node`` of undirected bigint edges (``a``, ``b``), with a node of its ``component``."""
     merges = []
     for attempt in count():
-        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        nearest = F.min_by("neighbour", F.xxhash64(F.lit(attempt), "neighbour"))
-        stays = F.xxhash64(F.lit(attempt), "node") < F.xxhash64(F.lit(attempt), nearest)
-        target = F.when(stays, F.col("node")).otherwise(nearest)
-        merge = materialize(both_ways.groupBy("node").agg(target.alias("component")))
+        hashed = edges.selectExpr("a", "b", f"xxhash64({attempt}, a)", f"xxhash64({attempt}, b)")
+        stars = materialize(
+            hashed.mapInArrow(_star_maker(edges_at_once), "node long, root long, priority long")
+        )
+        merge = stars.groupBy("node").agg(
+            F.min_by("root", "priority").alias("component"),
+            F.expr("min(root) != max(root) AS is_shared"),
+        )
+        if merge.where("is_shared").isEmpty():
+            break
+        merge = materialize(merge.drop("is_shared"))
         merges.append(merge)
-        edges = materialize(
-            edges.join(merge.toDF("a", "merged_a"), "a")
-            .join(merge.toDF("b", "merged_b"), "b")
-            .where("merged_a != merged_b")
-            .selectExpr("least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b")
+        edges = (
+            stars.join(merge.toDF("node", "a"), "node")
+            .join(merge.toDF("root", "b"), "root")
+            .where("a != b")
+            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()
         )
-        if edges.isEmpty():
-            break
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = merge.join(later, "component", "left").selectExpr(
+    labels = merge.drop("is_shared")
+    for earlier in reversed(merges):
+        labels = earlier.join(labels.toDF("component", "final"), "component", "left").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     return labels
+
+
+def _star_maker(edges_at_once: int):
+    """The task that links each node to the root of its local component.
+
+    As a closure it is shipped by value, so executors need not have this package installed.
+    """
+
+    def stars_of(table):
+        import numpy as np
+        import pyarrow as pa
+
+        a, b, hash_a, hash_b = (column.to_numpy() for column in table.columns)
+        hashes = np.concatenate([hash_a, hash_b])
+        # The hash of a bigint is a permutation, so this numbers the nodes in order of priority.
+        priority, first, ends = np.unique(hashes, return_index=True, return_inverse=True)
+        nodes, ends = np.concatenate([a, b])[first], ends.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        return pa.record_batch([nodes, nodes[root], priority[root]], ["node", "root", "priority"])
+
+    def make_stars(batches):
+        import pyarrow as pa
+
+        held = None
+        for batch in batches:
+            held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+            while held.num_rows > edges_at_once:
+                yield stars_of(held[:edges_at_once])
+                held = held[edges_at_once:]
+        if held is not None:
+            yield stars_of(held)
+
+    return make_stars

@@ -50,10 +50,12 @@ def profile_columns(table: DataFrame) -> DataFrame:
     """
     text = table.toDF(*(f"column_{index}" for index in range(len(table.columns))))
     cells = F.expr(f"array({', '.join(f'string({name})' for name in text.columns)})")
+    every_column = table.sparkSession.range(len(table.columns), numPartitions=1)
     return (
         text.select(F.posexplode(cells).alias("index", "value"))
         .groupBy("index", "value")
         .agg(F.count("*").alias("cells"))
+        .union(every_column.selectExpr("int(id)", "NULL", "0"))
         .groupBy("index")
         .agg(
             F.expr("sum(if(value IS NULL, cells, 0)) AS null_cells"),

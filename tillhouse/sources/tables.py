@@ -110,7 +110,7 @@ class PartitionedTable(Table):
 
     def read_partitions(self, folders: Collection[str]) -> DataFrame:
         """The rows stored in these folders; no other folder is scanned."""
-        return self.read().where(self._folder().isin(sorted(folders)))
+        return self.read().where(self._within(folders))
 
     def replace_partitions(self, rows: DataFrame, outdated: Collection[str] = ()) -> None:
         """Overwrite the folders that ``rows`` fall in, and leave other ``outdated`` ones empty."""
@@ -136,17 +136,21 @@ class PartitionedTable(Table):
         rows is deleted. Repeating the call changes nothing.
         """
         self.schema = rows.schema
+        stored = self.read()
         with cached(rows):
             keys = (rows if replaced_keys is None else replaced_keys).select(*key)
             if set(self.partition_by) <= set(key):
                 touched = self.partitions_of(keys)
             else:
-                outdated = join_null_safe(self.read(), keys, key, "semi")
+                outdated = join_null_safe(stored, keys, key, "semi")
                 touched = self.partitions_of(rows.unionByName(outdated))
-            kept = join_null_safe(self.read_partitions(touched), keys, key, "anti")
+            kept = join_null_safe(stored.where(self._within(touched)), keys, key, "anti")
             self.replace_partitions(rows.unionByName(kept), touched)
         return touched
 
+    def _within(self, folders: Collection[str]) -> Column:
+        return self._folder().isin(sorted(folders))
+
     def _folder(self) -> Column:
         template = "/".join(f"{header(name)}=%d" for name in self.partition_by)
         return F.format_string(template, *self.partition_by)

@@ -11,6 +11,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_sql(name: str) -> bool:
+    """Whether there is a statement of this name. Estimates and models have none."""
+    return name in _FILES
+
+
 def sql_for(name: str) -> str:
     """The complete statement that has this name."""
     text = _FILES[name].read_text(encoding="utf-8").strip()
