@@ -26,7 +26,7 @@ SHUFFLES = {
     "geo_rollup": 4,
     "monthly_growth": 2,
     "product_rolling_sales": 2,
-    "top_products_per_city": 5,
+    "top_products_per_city": 3,
     "best_seller_streaks": 3,
     "loss_lines_impact": 1,
     "discount_band_margin": 1,

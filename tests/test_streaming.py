@@ -11,24 +11,25 @@ from tillhouse.cli import main
 from tillhouse.sources.lake import Lake
 from tillhouse.specs import sql_for
 from tillhouse.streaming import corrections, ingest, totals
-from tillhouse.streaming.inbox import CORRECTIONS, DELIVERIES, wait_for
+from tillhouse.streaming.inbox import CORRECTIONS, DELIVERIES
+from tillhouse.streaming.running import wait_for
 
 STREAMS = {
     "stream_silver_ingest": (DELIVERIES, ingest.ingest_silver, lambda lake: lake.silver().read()),
     "stream_reject_monitor": (
         DELIVERIES,
         ingest.monitor_rejects,
-        lambda lake: ingest.reject_periods(lake).read().drop("year"),
+        lambda lake: lake.gold(ingest.REJECT_PERIODS).read(),
     ),
     "stream_daily_sales": (
         DELIVERIES,
         totals.keep_daily_sales,
-        lambda lake: totals.daily_sales(lake).read().drop("year"),
+        lambda lake: lake.gold(totals.DAILY_SALES).read(),
     ),
     "stream_monthly_top5": (
         DELIVERIES,
         totals.keep_best_sellers,
-        lambda lake: totals.live_best_sellers(lake).read(),
+        lambda lake: lake.gold(totals.LIVE_BEST_SELLERS).read(),
     ),
     "stream_kpis": (DELIVERIES, totals.keep_kpis, lambda lake: lake.gold(totals.LIVE_KPIS).read()),
     "stream_order_upsert": (
@@ -67,7 +68,7 @@ def test_a_day_closes_at_the_end_of_the_seventh_utc_day_after_it(spark, lake, se
     DELIVERIES.receive(lake, raw(spark, [on_time, late, late]))
     with setting("spark.sql.session.timeZone", "Asia/Tokyo"):
         main(["stream", "daily-sales", lake.base])
-    (day,) = totals.daily_sales(lake).read().collect()
+    (day,) = lake.gold(totals.DAILY_SALES).read().collect()
     assert (day.lines, day.late_lines) == (1, 1)
     assert_same_rows(lake.silver(totals.LATE_LINES).read().select("delivery_id").collect(), [(2,)])
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_index, month_start
 from tillhouse.functions.money import dollars, sum_cents, whole_cents
-from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.ranking import top_per_group, with_running_totals
 from tillhouse.plans.gold import MONTHLY_TOP5
 from tillhouse.sources.inputs import read_clean
@@ -16,12 +15,18 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 def city_best_sellers(silver: DataFrame, limit: int = 5) -> DataFrame:
     """The products with the most units in each city and year, with their share of its units."""
-    market = ["state", "city", "year"]
-    units = silver.groupBy(*market, "product_name").agg(F.sum("order_quantity").alias("quantity"))
-    best = top_per_group(units, market, [F.desc("quantity"), "product_name"], limit)
-    all_units = units.groupBy(*market).agg(F.sum("quantity").alias("market_units"))
-    return join_null_safe(best, all_units, market).selectExpr(
-        *market, "ranking", "product_name", "quantity", "quantity / market_units AS unit_share"
+    # As one struct, the key matches itself even with a null in it, and both sides of the join are
+    # partitioned by it already.
+    market = F.struct("state", "city", "year").alias("market")
+    units = (
+        silver.groupBy("state", "city", "year", "product_name")
+        .agg(F.sum("order_quantity").alias("quantity"))
+        .select(market, "product_name", "quantity")
+    )
+    best = top_per_group(units, ["market"], [F.desc("quantity"), "product_name"], limit)
+    all_units = units.groupBy("market").agg(F.sum("quantity").alias("market_units"))
+    return best.join(all_units, "market").selectExpr(
+        "market.*", "ranking", "product_name", "quantity", "quantity / market_units AS unit_share"
     )
 
 

@@ -18,7 +18,8 @@ from tillhouse.session import build_session
 from tillhouse.sources.exports import read_text_lines
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming import corrections, ingest, totals
-from tillhouse.streaming.inbox import CORRECTIONS, DELIVERIES, wait_for
+from tillhouse.streaming.inbox import CORRECTIONS, DELIVERIES
+from tillhouse.streaming.running import wait_for
 
 _DATE_STYLES = {style.name: style for style in (ISO, US, DOTTED)}
 _STREAMS = {

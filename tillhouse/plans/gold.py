@@ -8,7 +8,7 @@ Two measures are named "orders": the summary counts distinct orders, the segment
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,8 +70,10 @@ class GoldTable:
         """The table's rows from facts that are at least as fine as its keys."""
         aggregates = (_AGGREGATES[kind]().alias(name) for name, kind in self.measures.items())
         rows = facts.groupBy(*self.keys).agg(*aggregates)
-        if self.top is None:
-            return rows
+        return rows if self.top is None else self.leaders(rows)
+
+    def leaders(self, rows: DataFrame) -> DataFrame:
+        """The ``top`` rows for each value of the leading keys, with their ``ranking``."""
         *group, member = self.keys
         return top_per_group(rows, group, [F.desc(self.ranked_by), member], self.top)
 
@@ -191,39 +193,31 @@ def build_gold(
     run_concurrently(lake.spark, jobs)
 
 
-# The columns of the long form, and the gold columns that go under another name there.
-_LONG_FORM = (
-    "table_name",
-    "label",
-    "year",
-    "month",
-    "ranking",
-    "sales",
-    "profit",
-    "quantity",
-    "orders",
-    "customers",
-    "average_ticket",
-)
-_LONG_FORM_NAMES = {
-    "total_sales": "sales",
-    "total_profit": "profit",
-    "total_quantity": "quantity",
-    "cantidad_vendida": "quantity",
-    "units_sold": "quantity",
+# The columns of the long form, each with the other names that gold tables have for it.
+_LONG_FORM = {
+    "label": tuple(key for grain in _SHARED_GRAINS for key in grain if key not in MONTH),
+    "year": (),
+    "month": (),
+    "ranking": (),
+    "sales": ("total_sales",),
+    "profit": ("total_profit",),
+    "quantity": ("total_quantity", "cantidad_vendida", "units_sold"),
+    "orders": (),
+    "customers": (),
+    "average_ticket": (),
 }
 
 
-def read_gold_long_form(lake: Lake) -> DataFrame:
-    """All rows of the twelve stored tables under common columns; what a table lacks is null."""
+def read_gold_long_form(lake: Lake, tables: Sequence[GoldTable] = GOLD_TABLES) -> DataFrame:
+    """All stored rows of some tables under common columns; what a table lacks is null."""
+    rows = lake.read_together("gold", [table.name for table in tables])
 
-    def long_form(table: GoldTable) -> DataFrame:
-        labels = {key: "label" for key in table.keys if key not in MONTH}
-        renamed = table.read(lake).withColumnsRenamed(_LONG_FORM_NAMES | labels)
-        return renamed.withColumn("table_name", F.lit(table.name))
+    def common(column: str, synonyms: Sequence[str]) -> str:
+        present = [name for name in (column, *synonyms) if name in rows.columns]
+        values = [f"string({name})" for name in present] if column == "label" else present
+        return f"coalesce({', '.join([*values, 'NULL'])}) AS {column}"
 
-    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(stack, map(long_form, GOLD_TABLES)).select(*_LONG_FORM)
+    return rows.selectExpr("table_name", *(common(*column) for column in _LONG_FORM.items()))
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.schema import from_headers
 from tillhouse.sources.tables import PartitionedTable, Table
 from tillhouse.sources.workspace import new_folder
 
@@ -40,7 +43,7 @@ class Lake:
     def table(
         self, layer: str, name: str, partition_by: Sequence[str] = (), schema: str | None = None
     ) -> Table:
-        """The named table of a layer. Asking again gives the same object, which knows its schema."""
+        """The named table of a layer. Asking again gives the same object, with its schema."""
         path = f"{self.base}/{layer}/{name}.parquet"
         if partition_by and not isinstance(self._tables.get(path), PartitionedTable):
             self._tables[path] = PartitionedTable(self.spark, path, partition_by, schema)
@@ -59,3 +62,15 @@ class Lake:
     def state(self, name: str, **layout) -> Table:
         """A table in which a job remembers what it has done."""
         return self.table("state", name, **layout)
+
+    def read_together(self, layer: str, names: Sequence[str]) -> DataFrame:
+        """The rows of several unpartitioned tables in one scan, told apart by ``table_name``.
+
+        The result has the columns of all the tables; those that a row's table lacks are null.
+        """
+        tables = [self.table(layer, name) for name in names]
+        fields = {field.name: field for table in tables for field in table.stored_schema()}
+        reader = self.spark.read.schema(StructType(list(fields.values())))
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        table_name = F.substring_index(folder_and_file, ".parquet/", 1).alias("table_name")
+        return from_headers(reader.parquet(*(t.path for t in tables)).select(table_name, "*"))

@@ -35,14 +35,20 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now."""
-        if self.schema is None:
-            return from_headers(self.spark.read.parquet(self.path))
-        if not self.exists():
+        if self.schema is not None and not self.exists():
             return self.spark.createDataFrame([], self.schema).limit(0)
-        fields = [StructField(header(field.name), field.dataType) for field in self.schema]
-        stored = StructType(fields).toNullable()
+        stored = self.stored_schema()
         return from_headers(self.spark.read.schema(stored).parquet(self.path).to(stored))
 
+    def stored_schema(self) -> StructType:
+        """The columns under their headers. Appends may have added some to part of the files."""
+        if self.schema is not None:
+            fields = [StructField(header(field.name), field.dataType) for field in self.schema]
+            return StructType(fields).toNullable()
+        if not self.exists():
+            raise FileNotFoundError(f"The table has not been built yet: {self.path}")
+        return self.spark.read.parquet(self.path, mergeSchema=True).schema
+
     def overwrite(self, rows: DataFrame) -> "Table":
         """Replace everything that is stored, the version stamp included."""
         writer = self._writer(rows).option("partitionOverwriteMode", "static")

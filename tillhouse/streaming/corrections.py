@@ -11,7 +11,8 @@ from tillhouse.operators.rollups import MEASURES, as_facts, sums
 from tillhouse.schema import CORRECTION_LINE, MONTH
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import PartitionedTable, Table
-from tillhouse.streaming.inbox import CORRECTIONS, replay, start
+from tillhouse.streaming.inbox import CORRECTIONS, replay
+from tillhouse.streaming.running import start
 
 _VERSION = ("order_id", "issued_at", "correction_id")
 

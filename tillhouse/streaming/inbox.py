@@ -1,34 +1,19 @@
-"""The plumbing that all streams share: an inbox of arriving files, and starting and stopping.
+"""The folders into which uploads arrive, and replaying a recorded table through them."""
 
-Uploads may come late or again without any limit, so no stream here sets a watermark, which would
-drop them. Their state therefore grows with the lines seen and is kept in RocksDB, off the heap.
-"""
-
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schema import CORRECTION_SCHEMA, DELIVERY_SCHEMA
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Lake
+from tillhouse.streaming.running import wait_for
 
 MAX_BYTES_PER_BATCH = 16 * 2**30
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the stored keys costs a lookup on every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_settings_lock = Lock()
-
 StreamJob = Callable[[DataFrame, Lake], Sequence[StreamingQuery]]
 
 
@@ -58,45 +43,6 @@ DELIVERIES = Inbox("delivery_lines", DELIVERY_SCHEMA, "received_at")
 CORRECTIONS = Inbox("correction_lines", CORRECTION_SCHEMA, "issued_at")
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    with _settings_lock:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-
-def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
-    """Start the named stream, or resume it where its checkpoint in the lake left off.
-
-    With an interval such as ``"1 minute"`` it runs until stopped. Without one it works off what
-    has arrived and ends. A new stream gets one state partition per core of the cluster. It takes
-    a copy of the session's settings, so the caller's stay as they were.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    partitions = {"spark.sql.shuffle.partitions": str(lake.spark.sparkContext.defaultParallelism)}
-    with _session_settings(lake.spark, _STATE_SETTINGS | partitions):
-        return writer.trigger(**trigger).start(checkpointLocation=lake.checkpoint_folder(name))
-
-
-def wait_for(streams: Sequence[StreamingQuery]) -> None:
-    """Wait until the streams have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([stream.awaitTermination(1) for stream in streams]):
-            continue
-    finally:
-        for stream in streams:
-            stream.stop()
-
-
 def replay(spark: SparkSession, data_dir: str, inbox: Inbox, job: StreamJob) -> Lake:
     """Feed a recorded table through a streaming job in a new lake, with a restart halfway.
 

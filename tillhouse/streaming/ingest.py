@@ -1,17 +1,19 @@
 """Cleaning arriving order lines into silver, and watching how many of them are rejected."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import utc_day
 from tillhouse.operators.cleaning import RULES, clean_lines, judged_lines
-from tillhouse.schema import DELIVERY_LINE, to_headers
+from tillhouse.schema import DELIVERY_LINE
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import PartitionedTable
-from tillhouse.streaming.inbox import DELIVERIES, replay, start
+from tillhouse.streaming.inbox import DELIVERIES, replay
+from tillhouse.streaming.running import appending, freshest, publishing, start
 
 ALERT_RATE = 0.25
+REJECT_PERIODS = "reject_periods"
 
 
 def new_clean_lines(deliveries: DataFrame, *columns: str) -> DataFrame:
@@ -27,22 +29,9 @@ def new_clean_lines(deliveries: DataFrame, *columns: str) -> DataFrame:
 def ingest_silver(
     deliveries: DataFrame, lake: Lake, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Append each clean line to silver exactly once.
-
-    The state remembers resends, and the file sink's log hides the files of a batch that failed.
-    """
-    lines = to_headers(new_clean_lines(deliveries.drop("received_at")))
-    writer = lines.writeStream.format("parquet").option("path", lake.silver().path)
-    return [start(writer, lake, "silver", every)]
-
-
-def reject_periods(lake: Lake) -> PartitionedTable:
-    """The table that ``monitor_rejects`` keeps."""
-    schema = (
-        "period_start bigint, lines bigint, rejected bigint, reject_rate double, top_rule string,"
-        " alert boolean, year int"
-    )
-    return lake.gold("reject_periods", partition_by=["year"], schema=schema)
+    """Append each clean line to silver exactly once, however late or often it is sent."""
+    lines = new_clean_lines(deliveries.drop("received_at"))
+    return [start(appending(lines, lake.silver()), lake, "silver", every)]
 
 
 def monitor_rejects(
@@ -73,15 +62,10 @@ def monitor_rejects(
             rate.alias("reject_rate"),
             F.when(F.col("rejected") > 0, top_rule).alias("top_rule"),
             (rate > alert_rate).alias("alert"),
-            F.year(utc_day("window.start")).alias("year"),
         )
     )
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        reject_periods(lake).upsert(changed, ["year", "period_start"])
-
-    writer = periods.writeStream.outputMode("update").foreachBatch(store)
-    return [start(writer, lake, "reject_periods", every)]
+    writer = publishing(periods, lake, REJECT_PERIODS, partial(freshest, key=["period_start"]))
+    return [start(writer, lake, REJECT_PERIODS, every)]
 
 
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,4 +75,4 @@ def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries and flag the periods in which too many lines were rejected."""
-    return reject_periods(replay(spark, data_dir, DELIVERIES, monitor_rejects)).read().drop("year")
+    return replay(spark, data_dir, DELIVERIES, monitor_rejects).gold(REJECT_PERIODS).read()

@@ -1,9 +1,11 @@
 """Keeping the dashboard's figures current from the stream of deliveries.
 
-Running totals live in the stream's state. A batch hands on only the totals it changed, as absolute
-values, so storing them a second time after a failure does no harm.
+Running totals live in the stream's state, and a batch hands on only those that it changed. Its
+cost therefore follows the lines that arrived, not the history.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,26 +15,19 @@ from tillhouse.functions.money import dollars, mean_dollars, money_total
 from tillhouse.operators.cleaning import clean_lines
 from tillhouse.operators.rollups import MEASURES, as_facts, sums
 from tillhouse.plans.gold import MONTHLY_TOP5
-from tillhouse.schema import DELIVERY_LINE, MONTH, to_headers
+from tillhouse.schema import DELIVERY_LINE
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import PartitionedTable, Table
-from tillhouse.streaming.inbox import DELIVERIES, replay, start
+from tillhouse.streaming.inbox import DELIVERIES, replay
 from tillhouse.streaming.ingest import new_clean_lines
+from tillhouse.streaming.running import appending, freshest, publishing, start
 
 DAYS_OPEN = 7
+DAILY_SALES = "daily_sales"
 LATE_LINES = "late_lines"
+LIVE_BEST_SELLERS = "live_best_sellers"
 LIVE_KPIS = "live_kpis"
 
 
-def daily_sales(lake: Lake) -> PartitionedTable:
-    """The table that ``keep_daily_sales`` keeps."""
-    schema = (
-        "order_date date, region string, lines bigint, sales double, profit double,"
-        " late_lines bigint, late_sales double, year int"
-    )
-    return lake.gold("daily_sales", partition_by=["year"], schema=schema)
-
-
 def keep_daily_sales(
     deliveries: DataFrame, lake: Lake, every: str | None = None, days_open: int = DAYS_OPEN
 ) -> list[StreamingQuery]:
@@ -41,33 +36,23 @@ def keep_daily_sales(
     A line received after that is totalled apart and appended to the table of late lines. Lateness
     is read off the line itself, so it does not depend on the order in which lines are processed.
     """
+    key = ("order_date", "region")
     late = F.datediff(utc_day("received_at"), "order_date") > days_open
     days = (
-        new_clean_lines(deliveries, "received_at", "order_date", "region", "sales", "profit")
-        .groupBy("order_date", "region")
+        new_clean_lines(deliveries, "received_at", *key, "sales", "profit")
+        .groupBy(*key)
         .agg(
             F.count_if(~late).alias("lines"),
             money_total("sales", where=~late).alias("sales"),
             money_total("profit", where=~late).alias("profit"),
             F.count_if(late).alias("late_lines"),
             money_total("sales", where=late).alias("late_sales"),
-            F.year("order_date").alias("year"),
         )
     )
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        daily_sales(lake).upsert(changed, ["year", "order_date", "region"])
-
-    late_lines = to_headers(clean_lines(deliveries).where(late).dropDuplicates(list(DELIVERY_LINE)))
-    set_aside = late_lines.writeStream.format("parquet").option("path", lake.silver(LATE_LINES).path)
-    update = days.writeStream.outputMode("update").foreachBatch(store)
-    return [start(update, lake, "daily_sales", every), start(set_aside, lake, LATE_LINES, every)]
-
-
-def live_best_sellers(lake: Lake) -> PartitionedTable:
-    """The table that ``keep_best_sellers`` keeps."""
-    schema = "year int, month int, product_name string, cantidad_vendida bigint, ranking int"
-    return lake.gold("live_best_sellers", partition_by=["year"], schema=schema)
+    late_lines = clean_lines(deliveries).where(late).dropDuplicates(list(DELIVERY_LINE))
+    update = publishing(days, lake, DAILY_SALES, partial(freshest, key=key))
+    set_aside = appending(late_lines, lake.silver(LATE_LINES))
+    return [start(update, lake, DAILY_SALES, every), start(set_aside, lake, LATE_LINES, every)]
 
 
 def keep_best_sellers(
@@ -75,21 +60,19 @@ def keep_best_sellers(
 ) -> list[StreamingQuery]:
     """Keep each month's five best sellers, however late its lines come.
 
-    The units of all products are kept, so one that fell out of the top five returns with its full
-    total. A batch ranks only the months that it changed.
+    The state has the units of all products, so one that fell out of the top five returns with its
+    full total. Units only grow, which means that the new top five are among the old ones and the
+    products that the batch changed. Nothing else is read or ranked.
     """
-    key = (*MONTH, "product_name")
+    key = MONTHLY_TOP5.keys
     lines = new_clean_lines(deliveries, *key, "order_quantity")
-    units = lines.groupBy(*key).agg(F.sum("order_quantity").alias("quantity"))
-    stored_units = lake.state("product_units", partition_by=MONTH)
+    units = lines.groupBy(*key).agg(F.sum("order_quantity").alias(MONTHLY_TOP5.ranked_by))
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        months = stored_units.upsert(changed, key)
-        ranking = MONTHLY_TOP5.roll_up(stored_units.read_partitions(months))
-        live_best_sellers(lake).upsert(ranking, MONTH)
+    def rank_again(contenders: DataFrame) -> DataFrame:
+        return MONTHLY_TOP5.leaders(freshest(contenders, key))
 
-    writer = units.writeStream.outputMode("update").foreachBatch(store)
-    return [start(writer, lake, "best_sellers", every)]
+    writer = publishing(units, lake, LIVE_BEST_SELLERS, rank_again)
+    return [start(writer, lake, LIVE_BEST_SELLERS, every)]
 
 
 def keep_kpis(deliveries: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
@@ -110,25 +93,19 @@ def keep_kpis(deliveries: DataFrame, lake: Lake, every: str | None = None) -> li
         .where("name IS NOT NULL")
         .groupBy("kind", "name")
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), *sums())
-    )
-
-    def figures_after(batch_id: int) -> Table:
-        return Table(lake.spark, f"{lake.state('kpi_history').path}/batch={batch_id}")
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        parts = changed.selectExpr(
+        .selectExpr(
             "bigint(is_new AND kind = 'customers') AS customers",
             "bigint(is_new AND kind = 'orders') AS orders",
             *(f"if(kind = 'all', {name}, NULL) AS {name}" for name in MEASURES),
         )
-        if batch_id > 0:
-            parts = parts.unionByName(figures_after(batch_id - 1).read())
-        latest = (F.max_by(name, "lines").alias(name) for name in MEASURES)
-        now = figures_after(batch_id).overwrite(parts.agg(*sums(["customers", "orders"]), *latest))
-        lake.gold(LIVE_KPIS).overwrite(_headline_figures(now.read()))
+    )
+    writer = publishing(seen, lake, LIVE_KPIS, _running_figures, _headline_figures)
+    return [start(writer, lake, LIVE_KPIS, every)]
+
 
-    writer = seen.writeStream.outputMode("update").foreachBatch(publish)
-    return [start(writer, lake, "kpis", every)]
+def _running_figures(parts: DataFrame) -> DataFrame:
+    latest = (F.max_by(name, "lines").alias(name) for name in MEASURES)
+    return parts.agg(*sums(["customers", "orders"]), *latest)
 
 
 def _headline_figures(running: DataFrame) -> DataFrame:
@@ -136,20 +113,20 @@ def _headline_figures(running: DataFrame) -> DataFrame:
         dollars("sales_cents").alias("total_sales"),
         dollars("profit_cents").alias("total_profit"),
         F.col("quantity").alias("units_sold"),
-        "customers",
-        "orders",
+        F.zeroifnull("customers").alias("customers"),
+        F.zeroifnull("orders").alias("orders"),
         mean_dollars(F.col("sales_cents"), F.col("lines")).alias("average_ticket"),
     )
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries into daily sales per region, setting late lines aside."""
-    return daily_sales(replay(spark, data_dir, DELIVERIES, keep_daily_sales)).read().drop("year")
+    return replay(spark, data_dir, DELIVERIES, keep_daily_sales).gold(DAILY_SALES).read()
 
 
 def stream_monthly_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries into each month's five best-selling products."""
-    return live_best_sellers(replay(spark, data_dir, DELIVERIES, keep_best_sellers)).read()
+    return replay(spark, data_dir, DELIVERIES, keep_best_sellers).gold(LIVE_BEST_SELLERS).read()
 
 
 def stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
