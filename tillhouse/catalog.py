@@ -1,7 +1,7 @@
-"""The ready-made queries, by name.
+"""The jobs that can be run by name, found by the arguments that they require.
 
-A ready-made query is a public function of the job packages that needs nothing but a session and a
-data folder, as its arguments ``spark`` and ``data_dir``.
+A *query* is a public function of the job packages that needs only ``spark`` and a ``data_dir`` of
+input tables. A *report* is one that needs only ``silver``, so it can run on any lake.
 """
 
 import inspect
@@ -13,21 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import analytics, models, plans, quality, streaming
 
-Query = Callable[[SparkSession, str], DataFrame]
 
+def _functions_of(*arguments: str) -> dict[str, Callable[..., DataFrame]]:
+    def fits(member: object) -> bool:
+        if not inspect.isfunction(member) or member.__name__.startswith("_"):
+            return False
+        parameters = inspect.signature(member).parameters.values()
+        return tuple(p.name for p in parameters if p.default is p.empty) == arguments
 
-def _is_query(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
-        return False
-    parameters = inspect.signature(member).parameters.values()
-    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
-
-
-def all_queries() -> dict[str, Query]:
-    """Every ready-made query, grouped by package."""
     found = {}
     for package in (plans, quality, streaming, analytics, models):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(import_module(entry.name), _is_query)
-            found |= {name: query for name, query in members if query.__module__ == entry.name}
+            members = inspect.getmembers(import_module(entry.name), fits)
+            found |= {name: member for name, member in members if member.__module__ == entry.name}
     return found
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query, grouped by package."""
+    return _functions_of("spark", "data_dir")
+
+
+def all_reports() -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """Every report, grouped by package."""
+    return _functions_of("silver")

@@ -1,22 +1,29 @@
-"""The command line: run the whole job, audit exports, keep a stream going, or run one query."""
+"""Build, maintain and query a lake of retail order lines."""
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.catalog import all_queries
+from tillhouse.catalog import all_queries, all_reports
 from tillhouse.functions.dates import DOTTED, ISO, US
 from tillhouse.operators.cleaning import CleaningPolicy
+from tillhouse.plans import incremental
+from tillhouse.plans.bronze import read_export_lines
+from tillhouse.plans.dashboard import publish_dashboard
 from tillhouse.plans.feeds import REPORT_YEARS
-from tillhouse.plans.refresh import run_medallion
+from tillhouse.plans.gold import build_gold
+from tillhouse.plans.refresh import inventory, run_medallion
 from tillhouse.quality.profiles import audit_files
-from tillhouse.schema import MissingColumnsError
+from tillhouse.quality.reconciliation import reconcile
+from tillhouse.schema import MONTH, MissingColumnsError
 from tillhouse.session import build_session
 from tillhouse.sources.exports import read_text_lines
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.tables import LayoutError, Table
 from tillhouse.streaming import corrections, ingest, totals
 from tillhouse.streaming.inbox import CORRECTIONS, DELIVERIES
 from tillhouse.streaming.running import wait_for
@@ -32,84 +39,171 @@ _STREAMS = {
 }
 
 
-def _present(result: DataFrame, options: argparse.Namespace) -> None:
+def _lake(options: Namespace) -> Lake:
+    return Lake(build_session(), options.base)
+
+
+def _policy(options: Namespace) -> CleaningPolicy:
+    styles = tuple(_DATE_STYLES[name] for name in options.date_styles)
+    return CleaningPolicy(date_styles=styles, strict_ship_date=options.strict_ship_date)
+
+
+def _present(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=60)
 
 
-def _run(options: argparse.Namespace) -> None:
-    policy = CleaningPolicy(
-        date_styles=tuple(_DATE_STYLES[name] for name in options.date_styles),
-        strict_ship_date=options.strict_ship_date,
+def _run(options: Namespace) -> None:
+    """rebuild silver, gold and the dashboard data from BASE/bronze"""
+    stored = run_medallion(
+        build_session(),
+        options.base,
+        policy=_policy(options),
+        years=options.years,
+        infer_types=options.infer_types,
+        by_month=options.by_month,
+        version=options.version,
     )
-    spark = build_session()
-    stored = run_medallion(spark, options.base, policy, options.years, options.infer_types)
     stored.orderBy("table_name").show(truncate=False)
 
 
-def _audit(options: argparse.Namespace) -> None:
+def _publish(options: Namespace) -> None:
+    """rebuild gold and the dashboard data from the stored silver"""
+    lake = _lake(options)
+    build_gold(lake)
+    publish_dashboard(lake, options.years)
+    inventory(lake).orderBy("table_name").show(truncate=False)
+
+
+def _append(options: Namespace) -> None:
+    """add the delivered lines that silver does not hold yet"""
+    lake = _lake(options)
+    deliveries = Table(lake.spark, options.deliveries).read()
+    silver = lake.silver(partition_by=MONTH)
+    incremental.append_deliveries(deliveries, silver, options.load_run, _policy(options))
+
+
+def _correct(options: Namespace) -> None:
+    """replace, insert or delete the orders in silver that were restated"""
+    lake = _lake(options)
+    restated = Table(lake.spark, options.corrections).read()
+    silver, journal = lake.silver(partition_by=MONTH), lake.state(incremental.CORRECTION_JOURNAL)
+    incremental.apply_corrections(restated, silver, journal, _policy(options))
+
+
+def _backfill(options: Namespace) -> None:
+    """reload some months of silver from BASE/bronze"""
+    lake = _lake(options)
+    bronze = read_export_lines(lake.spark, lake.bronze_folder, options.infer_types)
+    silver = lake.silver(partition_by=MONTH)
+    incremental.backfill_months(bronze, silver, options.first, options.last, _policy(options))
+
+
+def _compact(options: Namespace) -> None:
+    """merge the small files that appends and corrections left in silver"""
+    for folder in sorted(_lake(options).silver(partition_by=MONTH).compact()):
+        print(f"Compacted {folder}")
+
+
+def _reconcile(options: Namespace) -> None:
+    """account for every row of BASE/bronze as rejected or stored, by month"""
+    lake = _lake(options)
+    bronze = read_export_lines(lake.spark, lake.bronze_folder, options.infer_types)
+    _present(reconcile(bronze, lake, _policy(options)).orderBy(*MONTH), options)
+
+
+def _audit(options: Namespace) -> None:
+    """check a folder of CSV exports without loading it"""
     _present(audit_files(read_text_lines(build_session(), options.folder)), options)
 
 
-def _stream(options: argparse.Namespace) -> None:
+def _stream(options: Namespace) -> None:
+    """process the files that arrive in BASE/inbox"""
     inbox, job = _STREAMS[options.job]
-    lake = Lake(build_session(), options.base)
+    lake = _lake(options)
     wait_for(job(inbox.read(lake), lake, options.every))
 
 
-def _query(options: argparse.Namespace) -> None:
+def _report(options: Namespace) -> None:
+    """run a report or model on the stored silver"""
+    _present(all_reports()[options.name](_lake(options).silver().read()), options)
+
+
+def _query(options: Namespace) -> None:
+    """run a ready-made query on a folder of input tables"""
     _present(all_queries()[options.name](build_session(), options.data_dir), options)
 
 
-def _list(_options: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
+def _list(options: Namespace) -> None:
+    """list the ready-made queries, or the reports"""
+    for name, job in (all_reports() if options.reports else all_queries()).items():
+        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+def month(text: str) -> date:
+    """The first day of a month written as ``2025-10``."""
+    return date.fromisoformat(f"{text}-01")
 
-    def command(name: str, action, purpose: str, *parents) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
-        added.set_defaults(action=action)
-        return added
 
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="write the whole result as Parquet to this new folder")
-    result.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
+def _argument(name: str, **details) -> ArgumentParser:
+    holder = ArgumentParser(add_help=False)
+    holder.add_argument(name, **details)
+    return holder
 
-    run = command("run", _run, "rebuild silver, gold and the dashboard data from BASE/bronze")
-    run.add_argument("base", help="the lake's base folder")
-    run.add_argument("--date-styles", nargs="+", choices=_DATE_STYLES, default=[ISO.name])
-    run.add_argument("--strict-ship-date", action="store_true", help="fail on unreadable ones")
-    run.add_argument("--infer-types", action="store_true", help="infer types before cleaning")
-    run.add_argument("--years", nargs="+", type=int, default=REPORT_YEARS, help="report years")
 
-    audit = command("audit", _audit, "check a folder of CSV exports without loading it", result)
-    audit.add_argument("folder")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillhouse", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    stream = command("stream", _stream, "process the files that arrive in BASE/inbox")
-    stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("base", help="the lake's base folder")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    def command(action: Callable[[Namespace], None], *arguments: ArgumentParser) -> None:
+        name, purpose = action.__name__.lstrip("_"), action.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=arguments)
+        added.set_defaults(action=action)
 
-    query = command("query", _query, "run a ready-made query", result)
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("data_dir", help="the folder of input tables")
+    def switch(name: str, purpose: str) -> ArgumentParser:
+        return _argument(name, action="store_true", help=purpose)
 
-    command("list", _list, "list the ready-made queries")
+    base = _argument("base", help="the lake's base folder")
+    years = _argument("--years", nargs="+", type=int, default=REPORT_YEARS, help="report years")
+    inferring = switch("--infer-types", "infer column types before cleaning")
+    cleaning = (
+        _argument("--date-styles", nargs="+", choices=_DATE_STYLES, default=[ISO.name]),
+        switch("--strict-ship-date", "fail on an unreadable ship date"),
+    )
+    result = (
+        _argument("--output", help="write the whole result as Parquet to this new folder"),
+        _argument("--rows", type=int, default=20, help="how many rows to print otherwise"),
+    )
+    by_month = switch("--by-month", "store silver by month, for append, correct and backfill")
+    version = _argument("--version", help="name this version of the data, to make a rerun resume")
+    load_run = _argument("--load-run", type=int, required=True, help="marks the lines added")
+    months = [_argument(end, type=month, help="a month as 2025-10") for end in ("first", "last")]
+
+    command(_run, base, *cleaning, inferring, years, by_month, version)
+    command(_publish, base, years)
+    command(_append, base, _argument("deliveries", help="a Parquet table"), load_run, *cleaning)
+    command(_correct, base, _argument("corrections", help="a Parquet table"), *cleaning)
+    command(_backfill, base, *months, *cleaning, inferring)
+    command(_compact, base)
+    command(_reconcile, base, *cleaning, inferring, *result)
+    command(_audit, _argument("folder"), *result)
+    every = _argument("--every", help="keep running at this interval, such as '1 minute'")
+    command(_stream, _argument("job", choices=_STREAMS), base, every)
+    command(_report, _argument("name", choices=all_reports(), metavar="name"), base, *result)
+    query = _argument("name", choices=all_queries(), metavar="name")
+    command(_query, query, _argument("data_dir"), *result)
+    command(_list, switch("--reports", "list the reports"))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a command. Missing input ends the process with a message and status 1."""
+    """Run a command. Missing or unfit input ends the process with a message and status 1."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except (FileNotFoundError, LayoutError, MissingColumnsError) as error:
         raise SystemExit(f"tillhouse: {error}") from error

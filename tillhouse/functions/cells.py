@@ -51,8 +51,11 @@ def possible_types(text: Column) -> Column:
         .when(text.try_cast("bigint").isNotNull(), _bits("bigint"))
         .otherwise(0)
     )
+    # Plain tests come first, so that most cells meet one regular expression or none.
+    is_word = (text >= "A") & ~text.substr(1, 1).isin(*"IiNn")
     return (
-        F.when(text.rlike(_INTEGER), integer_bits + _bits("double"))
+        F.when(is_word, 0)
+        .when(~text.contains(".") & text.rlike(_INTEGER), integer_bits + _bits("double"))
         .when(text.rlike(_NUMBER), _bits("double"))
         .when(fits(_DAY, "date"), _bits("date", "timestamp"))
         .when(fits(_INSTANT, "date"), _bits("timestamp"))

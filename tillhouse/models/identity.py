@@ -99,18 +99,19 @@ def _links(profiles: DataFrame) -> DataFrame:
     """
     # A block's ``closeness`` is null if it asks for a birth year; else the smaller, the likelier.
     blocks = """stack(5,
-        NULL, md5(to_json(struct(name, birth_year))),
-        NULL, md5(to_json(struct(intended, city, birth_year AS born))),
-        NULL, md5(to_json(struct(intended, city, birth_year + 1 AS born))),
-        1, md5(to_json(struct(intended, city))),
-        2, md5(to_json(struct(intended)))
-    ) AS (closeness, block)"""
+        NULL, 'spelling', name, NULL, birth_year,
+        NULL, 'typo', intended, city, birth_year,
+        NULL, 'typo', intended, city, birth_year + 1,
+        1, 'city', intended, city, NULL,
+        2, 'name', intended, NULL, NULL
+    ) AS (closeness, rule, label, place, born)"""
+    block = Window.partitionBy("label", "rule", "place", "born")
     ageless = F.isnull("birth_year")
     standing = F.struct(ageless, "closeness", -F.col("lines"), "node")
     anchored = (
         profiles.selectExpr("node", "birth_year", "lines", blocks)
         .where(~ageless | F.isnotnull("closeness"))
-        .withColumn("anchor", F.min(standing).over(Window.partitionBy("block")))
+        .withColumn("anchor", F.min(standing).over(block))
         .where("anchor.node != node")
     )
     # A profile with an age links through each of its dated blocks, one without through one block.

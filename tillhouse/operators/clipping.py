@@ -7,6 +7,8 @@ bins' moments. That is exact until a limit falls among the values of a single bi
 another pass made, over the narrower interval.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,9 +79,6 @@ def _step_player(sigmas: float):
     """The task that plays steps on one group's bins. As a closure it is shipped by value."""
 
     def play(table):
-        import numpy as np
-        import pyarrow as pa
-
         names = ("n", "edge", "least", "greatest", "offsets", "squares")
         table = table.sort_by("edge")
         remaining = np.array([table[name].to_numpy() for name in names], dtype=float)

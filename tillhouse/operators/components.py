@@ -8,6 +8,8 @@ long chain takes a logarithmic number of passes, and a hub's edges are never gat
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,9 +58,6 @@ def _star_maker(edges_at_once: int):
     """
 
     def stars_of(table):
-        import numpy as np
-        import pyarrow as pa
-
         a, b, hash_a, hash_b = (column.to_numpy() for column in table.columns)
         hashes = np.concatenate([hash_a, hash_b])
         # The hash of a bigint is a permutation, so this numbers the nodes in order of priority.
@@ -72,8 +71,6 @@ def _star_maker(edges_at_once: int):
         return pa.record_batch([nodes, nodes[root], priority[root]], ["node", "root", "priority"])
 
     def make_stars(batches):
-        import pyarrow as pa
-
         held = None
         for batch in batches:
             held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])

@@ -4,6 +4,9 @@ Every task keeps a fixed number of counters per group, and the summaries of all
 (Agarwal et al., "Mergeable Summaries", 2012). The long tail of items is never shuffled.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +25,6 @@ def estimate_heavy_items(
 
     # Nested, so that it is shipped by value and executors need not have this package installed.
     def summarise(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         def added_up(table, keys):
             summed = table.group_by(keys, use_threads=False).aggregate([("weight", "sum")])
             return summed.select([*keys, "weight_sum"]).rename_columns([*keys, "weight"])

@@ -1,10 +1,12 @@
-"""Joins for keys in which null is a value like any other."""
+"""Joins on keys in which null is a value like any other, and the test for a broadcast."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -14,3 +16,9 @@ def join_null_safe(
     condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table's rows, uncompressed, are few enough to send to every executor."""
+    (size,) = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+    return (size or 0) <= MAX_BROADCAST_BYTES

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import dollars, money_total
-from tillhouse.operators.cleaning import clean_lines
+from tillhouse.operators.cleaning import STANDARD, CleaningPolicy, clean_lines
 from tillhouse.operators.rollups import MEASURES, sums, totals
 from tillhouse.plans.silver import build_silver
 from tillhouse.schema import CORRECTION_LINE, DELIVERY_LINE, MONTH
@@ -21,16 +21,25 @@ from tillhouse.sources.workspace import cached
 
 FIRST_LOAD_AT = datetime(2026, 2, 15, tzinfo=timezone.utc)
 BACKFILL_MONTHS = (date(2025, 10, 1), date(2025, 12, 1))
+CORRECTION_JOURNAL = "correction_journal"
 
 _PRODUCT_MONTH = (*MONTH, "product_name")
 
 
-def append_deliveries(deliveries: DataFrame, silver: Table, load_run: int) -> None:
+def append_deliveries(
+    deliveries: DataFrame, silver: Table, load_run: int, policy: CleaningPolicy = STANDARD
+) -> None:
     """Append the clean delivered lines that silver does not hold yet, marked with ``load_run``."""
-    silver.append_new(clean_lines(deliveries).withColumn("load_run", F.lit(load_run)), DELIVERY_LINE)
+    lines = clean_lines(deliveries, policy).withColumn("load_run", F.lit(load_run))
+    silver.append_new(lines, DELIVERY_LINE)
 
 
-def apply_corrections(corrections: DataFrame, silver: PartitionedTable, journal: Table) -> None:
+def apply_corrections(
+    corrections: DataFrame,
+    silver: PartitionedTable,
+    journal: Table,
+    policy: CleaningPolicy = STANDARD,
+) -> None:
     """Make silver hold the clean lines of the newest version of every corrected order.
 
     A version without clean lines deletes its order. The journal keeps all correction lines ever
@@ -42,14 +51,20 @@ def apply_corrections(corrections: DataFrame, silver: PartitionedTable, journal:
     versions = journal.read().join(corrections.select("order_id").distinct(), "order_id", "semi")
     newest = F.max(F.struct("issued_at", "correction_id")).alias("newest")
     with cached(versions.groupBy("order_id").agg(newest).select("order_id", "newest.*")) as winners:
-        lines = clean_lines(versions.join(winners, winners.columns, "semi"))
+        lines = clean_lines(versions.join(winners, winners.columns, "semi"), policy)
         silver.upsert(lines.to(silver.read().schema), ["order_id"], replaced_keys=winners)
 
 
-def backfill_months(bronze: DataFrame, silver: PartitionedTable, first: date, last: date) -> None:
+def backfill_months(
+    bronze: DataFrame,
+    silver: PartitionedTable,
+    first: date,
+    last: date,
+    policy: CleaningPolicy = STANDARD,
+) -> None:
     """Replace the months from that of ``first`` to that of ``last`` with bronze's clean lines."""
     in_range = month_start().between(F.lit(first.replace(day=1)), F.lit(last))
-    silver.replace_where(in_range, clean_lines(bronze))
+    silver.replace_where(in_range, clean_lines(bronze, policy))
 
 
 class ProductMonthTotals:

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def has_data_files(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has written files directly into a folder, as opposed to its subfolders."""
+    file_system, pattern = _resolve(spark, f"{folder}/part-*")
+    return len(file_system.globStatus(pattern) or ()) > 0
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is there already."""
     file_system, hadoop_path = _resolve(spark, path)

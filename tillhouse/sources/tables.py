@@ -11,10 +11,17 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import fits_broadcast, join_null_safe
 from tillhouse.schema import from_headers, header, to_headers
 from tillhouse.sources import files
-from tillhouse.sources.workspace import cached
+from tillhouse.sources.workspace import cached, materialize
+
+# Compaction rewrites a partition whose files are on average smaller than this.
+SMALL_FILE_BYTES = 8 * 2**20
+
+
+class LayoutError(RuntimeError):
+    """A table is stored in a way that does not allow the change asked for."""
 
 
 class Table:
@@ -46,7 +53,7 @@ class Table:
             fields = [StructField(header(field.name), field.dataType) for field in self.schema]
             return StructType(fields).toNullable()
         if not self.exists():
-            raise FileNotFoundError(f"The table has not been built yet: {self.path}")
+            raise FileNotFoundError(f"There is no table at {self.path}")
         return self.spark.read.parquet(self.path, mergeSchema=True).schema
 
     def overwrite(self, rows: DataFrame) -> "Table":
@@ -67,15 +74,19 @@ class Table:
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """One of the rows for each key that is not stored.
 
-        Only the key columns of the stored table are read, and only where the first of them lies in
-        the range on offer. With growing upload numbers, Parquet statistics skip the history.
+        The new keys are found first, from the key columns alone, so a few new rows among many old
+        ones are picked out without a shuffle. Stored keys are read only where the first column lies
+        in the range on offer: with growing upload numbers, Parquet statistics skip the history.
         """
         offered = rows.dropDuplicates(list(key))
         if not self.exists():
             return offered
-        low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
-        stored = Table(self.spark, self.path, rows.select(*key).schema).read()
-        return join_null_safe(offered, stored.where(F.col(key[0]).between(low, high)), key, "anti")
+        keys = rows.select(*key)
+        low, high = keys.agg(F.min(key[0]), F.max(key[0])).first()
+        stored = Table(self.spark, self.path, keys.schema).read()
+        in_range = stored.where(F.col(key[0]).between(low, high))
+        new_keys = materialize(join_null_safe(keys.distinct(), in_range, key, "anti"))
+        return join_null_safe(offered, new_keys, key, "semi")
 
     def stamp(self, version: str) -> None:
         """Record that the table is complete and holds this version of the data."""
@@ -116,16 +127,18 @@ class PartitionedTable(Table):
 
     def read_partitions(self, folders: Collection[str]) -> DataFrame:
         """The rows stored in these folders; no other folder is scanned."""
-        return self.read().where(self._within(folders))
+        return self.read().where(self._folder().isin(sorted(folders)))
+
+    def overwrite(self, rows: DataFrame) -> "PartitionedTable":
+        return super().overwrite(self._arranged(rows))
+
+    def append(self, rows: DataFrame) -> "PartitionedTable":
+        self._require_partitions()
+        return super().append(self._arranged(rows))
 
     def replace_partitions(self, rows: DataFrame, outdated: Collection[str] = ()) -> None:
         """Overwrite the folders that ``rows`` fall in, and leave other ``outdated`` ones empty."""
-        written = Observation()
-        writer = self._writer(rows, written).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        for folder in set(outdated).difference(written.get["folders"]):
-            nothing = rows.drop(*self.partition_by).limit(0)
-            Table(self.spark, f"{self.path}/{folder}").overwrite(nothing)
+        self._replace(self._arranged(rows), outdated)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Make the partitions that meet a condition hold exactly the rows that meet it."""
@@ -135,35 +148,65 @@ class PartitionedTable(Table):
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], replaced_keys: DataFrame | None = None
-    ) -> set[str]:
-        """Replace all stored rows of some keys with ``rows``, and return the folders rewritten.
+    ) -> None:
+        """Replace all stored rows of some keys with ``rows``.
 
         The keys are those of ``rows`` unless ``replaced_keys`` lists them; a listed key without
-        rows is deleted. Repeating the call changes nothing.
+        rows is deleted. Repeating the call changes nothing. If the keys fit a broadcast, the rows
+        that stay are copied from file to file without a shuffle.
         """
+        if not self.exists():
+            self.overwrite(rows)
+            return
         self.schema = rows.schema
-        stored = self.read()
         with cached(rows):
             keys = (rows if replaced_keys is None else replaced_keys).select(*key)
-            if set(self.partition_by) <= set(key):
-                touched = self.partitions_of(keys)
+            if few_keys := fits_broadcast(keys):
+                keys = F.broadcast(keys)
+            outdated = join_null_safe(self.read(), keys, key, "semi")
+            touched = self.partitions_of(rows.unionByName(outdated))
+            kept = join_null_safe(self.read_partitions(touched), keys, key, "anti")
+            if few_keys:
+                self._replace(self._arranged(rows).unionByName(kept), touched)
             else:
-                outdated = join_null_safe(stored, keys, key, "semi")
-                touched = self.partitions_of(rows.unionByName(outdated))
-            kept = join_null_safe(stored.where(self._within(touched)), keys, key, "anti")
-            self.replace_partitions(rows.unionByName(kept), touched)
-        return touched
+                self.replace_partitions(rows.unionByName(kept), touched)
+
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> set[str]:
+        """Rewrite the folders in which appends and merges have left small files, and name them."""
+        self._require_partitions()
+        listing = from_headers(self.spark.read.format("binaryFile").load(self.path))
+        if not listing.inputFiles():
+            return set()
+        sizes = listing.groupBy(*self.partition_by).agg(
+            F.count("*").alias("files"), F.avg("length").alias("mean_bytes")
+        )
+        small = sizes.where(f"files > 1 AND mean_bytes < {small_file_bytes}")
+        fragmented = self.partitions_of(small)
+        if fragmented:
+            self.replace_partitions(self.read_partitions(fragmented))
+        return fragmented
+
+    def _replace(self, rows: DataFrame, outdated: Collection[str]) -> None:
+        self._require_partitions()
+        written = Observation()
+        observed = rows.observe(written, F.collect_set(self._folder()).alias("folders"))
+        writer = self._writer(observed).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+        for folder in set(outdated).difference(written.get["folders"]):
+            nothing = rows.drop(*self.partition_by).limit(0)
+            Table(self.spark, f"{self.path}/{folder}").overwrite(nothing)
 
-    def _within(self, folders: Collection[str]) -> Column:
-        return self._folder().isin(sorted(folders))
+    def _require_partitions(self) -> None:
+        if files.has_data_files(self.spark, self.path):
+            raise LayoutError(f"{self.path} is not stored by {' and '.join(self.partition_by)}")
 
     def _folder(self) -> Column:
-        template = "/".join(f"{header(name)}=%d" for name in self.partition_by)
-        return F.format_string(template, *self.partition_by)
+        levels = (F.concat_ws("=", F.lit(header(name)), name) for name in self.partition_by)
+        return F.concat_ws("/", *levels)
 
-    def _writer(self, rows: DataFrame, written: Observation | None = None) -> DataFrameWriter:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows = rows.hint("rebalance", *self.partition_by)
-        if written is not None:
-            rows = rows.observe(written, F.collect_set(self._folder()).alias("folders"))
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return super()._writer(rows).partitionBy(*map(header, self.partition_by))

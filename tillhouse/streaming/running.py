@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.schema import to_headers
+from tillhouse.sources import files
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import LayoutError, Table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_SETTINGS = {
@@ -69,6 +70,8 @@ def wait_for(streams: Sequence[StreamingQuery]) -> None:
 
 def appending(rows: DataFrame, table: Table) -> DataStreamWriter:
     """A writer that appends each row exactly once: its log hides the files of a failed batch."""
+    if table.exists() and not files.exists(table.spark, f"{table.path}/_spark_metadata"):
+        raise LayoutError(f"A stream would hide the rows that a batch job stored in {table.path}")
     return to_headers(rows).writeStream.format("parquet").option("path", table.path)
 
 
