@@ -81,6 +81,29 @@ def cohort_retention(silver: DataFrame) -> DataFrame:
     )
 
 
+def segment_history(silver: DataFrame) -> DataFrame:
+    """The periods in which each customer was in one segment, ignoring case and outer spaces.
+
+    A day's segment is the one on most of its lines, ties to the smallest. A period runs from
+    ``valid_from`` up to but not including ``valid_to``, which is null for the current one. Lines
+    are counted per day first, so the calendar bounds the window.
+    """
+    segment = F.lower(F.trim("customer_segment")).alias("segment")
+    days = Window.partitionBy("customer_name").orderBy("valid_from")
+    return (
+        silver.where("customer_segment IS NOT NULL")
+        .groupBy("customer_name", F.col("order_date").alias("valid_from"), segment)
+        .count()
+        .repartition("customer_name")
+        .groupBy("customer_name", "valid_from")
+        .agg(F.expr("min(struct(-count, segment)).segment AS segment"))
+        .withColumn("previous_segment", F.lag("segment").over(days))
+        .where("segment IS DISTINCT FROM previous_segment")
+        .withColumn("valid_to", F.lead("valid_from").over(days))
+        .select("customer_name", "valid_from", "valid_to", "segment", "previous_segment")
+    )
+
+
 def customer_rfm(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Score every customer from 1 to 5 on recency, number of orders and sales."""
     return rfm_scores(read_clean(spark, data_dir), as_of)
@@ -89,3 +112,8 @@ def customer_rfm(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and sales of customers by the month of their first purchase."""
     return cohort_retention(read_clean(spark, data_dir))
+
+
+def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each customer entered and left a segment, as a dimension with validity periods."""
+    return segment_history(read_clean(spark, data_dir))

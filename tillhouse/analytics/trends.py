@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_index
-from tillhouse.functions.money import dollars
-from tillhouse.operators.rollups import totals
+from tillhouse.functions.money import dollars, is_finite
+from tillhouse.operators.rollups import old_and_new, totals
 from tillhouse.schema import MONTH
 from tillhouse.sources.inputs import read_clean
 
@@ -71,6 +71,35 @@ def rolling_product_demand(silver: DataFrame) -> DataFrame:
     )
 
 
+def yearly_bridge(silver: DataFrame) -> DataFrame:
+    """Why a category's finite sales changed from the year before, in four parts that add up.
+
+    For a product sold in both years, ``volume_effect`` is the change in units at the old price per
+    unit, and ``price_effect`` is the rest. Other products are ``new_products`` or
+    ``lost_products``. A category needs sales in both years to have a row.
+    """
+    key = ("product_category", "product_name")
+    years = totals(silver.where(is_finite("sales")), "year", *key)
+    products = old_and_new(years.drop("lines", "profit_cents"), "year", key)
+    change = F.col("new_sales_cents") - F.col("old_sales_cents")
+    is_new, is_lost = F.col("old_quantity") == 0, F.col("new_quantity") == 0
+    more_units = F.col("new_quantity") - F.col("old_quantity")
+    volume = F.rint(F.try_divide(more_units * F.col("old_sales_cents"), "old_quantity"))
+    parts = {
+        "previous_sales": F.col("old_sales_cents"),
+        "volume_effect": F.when(~is_new & ~is_lost, volume),
+        "price_effect": F.when(~is_new & ~is_lost, change - volume),
+        "new_products": F.when(is_new, change),
+        "lost_products": F.when(is_lost, change),
+        "sales": F.col("new_sales_cents"),
+    }
+    return (
+        products.groupBy("product_category", "year")
+        .agg(*(dollars(F.sum(F.zeroifnull(cents))).alias(name) for name, cents in parts.items()))
+        .where("previous_sales > 0 AND sales > 0")
+    )
+
+
 def silver_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and trading days per year, quarter and month."""
     return calendar_coverage(read_clean(spark, data_dir))
@@ -84,3 +113,8 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units of every product with trailing 7-day and 28-day totals."""
     return rolling_product_demand(read_clean(spark, data_dir))
+
+
+def sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each category's yearly change in sales into volume, price, new and lost products."""
+    return yearly_bridge(read_clean(spark, data_dir))

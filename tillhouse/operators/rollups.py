@@ -33,6 +33,23 @@ def totals(silver: DataFrame, *keys: Column | str) -> DataFrame:
     return as_facts(silver).groupBy(*keys).agg(*sums())
 
 
+def old_and_new(figures: DataFrame, period: str, key: Sequence[str]) -> DataFrame:
+    """Per key and numbered period: each other column as ``new_``, and a period before as ``old_``.
+
+    A key that is in only one of the two periods has zeros for the other. A row is simply counted
+    in both comparisons that it belongs to, so this is an aggregation rather than a self-join.
+    """
+    amounts = [name for name in figures.columns if name not in (period, *key)]
+    return (
+        figures.withColumn("is_new", F.explode(F.lit([True, False])))
+        .groupBy(F.expr(f"{period} + if(is_new, 0, 1)").alias(period), *key)
+        .agg(
+            *(F.expr(f"sum(if(is_new, 0, {name})) AS old_{name}") for name in amounts),
+            *(F.expr(f"sum(if(is_new, {name}, 0)) AS new_{name}") for name in amounts),
+        )
+    )
+
+
 def rollup_with_distinct(
     silver: DataFrame, grains: Mapping[int | str, Sequence[str]], counted: str
 ) -> DataFrame:

@@ -1,13 +1,19 @@
-"""Change capture: which orders differ between successive full versions of the dataset."""
+"""Change capture: what differs between successive full versions of the dataset."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import dollars, sum_cents
-from tillhouse.operators.cleaning import judged_lines
-from tillhouse.schema import SOURCE_COLUMNS
+from tillhouse.operators.cleaning import clean_lines, judged_lines
+from tillhouse.operators.rollups import old_and_new
+from tillhouse.schema import MONTH, SOURCE_COLUMNS
 from tillhouse.sources.inputs import Snapshots, read_snapshots
 
+# Losing more than this share of a month's lines points to a broken export rather than to returns.
+SUSPICIOUS_LOSS = 0.1
+
 _DIGESTS = ("digest_1", "digest_2")
 
 
@@ -18,6 +24,33 @@ def _row_digest(seed: int) -> Column:
     return F.expr(f"cast(xxhash64({seed}, {cells}) AS decimal(20, 0))")
 
 
+def _compare_versions(
+    figures: DataFrame, snapshots: Snapshots, key: Sequence[str], differs: Column
+) -> DataFrame:
+    """The keys whose figures in a version differ from those in the version before."""
+    dates = F.lit(list(snapshots.dates)).cast("array<date>")
+    version = F.array_position(dates, F.col("snapshot_date")).cast("int")
+    numbered = figures.withColumn("version", version).drop("snapshot_date")
+    change = (
+        F.when(F.col("old_rows") == 0, "added")
+        .when(F.col("new_rows") == 0, "removed")
+        .otherwise("changed")
+    )
+    return (
+        old_and_new(numbered, "version", key)
+        .where(F.col("version").between(2, len(snapshots.dates)) & differs)
+        .select(
+            F.element_at(dates, F.col("version")).alias("snapshot_date"),
+            *key,
+            change.alias("change"),
+            "old_rows",
+            "new_rows",
+            dollars("old_cents").alias("old_sales"),
+            dollars("new_cents").alias("new_sales"),
+        )
+    )
+
+
 def changed_orders(snapshots: Snapshots) -> DataFrame:
     """The orders that each version adds to, removes from or changes in the version before it.
 
@@ -31,43 +64,36 @@ def changed_orders(snapshots: Snapshots) -> DataFrame:
         .groupBy("snapshot_date", "order_id")
         .agg(
             F.count("*").alias("rows"),
-            sum_cents("sales", where=F.col("is_clean")).alias("sales_cents"),
+            sum_cents("sales", where=F.col("is_clean")).alias("cents"),
             *(F.sum(name).alias(name) for name in _DIGESTS),
         )
     )
+    differs = " OR ".join(f"old_{name} != new_{name}" for name in ("rows", *_DIGESTS))
+    return _compare_versions(contents, snapshots, ["order_id"], F.expr(differs))
 
-    # A version is the new side of its own comparison and the old side of the next version's.
-    dates = F.lit(list(snapshots.dates)).cast("array<date>")
-    index = F.array_position(dates, F.col("snapshot_date")) - F.col("is_new").cast("int")
-    sides = (
-        contents.withColumn("is_new", F.explode(F.lit([True, False])))
-        .where(index.between(1, len(snapshots.dates) - 1))
-        .withColumn("snapshot_date", F.get(dates, index.cast("int")))
-    )
-    differs = " OR ".join(f"sum(if(is_new, {name}, -{name})) != 0" for name in ("rows", *_DIGESTS))
-    compared = sides.groupBy("snapshot_date", "order_id").agg(
-        F.expr(f"{differs} AS differs"),
-        F.expr("sum(if(is_new, 0, rows)) AS old_rows"),
-        F.expr("sum(if(is_new, rows, 0)) AS new_rows"),
-        dollars(F.expr("sum(if(is_new, 0, sales_cents))")).alias("old_sales"),
-        dollars(F.expr("sum(if(is_new, sales_cents, 0))")).alias("new_sales"),
-    )
-    change = (
-        F.when(F.col("old_rows") == 0, "added")
-        .when(F.col("new_rows") == 0, "removed")
-        .otherwise("changed")
-    )
-    return compared.where("differs").select(
-        "snapshot_date",
-        "order_id",
-        change.alias("change"),
-        "old_rows",
-        "new_rows",
-        "old_sales",
-        "new_sales",
+
+def restated_months(snapshots: Snapshots, suspicious_loss: float = SUSPICIOUS_LOSS) -> DataFrame:
+    """The months whose clean rows or sales each version would change if it were published.
+
+    A full refresh replaces history without a word. Run this first: ``alert`` marks the months that
+    would lose more than ``suspicious_loss`` of their rows.
+    """
+    months = (
+        clean_lines(snapshots.lines)
+        .groupBy("snapshot_date", *MONTH)
+        .agg(F.count("*").alias("rows"), sum_cents("sales").alias("cents"))
     )
+    differs = F.expr("old_rows != new_rows") | (dollars("old_cents") != dollars("new_cents"))
+    lost = F.col("old_rows") - F.col("new_rows")
+    restated = _compare_versions(months, snapshots, MONTH, differs)
+    return restated.withColumn("alert", lost > F.col("old_rows") * suspicious_loss)
 
 
 def snapshot_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were added, removed or changed from each daily version to the next."""
     return changed_orders(read_snapshots(spark, data_dir))
+
+
+def month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published months that each daily version restates, with an alert on heavy losses."""
+    return restated_months(read_snapshots(spark, data_dir))
