@@ -1,6 +1,7 @@
 """Small tables of order lines. All names and figures are made up for the tests."""
 
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pyarrow as pa
 
@@ -89,6 +90,13 @@ def csv_file(rows: list[dict], headers=SOURCE_HEADERS) -> list[str]:
     return [csv_record(headers), *map(csv_record, records)]
 
 
+def put_export(lake, rows: list[dict]) -> None:
+    """Make these lines the only export in a lake's bronze folder."""
+    folder = Path(lake.bronze_folder)
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / "sales.csv").write_text("\n".join(csv_file(rows)))
+
+
 def csv_lines(files: dict[int, list[str]]) -> pa.Table:
     """Exports as a table of lines."""
     return pa.Table.from_pylist(

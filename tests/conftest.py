@@ -13,8 +13,9 @@ from tillhouse.sources.lake import Lake
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
         "spark.ui.showConsoleProgress": "false",

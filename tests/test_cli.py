@@ -1,9 +1,23 @@
-"""The command line. Whole runs and streams are driven through it in their own tests."""
+"""The command line, used the way a schedule would use it."""
+
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
-from tillhouse.catalog import all_queries
+from tests.building import arrow, corrected, delivered, line, put_export, raw, utc
+from tests.comparing import assert_same_rows
+from tillhouse.catalog import all_queries, all_reports
 from tillhouse.cli import main
+from tillhouse.plans import gold
+from tillhouse.plans.silver import build_silver
+from tillhouse.sources.lake import Lake
+from tillhouse.streaming.inbox import DELIVERIES
+
+
+def parquet_file(path: Path, rows: list[dict]) -> str:
+    pq.write_table(arrow(rows), path)
+    return str(path)
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -13,6 +27,60 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert listed["feed_yearly"] == "The yearly sales trend."
 
 
+def test_every_report_is_listed(capsys):
+    main(["list", "--reports"])
+    assert [row.split()[0] for row in capsys.readouterr().out.splitlines()] == list(all_reports())
+
+
 def test_a_query_result_can_be_written_out(spark, awkward_tables, tmp_path):
     main(["query", "reject_counts", awkward_tables, "--output", str(tmp_path / "funnel")])
     assert pq.read_table(tmp_path / "funnel")["rule_no"].to_pylist() == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_a_lake_is_built_extended_corrected_and_published_again(spark, lake, tmp_path, capsys):
+    january = line(order_id="0", order_date="2024-01-10", sales="1")
+    put_export(lake, [january, line(), line(order_id="2"), line(sales="-4")])
+    main(["run", lake.base, "--by-month", "--version", "monday"])
+
+    main(["reconcile", lake.base, "--output", str(tmp_path / "proof")])
+    assert [tuple(row.values()) for row in pq.read_table(tmp_path / "proof").to_pylist()] == [
+        (2024, 1, 1, 0, 1, 1.0, 0.0, 1.0),
+        (2024, 3, 3, 1, 2, 36.0, -4.0, 40.0),
+    ]
+
+    upload = delivered(7, 1, order_id="3", order_date="3/6/2024", sales="300")
+    uploads = parquet_file(tmp_path / "uploads", [upload, upload])
+    fixes = parquet_file(tmp_path / "fixes", [corrected(1, 1, utc(2024, 4, 1), sales="4000")])
+    main(["append", lake.base, uploads, "--load-run", "1", "--date-styles", "us"])
+    main(["correct", lake.base, fixes])
+    main(["compact", lake.base])
+    assert "Compacted Year=2024/Month=3" in capsys.readouterr().out
+    main(["append", lake.base, uploads, "--load-run", "2", "--date-styles", "us"])
+
+    put_export(lake, [line(order_id="0", order_date="2024-02-10", sales="2"), line(sales="99")])
+    main(["backfill", lake.base, "2024-01", "2024-02"])
+    main(["publish", lake.base])
+    months = gold.MONTHLY.read(Lake(spark, lake.base)).drop("profit").collect()
+    assert_same_rows(months, [(2024, 2, 2.0), (2024, 3, 4320.0)])
+
+    main(["report", "customer_activity", lake.base, "--output", str(tmp_path / "customers")])
+    (customer,) = pq.read_table(tmp_path / "customers").to_pylist()
+    assert (customer["orders"], customer["sales"]) == (4, 4322.0)
+
+
+def test_commands_refuse_a_silver_table_that_they_would_damage(spark, lake, tmp_path):
+    build_silver(raw(spark, [line()]), lake.silver())
+    stored = set(Path(lake.silver().path).rglob("*"))
+    uploads = parquet_file(tmp_path / "uploads", [delivered(1, 1)])
+    fixes = parquet_file(tmp_path / "fixes", [corrected(1, 1, utc(2024, 4, 1))])
+    DELIVERIES.receive(lake, raw(spark, [delivered(1, 1)]))
+    refusals = [
+        (["append", lake.base, uploads, "--load-run", "1"], "not stored by year and month"),
+        (["correct", lake.base, fixes], "not stored by year and month"),
+        (["stream", "silver", lake.base], "would hide the rows"),
+        (["publish", str(tmp_path / "nowhere")], "no table at"),
+    ]
+    for arguments, message in refusals:
+        with pytest.raises(SystemExit, match=message):
+            main(arguments)
+    assert set(Path(lake.silver().path).rglob("*")) == stored

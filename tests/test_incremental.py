@@ -7,6 +7,7 @@ import pytest
 
 from tests.building import column, corrected, delivered, line, raw, silver, utc
 from tests.comparing import assert_same_rows
+from tillhouse.operators import joins
 from tillhouse.plans.incremental import (
     ProductMonthTotals,
     append_deliveries,
@@ -36,7 +37,11 @@ def test_appends_skip_resent_lines_and_leave_earlier_files_alone(spark, lake):
     assert before < data_files(reopened)
 
 
-def test_a_late_old_correction_neither_wins_nor_revives_a_cancelled_order(spark, lake):
+@pytest.mark.parametrize("broadcast_limit", [2**20, 0])
+def test_a_late_old_correction_neither_wins_nor_revives_a_cancelled_order(
+    spark, lake, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     table = lake.silver(partition_by=MONTH)
     history = [
         line(order_id="moved", order_date="2024-01-10"),
@@ -87,6 +92,19 @@ def test_a_backfill_replaces_exactly_its_months(spark, lake):
     assert len(outside) == 2 and outside < data_files(table)
 
 
+def test_compaction_keeps_every_row_and_skips_tidy_months(spark, lake):
+    table = lake.silver(partition_by=MONTH)
+    table.overwrite(silver(spark, [line(order_date="2023-05-01")]))
+    tidy = data_files(table)
+    for _ in range(3):
+        table.append(silver(spark, [line()]))
+    before = table.read().collect()
+    assert table.compact() == {"Year=2024/Month=3"}
+    assert len(data_files(table) - tidy) == 1 and tidy < data_files(table)
+    assert_same_rows(table.read().collect(), before)
+    assert table.compact() == set()
+
+
 def test_rows_are_counted_even_if_none_is_clean(spark, lake):
     table = lake.silver(partition_by=MONTH)
     assert build_silver(raw(spark, [line(sales="0")] * 3), table) == 3

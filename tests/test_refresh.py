@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import csv_file, line, raw
+from tests.building import line, put_export, raw
 from tests.comparing import assert_same_rows
 from tillhouse.cli import main
 from tillhouse.plans import gold
@@ -14,12 +14,6 @@ from tillhouse.sources.lake import SILVER_LINES, Lake
 from tillhouse.sources.tables import Table
 
 
-def put_export(lake, rows):
-    folder = Path(lake.bronze_folder)
-    folder.mkdir(parents=True, exist_ok=True)
-    (folder / "sales.csv").write_text("\n".join(csv_file(rows)))
-
-
 def test_a_rerun_replaces_everything_and_keeps_the_stored_names(spark, lake, capsys):
     put_export(lake, [line(order_date="6/1/2022", city="Gone", sales="7.25")] * 3)
     main(["run", lake.base, "--date-styles", "iso", "us"])

@@ -9,6 +9,7 @@ from tests.building import delivered, raw, utc
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tillhouse.cli import main
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.tables import Table
 from tillhouse.specs import sql_for
 from tillhouse.streaming import corrections, ingest, totals
 from tillhouse.streaming.inbox import CORRECTIONS, DELIVERIES
@@ -63,6 +64,32 @@ def test_shuffled_overlapping_and_replayed_batches(spark, lake, awkward_tables,
     assert_matches_sql(result(lake), awkward_tables, sql_for(name))
 
 
+def test_a_fallen_product_returns_in_full_even_after_a_crash_in_publishing(
+    spark, lake, monkeypatch
+):
+    def deliver(number, **units):
+        rows = [
+            delivered(number, place, product_name=name, order_quantity=str(quantity))
+            for place, (name, quantity) in enumerate(units.items())
+        ]
+        DELIVERIES.receive(lake, raw(spark, rows))
+        wait_for(totals.keep_best_sellers(DELIVERIES.read(lake), lake))
+
+    overwrite = Table.overwrite
+
+    def crash_halfway(table, rows):
+        overwrite(table, rows.limit(0))
+        raise ConnectionError("made-up loss of the cluster")
+
+    deliver(1, A=9, B=8, C=7, D=6, E=5)
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="made-up loss"):
+        patched.setattr(Table, "overwrite", crash_halfway)
+        deliver(2, F=7)
+    deliver(3, E=5)
+    ranking = lake.gold(totals.LIVE_BEST_SELLERS).read().drop("year", "month").collect()
+    assert_same_rows(ranking, [("E", 10, 1), ("A", 9, 2), ("B", 8, 3), ("C", 7, 4), ("F", 7, 5)])
+
+
 def test_a_day_closes_at_the_end_of_the_seventh_utc_day_after_it(spark, lake, setting):
     on_time, late = delivered(1, 1, utc(2024, 3, 12, 23, 59)), delivered(2, 1, utc(2024, 3, 13))
     DELIVERIES.receive(lake, raw(spark, [on_time, late, late]))
