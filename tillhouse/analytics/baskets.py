@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import shared_baskets
 from tillhouse.operators.itemsets import frequent_itemsets
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import numbered
 from tillhouse.sources.inputs import read_clean
 from tillhouse.sources.workspace import materialize
@@ -38,17 +39,22 @@ class Baskets:
         """The number of baskets."""
         return self.lines.select("basket").distinct().count()
 
+    def common(self, min_orders: int) -> DataFrame:
+        """``item``, ``product_name`` and ``orders`` of the products in at least so many baskets."""
+        common = self.products.where(F.col("orders") >= min_orders)
+        return common.select("item", "product_name", "orders")
+
     def contents(self, min_orders: int) -> DataFrame:
         """``basket`` and ``item``, for the products that are in at least this many baskets."""
-        common = self.products.where(F.col("orders") >= min_orders)
-        return materialize(self.lines.join(common, "product_name").select("basket", "item"))
+        items = lookup(self.lines, self.common(min_orders), ["product_name"])
+        return materialize(items.select("basket", "item"))
 
     def pairs(self, min_shared: int) -> DataFrame:
-        """Items ``a`` and ``b`` with baskets ``shared``, and the ``name_`` and ``orders_`` of each."""
+        """Items ``a`` and ``b``, each with ``name_`` and ``orders_``, and the baskets ``shared``."""
         pairs = materialize(shared_baskets(self.contents(min_shared), min_shared))
         for end in ("a", "b"):
-            product = self.products.select("item", "product_name", "orders")
-            pairs = pairs.join(product.toDF(end, f"name_{end}", f"orders_{end}"), end)
+            product = self.common(min_shared).toDF(end, f"name_{end}", f"orders_{end}")
+            pairs = lookup(pairs, product, [end])
         return pairs
 
 
@@ -81,7 +87,7 @@ def frequent_product_sets(
     return (
         frequent_itemsets(baskets.contents(threshold), threshold)
         .withColumn("item", F.explode("items"))
-        .join(baskets.products.where(F.col("orders") >= threshold), "item")
+        .transform(lookup, baskets.common(threshold), ["item"])
         .groupBy("items", "baskets")
         .agg(F.sort_array(F.collect_list("product_name")).alias("products"))
         .selectExpr(
@@ -114,7 +120,7 @@ def linked_families(
     families = members.groupBy("component").agg(
         F.min("product_name").alias("family"), F.count("*").alias("family_size")
     )
-    return members.join(materialize(families), "component").select(
+    return lookup(members, materialize(families), ["component"]).select(
         "product_name", "family", "family_size", "links"
     )
 

@@ -9,8 +9,9 @@ are one person if
 So namesakes of different ages stay apart, and someone who moves stays one. A profile without an age
 joins the likeliest profile of its name, but only that one, so it cannot fuse two namesakes.
 
-No pairs of profiles are compared. Profiles that meet a rule share a block and link to its anchor,
-and persons are the connected components of those links.
+No pairs of profiles are compared. The first rule groups profiles into *nodes*, the others give each
+profile at most one link, and persons are the connected components. Lines are counted per profile
+first, so places and birth years bound every window, however many lines a name has.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import spelling_key
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import numbered
 from tillhouse.sources.inputs import read_clean
 from tillhouse.sources.workspace import materialize
@@ -27,17 +29,16 @@ from tillhouse.sources.workspace import materialize
 # Names, in lower case, that stand for nobody in particular.
 PLACEHOLDER_NAMES = ("", "walk-in customer")
 
+_PROFILE = ("customer_name", "birth_year", "city")
 _MAX_AGE = 120
 
+# A year with a smaller share of all lines is a mistyped one, and says nothing about a birth year.
+_MIN_YEAR_SHARE = 0.001
+
 # In a shorter name, one letter more or less makes another name rather than a typo.
 _MIN_TYPO_LENGTH = 6
 
 
-def birth_year() -> Column:
-    """A clean line's year less its customer's age; null if the age is missing or impossible."""
-    return F.expr(f"if(customer_age BETWEEN 1 AND {_MAX_AGE}, year - int(customer_age), NULL)")
-
-
 def resolve_customers(
     silver: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_NAMES
 ) -> DataFrame:
@@ -46,43 +47,56 @@ def resolve_customers(
     ``customer_id`` and ``preferred_name`` come from the person's profile with the most lines. Both
     are null for placeholder names, so the distinct ids are the number of real customers.
     """
-    key = ["customer_name", "birth_year", "city"]
-    counted = silver.withColumn("birth_year", birth_year()).groupBy(*key).count()
-    spelt = materialize(counted.toDF(*key, "lines").withColumn("name", spelling_key("customer_name")))
-    profiles = numbered(_with_intended_name(spelt), key, "node")
-
+    profiles = materialize(_with_nodes(_with_intended_name(_profiles(silver))))
     anonymous = F.col("name").isin(*placeholders) | F.col("intended").isin(*placeholders)
     named = profiles.where(~anonymous)
-    grouped = materialize(
-        named.join(connected_components(materialize(_links(named))), "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-    )
-    main = F.min(F.struct(-F.col("lines"), F.struct(*key).alias("profile")))["profile"]
-    persons = grouped.groupBy("component").agg(
+    linked = named.join(connected_components(_links(named)), "node", "left")
+    members = materialize(linked.withColumn("component", F.coalesce("component", "node")))
+
+    main = F.min(F.struct(-F.col("lines"), F.struct(*_PROFILE).alias("main")))["main"]
+    persons = members.groupBy("component").agg(
         F.md5(F.to_json(main)).alias("customer_id"), main["customer_name"].alias("preferred_name")
     )
     return (
-        grouped.join(materialize(persons), "component")
+        lookup(members, materialize(persons), ["component"])
         .unionByName(profiles.where(anonymous), allowMissingColumns=True)
-        .select(*key, "lines", "customer_id", "preferred_name")
+        .select(*_PROFILE, "lines", "customer_id", "preferred_name")
     )
 
 
+def _birth_year(silver: DataFrame) -> Column:
+    """A line's year less its customer's age; null if either is missing or beyond belief."""
+    lines_in = dict(silver.groupBy("year").count().collect())
+    enough = _MIN_YEAR_SHARE * sum(lines_in.values())
+    real_year = F.col("year").isin([year for year, lines in lines_in.items() if lines >= enough])
+    age = F.col("customer_age")
+    return F.when(real_year & age.between(1, _MAX_AGE), F.col("year") - age.cast("int"))
+
+
+def _profiles(silver: DataFrame) -> DataFrame:
+    """The profiles with their ``lines``, their ``name`` in standard spelling and a number."""
+    counted = (
+        silver.withColumn("birth_year", _birth_year(silver))
+        .groupBy(*_PROFILE)
+        .agg(F.count("*").alias("lines"))
+    )
+    return numbered(counted.withColumn("name", spelling_key("customer_name")), _PROFILE, "profile")
+
+
 def _with_intended_name(profiles: DataFrame) -> DataFrame:
     """Add ``intended``: the most used name in the city that is within a typo of the profile's.
 
     Two names that differ by one dropped, added, changed or swapped letter become equal when at
-    most one letter is deleted from each, so these shortened forms serve as blocks.
+    most one letter is deleted from each, so names meet under these shortened forms.
     """
     shortened = "xxhash64(city, concat(left(name, gap), substring(name, gap + 2)))"
-    most_used = F.min(F.struct(-F.col("lines"), "name")).over(Window.partitionBy("block"))
+    most_used = F.min(F.struct(-F.col("lines"), "name")).over(Window.partitionBy("shortened"))
     corrections = (
         profiles.where(f"city IS NOT NULL AND length(name) >= {_MIN_TYPO_LENGTH}")
         .groupBy("name", "city")
         .agg(F.sum("lines").alias("lines"))
         .withColumn("gap", F.expr("explode(sequence(0, length(name)))"))
-        .withColumn("block", F.expr(shortened))
+        .withColumn("shortened", F.expr(shortened))
         .withColumn("best", most_used)
         .where("best.name != name")
         .groupBy("name", "city")
@@ -92,35 +106,30 @@ def _with_intended_name(profiles: DataFrame) -> DataFrame:
     return corrected.withColumn("intended", F.coalesce("intended", "name"))
 
 
+def _with_nodes(profiles: DataFrame) -> DataFrame:
+    """Add the ``node`` that profiles of one name and known birth year share, and its lines."""
+    alike, ageless = Window.partitionBy("name", "birth_year"), F.isnull("birth_year")
+    node = F.when(ageless, F.col("profile")).otherwise(F.min("profile").over(alike))
+    return profiles.withColumns({"node": node, "node_lines": F.sum("lines").over(alike)})
+
+
 def _links(profiles: DataFrame) -> DataFrame:
-    """Edges from profiles to the anchors of their blocks.
+    """Edges (``a``, ``b``) between different nodes of one intended name that are one person."""
+    anywhere = Window.partitionBy("intended")
+    in_city = Window.partitionBy("intended", "city")
+
+    by_age = in_city.orderBy("birth_year", "node")
+    age_gap = F.col("birth_year") - F.lag("birth_year").over(by_age)
+    next_older = F.when(age_gap <= 1, F.lag("node").over(by_age))
 
-    A block holds profiles of one name, so places and birth years bound its size.
-    """
-    # A block's ``closeness`` is null if it asks for a birth year; else the smaller, the likelier.
-    blocks = """stack(5,
-        NULL, 'spelling', name, NULL, birth_year,
-        NULL, 'typo', intended, city, birth_year,
-        NULL, 'typo', intended, city, birth_year + 1,
-        1, 'city', intended, city, NULL,
-        2, 'name', intended, NULL, NULL
-    ) AS (closeness, rule, label, place, born)"""
-    block = Window.partitionBy("label", "rule", "place", "born")
     ageless = F.isnull("birth_year")
-    standing = F.struct(ageless, "closeness", -F.col("lines"), "node")
-    anchored = (
-        profiles.selectExpr("node", "birth_year", "lines", blocks)
-        .where(~ageless | F.isnotnull("closeness"))
-        .withColumn("anchor", F.min(standing).over(block))
-        .where("anchor.node != node")
-    )
-    # A profile with an age links through each of its dated blocks, one without through one block.
-    return (
-        anchored.where(ageless | F.isnull("closeness"))
-        .groupBy("node", F.when(~ageless, F.col("anchor.node")))
-        .agg(F.min("anchor")["node"].alias("b"))
-        .selectExpr("node AS a", "b")
+    standing = F.struct(ageless, -F.col("node_lines"), *_PROFILE, "node")
+    likeliest = F.coalesce(
+        F.min(F.when(~ageless, standing)).over(in_city), F.min(standing).over(anywhere)
     )
+    partner = F.when(ageless, likeliest["node"]).otherwise(next_older)
+    edges = profiles.repartition("intended").select(F.col("node").alias("a"), partner.alias("b"))
+    return edges.where("a != b")
 
 
 def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

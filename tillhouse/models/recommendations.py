@@ -3,8 +3,8 @@
 Products stand on shelves, one per category and one for the whole catalogue, ordered by their number
 of buyers. A product's score is its share of a shelf's purchases times the customer's interest in
 that shelf, on whichever shelf that is higher. On a shelf the score follows popularity, so the best
-products that a customer lacks are among its first ``owned + limit``. Only those are scored: the
-work grows with the history, not with customers times products, and nothing better is missed.
+products that a customer has not bought from it are among its first ``owned + limit``. Only those
+are scored, and the work grows with the history rather than with customers times products.
 """
 
 from datetime import date
@@ -12,72 +12,80 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.models.subcategories import product_labels
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group, with_running_totals
 from tillhouse.sources.inputs import read_clean
 from tillhouse.sources.workspace import materialize
 
 HISTORY_BEFORE = date(2025, 1, 1)
 
+_PURCHASE = ["customer_name", "product_name"]
+_CATALOGUE = "catalogue"
+
 # Interest in a category is the number of products bought from it; this is that in the catalogue.
 _GENERAL_TASTE = 2
 
 # A customer's candidate places are listed in slices of this size, which different tasks can take.
-_SLICE = 1024
-
-# Every product stands on two shelves: that of its category and that of the whole catalogue.
-_SHELVES = "explode(array(struct(false AS whole, label), struct(true AS whole, NULL AS label)))"
+_SLICE = 256
 
 
 def recommend(history: DataFrame, limit: int = 5) -> DataFrame:
     """For each customer of some clean lines, the best ``limit`` products they have not bought."""
-    purchases = materialize(
-        history.select("customer_name", "product_name", "product_category").distinct()
+    category = F.concat(F.lit("category "), F.lower(F.trim("product_category")))
+    purchases = materialize(history.select(*_PURCHASE, category.alias("category")).distinct())
+    shelves = F.array_compact(F.array(F.lit(_CATALOGUE), "category"))
+    shelved = purchases.withColumn("shelf", F.explode(shelves))
+
+    # Everyone looks at the front of a shelf, but only the rare great buyer goes further.
+    wanted, stock = _places_to_score(shelved, limit), _stocked_shelves(shelved)
+    at_front = F.col("place") <= _SLICE
+    candidates = lookup(wanted.where(at_front), stock.where(at_front), ["shelf", "place"]).union(
+        wanted.where("first_place > 1").join(stock.where(~at_front), ["shelf", "place"])
     )
-    categories = materialize(product_labels(purchases, "product_category"))
-    owned = materialize(purchases.drop("product_category").distinct().join(categories, "product_name"))
 
-    popularity = (
-        owned.groupBy("product_name", "label")
-        .agg(F.count("*").alias("buyers"), F.lit(1).alias("products"))
-        .withColumn("shelf", F.expr(_SHELVES))
+    interest = F.when(F.col("shelf") == _CATALOGUE, _GENERAL_TASTE).otherwise(F.col("owned"))
+    scored = (
+        candidates.groupBy(_PURCHASE)
+        .agg(F.max(F.col("share") * interest).alias("score"))
+        .join(purchases, _PURCHASE, "anti")
+    )
+    best = top_per_group(scored, ["customer_name"], [F.desc("score"), "product_name"], limit)
+    return best.select("customer_name", "ranking", "product_name")
+
+
+def _stocked_shelves(shelved: DataFrame) -> DataFrame:
+    """The product at each ``place`` of each ``shelf``, with its ``share`` of the purchases there."""
+    popularity = shelved.groupBy("shelf", "product_name").agg(
+        F.count("*").alias("buyers"), F.lit(1).alias("products")
     )
     most_popular = [F.desc("buyers"), "product_name"]
-    places = materialize(
+    return materialize(
         with_running_totals(popularity, ["shelf"], most_popular, ["buyers", "products"]).selectExpr(
-            "shelf", "running_products AS place", "product_name", "buyers / total_buyers AS chance"
+            "shelf", "running_products AS place", "product_name", "buyers / total_buyers AS share"
         )
     )
-    candidates = (
-        owned.withColumn("shelf", F.expr(_SHELVES))
-        .groupBy("customer_name", "shelf")
-        .agg(F.expr(f"count(*) + {limit} AS depth"), F.count("*").alias("owned"))
-        .withColumn("first", F.expr(f"explode(sequence(1L, depth, {_SLICE}L))"))
-        .repartition("customer_name", "first")
-        .withColumn("place", F.expr(f"explode(sequence(first, least(first + {_SLICE - 1}, depth)))"))
-        .join(places, ["shelf", "place"])
-        .selectExpr(
-            "customer_name",
-            "product_name",
-            f"chance * if(shelf.whole, {_GENERAL_TASTE}, owned) AS score",
-        )
-    )
-    scored = (
-        candidates.groupBy("customer_name", "product_name")
-        .agg(F.max("score").alias("score"))
-        .join(owned, ["customer_name", "product_name"], "anti")
+
+
+def _places_to_score(shelved: DataFrame, limit: int) -> DataFrame:
+    """For each customer and shelf: the number of products ``owned``, and each ``place`` to score."""
+    depth = F.col("owned") + limit
+    end_of_slice = F.least(F.col("first_place") + _SLICE - 1, depth)
+    return (
+        shelved.groupBy("customer_name", "shelf")
+        .agg(F.count("*").alias("owned"))
+        .withColumn("first_place", F.explode(F.sequence(F.lit(1), depth, F.lit(_SLICE))))
+        .repartition("customer_name", "first_place")
+        .withColumn("place", F.explode(F.sequence("first_place", end_of_slice)))
     )
-    best = top_per_group(scored, ["customer_name"], [F.desc("score"), "product_name"], limit)
-    return best.select("customer_name", "ranking", "product_name")
 
 
 def backtest_recommendations(silver: DataFrame, before: date = HISTORY_BEFORE) -> DataFrame:
     """Recommend from the lines before a day; ``hit`` marks what the customer bought afterwards."""
     is_history = F.col("order_date") < F.lit(before)
-    bought_later = silver.where(~is_history).select("customer_name", "product_name").distinct()
+    bought_later = silver.where(~is_history).select(_PURCHASE).distinct()
     return (
         recommend(silver.where(is_history))
-        .join(bought_later.withColumn("hit", F.lit(True)), ["customer_name", "product_name"], "left")
+        .join(bought_later.withColumn("hit", F.lit(True)), _PURCHASE, "left")
         .selectExpr("customer_name", "ranking", "product_name", "hit IS NOT NULL AS hit")
     )
 

@@ -8,6 +8,7 @@ names, so the vocabulary can be of any size.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.inputs import read_clean
 from tillhouse.sources.workspace import materialize
 
@@ -50,13 +51,13 @@ def classify_names(training: DataFrame, products: DataFrame) -> DataFrame:
         _words(training)
         .groupBy("word", "label")
         .count()
-        .join(labels, "label")
+        .transform(lookup, labels, ["label"])
         # Whole numbers add up to the same score in any order.
         .select("word", "label", F.ceil(purity * lift * 1e6).alias("points"))
     )
     best = (
         _words(products.select("product_name"))
-        .join(evidence, "word")
+        .transform(lookup, evidence, ["word"])
         .groupBy("product_name", "label")
         .agg(F.sum("points").alias("count"))
         .transform(most_frequent, "product_name", "label")

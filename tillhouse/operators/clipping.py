@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.workspace import materialize
 
 BINS = 2**17
@@ -60,7 +61,7 @@ def _bin_moments(values: DataFrame, intervals: DataFrame, bins: int) -> DataFram
     Moments are taken around the bin's own edge, so that large values do not cancel.
     """
     return (
-        values.join(intervals.select("key", "low", "high", "steps"), "key")
+        lookup(values, intervals.select("key", "low", "high", "steps"), ["key"])
         .where("x BETWEEN low AND high")
         .withColumn("width", (F.col("high") - F.col("low")) / bins)
         .withColumn("edge", F.expr("low + width * zeroifnull(floor(try_divide(x - low, width)))"))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.workspace import materialize
 
 # A task joins up about this many edges at a time, which bounds its memory.
@@ -37,7 +38,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
         merges.append(merge)
         edges = (
             stars.join(merge.toDF("node", "a"), "node")
-            .join(merge.toDF("root", "b"), "root")
+            .transform(lookup, merge.toDF("root", "b"), ["root"])
             .where("a != b")
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()
@@ -45,9 +46,9 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
 
     labels = merge.drop("is_shared")
     for earlier in reversed(merges):
-        labels = earlier.join(labels.toDF("component", "final"), "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        later = materialize(labels.toDF("component", "final"))
+        traced = lookup(earlier, later, ["component"], "left")
+        labels = traced.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
@@ -64,6 +65,7 @@ def _star_maker(edges_at_once: int):
         priority, first, ends = np.unique(hashes, return_index=True, return_inverse=True)
         nodes, ends = np.concatenate([a, b])[first], ends.reshape(2, -1)
         root = np.arange(len(nodes))
+        # Hang the higher root of each edge below the lower, then point all nodes at their roots.
         while (root[ends[0]] != root[ends[1]]).any():
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
             while (root != root[root]).any():

@@ -10,6 +10,7 @@ A catch-all order that holds the whole catalogue thus lists no pairs at all.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.workspace import materialize
 
@@ -19,7 +20,7 @@ SMALL_BASKET = 256
 def shared_baskets(
     contents: DataFrame, min_shared: int, small_basket: int = SMALL_BASKET
 ) -> DataFrame:
-    """Pairs of items ``a < b`` with the number of baskets ``shared``, if it is ``min_shared`` or more.
+    """Pairs of items ``a < b`` with the number of baskets ``shared``, at least ``min_shared``.
 
     ``contents`` has one row per ``basket`` and ``item`` and should be stored, as it is read several
     times. ``small_basket`` only chooses the method, not the result.
@@ -29,9 +30,10 @@ def shared_baskets(
     if large_sizes.isEmpty():
         return _count_pairs(_pairs_of_small(contents)).where(F.col("shared") >= min_shared)
 
-    large = materialize(contents.join(large_sizes, "basket"))
+    small = lookup(contents, large_sizes, ["basket"], "anti")
+    large = materialize(lookup(contents, large_sizes, ["basket"]))
     aside = materialize(top_per_group(large, ["item"], [F.desc("size"), "basket"], min_shared - 1))
-    listed = _pairs_of_small(contents.join(large_sizes, "basket", "anti")).union(
+    listed = _pairs_of_small(small).union(
         _pairs_of_large(large.join(aside, ["basket", "item"], "anti"), small_basket)
     )
     candidates = materialize(_count_pairs(listed))
@@ -65,8 +67,8 @@ def _pairs_set_aside(candidates: DataFrame, aside: DataFrame, large: DataFrame)
     """One row per candidate pair and shared basket that either of its items had set aside."""
     baskets_of = aside.groupBy("item").agg(F.collect_list("basket").alias("baskets"))
     return (
-        candidates.join(baskets_of.toDF("a", "aside_a"), "a")
-        .join(baskets_of.toDF("b", "aside_b"), "b")
+        candidates.transform(lookup, baskets_of.toDF("a", "aside_a"), ["a"])
+        .transform(lookup, baskets_of.toDF("b", "aside_b"), ["b"])
         .selectExpr("a", "b", "explode(array_union(aside_a, aside_b)) AS basket")
         .join(large.selectExpr("basket", "item AS a"), ["basket", "a"], "semi")
         .join(large.selectExpr("basket", "item AS b"), ["basket", "b"], "semi")

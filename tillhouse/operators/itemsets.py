@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cooccurrence import shared_baskets
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.workspace import materialize
 
 
@@ -30,7 +31,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
         extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
         viable = (
             occurrences.where("size(tail) > 1")
-            .join(extensions, "prefix")
+            .transform(lookup, extensions, ["prefix"])
             .withColumn("tail", F.array_intersect("tail", "extensions"))
         )
         occurrences = materialize(

@@ -1,24 +1,69 @@
-"""Joins on keys in which null is a value like any other, and the test for a broadcast."""
+"""Joining many rows with a lookup table when one key may hold a large part of those rows.
+
+Adaptive execution splits a skewed partition only if both sides of a join come straight from a
+shuffle and nothing after it needs the partitioning. The joins here do not depend on that.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.workspace import materialize
+
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+# A key with more rows than this is hot, and its rows are cut into slices of about this size.
+ROWS_PER_SLICE = 250_000
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti equi-join in which a null key matches a null key."""
-    aliases = {key: f"_right_{key}" for key in on}
-    condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
-    return joined.drop(*aliases.values())
+# Only the largest keys are cut, so that their list can always be broadcast. Any other key has less
+# than one part in this many of the rows, and is joined whole.
+MAX_HOT_KEYS = 100_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table's rows, uncompressed, are few enough to send to every executor."""
     (size,) = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()
     return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti equi-join with a table that has few rows per key.
+
+    The table is broadcast if its measured size allows it, and otherwise joined by ``salted_join``.
+    Both sides may be read twice, so they should be stored or cheap to compute.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The same joins through a shuffle, in which no task gets all the rows of a hot key.
+
+    Those rows are dealt out over slices, and the table's rows of that key are copied to each
+    slice. Other keys are neither split nor copied.
+    """
+    key_hash = F.xxhash64(*on)
+    hot_keys = materialize(
+        rows.groupBy(key_hash.alias("_key"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
+        .where("_slices > 1")
+        .orderBy(F.desc("_slices"))
+        .limit(MAX_HOT_KEYS)
+    )
+    if hot_keys.isEmpty():
+        return rows.join(table, list(on), how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_slices")
+
+    # Unlike a hash of the row, its partition tells identical rows apart. Unlike a random number,
+    # it is the same when a lost task is run again.
+    slices = F.coalesce("_slices", F.lit(1))
+    dealt = salted(rows, F.spark_partition_id() % slices)
+    copied = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

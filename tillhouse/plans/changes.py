@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.digests import DIGESTS, row_digests
 from tillhouse.functions.money import dollars, sum_cents
 from tillhouse.operators.cleaning import clean_lines, judged_lines
 from tillhouse.operators.rollups import old_and_new
@@ -14,15 +15,6 @@ from tillhouse.sources.inputs import Snapshots, read_snapshots
 # Losing more than this share of a month's lines points to a broken export rather than to returns.
 SUSPICIOUS_LOSS = 0.1
 
-_DIGESTS = ("digest_1", "digest_2")
-
-
-def _row_digest(seed: int) -> Column:
-    """A 64-bit hash of the raw row, wide enough to be summed without overflow."""
-    # The hash skips nulls, so without the flags a value could move to an empty neighbour unseen.
-    cells = ", ".join(f"isnull({name}), {name}" for name in SOURCE_COLUMNS)
-    return F.expr(f"cast(xxhash64({seed}, {cells}) AS decimal(20, 0))")
-
 
 def _compare_versions(
     figures: DataFrame, snapshots: Snapshots, key: Sequence[str], differs: Column
@@ -58,17 +50,17 @@ def changed_orders(snapshots: Snapshots) -> DataFrame:
     ignores row order but not repeats, and it is aggregated map-side: the raw text is never
     shuffled, and a huge order costs no more than a small one.
     """
-    digests = {name: _row_digest(seed) for seed, name in enumerate(_DIGESTS)}
+    digests = row_digests(SOURCE_COLUMNS)
     contents = (
         judged_lines(snapshots.lines.where("order_id IS NOT NULL").withColumns(digests))
         .groupBy("snapshot_date", "order_id")
         .agg(
             F.count("*").alias("rows"),
             sum_cents("sales", where=F.col("is_clean")).alias("cents"),
-            *(F.sum(name).alias(name) for name in _DIGESTS),
+            *(F.sum(F.col(name).cast("decimal(20, 0)")).alias(name) for name in DIGESTS),
         )
     )
-    differs = " OR ".join(f"old_{name} != new_{name}" for name in ("rows", *_DIGESTS))
+    differs = " OR ".join(f"old_{name} != new_{name}" for name in ("rows", *DIGESTS))
     return _compare_versions(contents, snapshots, ["order_id"], F.expr(differs))
 
 

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import dollars, money_total
 from tillhouse.operators.cleaning import STANDARD, CleaningPolicy, clean_lines
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.rollups import MEASURES, sums, totals
 from tillhouse.plans.silver import build_silver
 from tillhouse.schema import CORRECTION_LINE, DELIVERY_LINE, MONTH
 from tillhouse.sources.inputs import read_bronze, read_clean, read_input, read_snapshots
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import PartitionedTable, Table
-from tillhouse.sources.workspace import cached
+from tillhouse.sources.workspace import materialize
 
 FIRST_LOAD_AT = datetime(2026, 2, 15, tzinfo=timezone.utc)
 BACKFILL_MONTHS = (date(2025, 10, 1), date(2025, 12, 1))
@@ -48,11 +49,15 @@ def apply_corrections(
     """
     corrections = corrections.where("order_id IS NOT NULL")
     journal.append_new(corrections, CORRECTION_LINE)
-    versions = journal.read().join(corrections.select("order_id").distinct(), "order_id", "semi")
-    newest = F.max(F.struct("issued_at", "correction_id")).alias("newest")
-    with cached(versions.groupBy("order_id").agg(newest).select("order_id", "newest.*")) as winners:
-        lines = clean_lines(versions.join(winners, winners.columns, "semi"), policy)
-        silver.upsert(lines.to(silver.read().schema), ["order_id"], replaced_keys=winners)
+    versions = journal.read()
+    winners = materialize(
+        versions.groupBy("order_id")
+        .agg(F.max(F.struct("issued_at", "correction_id")).alias("newest"))
+        .join(corrections.select("order_id").distinct(), "order_id", "semi")
+        .select("order_id", "newest.*")
+    )
+    lines = clean_lines(lookup(versions, winners, winners.columns, "semi"), policy)
+    silver.upsert(lines.to(silver.read().schema), ["order_id"], replaced_keys=winners)
 
 
 def backfill_months(
@@ -168,7 +173,7 @@ def silver_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     uncorrected = F.lit(None).cast("bigint")
     silver.overwrite(read_clean(spark, data_dir).withColumn("correction_id", uncorrected))
     corrections = read_input(spark, data_dir, "correction_lines")
-    apply_corrections(corrections, silver, lake.state("correction_journal"))
+    apply_corrections(corrections, silver, lake.state(CORRECTION_JOURNAL))
     return silver.read()
 
 

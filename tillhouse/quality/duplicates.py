@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.digests import DIGESTS, row_digests
 from tillhouse.functions.money import cents, dollars, money_total
 from tillhouse.functions.text import spelling_key
 from tillhouse.operators.cleaning import clean_lines
@@ -27,17 +28,24 @@ LABEL_COLUMNS = (
 
 
 def find_repeated_lines(bronze: DataFrame) -> DataFrame:
-    """Each clean line whose raw text occurs more than once, and what the further copies add."""
-    counted = bronze.groupBy(*SOURCE_COLUMNS).agg(F.count("*").alias("copies"))
+    """Each clean line whose raw text occurs more than once, and what the further copies add.
+
+    Copies must agree in the reported values and in 128 bits of hashes over all the raw text. The
+    other sixteen columns, long notes among them, therefore stay out of the shuffle.
+    """
+    shown = ("order_id", "order_date", "customer_name", "product_name")
     surplus = F.col("copies") - 1
-    return clean_lines(counted.where("copies > 1")).select(
-        "order_id",
-        "order_date",
-        "customer_name",
-        "product_name",
-        "copies",
-        (F.col("order_quantity") * surplus).alias("excess_quantity"),
-        dollars(cents("sales") * surplus).alias("excess_sales"),
+    return (
+        clean_lines(bronze.withColumns(row_digests(SOURCE_COLUMNS)))
+        .groupBy(*DIGESTS, *shown, "order_quantity", "sales")
+        .agg(F.count("*").alias("copies"))
+        .where("copies > 1")
+        .select(
+            *shown,
+            "copies",
+            (F.col("order_quantity") * surplus).alias("excess_quantity"),
+            dollars(cents("sales") * surplus).alias("excess_sales"),
+        )
     )
 
 

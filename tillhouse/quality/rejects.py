@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DOTTED, ISO, US, DateStyle, date_style
 from tillhouse.functions.money import money_total
 from tillhouse.operators.cleaning import STANDARD, CleaningPolicy, clean_lines, judged_lines
-from tillhouse.plans.silver import build_silver
+from tillhouse.operators.joins import lookup
 from tillhouse.schema import DELIVERY_LINE, MONTH
 from tillhouse.sources.inputs import read_bronze, read_input
 from tillhouse.sources.lake import Lake
@@ -45,13 +45,13 @@ def lines_by_date_style(bronze: DataFrame, styles: Sequence[DateStyle]) -> DataF
     )
 
 
-def load_deliveries_strictly(deliveries: DataFrame, silver: Table) -> DataFrame:
-    """Overwrite silver with the deliveries that have no unreadable ship date; report on each.
+def screen_deliveries(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the deliveries that have no unreadable ship date, and a verdict on each delivery.
 
     One such date refuses its whole delivery, as a sign that the sender's export is broken, but
     does not hold up the others.
     """
-    lines = deliveries.dropDuplicates(list(DELIVERY_LINE))
+    lines = deliveries.select(*DELIVERY_LINE, "ship_date").distinct()
     is_bad = F.expr("ship_date IS NOT NULL AND try_cast(ship_date AS date) IS NULL")
     first_bad = F.min(F.when(is_bad, F.struct("line_no", "ship_date")))
     verdicts = materialize(
@@ -63,7 +63,14 @@ def load_deliveries_strictly(deliveries: DataFrame, silver: Table) -> DataFrame:
             (F.count_if(is_bad) == 0).alias("accepted"),
         )
     )
-    build_silver(lines.join(verdicts.where("NOT accepted"), "delivery_id", "anti"), silver)
+    refused = verdicts.where("NOT accepted").select("delivery_id")
+    return lookup(deliveries, refused, ["delivery_id"], "anti"), verdicts
+
+
+def load_deliveries_strictly(deliveries: DataFrame, silver: Table) -> DataFrame:
+    """Add the clean lines of accepted deliveries to silver; give each verdict its stored lines."""
+    accepted, verdicts = screen_deliveries(deliveries)
+    silver.append_new(clean_lines(accepted), DELIVERY_LINE)
     stored = silver.read().groupBy("delivery_id").agg(F.count("*").alias("stored_lines"))
     return verdicts.join(stored, "delivery_id", "left").fillna({"stored_lines": 0})
 

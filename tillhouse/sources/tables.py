@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillhouse.operators.joins import fits_broadcast, join_null_safe
+from tillhouse.operators.joins import fits_broadcast, salted_join
 from tillhouse.schema import from_headers, header, to_headers
 from tillhouse.sources import files
 from tillhouse.sources.workspace import cached, materialize
@@ -72,21 +72,22 @@ class Table:
         return self.append(self.unseen(rows, key))
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One of the rows for each key that is not stored.
+        """One of the rows for each key that is not stored. Keys are never null.
 
         The new keys are found first, from the key columns alone, so a few new rows among many old
         ones are picked out without a shuffle. Stored keys are read only where the first column lies
         in the range on offer: with growing upload numbers, Parquet statistics skip the history.
         """
-        offered = rows.dropDuplicates(list(key))
+        key = list(key)
+        offered = rows.dropDuplicates(key)
         if not self.exists():
             return offered
-        keys = rows.select(*key)
+        keys = rows.select(key)
         low, high = keys.agg(F.min(key[0]), F.max(key[0])).first()
         stored = Table(self.spark, self.path, keys.schema).read()
         in_range = stored.where(F.col(key[0]).between(low, high))
-        new_keys = materialize(join_null_safe(keys.distinct(), in_range, key, "anti"))
-        return join_null_safe(offered, new_keys, key, "semi")
+        new_keys = materialize(keys.distinct().join(in_range, key, "anti"))
+        return offered.join(new_keys, key, "semi")
 
     def stamp(self, version: str) -> None:
         """Record that the table is complete and holds this version of the data."""
@@ -151,24 +152,29 @@ class PartitionedTable(Table):
     ) -> None:
         """Replace all stored rows of some keys with ``rows``.
 
-        The keys are those of ``rows`` unless ``replaced_keys`` lists them; a listed key without
-        rows is deleted. Repeating the call changes nothing. If the keys fit a broadcast, the rows
-        that stay are copied from file to file without a shuffle.
+        ``replaced_keys`` has one row per key, and a key without ``rows`` is deleted. It may be
+        left out if ``rows`` has one row per key itself. Stored rows with a null key stay, and
+        repeating the call changes nothing. If the keys fit a broadcast, the rows that stay are
+        copied from file to file without a shuffle.
         """
         if not self.exists():
             self.overwrite(rows)
             return
         self.schema = rows.schema
+        key = list(key)
         with cached(rows):
-            keys = (rows if replaced_keys is None else replaced_keys).select(*key)
-            if few_keys := fits_broadcast(keys):
+            keys = (rows if replaced_keys is None else replaced_keys).select(key)
+            places = self.read().select(*key, *self.partition_by)
+            incoming = rows.select(places.columns)
+            if fits_broadcast(keys):
                 keys = F.broadcast(keys)
-            outdated = join_null_safe(self.read(), keys, key, "semi")
-            touched = self.partitions_of(rows.unionByName(outdated))
-            kept = join_null_safe(self.read_partitions(touched), keys, key, "anti")
-            if few_keys:
+                touched = self.partitions_of(incoming.union(places.join(keys, key, "semi")))
+                kept = self.read_partitions(touched).join(keys, key, "anti")
                 self._replace(self._arranged(rows).unionByName(kept), touched)
             else:
+                outdated = places.distinct().join(keys, key, "semi")
+                touched = self.partitions_of(incoming.union(outdated))
+                kept = salted_join(self.read_partitions(touched), keys, key, "anti")
                 self.replace_partitions(rows.unionByName(kept), touched)
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> set[str]:
