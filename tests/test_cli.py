@@ -68,6 +68,31 @@ def test_a_lake_is_built_extended_corrected_and_published_again(spark, lake, tmp
     assert (customer["orders"], customer["sales"]) == (4, 4322.0)
 
 
+def test_deliveries_are_screened_rejects_kept_and_old_customers_anonymised(
+    spark, lake, tmp_path, capsys
+):
+    put_export(lake, [line(), line(customer_name="Gone", order_date="2021-05-01"), line(sales="$7")])
+    main(["run", lake.base, "--by-month"])
+    main(["quarantine", lake.base, "--output", str(tmp_path / "repairs")])
+    assert pq.read_table(tmp_path / "repairs")["recovered_sales"].to_pylist() == [7.0]
+
+    uploads = [delivered(1, 1), delivered(2, 1), delivered(2, 2, ship_date="pending")]
+    uploaded = parquet_file(tmp_path / "uploads", uploads)
+    main(["append", lake.base, uploaded, "--load-run", "1", "--screen"])
+    assert "Refused delivery 2: ship date 'pending'" in capsys.readouterr().out
+
+    main(["anonymise", lake.base, "2023-01-01"])
+    stored = Lake(spark, lake.base).silver().read().collect()
+    assert_same_rows(
+        [(row.customer_name.split(":")[0], row.delivery_id) for row in stored],
+        [("Ada Example", None), ("Ada Example", 1), ("anonymous", None)],
+    )
+
+    output = str(tmp_path / "customers")
+    main(["report", "customer_activity", lake.base, "--as-of", "2021-05-04", "--output", output])
+    assert pq.read_table(output)["recency_days"].to_pylist() == [3]
+
+
 def test_commands_refuse_a_silver_table_that_they_would_damage(spark, lake, tmp_path):
     build_silver(raw(spark, [line()]), lake.silver())
     stored = set(Path(lake.silver().path).rglob("*"))

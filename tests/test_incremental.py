@@ -14,6 +14,7 @@ from tillhouse.plans.incremental import (
     apply_corrections,
     backfill_months,
 )
+from tillhouse.plans.retention import anonymise_inactive
 from tillhouse.plans.silver import build_silver
 from tillhouse.schema import MONTH
 from tillhouse.sources.lake import Lake
@@ -92,6 +93,27 @@ def test_a_backfill_replaces_exactly_its_months(spark, lake):
     assert len(outside) == 2 and outside < data_files(table)
 
 
+def test_anonymising_keeps_lines_and_customer_counts_and_can_be_repeated(spark, lake):
+    # Made-up people and notes.
+    def bought(name, day):
+        return line(customer_name=name, order_date=day, notes=f"Call {name}")
+
+    table = lake.silver(partition_by=MONTH)
+    gone = [bought("Ann", "2021-01-05"), bought("Ann", "2022-12-31"), bought("Bo", "2021-01-09")]
+    table.overwrite(silver(spark, [*gone, bought("Cy", "2021-01-05"), bought("Cy", "2023-01-01")]))
+    recent = data_files(table, "Year=2023")
+    anonymise_inactive(table, date(2023, 1, 1))
+
+    people = table.read().groupBy("customer_name", "customer_age", "notes").count().collect()
+    assert_same_rows(
+        [(name.split(":")[0], *rest) for name, *rest in people],
+        [("anonymous", None, None, 2), ("anonymous", None, None, 1), ("Cy", 40.0, "Call Cy", 2)],
+    )
+    after_first_run = data_files(table)
+    anonymise_inactive(table, date(2023, 1, 1))
+    assert set() < recent < after_first_run == data_files(table)
+
+
 def test_compaction_keeps_every_row_and_skips_tidy_months(spark, lake):
     table = lake.silver(partition_by=MONTH)
     table.overwrite(silver(spark, [line(order_date="2023-05-01")]))

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.building import column, line, raw, silver
 from tests.comparing import assert_same_rows, over_silver
-from tillhouse.models import forecast, identity, profit, recommendations, segments, subcategories
+from tillhouse.models import (
+    churn,
+    forecast,
+    identity,
+    profit,
+    recommendations,
+    segments,
+    subcategories,
+)
 from tillhouse.sources.inputs import read_bronze, read_clean
 from tillhouse.specs import sql_for
 
@@ -167,6 +175,38 @@ def test_a_customer_who_owns_nearly_everything_is_offered_the_rest(spark):
     assert column(offers.where("customer_name LIKE 'Walk%'"), "product_name") == ["Zither"]
 
 
+def test_churn_risk_beats_the_overall_rate_on_the_following_year(spark, medium_tables):
+    rows = churn.customer_churn_risk(spark, medium_tables).collect()
+    expected = over_silver(
+        medium_tables,
+        """SELECT customer_name,
+            DATE '2025-01-01' - max(order_date) FILTER (year < 2025),
+            DATE '2025-01-01' - min(order_date),
+            count(DISTINCT order_date) FILTER (year < 2025),
+            NOT bool_or(year = 2025)
+        FROM silver GROUP BY customer_name HAVING min(year) < 2025""",
+    )
+    assert_same_rows([(*row[:4], row.churned) for row in rows], expected)
+    risk, churned = np.array([(row.churn_risk, row.churned) for row in rows]).T
+    assert np.mean((risk - churned) ** 2) <= 0.9 * churned.var()
+
+
+def test_churn_risk_ignores_the_year_that_it_predicts(spark):
+    def risks(*days_of_customers):
+        rows = [
+            line(customer_name=str(customer), order_date=day, order_id=None, sales="Infinity")
+            for customer, days in enumerate(days_of_customers)
+            for day in days
+        ]
+        return column(churn.churn_risk(silver(spark, rows)).orderBy("customer_name"), "churn_risk")
+
+    loyal, lapsed = ["2023-06-01", "2023-12-01", "2024-12-01"], ["2021-01-01"]
+    unaware = risks(loyal, lapsed)
+    assert unaware[0] < 0.5 < unaware[1]
+    assert risks(loyal, [*lapsed, "2025-02-01"], ["2025-03-01"]) == unaware
+    assert risks(lapsed) == [1.0] and risks(["2024-01-01"]) == [None]
+
+
 def test_typos_are_merged_and_namesakes_kept_apart(spark):
     # Made-up people: the name as written, the age in 2024 and the city of each profile.
     persons = [
@@ -200,6 +240,11 @@ def test_typos_are_merged_and_namesakes_kept_apart(spark):
     }
 
 
+def test_a_mistyped_order_year_makes_no_new_person(spark):
+    lines = silver(spark, [line()] * 2000 + [line(order_date="2042-03-05")])
+    assert len(set(column(identity.resolve_customers(lines), "customer_id"))) == 1
+
+
 def test_identity_resolution_accounts_for_every_line(spark, medium_tables):
     rows = identity.customer_identity_resolution(spark, medium_tables).collect()
     sql = "SELECT customer_name, count(*) FROM silver GROUP BY ALL"

@@ -1,6 +1,6 @@
 """Reports on a few lines whose right answer can be worked out by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from tests.building import column, delivered, line, raw, silver, utc
 from tests.comparing import assert_same_rows
@@ -8,6 +8,7 @@ from tillhouse.analytics.customers import segment_history
 from tillhouse.analytics.trends import yearly_bridge
 from tillhouse.plans.changes import restated_months
 from tillhouse.plans.silver import store_quarantine
+from tillhouse.quality.anomalies import unusual_days
 from tillhouse.quality.consistency import audit_line_amounts, complete_places
 from tillhouse.quality.deliveries import arrival_shares, drift
 from tillhouse.quality.repairs import RECOVERED_LINES, recover_quarantine
@@ -31,6 +32,18 @@ def test_only_unmistakable_spellings_are_repaired(spark, lake):
     )
 
 
+def test_lost_and_repeated_exports_stand_out_but_a_quiet_weekday_does_not(spark):
+    mondays = [date(2024, 1, 1) + timedelta(weeks=week) for week in range(12)]
+    volumes = [40, 44, 38, 40, 40, 41, 40, 0, 40, 120, 5, 30]
+    rows = [line(order_date=str(day)) for day, lines in zip(mondays, volumes) for _ in range(lines)]
+    rows += [line(order_date=str(day + timedelta(1))) for day in mondays]
+    found = unusual_days(silver(spark, rows), as_of=mondays[-1] + timedelta(2))
+    assert_same_rows(
+        found.select("order_date", "usual_lines", "verdict").collect(),
+        [(mondays[7], 40, "missing"), (mondays[9], 40, "high"), (mondays[10], 40, "low")],
+    )
+
+
 def test_each_kind_of_contradictory_amount(spark):
     rows = [
         line(sales="20.01"),

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import dollars, money_total, sum_cents
 from tillhouse.operators.ranking import quantile, with_running_totals
-from tillhouse.sources.inputs import read_clean
+from tillhouse.sources.inputs import AS_OF, read_clean
 from tillhouse.sources.workspace import materialize
 
-AS_OF = date(2026, 1, 1)
-
 # What each score measures, signed so that more is better.
 _MERITS = {"r_score": "-recency_days", "f_score": "orders", "m_score": "sales"}
 

@@ -17,8 +17,12 @@ from tillhouse.plans.dashboard import publish_dashboard
 from tillhouse.plans.feeds import REPORT_YEARS
 from tillhouse.plans.gold import build_gold
 from tillhouse.plans.refresh import inventory, run_medallion
+from tillhouse.plans.retention import anonymise_inactive
+from tillhouse.plans.silver import store_quarantine
 from tillhouse.quality.profiles import audit_files
 from tillhouse.quality.reconciliation import reconcile
+from tillhouse.quality.rejects import screen_deliveries
+from tillhouse.quality.repairs import recover_quarantine
 from tillhouse.schema import MONTH, MissingColumnsError
 from tillhouse.session import build_session
 from tillhouse.sources.exports import read_text_lines
@@ -81,6 +85,10 @@ def _append(options: Namespace) -> None:
     """add the delivered lines that silver does not hold yet"""
     lake = _lake(options)
     deliveries = Table(lake.spark, options.deliveries).read()
+    if options.screen:
+        deliveries, verdicts = screen_deliveries(deliveries)
+        for row in verdicts.where("NOT accepted").toLocalIterator():
+            print(f"Refused delivery {row.delivery_id}: ship date {row.first_bad_value!r}")
     silver = lake.silver(partition_by=MONTH)
     incremental.append_deliveries(deliveries, silver, options.load_run, _policy(options))
 
@@ -101,6 +109,18 @@ def _backfill(options: Namespace) -> None:
     incremental.backfill_months(bronze, silver, options.first, options.last, _policy(options))
 
 
+def _anonymise(options: Namespace) -> None:
+    """remove from silver the personal data of customers who stopped buying"""
+    anonymise_inactive(_lake(options).silver(partition_by=MONTH), options.inactive_since)
+
+
+def _quarantine(options: Namespace) -> None:
+    """store the rejected rows of BASE/bronze, and those that a repair wins back"""
+    lake = _lake(options)
+    store_quarantine(read_export_lines(lake.spark, lake.bronze_folder), lake, _policy(options))
+    _present(recover_quarantine(lake, _policy(options)), options)
+
+
 def _compact(options: Namespace) -> None:
     """merge the small files that appends and corrections left in silver"""
     for folder in sorted(_lake(options).silver(partition_by=MONTH).compact()):
@@ -128,7 +148,10 @@ def _stream(options: Namespace) -> None:
 
 def _report(options: Namespace) -> None:
     """run a report or model on the stored silver"""
-    _present(all_reports()[options.name](_lake(options).silver().read()), options)
+    report = all_reports()[options.name]
+    takes_a_day = "as_of" in inspect.signature(report).parameters
+    parameters = {"as_of": options.as_of} if takes_a_day else {}
+    _present(report(_lake(options).silver().read(), **parameters), options)
 
 
 def _query(options: Namespace) -> None:
@@ -142,6 +165,11 @@ def _list(options: Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def day(text: str) -> date:
+    """A day written as ``2025-10-31``."""
+    return date.fromisoformat(text)
+
+
 def month(text: str) -> date:
     """The first day of a month written as ``2025-10``."""
     return date.fromisoformat(f"{text}-01")
@@ -180,18 +208,23 @@ def _parser() -> ArgumentParser:
     version = _argument("--version", help="name this version of the data, to make a rerun resume")
     load_run = _argument("--load-run", type=int, required=True, help="marks the lines added")
     months = [_argument(end, type=month, help="a month as 2025-10") for end in ("first", "last")]
+    deliveries = _argument("deliveries", help="a Parquet table")
+    screening = switch("--screen", "leave out each delivery that has an unreadable ship date")
+    as_of = _argument("--as-of", type=day, default=date.today(), help="the day to look back from")
 
     command(_run, base, *cleaning, inferring, years, by_month, version)
     command(_publish, base, years)
-    command(_append, base, _argument("deliveries", help="a Parquet table"), load_run, *cleaning)
+    command(_append, base, deliveries, load_run, screening, *cleaning)
     command(_correct, base, _argument("corrections", help="a Parquet table"), *cleaning)
     command(_backfill, base, *months, *cleaning, inferring)
+    command(_anonymise, base, _argument("inactive_since", type=day, help="a day as 2023-01-01"))
     command(_compact, base)
+    command(_quarantine, base, *cleaning, *result)
     command(_reconcile, base, *cleaning, inferring, *result)
     command(_audit, _argument("folder"), *result)
     every = _argument("--every", help="keep running at this interval, such as '1 minute'")
     command(_stream, _argument("job", choices=_STREAMS), base, every)
-    command(_report, _argument("name", choices=all_reports(), metavar="name"), base, *result)
+    command(_report, _argument("name", choices=all_reports(), metavar="name"), base, as_of, *result)
     query = _argument("name", choices=all_queries(), metavar="name")
     command(_query, query, _argument("data_dir"), *result)
     command(_list, switch("--reports", "list the reports"))

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.customers import AS_OF, customer_activity
-from tillhouse.sources.inputs import read_clean
+from tillhouse.analytics.customers import customer_activity
+from tillhouse.sources.inputs import AS_OF, read_clean
 from tillhouse.sources.workspace import materialize
 
 _BEHAVIOUR = ("recency_days", "orders", "sales")

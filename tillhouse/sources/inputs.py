@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import STANDARD, CleaningPolicy, clean_lines
 
+# The day after the history ends, from which reports look back unless they are given another.
+AS_OF = date(2026, 1, 1)
+
 
 @dataclass(frozen=True)
 class Snapshots:
