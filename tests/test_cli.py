@@ -71,7 +71,8 @@ def test_a_lake_is_built_extended_corrected_and_published_again(spark, lake, tmp
 def test_deliveries_are_screened_rejects_kept_and_old_customers_anonymised(
     spark, lake, tmp_path, capsys
 ):
-    put_export(lake, [line(), line(customer_name="Gone", order_date="2021-05-01"), line(sales="$7")])
+    long_ago = line(customer_name="Gone", order_date="2021-05-01")
+    put_export(lake, [line(), long_ago, line(sales="$7")])
     main(["run", lake.base, "--by-month"])
     main(["quarantine", lake.base, "--output", str(tmp_path / "repairs")])
     assert pq.read_table(tmp_path / "repairs")["recovered_sales"].to_pylist() == [7.0]

@@ -107,7 +107,8 @@ def test_subcategories_come_from_training_labels_alone(spark):
         "Gold SKILLET": None,
         "★": None,
     }
-    lines = silver(spark, [line(product_name=n, product_sub_category=s) for n, s in catalogue.items()])
+    rows = [line(product_name=name, product_sub_category=kind) for name, kind in catalogue.items()]
+    lines = silver(spark, rows)
     assert_same_rows(
         subcategories.predict_subcategories(lines).drop("label").collect(),
         [

@@ -76,7 +76,8 @@ def test_components_of_a_long_chain_a_hub_and_small_parts(spark, edges_at_once):
     edges = [*chain, *hub, (-1, -2), (-2, -1), (5000, 5000)]
     random.Random(4).shuffle(edges)
     members = defaultdict(list)
-    for node, component in connected_components(table(spark, edges, "a", "b"), edges_at_once).collect():
+    labels = connected_components(table(spark, edges, "a", "b"), edges_at_once)
+    for node, component in labels.collect():
         members[component].append(node)
     assert all(component in nodes for component, nodes in members.items())
     expected = [[-2, -1], list(range(301)), list(range(1000, 1200)), [5000]]

@@ -67,7 +67,7 @@ def test_a_report_on_raw_lines_skips_the_columns_that_no_rule_tests(spark, awkwa
     assert not re.search("notes|ship_date|customer_age|city", plan)
 
 
-def test_best_sellers_read_four_silver_columns_and_are_cut_before_the_shuffle(spark, awkward_tables):
+def test_best_sellers_read_four_columns_and_are_cut_before_the_shuffle(spark, awkward_tables):
     stored = lake_with_silver(read_bronze(spark, awkward_tables), "plans").silver().read()
     plan = final_plan(gold.MONTHLY_TOP5.compute(stored))
     assert "struct<Product Name:string,Order Quantity:int,Year:int,Month:int>" in plan

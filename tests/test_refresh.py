@@ -10,6 +10,7 @@ from tests.comparing import assert_same_rows
 from tillhouse.cli import main
 from tillhouse.plans import gold
 from tillhouse.plans.refresh import inventory, refresh, run_medallion
+from tillhouse.plans.silver import build_silver
 from tillhouse.sources.lake import SILVER_LINES, Lake
 from tillhouse.sources.tables import Table
 
@@ -43,6 +44,17 @@ def test_nothing_is_written_without_exports(lake):
     assert not Path(lake.base).exists()
 
 
+def test_a_failed_upload_does_not_empty_the_lake(spark, lake, caplog):
+    build_silver(raw(spark, [line()]), lake.silver())
+    Path(lake.bronze_folder).mkdir()
+    Path(lake.bronze_folder, "cut.csv").write_text("Order ID,Order Da")
+    Path(lake.bronze_folder, "blank.csv").write_text("\n \n")
+    with pytest.raises(SystemExit, match="no CSV export with the required columns"):
+        main(["run", lake.base])
+    assert "cut.csv: missing" in caplog.text and "blank.csv: missing" in caplog.text
+    assert lake.silver().read().count() == 1
+
+
 @pytest.mark.parametrize("victim", [SILVER_LINES, gold.CITY.name, gold.SUMMARY.name])
 def test_a_restart_finishes_what_a_crash_left_undone(spark, lake, monkeypatch, victim):
     refresh(lake, raw(spark, [line(order_date="2021-01-01", city="Gone")] * 2), "monday")

@@ -50,7 +50,7 @@ class Baskets:
         return materialize(items.select("basket", "item"))
 
     def pairs(self, min_shared: int) -> DataFrame:
-        """Items ``a`` and ``b``, each with ``name_`` and ``orders_``, and the baskets ``shared``."""
+        """Items ``a`` and ``b``, each with ``name_`` and ``orders_``, and baskets ``shared``."""
         pairs = materialize(shared_baskets(self.contents(min_shared), min_shared))
         for end in ("a", "b"):
             product = self.common(min_shared).toDF(end, f"name_{end}", f"orders_{end}")

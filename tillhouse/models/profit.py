@@ -64,7 +64,8 @@ def estimate_profit(bronze: DataFrame, train_before: date = TRAIN_BEFORE) -> Dat
     training = featured.where("role = 'train'").withColumn("_target", target)
     weights = fit_linear(training, list(_FEATURES), "_target")
     predicted = F.col("_scale") * sum(F.col(name) * weight for name, weight in weights.items())
-    return featured.withColumn("predicted_profit", F.round(predicted, 2)).drop(*_HELPERS, *_FEATURES)
+    estimated = featured.withColumn("predicted_profit", F.round(predicted, 2))
+    return estimated.drop(*_HELPERS, *_FEATURES)
 
 
 def profit_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

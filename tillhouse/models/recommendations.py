@@ -54,7 +54,7 @@ def recommend(history: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def _stocked_shelves(shelved: DataFrame) -> DataFrame:
-    """The product at each ``place`` of each ``shelf``, with its ``share`` of the purchases there."""
+    """The product at each ``place`` of each ``shelf``, with its ``share`` of purchases there."""
     popularity = shelved.groupBy("shelf", "product_name").agg(
         F.count("*").alias("buyers"), F.lit(1).alias("products")
     )
@@ -67,7 +67,7 @@ def _stocked_shelves(shelved: DataFrame) -> DataFrame:
 
 
 def _places_to_score(shelved: DataFrame, limit: int) -> DataFrame:
-    """For each customer and shelf: the number of products ``owned``, and each ``place`` to score."""
+    """Per customer and shelf: the number of products ``owned``, and each ``place`` to score."""
     depth = F.col("owned") + limit
     end_of_slice = F.least(F.col("first_place") + _SLICE - 1, depth)
     return (

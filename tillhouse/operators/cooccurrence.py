@@ -33,11 +33,10 @@ def shared_baskets(
     small = lookup(contents, large_sizes, ["basket"], "anti")
     large = materialize(lookup(contents, large_sizes, ["basket"]))
     aside = materialize(top_per_group(large, ["item"], [F.desc("size"), "basket"], min_shared - 1))
-    listed = _pairs_of_small(small).union(
-        _pairs_of_large(large.join(aside, ["basket", "item"], "anti"), small_basket)
-    )
+    kept = materialize(large.join(aside, ["basket", "item"], "anti"))
+    listed = _pairs_of_small(small).union(_pairs_of_large(kept, small_basket))
     candidates = materialize(_count_pairs(listed))
-    complete = _count_pairs(candidates.union(_pairs_set_aside(candidates, aside, large)))
+    complete = _count_pairs(candidates.union(_pairs_set_aside(candidates, aside, kept)))
     return complete.where(F.col("shared") >= min_shared)
 
 
@@ -63,14 +62,16 @@ def _pairs_of_large(contents: DataFrame, slice_size: int) -> DataFrame:
     return pairs.where("a < b").selectExpr("a", "b", "1L AS shared")
 
 
-def _pairs_set_aside(candidates: DataFrame, aside: DataFrame, large: DataFrame) -> DataFrame:
-    """One row per candidate pair and shared basket that either of its items had set aside."""
-    baskets_of = aside.groupBy("item").agg(F.collect_list("basket").alias("baskets"))
-    return (
-        candidates.transform(lookup, baskets_of.toDF("a", "aside_a"), ["a"])
+def _pairs_set_aside(candidates: DataFrame, aside: DataFrame, kept: DataFrame) -> DataFrame:
+    """For candidate pairs, the shared baskets that one or both of the items had set aside."""
+    baskets_of = materialize(aside.groupBy("item").agg(F.collect_list("basket").alias("baskets")))
+    pairs = materialize(
+        candidates.select("a", "b")
+        .transform(lookup, baskets_of.toDF("a", "aside_a"), ["a"])
         .transform(lookup, baskets_of.toDF("b", "aside_b"), ["b"])
-        .selectExpr("a", "b", "explode(array_union(aside_a, aside_b)) AS basket")
-        .join(large.selectExpr("basket", "item AS a"), ["basket", "a"], "semi")
-        .join(large.selectExpr("basket", "item AS b"), ["basket", "b"], "semi")
-        .selectExpr("a", "b", "1L AS shared")
     )
+    probes = pairs.selectExpr("a", "b", "stack(2, a, aside_b, b, aside_a) AS (item, baskets)")
+    probes = probes.select("a", "b", "item", F.explode("baskets").alias("basket"))
+    by_one = lookup(probes, kept, ["basket", "item"], "semi").selectExpr("a", "b", "1L AS shared")
+    by_both = pairs.selectExpr("a", "b", "size(array_intersect(aside_a, aside_b)) AS shared")
+    return by_one.union(by_both)

@@ -100,6 +100,7 @@ class GoldTable:
 _MONEY = {"sales": "sales", "profit": "profit"}
 _TOTAL_MONEY = {"total_sales": "sales", "total_profit": "profit"}
 
+# The twelve tables, under the stored names and columns that the dashboard and its users know.
 CATEGORY = GoldTable(
     "ventas_categoria",
     ("product_category",),

@@ -1,4 +1,4 @@
-"""Checks across columns. The cleaning rules test each cell alone, so they cannot see these flaws."""
+"""Checks across columns. The cleaning rules test each cell alone and cannot see these flaws."""
 
 from fractions import Fraction
 

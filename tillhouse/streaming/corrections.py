@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.money import dollars
 from tillhouse.operators.cleaning import judged_lines
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.rollups import MEASURES, as_facts, sums
 from tillhouse.schema import CORRECTION_LINE, MONTH
 from tillhouse.sources.lake import Lake
@@ -72,7 +73,7 @@ def keep_corrected_orders(
         entry = Table(lake.spark, f"{journal.path}/batch={batch_id}")
         entry.overwrite(new_lines.groupBy(*_VERSION).agg(*sums()))
         history = Table(lake.spark, journal.path, entry.schema).read()
-        touched = history.join(entry.read().select("order_id").distinct(), "order_id", "semi")
+        touched = lookup(history, entry.read().select("order_id").distinct(), ["order_id"], "semi")
         corrected_orders(lake).upsert(current_versions(touched), ["order_id"])
 
     return [start(lines.writeStream.foreachBatch(store), lake, "corrected_orders", every)]
