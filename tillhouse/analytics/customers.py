@@ -66,7 +66,7 @@ def cohort_retention(silver: DataFrame) -> DataFrame:
         .agg(sum_cents("sales").alias("cents"))
         .withColumn("cohort_month", first_month)
         .groupBy("cohort_month", months_since.alias("months_since"))
-        .agg(F.count("*").alias("customers"), dollars(F.sum("cents")).alias("sales"))
+        .agg(F.count("*").alias("customers"), dollars("sum(cents)").alias("sales"))
         .withColumn("cohort_size", cohort_size)
         .selectExpr(
             "cohort_month",

@@ -18,11 +18,11 @@ DISCOUNT_BANDS = (0, 10, 20, 30, 40, 50)
 
 def overstated_profit(lines: DataFrame) -> DataFrame:
     """Per year and category: the profit that gold reports, the losses it omits, and their sum."""
-    loss = F.col("profit") < 0
+    kept, loss = "profit >= 0", "profit < 0"
     return lines.groupBy("year", "product_category").agg(
-        F.count_if(~loss).alias("kept_lines"),
-        money_total("profit", where=~loss).alias("reported_profit"),
-        F.count_if(loss).alias("loss_lines"),
+        F.count_if(F.expr(kept)).alias("kept_lines"),
+        money_total("profit", where=kept).alias("reported_profit"),
+        F.count_if(F.expr(loss)).alias("loss_lines"),
         money_total("sales", where=loss).alias("dropped_sales"),
         money_total("profit", where=loss).alias("dropped_profit"),
         money_total("profit").alias("net_profit"),

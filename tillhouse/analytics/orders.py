@@ -20,8 +20,9 @@ def order_values_by_month(silver: DataFrame) -> DataFrame:
         .agg(
             F.min("order_date").alias("began"),
             F.count("*").alias("lines"),
-            whole_cents(sum_cents("sales")).alias("cents"),
+            sum_cents("sales").alias("cents"),
         )
+        .withColumn("cents", whole_cents("cents"))
     )
     month = (F.year("began").alias("year"), F.month("began").alias("month"))
     values = orders.groupBy(*month, "cents").agg(
@@ -71,7 +72,7 @@ def lead_times(silver: DataFrame) -> DataFrame:
         .groupBy("state", "year")
         .agg(
             F.expr("sum(lines) AS lines"),
-            dollars(F.sum("cost_cents")).alias("shipping_cost"),
+            dollars("sum(cost_cents)").alias("shipping_cost"),
             F.expr("sum(if(days IS NULL, lines, 0)) AS no_ship_date"),
             F.expr("sum(if(days < 0, lines, 0)) AS shipped_early"),
             F.expr("try_divide(sum(lead * lines), sum(timed)) AS mean_days"),

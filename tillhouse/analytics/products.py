@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_index, month_start
-from tillhouse.functions.money import dollars, sum_cents, whole_cents
+from tillhouse.functions.money import dollars, whole_cents
 from tillhouse.operators.ranking import top_per_group, with_running_totals
+from tillhouse.operators.rollups import totals
 from tillhouse.plans.gold import MONTHLY_TOP5
 from tillhouse.sources.inputs import read_clean
 
@@ -49,8 +50,8 @@ def streaks(monthly_best: DataFrame) -> DataFrame:
 
 def abc_classes(silver: DataFrame) -> DataFrame:
     """All products ranked by sales, with their cumulative share and class A, B or C."""
-    products = silver.groupBy("product_name").agg(
-        whole_cents(sum_cents("sales")).alias("cents"), F.lit(1).alias("products")
+    products = totals(silver, "product_name").select(
+        "product_name", whole_cents("sales_cents").alias("cents"), F.lit(1).alias("products")
     )
     best_first = [F.desc("cents"), "product_name"]
     classes = (

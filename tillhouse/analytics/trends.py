@@ -94,8 +94,9 @@ def yearly_bridge(silver: DataFrame) -> DataFrame:
         "sales": F.col("new_sales_cents"),
     }
     return (
-        products.groupBy("product_category", "year")
-        .agg(*(dollars(F.sum(F.zeroifnull(cents))).alias(name) for name, cents in parts.items()))
+        products.withColumns(parts)
+        .groupBy("product_category", "year")
+        .agg(*(dollars(f"sum(zeroifnull({name}))").alias(name) for name in parts))
         .where("previous_sales > 0 AND sales > 0")
     )
 

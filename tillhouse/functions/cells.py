@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
 
-from tillhouse.functions.dates import utc_day
+from tillhouse.functions.dates import UTC_DAY
 
 _INTEGER = r"^\s*[+-]?\d+\s*$"
 _NUMBER = r"^(?i)\s*([+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|infinity)|nan)\s*$"
@@ -15,25 +15,25 @@ _INSTANT = r"^\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
 
 
-def read_as(cell: Column, source: DataType, target: str) -> Column:
-    """A cell of type ``source`` as a ``date``, ``int`` or ``double``; null if it is unreadable."""
+def read_as(cell: str, source: DataType, target: str) -> str:
+    """SQL for a cell of type ``source`` as ``date``, ``int`` or ``double``; null if unreadable."""
     if target == "date" and isinstance(source, TimestampType):
-        return utc_day(cell)
+        return UTC_DAY.format(cell)
     if target == "date" and isinstance(source, NumericType):
-        return cell.cast("string").try_cast(target)
+        return f"try_cast(string({cell}) AS date)"
     if target == "int" and isinstance(source, StringType):
         # A failed integer cast costs an exception, about a hundred times the price of this test.
-        return F.when(cell.rlike(_INTEGER), cell.try_cast(target))
-    return cell.try_cast(target)
+        return f"if({cell} RLIKE r'{_INTEGER}', try_cast({cell} AS int), NULL)"
+    return f"try_cast({cell} AS {target})"
 
 
-def evaluated_once(fields: Column) -> Column:
-    """Spread a struct into columns that are computed once per row.
+def evaluated_once(fields: str) -> Column:
+    """Spread a struct, given as SQL, into columns that are computed once per row.
 
     Catalyst copies a projected expression into every predicate that uses it, which repeats the
     parsing of a cell for each test on it. It does not look through a generator.
     """
-    return F.inline(F.array(fields))
+    return F.expr(f"inline(array({fields}))")
 
 
 def _bits(*types: str) -> int:

@@ -6,7 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SECONDS_PER_DAY = 86_400
+from tillhouse.functions.text import text_array
+
+# SQL for the UTC calendar day of the timestamp that is filled in.
+UTC_DAY = "date_from_unix_date(int(floor(unix_seconds({}) / 86400)))"
 
 # The month names that the dashboard shows, January to December.
 MONTH_NAMES = (
@@ -60,10 +63,9 @@ def date_style(text: Column, styles: Sequence[DateStyle]) -> Column:
     return F.coalesce(*(F.when(style.read(text).isNotNull(), style.name) for style in styles))
 
 
-def utc_day(instant: Column | str) -> Column:
-    """The UTC calendar day of a timestamp."""
-    days = F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY)
-    return F.date_from_unix_date(days.cast("int"))
+def utc_day(instant: str) -> Column:
+    """The UTC calendar day of a timestamp column."""
+    return F.expr(UTC_DAY.format(instant))
 
 
 def month_index() -> Column:
@@ -76,6 +78,6 @@ def month_start() -> Column:
     return F.expr("make_date(year, month, 1)")
 
 
-def month_name(month: Column) -> Column:
+def month_name(month: str) -> Column:
     """The dashboard's name for a month number from 1 to 12."""
-    return F.element_at(F.lit(list(MONTH_NAMES)), month)
+    return F.expr(f"element_at({text_array(MONTH_NAMES)}, {month})")

@@ -5,6 +5,8 @@ tasks finish. Whole cents are integers, which a double adds exactly up to 2**53,
 dollars. So amounts are summed in cents and turned back into dollars once, at the end. Totals in
 cents can be stored, merged and rolled up again without drift. Unlike decimals they cost no more
 than any other double, and an infinite amount stays infinite.
+
+An amount or condition given as text is a column name or any other SQL expression.
 """
 
 from pyspark.sql import Column
@@ -15,32 +17,28 @@ _CENT_DIGITS = 6
 
 
 def cents(amount: str) -> Column:
-    """The named dollar column in cents: an exact integer unless it holds a fraction of a cent."""
-    whole = f"rint({amount} * 100)"
-    return F.expr(f"if({whole} / 100 = {amount}, {whole}, {amount} * 100)")
+    """An amount in dollars as cents: an exact integer unless it holds a fraction of a cent."""
+    return F.expr(_in_cents(amount))
 
 
-def sum_cents(amount: str, where: Column | None = None) -> Column:
-    """The sum in cents of a dollar column; with ``where``, of the matching rows and 0 for none."""
-    if where is None:
-        return F.sum(cents(amount))
-    return F.sum(F.when(where, cents(amount)).otherwise(0.0))
+def sum_cents(amount: str, where: str | None = None) -> Column:
+    """The sum in cents of a dollar amount; with ``where``, of the matching rows and 0 for none."""
+    return F.expr(_summed(amount, where))
 
 
-def whole_cents(amount: Column) -> Column:
+def whole_cents(amount: str) -> Column:
     """An amount in cents, rounded half up to a whole cent."""
-    already_whole = F.rint(amount) == amount
-    return F.when(already_whole, amount).otherwise(F.round(F.round(amount, _CENT_DIGITS)))
+    return F.expr(_rounded(amount))
 
 
-def dollars(amount: Column | str) -> Column:
+def dollars(amount: str) -> Column:
     """An amount in cents as dollars, rounded half up to two decimals."""
-    return whole_cents(F.col(amount) if isinstance(amount, str) else amount) / 100
+    return F.expr(f"{_rounded(amount)} / 100")
 
 
-def money_total(amount: str, where: Column | None = None) -> Column:
-    """The sum of a dollar column, rounded half up to two decimals."""
-    return dollars(sum_cents(amount, where))
+def money_total(amount: str, where: str | None = None) -> Column:
+    """The sum of a dollar amount, rounded half up to two decimals."""
+    return dollars(_summed(amount, where))
 
 
 def mean_dollars(total_cents: Column, count: Column) -> Column:
@@ -49,5 +47,20 @@ def mean_dollars(total_cents: Column, count: Column) -> Column:
 
 
 def is_finite(amount: str) -> Column:
-    """Whether the named column holds a real amount: not null, NaN or infinite."""
+    """Whether an amount is a real one: not null, NaN or infinite."""
     return F.expr(f"coalesce(abs({amount}) < double('Infinity'), false)")
+
+
+def _in_cents(amount: str) -> str:
+    scaled = f"({amount}) * 100"
+    return f"if(rint({scaled}) / 100 = ({amount}), rint({scaled}), {scaled})"
+
+
+def _summed(amount: str, where: str | None) -> str:
+    term = _in_cents(amount)
+    return f"sum({term})" if where is None else f"sum(if({where}, {term}, 0))"
+
+
+def _rounded(amount: str) -> str:
+    # Rounding goes through a decimal, so the usual amount, which is whole already, is spared it.
+    return f"if(rint({amount}) = ({amount}), {amount}, round(round({amount}, {_CENT_DIGITS})))"

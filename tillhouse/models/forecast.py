@@ -37,11 +37,12 @@ def forecast_next_year(silver: DataFrame, years: range = TRAINING_YEARS) -> Data
     months = materialize(
         silver.where(F.col("year").between(years.start, years.stop))
         .where("product_category IS NOT NULL")
+        .withColumn("is_finite", is_finite("sales"))
         .groupBy("product_category", *MONTH)
         .agg(
             F.count("*").alias("lines"),
             sum_cents("sales").alias("cents"),
-            sum_cents("sales", where=is_finite("sales")).alias("finite_cents"),
+            sum_cents("sales", where="is_finite").alias("finite_cents"),
         )
     )
     training = F.col("year") < years.stop
@@ -70,12 +71,13 @@ def forecast_next_year(silver: DataFrame, years: range = TRAINING_YEARS) -> Data
     return (
         categories.where("lines IS NOT NULL")
         .withColumn("month", F.expr("explode(sequence(1, 12))"))
+        .withColumn("forecast_cents", (trust * own + (1 - trust) * common) * float(growth))
         .select(
             "product_category",
             "month",
-            dollars(F.element_at("actual", month)).alias("actual_sales"),
-            dollars(F.element_at("last_year", month)).alias("last_year_sales"),
-            dollars((trust * own + (1 - trust) * common) * float(growth)).alias("forecast_sales"),
+            dollars("element_at(actual, month)").alias("actual_sales"),
+            dollars("element_at(last_year, month)").alias("last_year_sales"),
+            dollars("forecast_cents").alias("forecast_sales"),
         )
     )
 

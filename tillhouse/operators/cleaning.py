@@ -4,11 +4,12 @@ A row's fate depends on no other row, so everything here is a single pass withou
 works on streams as well as on tables. Columns that cleaning does not know pass through.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType
 
 from tillhouse.functions.cells import evaluated_once, read_as
 from tillhouse.functions.dates import ISO, DateStyle, read_date
@@ -84,33 +85,30 @@ STANDARD = CleaningPolicy()
 KEEP_LOSSES = STANDARD.with_rule("profit", "profit > double('-Infinity')")
 
 
-def _typed_values(bronze: DataFrame, policy: CleaningPolicy) -> dict[str, Column]:
-    source = {field.name.lower(): field.dataType for field in bronze.schema}
-    values = {
-        name: read_as(F.col(name), source[name], target) for name, target in COLUMN_TYPES.items()
-    }
-    if isinstance(source["order_date"], StringType):
-        values["order_date"] = read_date(F.col("order_date"), policy.date_styles)
-    if policy.strict_ship_date:
-        raw = F.col("ship_date")
-        failure = F.raise_error(F.concat(F.lit("Unreadable ship date: "), raw.cast("string")))
-        values["ship_date"] = F.coalesce(values["ship_date"], F.when(raw.isNotNull(), failure))
-    zero = F.lit(0.0)
-    return values | {name: F.coalesce(F.nanvl(values[name], zero), zero) for name in ZERO_FILLED}
+def _typed_values(source: Mapping[str, DataType], strict_ship_date: bool) -> dict[str, str]:
+    """SQL for the read and filled value of each typed column, given the types that it comes in."""
+    values = {name: read_as(name, source[name], target) for name, target in COLUMN_TYPES.items()}
+    if strict_ship_date:
+        failure = "if(ship_date IS NULL, NULL, raise_error('Unreadable ship date: ' || ship_date))"
+        values["ship_date"] = f"coalesce({values['ship_date']}, {failure})"
+    return values | {name: f"coalesce(nanvl({values[name]}, 0D), 0D)" for name in ZERO_FILLED}
 
 
 def read_lines(bronze: DataFrame, policy: CleaningPolicy = STANDARD) -> DataFrame:
     """Every row with typed and filled values and its year, month and quarter; none is dropped."""
-    require_source_columns(bronze.columns)
-    values = _typed_values(bronze, policy)
+    source = {field.name.lower(): field.dataType for field in bronze.schema}
+    require_source_columns(source)
+    if policy.date_styles != (ISO,) and isinstance(source["order_date"], StringType):
+        bronze = bronze.withColumn("order_date", read_date(F.col("order_date"), policy.date_styles))
+
+    values = _typed_values(source, policy.strict_ship_date)
     tested = {name: f"_read_{name}" for name in values if name not in _UNTESTED}
-    parsed = F.struct(*(values[name].alias(alias) for name, alias in tested.items()))
-    day = F.col("order_date")
+    parsed = ", ".join(f"{values[name]} AS {alias}" for name, alias in tested.items())
+    calendar = {part: f"{part}({tested['order_date']})" for part in ("year", "month", "quarter")}
     return (
-        bronze.select("*", evaluated_once(parsed))
-        .withColumns(values | {name: F.col(alias) for name, alias in tested.items()})
+        bronze.select("*", evaluated_once(f"struct({parsed})"))
+        .withColumns({name: F.expr(sql) for name, sql in (values | tested | calendar).items()})
         .drop(*tested.values())
-        .withColumns({"year": F.year(day), "month": F.month(day), "quarter": F.quarter(day)})
     )
 
 

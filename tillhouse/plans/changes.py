@@ -56,7 +56,7 @@ def changed_orders(snapshots: Snapshots) -> DataFrame:
         .groupBy("snapshot_date", "order_id")
         .agg(
             F.count("*").alias("rows"),
-            sum_cents("sales", where=F.col("is_clean")).alias("cents"),
+            sum_cents("sales", where="is_clean").alias("cents"),
             *(F.sum(F.col(name).cast("decimal(20, 0)")).alias(name) for name in DIGESTS),
         )
     )

@@ -25,8 +25,8 @@ from tillhouse.sources.workspace import materialize
 
 # How each kind of measure is aggregated from facts.
 _AGGREGATES = {
-    "sales": lambda: dollars(F.sum("sales_cents")),
-    "profit": lambda: dollars(F.sum("profit_cents")),
+    "sales": lambda: dollars("sum(sales_cents)"),
+    "profit": lambda: dollars("sum(profit_cents)"),
     "units": lambda: F.sum("quantity"),
     "lines": lambda: F.sum("lines"),
     "sales_per_line": lambda: mean_dollars(F.sum("sales_cents"), F.sum("lines")),

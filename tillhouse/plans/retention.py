@@ -57,7 +57,7 @@ def anonymised_by_year(silver: DataFrame) -> DataFrame:
             F.sum(F.when(is_alias, F.col("lines")).otherwise(0)).alias("anonymous_lines"),
             F.count("*").alias("customers"),
             F.count_if(is_alias).alias("anonymous_customers"),
-            dollars(F.sum("sales_cents")).alias("sales"),
+            dollars("sum(sales_cents)").alias("sales"),
         )
     )
 

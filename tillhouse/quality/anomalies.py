@@ -27,16 +27,15 @@ def unusual_days(silver: DataFrame, as_of: date = AS_OF, weeks: int = 7) -> Data
     weekly rhythm nor one earlier accident raises an alarm. Each day's count is handed forward to
     the days that it is a precedent for, which gives a day without any line a row as well.
     """
-    is_itself = F.col("weeks_ago") == 0
-    precedents = F.sort_array(F.collect_list(F.when(~is_itself, F.col("lines"))), asc=False)
+    precedents = F.sort_array(F.expr("collect_list(lines) FILTER (WHERE weeks_ago > 0)"), asc=False)
     days = (
         totals(silver, "region", "order_date")
         .withColumn("weeks_ago", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
         .groupBy("region", F.date_add("order_date", F.col("weeks_ago") * 7).alias("order_date"))
         .agg(
-            F.sum(F.when(is_itself, F.col("lines")).otherwise(0)).alias("lines"),
+            F.expr("sum(if(weeks_ago = 0, lines, 0))").alias("lines"),
             F.get(precedents, weeks // 2).alias("usual_lines"),
-            dollars(F.sum(F.when(is_itself, F.col("sales_cents")).otherwise(0))).alias("sales"),
+            dollars("sum(if(weeks_ago = 0, sales_cents, 0))").alias("sales"),
         )
     )
     lines, usual = F.col("lines"), F.col("usual_lines")

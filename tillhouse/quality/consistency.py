@@ -32,11 +32,12 @@ def audit_line_amounts(silver: DataFrame, tolerance_cents: int = 1) -> DataFrame
     )
     return (
         silver.withColumn("gap_cents", cents("sales") - implied)
-        .groupBy("year", verdict.alias("verdict"))
+        .withColumn("verdict", verdict)
+        .groupBy("year", "verdict")
         .agg(
             F.count("*").alias("lines"),
             money_total("sales").alias("sales"),
-            dollars(F.sum(F.when(is_finite("gap_cents"), gap))).alias("excess_sales"),
+            dollars("sum(if(verdict = 'unverifiable', NULL, gap_cents))").alias("excess_sales"),
         )
     )
 

@@ -34,17 +34,17 @@ def find_repeated_lines(bronze: DataFrame) -> DataFrame:
     other sixteen columns, long notes among them, therefore stay out of the shuffle.
     """
     shown = ("order_id", "order_date", "customer_name", "product_name")
-    surplus = F.col("copies") - 1
     return (
         clean_lines(bronze.withColumns(row_digests(SOURCE_COLUMNS)))
         .groupBy(*DIGESTS, *shown, "order_quantity", "sales")
         .agg(F.count("*").alias("copies"))
         .where("copies > 1")
+        .withColumn("sales_cents", cents("sales"))
         .select(
             *shown,
             "copies",
-            (F.col("order_quantity") * surplus).alias("excess_quantity"),
-            dollars(cents("sales") * surplus).alias("excess_sales"),
+            F.expr("order_quantity * (copies - 1)").alias("excess_quantity"),
+            dollars("sales_cents * (copies - 1)").alias("excess_sales"),
         )
     )
 

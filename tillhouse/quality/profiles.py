@@ -75,7 +75,7 @@ def profile_casts(bronze: DataFrame) -> DataFrame:
     require_source_columns(bronze.columns)
     raw = bronze.select(*COLUMN_TYPES).toDF(*COLUMN_TYPES)
     read = {
-        f"read_{name}": read_as(F.col(name), raw.schema[name].dataType, target)
+        f"read_{name}": F.expr(read_as(name, raw.schema[name].dataType, target))
         for name, target in COLUMN_TYPES.items()
     }
 

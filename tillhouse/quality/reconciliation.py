@@ -27,15 +27,15 @@ def reconcile(bronze: DataFrame, lake: Lake, policy: CleaningPolicy = STANDARD)
     In a sound lake bronze equals rejected plus stored. Rows without a readable date form a month
     of nulls, and a month that only the lake has shows up with zeros for bronze.
     """
-    rejected, finite = ~F.col("is_clean"), is_finite("sales")
     raw = (
         judged_lines(bronze, policy)
+        .withColumn("is_finite", is_finite("sales"))
         .groupBy(*MONTH)
         .agg(
             F.count("*").alias("bronze_rows"),
-            F.count_if(rejected).alias("rejected_rows"),
-            money_total("sales", where=finite).alias("bronze_sales"),
-            money_total("sales", where=finite & rejected).alias("rejected_sales"),
+            F.count_if(~F.col("is_clean")).alias("rejected_rows"),
+            money_total("sales", where="is_finite").alias("bronze_sales"),
+            money_total("sales", where="is_finite AND NOT is_clean").alias("rejected_sales"),
         )
     )
     silver = lake.silver().read().groupBy(*MONTH).agg(F.count("*").alias("silver_rows"))

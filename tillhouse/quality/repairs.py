@@ -58,16 +58,15 @@ def recover_quarantine(lake: Lake, policy: CleaningPolicy = STANDARD) -> DataFra
     quarantine = lake.silver(QUARANTINE).read()
     recovered = lake.silver(RECOVERED_LINES)
     recovered.overwrite(clean_lines(repair_cells(quarantine), policy))
-    is_recovered = F.isnotnull("sales")
     return (
         recovered.read()
         .select("first_rule", "sales")
         .unionByName(quarantine.select("first_rule"), allowMissingColumns=True)
         .groupBy("first_rule")
         .agg(
-            F.count_if(~is_recovered).alias("rejected"),
-            F.count_if(is_recovered).alias("recovered"),
-            money_total("sales", where=is_recovered).alias("recovered_sales"),
+            F.count_if(F.isnull("sales")).alias("rejected"),
+            F.count("sales").alias("recovered"),
+            money_total("sales", where="sales IS NOT NULL").alias("recovered_sales"),
         )
     )
 

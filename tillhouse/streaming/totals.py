@@ -40,13 +40,14 @@ def keep_daily_sales(
     late = F.datediff(utc_day("received_at"), "order_date") > days_open
     days = (
         new_clean_lines(deliveries, "received_at", *key, "sales", "profit")
+        .withColumn("is_late", late)
         .groupBy(*key)
         .agg(
             F.count_if(~late).alias("lines"),
-            money_total("sales", where=~late).alias("sales"),
-            money_total("profit", where=~late).alias("profit"),
+            money_total("sales", where="NOT is_late").alias("sales"),
+            money_total("profit", where="NOT is_late").alias("profit"),
             F.count_if(late).alias("late_lines"),
-            money_total("sales", where=late).alias("late_sales"),
+            money_total("sales", where="is_late").alias("late_sales"),
         )
     )
     late_lines = clean_lines(deliveries).where(late).dropDuplicates(list(DELIVERY_LINE))
