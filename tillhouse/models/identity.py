@@ -123,7 +123,7 @@ def _links(profiles: DataFrame) -> DataFrame:
     next_older = F.when(age_gap <= 1, F.lag("node").over(by_age))
 
     ageless = F.isnull("birth_year")
-    standing = F.struct(ageless, -F.col("node_lines"), *_PROFILE, "node")
+    standing = F.struct(ageless, -F.col("node_lines"), "birth_year", "name", "node")
     likeliest = F.coalesce(
         F.min(F.when(~ageless, standing)).over(in_city), F.min(standing).over(anywhere)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillhouse.operators.joins import fits_broadcast, salted_join
+from tillhouse.operators.joins import fits_broadcast, lookup, salted_join
 from tillhouse.schema import from_headers, header, to_headers
 from tillhouse.sources import files
 from tillhouse.sources.workspace import cached, materialize
@@ -79,15 +79,14 @@ class Table:
         in the range on offer: with growing upload numbers, Parquet statistics skip the history.
         """
         key = list(key)
-        offered = rows.dropDuplicates(key)
         if not self.exists():
-            return offered
+            return rows.dropDuplicates(key)
         keys = rows.select(key)
         low, high = keys.agg(F.min(key[0]), F.max(key[0])).first()
         stored = Table(self.spark, self.path, keys.schema).read()
         in_range = stored.where(F.col(key[0]).between(low, high))
         new_keys = materialize(keys.distinct().join(in_range, key, "anti"))
-        return offered.join(new_keys, key, "semi")
+        return lookup(rows, new_keys, key, "semi").dropDuplicates(key)
 
     def stamp(self, version: str) -> None:
         """Record that the table is complete and holds this version of the data."""
