@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import arrow, corrected, delivered, line, put_export, raw, utc
+from tests.building import arrow, column, corrected, delivered, line, put_export, raw, utc
 from tests.comparing import assert_same_rows
 from tillhouse.catalog import all_queries, all_reports
 from tillhouse.cli import main
@@ -68,6 +68,17 @@ def test_a_lake_is_built_extended_corrected_and_published_again(spark, lake, tmp
     assert (customer["orders"], customer["sales"]) == (4, 4322.0)
 
 
+def test_a_resent_delivery_does_not_undo_a_correction(spark, lake, tmp_path):
+    rows = [delivered(1, 1), delivered(1, 2, order_id=None, sales="3")]
+    uploads = parquet_file(tmp_path / "uploads", rows)
+    fixes = parquet_file(tmp_path / "fixes", [corrected(1, 1, utc(2024, 4, 1), sales="7")])
+    again = parquet_file(tmp_path / "again", [*rows, delivered(2, 1, order_id=None, sales="4")])
+    main(["append", lake.base, uploads, "--load-run", "1"])
+    main(["correct", lake.base, fixes])
+    main(["append", lake.base, again, "--load-run", "2"])
+    assert sorted(column(lake.silver().read(), "sales")) == [3.0, 4.0, 7.0]
+
+
 def test_deliveries_are_screened_rejects_kept_and_old_customers_anonymised(
     spark, lake, tmp_path, capsys
 ):

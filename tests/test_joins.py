@@ -38,6 +38,11 @@ def test_salting_changes_no_result(spark, nothing_fits, monkeypatch, how, max_ho
     assert_same_rows(joins.lookup(rows, table, ["key"], how).collect(), expected)
 
 
+def test_a_hot_key_matches_across_integer_types(spark, nothing_fits):
+    rows = spark.range(60, numPartitions=6).selectExpr("int(7) AS key")
+    assert joins.lookup(rows, frame(spark, key=[7, 2**40]), ["key"]).count() == 60
+
+
 def test_a_hot_key_is_spread_over_the_tasks_of_the_join(spark, nothing_fits, setting):
     with setting("spark.sql.adaptive.enabled", "false"):
         joined = joins.lookup(skewed_rows(spark), frame(spark, key=["hot"]), ["key"])

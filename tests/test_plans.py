@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tests.building import line, put_export
 from tillhouse.catalog import all_queries
 from tillhouse.plans import gold
 from tillhouse.plans.silver import lake_with_silver
+from tillhouse.sources import exports
 from tillhouse.sources.inputs import read_bronze, read_clean
 
 QUERIES = all_queries()
@@ -74,6 +76,13 @@ def test_best_sellers_read_four_columns_and_are_cut_before_the_shuffle(spark, aw
     assert re.search("WindowGroupLimit .*Partial", plan)
 
 
+def test_export_headers_are_found_without_sorting_the_lines(spark, lake):
+    put_export(lake, [line()])
+    plan = final_plan(exports._likely_headers(exports.read_text_lines(spark, lake.bronze_folder)))
+    scanning_stage = plan.split("- Exchange ")[-1]
+    assert "HashAggregate" in scanning_stage and "Sort" not in scanning_stage
+
+
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_one_scan_few_shuffles_and_no_python(spark, awkward_tables, name):
     plan = final_plan(QUERIES[name](spark, awkward_tables))

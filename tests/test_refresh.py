@@ -6,7 +6,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.building import line, put_export, raw
-from tests.comparing import assert_same_rows
 from tillhouse.cli import main
 from tillhouse.plans import gold
 from tillhouse.plans.refresh import inventory, refresh, run_medallion

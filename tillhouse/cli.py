@@ -89,8 +89,9 @@ def _append(options: Namespace) -> None:
         deliveries, verdicts = screen_deliveries(deliveries)
         for row in verdicts.where("NOT accepted").toLocalIterator():
             print(f"Refused delivery {row.delivery_id}: ship date {row.first_bad_value!r}")
-    silver = lake.silver(partition_by=MONTH)
-    incremental.append_deliveries(deliveries, silver, options.load_run, _policy(options))
+    silver, journal = lake.silver(partition_by=MONTH), lake.state(incremental.CORRECTION_JOURNAL)
+    current = incremental.without_corrected_orders(deliveries, journal)
+    incremental.append_deliveries(current, silver, options.load_run, _policy(options))
 
 
 def _correct(options: Namespace) -> None:

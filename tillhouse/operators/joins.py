@@ -46,7 +46,9 @@ def salted_join(
     Those rows are dealt out over slices, and the table's rows of that key are copied to each
     slice. Other keys are neither split nor copied.
     """
-    key_hash = F.xxhash64(*on)
+    # Equal values of different types have different hashes, so both sides hash the rows' types.
+    key_types = rows.select(*on).schema
+    key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in key_types))
     hot_keys = materialize(
         rows.groupBy(key_hash.alias("_key"))
         .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))

@@ -15,7 +15,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.rollups import MEASURES, sums, totals
 from tillhouse.plans.silver import build_silver
 from tillhouse.schema import CORRECTION_LINE, DELIVERY_LINE, MONTH
-from tillhouse.sources.inputs import read_bronze, read_clean, read_input, read_snapshots
+from tillhouse.sources.inputs import read_clean, read_input, read_snapshots
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import PartitionedTable, Table
 from tillhouse.sources.workspace import materialize
@@ -60,6 +60,17 @@ def apply_corrections(
     silver.upsert(lines.to(silver.read().schema), ["order_id"], replaced_keys=winners)
 
 
+def without_corrected_orders(deliveries: DataFrame, journal: Table) -> DataFrame:
+    """The delivered rows of orders that no journaled correction has restated.
+
+    A correction holds all lines of its order. Appending the original ones after it, because they
+    came late or were sent again, would undo it.
+    """
+    if not journal.exists():
+        return deliveries
+    return lookup(deliveries, journal.read().select("order_id").distinct(), ["order_id"], "anti")
+
+
 def backfill_months(
     bronze: DataFrame,
     silver: PartitionedTable,

@@ -27,7 +27,7 @@ def anonymise_inactive(silver: PartitionedTable, inactive_since: date) -> None:
 
     Each name becomes one random alias that cannot be worked out from it, so the lines stay and so
     does the number of distinct customers. Only months that hold such lines are rewritten, and a
-    rerun rewrites nothing. The exports in bronze are not touched.
+    rerun rewrites nothing. Bronze, the quarantine and the journals are not touched.
     """
     stored = silver.read()
     aliases = materialize(
