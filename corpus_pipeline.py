@@ -47,7 +47,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a mask and recount ``n_chars``. All documents stay; null stays null."""
     redacted = secret_scan.redact_secrets(docs, queries.corpus_scanner(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
