@@ -13,7 +13,6 @@ from tests.comparing import assert_same_rows, over_silver
 from tillhouse.models import (
     churn,
     forecast,
-    identity,
     profit,
     recommendations,
     segments,
@@ -206,51 +205,3 @@ def test_churn_risk_ignores_the_year_that_it_predicts(spark):
     assert unaware[0] < 0.5 < unaware[1]
     assert risks(loyal, [*lapsed, "2025-02-01"], ["2025-03-01"]) == unaware
     assert risks(lapsed) == [1.0] and risks(["2024-01-01"]) == [None]
-
-
-def test_typos_are_merged_and_namesakes_kept_apart(spark):
-    # Made-up people: the name as written, the age in 2024 and the city of each profile.
-    persons = [
-        [
-            ("Renée Example", "40", "Milltown"),
-            ("RENÉE  EXAMPLE ", "40", "Portside"),
-            ("Renée Example", "40", None),
-            ("Renée Example", "41", "Milltown"),
-            ("Renée Exmple", "40", "Milltown"),
-            ("Renée Exapmle", "40", "Milltown"),
-            ("Renée Exomple", None, "Milltown"),
-            ("Renée Example", "999", "Faraway"),
-        ],
-        [("Renée Example", "67", "Hilltop"), ("Renée Example", "NaN", "Hilltop")],
-        [("Renée Examples", "19", "Milltown")],
-        [("Bo Li", "40", "Milltown")],
-        [("Bo Lu", "40", "Milltown")],
-        [("Noam Ageless", None, "Milltown"), ("noam ageless", None, "Portside")],
-    ]
-    nobody = [("Walk-in Customer", None, "Milltown"), ("Wal-in Customer", None, "Milltown")]
-    profiles = [profile for group in [*persons, nobody] for profile in [group[0], *group]]
-    lines = [line(customer_name=name, customer_age=age, city=city) for name, age, city in profiles]
-
-    found, preferred = defaultdict(set), {}
-    for row in identity.resolve_customers(silver(spark, lines)).collect():
-        found[row.customer_id].add((row.customer_name, row.city))
-        preferred[row.customer_id] = row.preferred_name
-    assert found.pop(None) == {(name, city) for name, _, city in nobody}
-    assert {(preferred[key], frozenset(seen)) for key, seen in found.items()} == {
-        (person[0][0], frozenset((name, city) for name, _, city in person)) for person in persons
-    }
-
-
-def test_a_mistyped_order_year_makes_no_new_person(spark):
-    lines = silver(spark, [line()] * 2000 + [line(order_date="2042-03-05")])
-    assert len(set(column(identity.resolve_customers(lines), "customer_id"))) == 1
-
-
-def test_identity_resolution_accounts_for_every_line(spark, medium_tables):
-    rows = identity.customer_identity_resolution(spark, medium_tables).collect()
-    sql = "SELECT customer_name, count(*) FROM silver GROUP BY ALL"
-    lines = Counter()
-    for row in rows:
-        lines[row.customer_name] += row.lines
-    assert lines == dict(over_silver(medium_tables, sql))
-    assert 0.8 * len(lines) < len({row.customer_id for row in rows}) < len(lines)

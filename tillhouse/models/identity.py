@@ -1,28 +1,30 @@
 """Telling which customer names are one person, when the name is the only key.
 
-The unit is a *profile*: a name as written, a birth year (order year less age) and a city. Profiles
-are one person if
-
-* their names are spellings of each other and their birth years are equal, or
-* in one city, their names are a typo apart and their birth years at most a year.
-
-So namesakes of different ages stay apart, and someone who moves stays one. A profile without an age
-joins the likeliest profile of its name, but only that one, so it cannot fuse two namesakes.
-
-No pairs of profiles are compared. The first rule groups profiles into *nodes*, the others give each
-profile at most one link, and persons are the connected components. Lines are counted per profile
-first, so places and birth years bound every window, however many lines a name has.
+The unit is a *profile*: a name as written, a birth year (order year less age) and a city.
+
+1. A rarely used name is taken for a typo of a more used one that is one slip away and shares its
+   city or, lacking a city, its birth year. A short name must share both and be much rarer.
+2. Profiles of one intended name in one city, born at most a year apart, are one *stay*.
+3. A stay with regular purchases is a *home*. Of the homes of one name and birth year, one that
+   begins as another ends is a move, but homes kept at the same time belong to namesakes.
+4. Any other stay is a visit by the likeliest person of that name and birth year. A stay without an
+   age joins the likeliest of that name. Each joins only one, so it cannot fuse two namesakes.
+
+Every decision rests on the lines of the names involved, never on the size of the table. No pairs
+are compared: each stay gets at most one link, and persons are the connected components. Lines are
+counted first, so places, ages and years bound every window, however many lines a name has.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import spelling_key
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import numbered
+from tillhouse.operators.rollups import sums
 from tillhouse.sources.inputs import read_clean
 from tillhouse.sources.workspace import materialize
 
@@ -32,11 +34,18 @@ PLACEHOLDER_NAMES = ("", "walk-in customer")
 _PROFILE = ("customer_name", "birth_year", "city")
 _MAX_AGE = 120
 
-# A year with a smaller share of all lines is a mistyped one, and says nothing about a birth year.
-_MIN_YEAR_SHARE = 0.001
+# A year this far from all others of a name is a mistyped one, and says nothing about a birth year.
+_STRAY_YEARS = 6
+
+# In a shorter name, one letter more or less usually makes another name rather than a typo.
+_SHORT_NAME = 6
+
+# A name or a city is used regularly from this many buying days on, unless another is used at
+# least so many times as much.
+_REGULAR_DAYS, _MUCH_MORE = 3, 4
 
-# In a shorter name, one letter more or less makes another name rather than a typo.
-_MIN_TYPO_LENGTH = 6
+# For this many days, someone who moves may buy in both cities.
+_MOVING_DAYS = 30
 
 
 def resolve_customers(
@@ -47,7 +56,7 @@ def resolve_customers(
     ``customer_id`` and ``preferred_name`` come from the person's profile with the most lines. Both
     are null for placeholder names, so the distinct ids are the number of real customers.
     """
-    profiles = materialize(_with_nodes(_with_intended_name(_profiles(silver))))
+    profiles = materialize(_with_stay(_with_intended_name(_profiles(silver))))
     anonymous = F.col("name").isin(*placeholders) | F.col("intended").isin(*placeholders)
     named = profiles.where(~anonymous)
     linked = named.join(connected_components(_links(named)), "node", "left")
@@ -64,72 +73,107 @@ def resolve_customers(
     )
 
 
-def _birth_year(silver: DataFrame) -> Column:
-    """A line's year less its customer's age; null if either is missing or beyond belief."""
-    lines_in = dict(silver.groupBy("year").count().collect())
-    enough = _MIN_YEAR_SHARE * sum(lines_in.values())
-    real_year = F.col("year").isin([year for year, lines in lines_in.items() if lines >= enough])
-    age = F.col("customer_age")
-    return F.when(real_year & age.between(1, _MAX_AGE), F.col("year") - age.cast("int"))
+def _activity() -> list:
+    """Aggregates that combine the ``lines``, buying ``days`` and period of some rows."""
+    period = (F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+    return [*sums(["lines", "days"]), *period]
 
 
 def _profiles(silver: DataFrame) -> DataFrame:
-    """The profiles with their ``lines``, their ``name`` in standard spelling and a number."""
-    counted = (
-        silver.withColumn("birth_year", _birth_year(silver))
-        .groupBy(*_PROFILE)
-        .agg(F.count("*").alias("lines"))
+    """The numbered profiles with their activity, and ``name`` and ``town`` in standard spelling."""
+    age = F.when(F.col("customer_age").between(1, _MAX_AGE), F.col("customer_age").cast("int"))
+    of_name, of_year = Window.partitionBy("name"), Window.partitionBy("name", "year")
+    has_neighbour = F.expr(f"exists(years, other -> abs(other - year) BETWEEN 1 AND {_STRAY_YEARS})")
+    is_real = has_neighbour | (F.col("year") == F.col("main_year"))
+    profiles = (
+        silver.groupBy("customer_name", "city", "year", age.alias("age"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.size(F.collect_set("order_date")).alias("days"),
+            F.min("order_date").alias("first_day"),
+            F.max("order_date").alias("last_day"),
+        )
+        .withColumn("name", spelling_key("customer_name"))
+        .repartition("name")
+        .withColumn("year_lines", F.sum("lines").over(of_year))
+        .withColumn("main_year", F.max(F.struct("year_lines", "year")).over(of_name)["year"])
+        .withColumn("years", F.collect_set("year").over(of_name))
+        .withColumn("birth_year", F.when(is_real, F.col("year") - F.col("age")))
+        .groupBy("name", *_PROFILE)
+        .agg(*_activity())
+        .withColumns({f"name_{n}": F.sum(n).over(of_name) for n in ("lines", "days")})
+        .withColumn("town", F.when(F.col("city").isNotNull(), spelling_key("city")))
     )
-    return numbered(counted.withColumn("name", spelling_key("customer_name")), _PROFILE, "profile")
+    return numbered(profiles, _PROFILE, "profile")
 
 
 def _with_intended_name(profiles: DataFrame) -> DataFrame:
-    """Add ``intended``: the most used name in the city that is within a typo of the profile's.
+    """Add ``intended``: the name that the profile's is a typo of, or else its own.
 
     Two names that differ by one dropped, added, changed or swapped letter become equal when at
-    most one letter is deleted from each, so names meet under these shortened forms.
+    most one letter is deleted from each, so names meet under these shortened forms. A profile
+    offers its name in every scope, but looks for a better one only in the scope that fits it.
     """
-    shortened = "xxhash64(city, concat(left(name, gap), substring(name, gap + 2)))"
-    most_used = F.min(F.struct(-F.col("lines"), "name")).over(Window.partitionBy("shortened"))
+    is_short = f"length(name) < {_SHORT_NAME}"
+    scopes = f"""inline(array_compact(array(
+        struct(xxhash64(1, birth_year) AS scope, town IS NULL AS seeks),
+        struct(xxhash64(2, town) AS scope, town IS NOT NULL AND NOT {is_short} AS seeks),
+        if(length(name) <= {_SHORT_NAME} AND town IS NOT NULL,
+            struct(xxhash64(3, town, birth_year) AS scope, {is_short} AS seeks), NULL))))"""
+    shortened = "xxhash64(scope, concat(left(name, gap), substring(name, gap + 2)))"
+    usage = F.struct((-F.col("name_lines")).alias("minus_lines"), "name")
+    is_rare = f"""-best.minus_lines >= {_MUCH_MORE} * name_lines
+        OR name_days < {_REGULAR_DAYS} AND has_town AND NOT {is_short}"""
     corrections = (
-        profiles.where(f"city IS NOT NULL AND length(name) >= {_MIN_TYPO_LENGTH}")
-        .groupBy("name", "city")
-        .agg(F.sum("lines").alias("lines"))
+        profiles.selectExpr("*", "town IS NOT NULL AS has_town", scopes)
         .withColumn("gap", F.expr("explode(sequence(0, length(name)))"))
-        .withColumn("shortened", F.expr(shortened))
-        .withColumn("best", most_used)
-        .where("best.name != name")
-        .groupBy("name", "city")
+        .withColumn("best", F.min(usage).over(Window.partitionBy(F.expr(shortened))))
+        .where(f"seeks AND best.name != name AND ({is_rare})")
+        .groupBy("profile")
         .agg(F.min("best")["name"].alias("intended"))
     )
-    corrected = profiles.join(corrections, ["name", "city"], "left")
+    corrected = profiles.join(corrections, "profile", "left")
     return corrected.withColumn("intended", F.coalesce("intended", "name"))
 
 
-def _with_nodes(profiles: DataFrame) -> DataFrame:
-    """Add the ``node`` that profiles of one name and known birth year share, and its lines."""
-    alike, ageless = Window.partitionBy("name", "birth_year"), F.isnull("birth_year")
-    node = F.when(ageless, F.col("profile")).otherwise(F.min("profile").over(alike))
-    return profiles.withColumns({"node": node, "node_lines": F.sum("lines").over(alike)})
+def _with_stay(profiles: DataFrame) -> DataFrame:
+    """Add the ``node`` that the profiles of one stay share: the number of its first profile."""
+    by_age = Window.partitionBy("intended", "town").orderBy("birth_year", "profile")
+    close_in_age = F.col("birth_year") - F.lag("birth_year").over(by_age) <= 1
+    both_ageless = F.isnull("birth_year") & (F.row_number().over(by_age) > 1)
+    opener = F.when(close_in_age | both_ageless, None).otherwise(F.col("profile"))
+    opened = profiles.withColumn("node", opener)
+    return opened.withColumn("node", F.last("node", ignorenulls=True).over(by_age))
 
 
 def _links(profiles: DataFrame) -> DataFrame:
-    """Edges (``a``, ``b``) between different nodes of one intended name that are one person."""
-    anywhere = Window.partitionBy("intended")
-    in_city = Window.partitionBy("intended", "city")
-
-    by_age = in_city.orderBy("birth_year", "node")
-    age_gap = F.col("birth_year") - F.lag("birth_year").over(by_age)
-    next_older = F.when(age_gap <= 1, F.lag("node").over(by_age))
-
-    ageless = F.isnull("birth_year")
-    standing = F.struct(ageless, -F.col("node_lines"), "birth_year", "name", "node")
+    """Edges (``a``, ``b``) between different stays of one intended name that are one person."""
+    birth_year = F.max(F.struct("lines", "birth_year"))["birth_year"].alias("birth_year")
+    namesakes, in_town = Window.partitionBy("intended"), Window.partitionBy("intended", "town")
+    peers = Window.partitionBy("intended", "birth_year")
+    ageless, days = F.isnull("birth_year"), F.col("days")
+    standing = F.struct(ageless, F.isnull("town"), -days, "birth_year", "town", "node")
+    is_regular = (days >= _REGULAR_DAYS) & (days * _MUCH_MORE > F.max(days).over(peers))
     likeliest = F.coalesce(
-        F.min(F.when(~ageless, standing)).over(in_city), F.min(standing).over(anywhere)
+        F.when(~ageless, F.min(standing).over(peers)),
+        F.min(F.when(~ageless, standing)).over(in_town),
+        F.min(standing).over(namesakes),
     )
-    partner = F.when(ageless, likeliest["node"]).otherwise(next_older)
-    edges = profiles.repartition("intended").select(F.col("node").alias("a"), partner.alias("b"))
-    return edges.where("a != b")
+    stays = (
+        profiles.repartition("intended")
+        .groupBy("intended", "town", "node")
+        .agg(birth_year, *_activity())
+        .withColumn("is_home", is_regular & ~ageless & F.col("town").isNotNull())
+        .withColumn("likeliest", likeliest["node"])
+    )
+
+    leaving_day = f"greatest(first_day + 1, last_day - {_MOVING_DAYS})"
+    events = stays.selectExpr("*", f"stack(2, first_day, true, {leaving_day}, false) (day, begins)")
+    in_turn = Window.partitionBy("intended", "birth_year", "is_home").orderBy("day", "begins", "town")
+    just_left = F.lag(F.when(~F.col("begins"), F.col("node"))).over(in_turn)
+    partner = F.when(F.col("is_home"), just_left).otherwise(F.col("likeliest"))
+    edges = events.select("begins", F.col("node").alias("a"), partner.alias("b"))
+    return edges.where("begins AND a != b").drop("begins")
 
 
 def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
