@@ -129,7 +129,7 @@ def _snapshots(rng: random.Random) -> pa.Table:
 
 
 def tables() -> dict[str, pa.Table]:
-    """The six input tables."""
+    """The seven input tables."""
     rng = random.Random(7)
     deliveries = [
         delivered(n % 20, n, utc(2026, 2, 13) + timedelta(hours=6 * (n % 20)), **row)
@@ -146,6 +146,7 @@ def tables() -> dict[str, pa.Table]:
         "snapshot_lines": _snapshots(rng),
         "delivery_lines": _with_repeats(rng, deliveries),
         "correction_lines": _with_repeats(rng, corrections),
+        "regional_lines": _with_repeats(rng, _lines(rng, 900, date(2025, 12, 1), 40)),
     }
 
 

@@ -15,6 +15,7 @@ INPUT_TABLES = (
     "snapshot_lines",
     "delivery_lines",
     "correction_lines",
+    "regional_lines",
 )
 
 _SPARK_TYPE = {

@@ -35,7 +35,7 @@ SHUFFLES = {
     "shipping_lead_time": 2,
     "customer_cohorts": 4,
     "approx_ticket_quantiles": 1,
-    "line_amount_audit": 1,
+    "line_amount_audit": 0,
     "arrival_delays": 2,
     "month_restatements": 2,
     "sales_bridge": 3,

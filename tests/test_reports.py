@@ -1,14 +1,14 @@
 """Reports on a few lines whose right answer can be worked out by hand."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from tests.building import column, delivered, line, raw, silver, utc
 from tests.comparing import assert_same_rows
 from tillhouse.analytics.customers import segment_history
 from tillhouse.analytics.trends import yearly_bridge
 from tillhouse.plans.changes import restated_months
+from tillhouse.plans.gold import YEARLY
 from tillhouse.plans.silver import store_quarantine
-from tillhouse.quality.anomalies import unusual_days
 from tillhouse.quality.consistency import audit_line_amounts, complete_places
 from tillhouse.quality.deliveries import arrival_shares, drift
 from tillhouse.quality.repairs import RECOVERED_LINES, recover_quarantine
@@ -32,18 +32,6 @@ def test_only_unmistakable_spellings_are_repaired(spark, lake):
     )
 
 
-def test_lost_and_repeated_exports_stand_out_but_a_quiet_weekday_does_not(spark):
-    mondays = [date(2024, 1, 1) + timedelta(weeks=week) for week in range(12)]
-    volumes = [40, 44, 38, 40, 40, 41, 40, 0, 40, 120, 5, 30]
-    rows = [line(order_date=str(day)) for day, lines in zip(mondays, volumes) for _ in range(lines)]
-    rows += [line(order_date=str(day + timedelta(1))) for day in mondays]
-    found = unusual_days(silver(spark, rows), as_of=mondays[-1] + timedelta(2))
-    assert_same_rows(
-        found.select("order_date", "usual_lines", "verdict").collect(),
-        [(mondays[7], 40, "missing"), (mondays[9], 40, "high"), (mondays[10], 40, "low")],
-    )
-
-
 def test_each_kind_of_contradictory_amount(spark):
     rows = [
         line(sales="20.01"),
@@ -54,17 +42,25 @@ def test_each_kind_of_contradictory_amount(spark):
         line(unit_price="NaN"),
     ]
     assert_same_rows(
-        audit_line_amounts(silver(spark, rows)).drop("year", "sales").collect(),
+        [row[-4:] for row in audit_line_amounts(silver(spark, rows)).collect()],
         [
-            ("consistent", 2, 0.01),
-            ("discount_lost", 1, -2.0),
-            ("too_low", 1, -10.01),
-            ("too_high", 1, 0.02),
-            ("unverifiable", 1, None),
+            (18.0, 20.0, -2.0, "discount_lost"),
+            (9.99, 20.0, -10.01, "too_low"),
+            (20.02, 20.0, 0.02, "too_high"),
+            (20.0, None, None, "unverifiable"),
         ],
     )
 
 
+def test_no_inferred_state_contradicts_the_lines_region(spark):
+    known = [line(region="East", state="Eastland")] * 20 + [line(region="South", state="Southland")]
+    gaps = [line(region=region, state=None) for region in ("East", "South", "West", None)]
+    assert_same_rows(
+        complete_places(silver(spark, known + gaps)).select("region", "likely_state").collect(),
+        [("East", "Eastland"), ("South", "Southland"), ("West", None), (None, "Eastland")],
+    )
+
+
 def test_a_city_name_in_two_states_is_given_neither(spark):
     known = [line(), line(city="Twin"), line(city="Twin", state="Lowland")]
     gaps = [line(region=None, state=None), line(region=None, state=None, city="Twin")]
@@ -98,10 +94,34 @@ def test_a_lost_month_raises_an_alert_and_a_grown_one_does_not(spark):
     assert_same_rows(
         restated_months(Snapshots.of(raw(spark, rows))).collect(),
         [
-            (tuesday, 2024, 1, "removed", 1, 0, 20.0, 0.0, True),
-            (tuesday, 2024, 3, "changed", 1, 2, 20.0, 40.0, False),
+            (tuesday, 2024, 1, "removed", 1, 0, 20.0, 0.0, 5.0, 0.0, True),
+            (tuesday, 2024, 3, "changed", 1, 2, 20.0, 40.0, 5.0, 10.0, False),
+        ],
+    )
+
+
+def test_a_change_in_profit_alone_restates_a_month(spark):
+    versions = {date(2024, 4, 1): "1.00", date(2024, 4, 2): "9.00"}
+    rows = [line(snapshot_date=day, profit=profit) for day, profit in versions.items()]
+    (month,) = restated_months(Snapshots.of(raw(spark, rows))).collect()
+    assert month[3:] == ("changed", 1, 1, 20.0, 20.0, 1.0, 9.0, False)
+
+
+def test_the_bridge_adds_up_to_the_yearly_change_when_categories_come_and_go(spark):
+    sold = [("2023", "Home", "20"), ("2023", "Toys", "5000"), ("2024", "Home", "20")]
+    sold += [("2024", None, "7000"), ("2012", "Home", "1")]
+    rows = [line(order_date=year, product_category=kind, sales=sales) for year, kind, sales in sold]
+    bridge = yearly_bridge(silver(spark, rows)).collect()
+    assert_same_rows(
+        bridge,
+        [
+            ("Home", 2024, 20.0, 0.0, 0.0, 0.0, 0.0, 20.0),
+            ("Toys", 2024, 5000.0, 0.0, 0.0, 0.0, -5000.0, 0.0),
+            (None, 2024, 0.0, 0.0, 0.0, 7000.0, 0.0, 7000.0),
         ],
     )
+    yearly = {row.year: row.sales for row in YEARLY.compute(silver(spark, rows)).collect()}
+    assert sum(sum(row[3:7]) for row in bridge) == yearly[2024] - yearly[2023]
 
 
 def test_the_bridge_leads_from_last_year_to_this(spark):

@@ -24,5 +24,6 @@ SELECT product_category, year,
     coalesce(-sum(old_cents) FILTER (new_cents IS NULL), 0) / 100 AS lost_products,
     sum(new_cents) / 100 AS sales
 FROM products
+WHERE year IN (SELECT year FROM years WHERE cents > 0)
+    AND year IN (SELECT year + 1 FROM years WHERE cents > 0)
 GROUP BY product_category, year
-HAVING previous_sales > 0 AND sales > 0

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_index
 from tillhouse.functions.money import dollars, is_finite
-from tillhouse.operators.rollups import old_and_new, totals
+from tillhouse.operators.rollups import as_facts, old_and_new, totals
 from tillhouse.schema import MONTH
 from tillhouse.sources.inputs import read_clean
 
@@ -76,11 +76,12 @@ def yearly_bridge(silver: DataFrame) -> DataFrame:
 
     For a product sold in both years, ``volume_effect`` is the change in units at the old price per
     unit, and ``price_effect`` is the rest. Other products are ``new_products`` or
-    ``lost_products``. A category needs sales in both years to have a row.
+    ``lost_products``. A category has a row if it sold in either year, so the rows of a year add up
+    to the change in its total. A year has none if nothing at all was sold in it or the year before.
     """
     key = ("product_category", "product_name")
-    years = totals(silver.where(is_finite("sales")), "year", *key)
-    products = old_and_new(years.drop("lines", "profit_cents"), "year", key)
+    facts = as_facts(silver.where(is_finite("sales")))
+    products = old_and_new(facts.select("year", *key, "quantity", "sales_cents"), "year", key)
     change = F.col("new_sales_cents") - F.col("old_sales_cents")
     is_new, is_lost = F.col("old_quantity") == 0, F.col("new_quantity") == 0
     more_units = F.col("new_quantity") - F.col("old_quantity")
@@ -93,11 +94,15 @@ def yearly_bridge(silver: DataFrame) -> DataFrame:
         "lost_products": F.when(is_lost, change),
         "sales": F.col("new_sales_cents"),
     }
+    whole_year = Window.partitionBy("year")
+    smaller_total = F.least(*(F.sum(name).over(whole_year) for name in ("previous_sales", "sales")))
     return (
         products.withColumns(parts)
         .groupBy("product_category", "year")
         .agg(*(dollars(f"sum(zeroifnull({name}))").alias(name) for name in parts))
-        .where("previous_sales > 0 AND sales > 0")
+        .withColumn("is_comparable", smaller_total > 0)
+        .where("is_comparable")
+        .drop("is_comparable")
     )
 
 

@@ -19,7 +19,12 @@ SUSPICIOUS_LOSS = 0.1
 def _compare_versions(
     figures: DataFrame, snapshots: Snapshots, key: Sequence[str], differs: Column
 ) -> DataFrame:
-    """The keys whose figures in a version differ from those in the version before."""
+    """The keys whose figures in a version differ from those in the version before.
+
+    Figures named ``<amount>_cents`` are shown in dollars, for both versions.
+    """
+    amounts = [name.removesuffix("_cents") for name in figures.columns if name.endswith("_cents")]
+    shown = (f"{age}_{amount}" for amount in amounts for age in ("old", "new"))
     dates = F.lit(list(snapshots.dates)).cast("array<date>")
     version = F.array_position(dates, F.col("snapshot_date")).cast("int")
     numbered = figures.withColumn("version", version).drop("snapshot_date")
@@ -37,8 +42,7 @@ def _compare_versions(
             change.alias("change"),
             "old_rows",
             "new_rows",
-            dollars("old_cents").alias("old_sales"),
-            dollars("new_cents").alias("new_sales"),
+            *(dollars(f"{name}_cents").alias(name) for name in shown),
         )
     )
 
@@ -56,7 +60,7 @@ def changed_orders(snapshots: Snapshots) -> DataFrame:
         .groupBy("snapshot_date", "order_id")
         .agg(
             F.count("*").alias("rows"),
-            sum_cents("sales", where="is_clean").alias("cents"),
+            sum_cents("sales", where="is_clean").alias("sales_cents"),
             *(F.sum(F.col(name).cast("decimal(20, 0)")).alias(name) for name in DIGESTS),
         )
     )
@@ -65,17 +69,20 @@ def changed_orders(snapshots: Snapshots) -> DataFrame:
 
 
 def restated_months(snapshots: Snapshots, suspicious_loss: float = SUSPICIOUS_LOSS) -> DataFrame:
-    """The months whose clean rows or sales each version would change if it were published.
+    """The months whose clean rows, sales or profit each version would change if it were published.
 
     A full refresh replaces history without a word. Run this first: ``alert`` marks the months that
     would lose more than ``suspicious_loss`` of their rows.
     """
+    amounts = ("sales", "profit")
     months = (
         clean_lines(snapshots.lines)
         .groupBy("snapshot_date", *MONTH)
-        .agg(F.count("*").alias("rows"), sum_cents("sales").alias("cents"))
+        .agg(F.count("*").alias("rows"), *(sum_cents(a).alias(f"{a}_cents") for a in amounts))
     )
-    differs = F.expr("old_rows != new_rows") | (dollars("old_cents") != dollars("new_cents"))
+    differs = F.expr("old_rows != new_rows")
+    for amount in amounts:
+        differs |= dollars(f"old_{amount}_cents") != dollars(f"new_{amount}_cents")
     lost = F.col("old_rows") - F.col("new_rows")
     restated = _compare_versions(months, snapshots, MONTH, differs)
     return restated.withColumn("alert", lost > F.col("old_rows") * suspicious_loss)

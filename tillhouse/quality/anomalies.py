@@ -1,51 +1,87 @@
-"""Days on which the volume of lines is out of character.
+"""Days on which a region's export was lost, cut short or loaded twice.
 
-An export that never came, or one that was loaded twice, breaks no cleaning rule. It only shows when
-a day is set against the days like it.
+None of these accidents breaks a cleaning rule. A repeated export gives itself away by its copies.
+The others only show when a day is set against the days like it. That is done on orders, which
+arrive independently of each other, whereas lines come in bunches.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.digests import DIGESTS, row_digests
 from tillhouse.functions.money import dollars
-from tillhouse.operators.rollups import totals
-from tillhouse.sources.inputs import AS_OF, read_clean
+from tillhouse.operators.cleaning import clean_lines
+from tillhouse.operators.rollups import sums, totals
+from tillhouse.schema import SOURCE_COLUMNS
+from tillhouse.sources.inputs import AS_OF, read_input
 
-# An unusual day has more than this many times its usual lines, or less than one such part of them.
-FACTOR = 2
+# A day was repeated if at least this many of its lines, and this share of them, copy another.
+MIN_COPIES, MIN_COPY_SHARE = 2, 0.25
 
-# It must also be further from them than this many times the chance variation of a count.
-SIGMAS = 4
+# A day is unusual outside these multiples of its usual orders, if chance cannot explain it either.
+LOW_FACTOR, HIGH_FACTOR = 0.7, 1.5
+SIGMAS = 3.5
 
+_DAY = ("region", "order_date")
+_FIGURES = ("lines", "copied_lines", "orders", "sales_cents")
 
-def unusual_days(silver: DataFrame, as_of: date = AS_OF, weeks: int = 7) -> DataFrame:
-    """The days before ``as_of`` on which a region's lines were "missing", "low" or "high".
+# The standard deviation of a normal distribution, in median absolute deviations.
+_SIGMA_PER_MEDIAN = 1.4826
 
-    ``usual_lines`` is the median of the same weekday over the ``weeks`` before, so neither the
-    weekly rhythm nor one earlier accident raises an alarm. Each day's count is handed forward to
-    the days that it is a precedent for, which gives a day without any line a row as well.
+
+def unusual_days(silver: DataFrame, as_of: date = AS_OF, weeks: int = 4) -> DataFrame:
+    """The days before ``as_of`` on which a region was "missing", "low", "high" or "repeated".
+
+    ``usual_orders`` is the median of the same weekday in the ``weeks`` on either side, so neither
+    the weekly rhythm, a trend nor other accidents raise an alarm. Chance variation is measured on
+    the region's own days, and never taken to be less than that of independent arrivals. A day
+    without lines counts only if the region had some in the ``weeks`` before.
     """
-    precedents = F.sort_array(F.expr("collect_list(lines) FILTER (WHERE weeks_ago > 0)"), asc=False)
+    peers = F.when(F.col("offset") != 0, F.col("orders"))
+    # Handing each day on to its peers gives a day without any line a row as well.
     days = (
-        totals(silver, "region", "order_date")
-        .withColumn("weeks_ago", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-        .groupBy("region", F.date_add("order_date", F.col("weeks_ago") * 7).alias("order_date"))
+        _daily_figures(silver.where(F.col("order_date") < F.lit(as_of)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(-7 * weeks), F.lit(7 * weeks), F.lit(7))))
+        .groupBy("region", F.date_add("order_date", "offset").alias("order_date"))
+        .agg(
+            *(F.expr(f"sum(if(offset = 0, {name}, 0)) AS {name}") for name in _FIGURES),
+            F.when(F.count(peers) >= 2, F.median(peers)).alias("usual_orders"),
+        )
+    )
+    orders, usual, copies = F.col("orders"), F.col("usual_orders"), F.col("copied_lines")
+    # On this scale a count of independent arrivals has a standard deviation of 1 (Anscombe, 1948).
+    surprise = 2 * F.abs(F.sqrt(orders + 0.375) - F.sqrt(usual + 0.375))
+    region = Window.partitionBy("region")
+    spread = _SIGMA_PER_MEDIAN * F.median(F.when(F.col("lines") > 0, surprise)).over(region)
+    lately = region.orderBy(F.unix_date("order_date")).rangeBetween(-7 * weeks, 0)
+    is_trading = (F.sum("lines").over(lately) > 0) & (F.col("order_date") < F.lit(as_of))
+    is_unusual = is_trading & (surprise > SIGMAS * F.greatest(spread, F.lit(1)))
+    verdict = (
+        F.when((copies >= MIN_COPIES) & (copies >= MIN_COPY_SHARE * F.col("lines")), "repeated")
+        .when(is_unusual & (F.col("lines") == 0), "missing")
+        .when(is_unusual & (orders < LOW_FACTOR * usual), "low")
+        .when(is_unusual & (orders > HIGH_FACTOR * usual), "high")
+    )
+    sales = dollars("sales_cents").alias("sales")
+    judged = days.select(*_DAY, *_FIGURES[:-1], "usual_orders", sales, verdict.alias("verdict"))
+    return judged.where("verdict IS NOT NULL")
+
+
+def _daily_figures(silver: DataFrame) -> DataFrame:
+    digests = row_digests([name for name in SOURCE_COLUMNS if name in silver.columns])
+    return (
+        totals(silver.withColumns(digests), *_DAY, "order_id", *DIGESTS)
+        .groupBy(*_DAY)
         .agg(
-            F.expr("sum(if(weeks_ago = 0, lines, 0))").alias("lines"),
-            F.get(precedents, weeks // 2).alias("usual_lines"),
-            dollars("sum(if(weeks_ago = 0, sales_cents, 0))").alias("sales"),
+            *sums(["lines", "sales_cents"]),
+            F.sum(F.col("lines") - 1).alias("copied_lines"),
+            F.count_distinct("order_id").alias("orders"),
         )
     )
-    lines, usual = F.col("lines"), F.col("usual_lines")
-    is_large = F.greatest(lines, usual) > F.least(lines, usual) * FACTOR
-    is_no_chance = F.abs(lines - usual) > F.sqrt(usual) * SIGMAS
-    verdict = F.when(lines == 0, "missing").when(lines < usual, "low").otherwise("high")
-    past = days.where(F.col("order_date") < F.lit(as_of))
-    return past.where(is_large & is_no_chance).withColumn("verdict", verdict)
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which a region has far fewer or more lines than usual for the weekday."""
-    return unusual_days(read_clean(spark, data_dir))
+    """Find the days whose regional export was lost, cut short or loaded twice."""
+    return unusual_days(clean_lines(read_input(spark, data_dir, "regional_lines")))

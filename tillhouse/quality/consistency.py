@@ -1,11 +1,12 @@
 """Checks across columns. The cleaning rules test each cell alone and cannot see these flaws."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents, dollars, is_finite, money_total
+from tillhouse.functions.money import cents, dollars, is_finite
 from tillhouse.operators.rollups import totals
 from tillhouse.sources.inputs import read_clean
 from tillhouse.sources.workspace import materialize
@@ -13,13 +14,19 @@ from tillhouse.sources.workspace import materialize
 # A place is taken to lie in a larger one if at least this share of its lines says so.
 AGREEMENT = Fraction(9, 10)
 
+_AUDITED = (
+    *("order_id", "order_date", "customer_name", "product_name"),
+    *("order_quantity", "unit_price", "discount", "sales"),
+)
+
 
 def audit_line_amounts(silver: DataFrame, tolerance_cents: int = 1) -> DataFrame:
-    """Per year and ``verdict``: whether sales equal quantity times list price less the discount.
+    """The lines whose sales are not their quantity times list price less the discount.
 
-    "discount_lost" means no discount but sales that a permitted one would explain, which is what
-    filling an unreadable discount with zero leaves behind. ``excess_sales`` is the amount by which
-    sales exceed what the other columns imply; it is null where they imply nothing.
+    ``excess_sales`` is the amount by which sales exceed those ``implied_sales``. The ``verdict`` is
+    "too_high", "too_low", or "discount_lost" for no discount but sales that a permitted one would
+    explain, which is what filling an unreadable discount with zero leaves behind. A line whose
+    amounts are not finite is "unverifiable", and has neither figure.
     """
     implied = F.expr("rint(order_quantity * unit_price * (1 - discount) * 100)")
     gap = F.col("gap_cents")
@@ -33,38 +40,45 @@ def audit_line_amounts(silver: DataFrame, tolerance_cents: int = 1) -> DataFrame
     return (
         silver.withColumn("gap_cents", cents("sales") - implied)
         .withColumn("verdict", verdict)
-        .groupBy("year", "verdict")
-        .agg(
-            F.count("*").alias("lines"),
-            money_total("sales").alias("sales"),
-            dollars("sum(if(verdict = 'unverifiable', NULL, gap_cents))").alias("excess_sales"),
+        .where("verdict != 'consistent'")
+        .select(
+            *_AUDITED,
+            F.when(is_finite("gap_cents"), implied / 100).alias("implied_sales"),
+            F.when(is_finite("gap_cents"), gap / 100).alias("excess_sales"),
+            "verdict",
         )
     )
 
 
-def _usual_parent(places: DataFrame, child: str, parent: str, agreement: Fraction) -> DataFrame:
+def _usual_parent(
+    places: DataFrame, child: Sequence[str], parent: str, agreement: Fraction
+) -> DataFrame:
     """Each ``child`` whose lines agree well enough on a parent, with that parent as ``usual``."""
-    named = places.dropna(subset=[child, parent])
-    pairs = named.groupBy(child, parent).agg(F.sum("lines").alias("lines"))
+    named = places.dropna(subset=[*child, parent])
+    pairs = named.groupBy(*child, parent).agg(F.sum("lines").alias("lines"))
     agreed = F.max("lines") * agreement.denominator >= F.sum("lines") * agreement.numerator
     most_named = F.min(F.struct(-F.col("lines"), parent))[parent]
-    usual = pairs.groupBy(child).agg(most_named.alias("usual"), agreed.alias("agreed"))
+    usual = pairs.groupBy(*child).agg(most_named.alias("usual"), agreed.alias("agreed"))
     return usual.where("agreed").drop("agreed")
 
 
 def complete_places(silver: DataFrame, agreement: Fraction = AGREEMENT) -> DataFrame:
     """The places that lack a state or region, with the one that other lines of the place name.
 
-    A city name that is common to several states stays without one. The result can be joined back
-    to silver to move sales out of the null groups of the state and region tables.
+    If the region is known, only the city's lines in that region have a say, so the state never
+    contradicts it. A city name that is still common to several states stays without one. The result
+    can be joined back to silver to move sales out of the null groups of the gold tables.
     """
     places = materialize(totals(silver, "region", "state", "city"))
-    states = _usual_parent(places, "city", "state", agreement).toDF("city", "usual_state")
-    regions = _usual_parent(places, "state", "region", agreement)
+    anywhere = _usual_parent(places, ["city"], "state", agreement)
+    in_region = _usual_parent(places, ["region", "city"], "state", agreement)
+    regions = _usual_parent(places, ["state"], "region", agreement)
+    usual_state = F.expr("if(region IS NULL, state_anywhere, state_in_region)")
     return (
         places.where("region IS NULL OR state IS NULL")
-        .join(states, "city", "left")
-        .withColumn("likely_state", F.coalesce("state", "usual_state"))
+        .join(anywhere.toDF("city", "state_anywhere"), "city", "left")
+        .join(in_region.toDF("region", "city", "state_in_region"), ["region", "city"], "left")
+        .withColumn("likely_state", F.coalesce("state", usual_state))
         .join(regions.toDF("likely_state", "usual_region"), "likely_state", "left")
         .select(
             "region",

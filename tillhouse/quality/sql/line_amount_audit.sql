@@ -1,19 +1,18 @@
 WITH $from_bronze,
 amounts AS (
-    SELECT year, sales, discount, round(sales * 100) AS charged,
+    SELECT *, round(sales * 100) AS charged,
         round_even(order_quantity * unit_price * (1 - discount) * 100, 0) AS implied
     FROM silver
 )
-SELECT year,
+SELECT order_id, order_date, customer_name, product_name, order_quantity, unit_price, discount,
+    sales,
+    if(isfinite(charged - implied), implied / 100, NULL) AS implied_sales,
+    if(isfinite(charged - implied), (charged - implied) / 100, NULL) AS excess_sales,
     CASE
         WHEN NOT (isfinite(charged) AND isfinite(implied)) THEN 'unverifiable'
-        WHEN abs(charged - implied) <= 1 THEN 'consistent'
         WHEN charged > implied THEN 'too_high'
         WHEN discount = 0 AND charged >= implied / 2 THEN 'discount_lost'
         ELSE 'too_low'
-    END AS verdict,
-    count(*) AS lines,
-    round(sum(sales), 2) AS sales,
-    sum(charged - implied) FILTER (isfinite(charged - implied)) / 100 AS excess_sales
+    END AS verdict
 FROM amounts
-GROUP BY year, verdict
+WHERE NOT abs(charged - implied) <= 1
