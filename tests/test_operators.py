@@ -135,3 +135,9 @@ def test_least_squares_tolerates_an_empty_feature(spark):
     rows = [(1.0, float(x), 0.0, 2.5 * x - 1) for x in range(20)]
     fitted = fit_linear(table(spark, rows, "one", "x", "zero", "y"), ["one", "x", "zero"], "y")
     assert fitted == {"one": -1.0, "x": 2.5, "zero": 0.0}
+
+
+def test_clipping_removes_an_outlier_whose_square_overflows(spark):
+    rows = [("a", 10.0 + number % 3) for number in range(51)] + [("a", 1e200)]
+    (result,) = clip_outliers(table(spark, rows, "kind", "value"), "kind", "value").collect()
+    assert (result.steps, result.kept_count, result.kept_mean, result.kept_max) == (1, 51, 11, 12)

@@ -58,20 +58,22 @@ def clip_outliers(
 def _bin_moments(values: DataFrame, intervals: DataFrame, bins: int) -> DataFrame:
     """Count, range and moments of the values in each bin of their group's interval.
 
-    Moments are taken around the bin's own edge, so that large values do not cancel.
+    Moments are taken around the bin's own edge, so that large values do not cancel, and in units
+    of its width, so that their squares do not overflow.
     """
     return (
         lookup(values, intervals.select("key", "low", "high", "steps"), ["key"])
         .where("x BETWEEN low AND high")
         .withColumn("width", (F.col("high") - F.col("low")) / bins)
         .withColumn("edge", F.expr("low + width * zeroifnull(floor(try_divide(x - low, width)))"))
-        .groupBy("key", "steps", "edge")
+        .withColumn("offset", F.expr("zeroifnull(try_divide(x - edge, width))"))
+        .groupBy("key", "steps", "width", "edge")
         .agg(
             F.expr("sum(n) AS n"),
             F.expr("min(x) AS least"),
             F.expr("max(x) AS greatest"),
-            F.expr("sum(n * (x - edge)) AS offsets"),
-            F.expr("sum(n * (x - edge) * (x - edge)) AS squares"),
+            F.expr("sum(n * offset) AS offsets"),
+            F.expr("sum(n * offset * offset) AS squares"),
         )
     )
 
@@ -83,13 +85,13 @@ def _step_player(sigmas: float):
         names = ("n", "edge", "least", "greatest", "offsets", "squares")
         table = table.sort_by("edge")
         remaining = np.array([table[name].to_numpy() for name in names], dtype=float)
-        steps = table["steps"][0].as_py()
+        steps, width = table["steps"][0].as_py(), table["width"][0].as_py() or 1.0
         while True:
             n, edge, least, greatest, offsets, squares = remaining
-            mean = edge[0] + (n * (edge - edge[0]) + offsets).sum() / n.sum()
-            shift = edge - mean
+            mean = edge[0] + (n * ((edge - edge[0]) / width) + offsets).sum() / n.sum() * width
+            shift = (edge - mean) / width
             variance = (squares + 2 * shift * offsets + n * shift**2).sum() / n.sum()
-            reach = sigmas * np.sqrt(max(variance, 0.0))
+            reach = sigmas * np.sqrt(max(variance, 0.0)) * width
             reach += (reach + abs(mean)) * _SLACK
             low, high = max(least[0], mean - reach), min(greatest[-1], mean + reach)
             inside = (least >= low) & (greatest <= high)
@@ -97,6 +99,10 @@ def _step_player(sigmas: float):
             steps += not settled
             if settled or not (inside | (greatest < low) | (least > high)).all():
                 break
+            if inside.sum() == 1:
+                # The bin may be so much wider than its values that their squares vanish.
+                low, high = least[inside][0], greatest[inside][0]
+                break
             remaining = remaining[:, inside]
         return pa.table(
             {

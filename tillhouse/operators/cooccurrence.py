@@ -4,7 +4,8 @@ Listing a basket's pairs is quadratic, so it is done directly only for baskets o
 Larger ones go through a prefix filter (Chaudhuri et al., 2006). If a pair must share ``m``
 baskets, each item can set its ``m - 1`` largest baskets aside, and the pair still meets in a basket
 that neither has set aside. The baskets set aside are then only probed for pairs found elsewhere.
-A catch-all order that holds the whole catalogue thus lists no pairs at all.
+A catch-all order that holds the whole catalogue thus lists no pairs at all. A pair is stored
+for probing only if the large baskets of its items could make up what it lacks.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from tillhouse.sources.workspace import materialize
 
 SMALL_BASKET = 256
 
+_PAIR = ("a.item AS a", "b.item AS b", "least(a.slack, b.slack) AS slack", "1L AS shared")
+
 
 def shared_baskets(
     contents: DataFrame, min_shared: int, small_basket: int = SMALL_BASKET
@@ -28,38 +31,44 @@ def shared_baskets(
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     large_sizes = materialize(sizes.where(F.col("size") > small_basket))
     if large_sizes.isEmpty():
-        return _count_pairs(_pairs_of_small(contents)).where(F.col("shared") >= min_shared)
+        return _count_pairs(_pairs_of_small(contents.withColumn("slack", F.lit(0))), min_shared)
 
-    small = lookup(contents, large_sizes, ["basket"], "anti")
     large = materialize(lookup(contents, large_sizes, ["basket"]))
+    # A pair gains at most one for each large basket that both items lie in.
+    slacks = materialize(large.groupBy("item").agg(F.count("*").alias("slack")))
+    small = lookup(lookup(contents, large_sizes, ["basket"], "anti"), slacks, ["item"], "left")
     aside = materialize(top_per_group(large, ["item"], [F.desc("size"), "basket"], min_shared - 1))
-    kept = materialize(large.join(aside, ["basket", "item"], "anti"))
-    listed = _pairs_of_small(small).union(_pairs_of_large(kept, small_basket))
-    candidates = materialize(_count_pairs(listed))
-    complete = _count_pairs(candidates.union(_pairs_set_aside(candidates, aside, kept)))
-    return complete.where(F.col("shared") >= min_shared)
+    kept = materialize(lookup(large, slacks, ["item"]).join(aside, ["basket", "item"], "anti"))
+    listed = _pairs_of_small(small.fillna({"slack": 0})).union(_pairs_of_large(kept, small_basket))
+    candidates = materialize(_count_pairs(listed, min_shared))
+    parts = candidates.union(_pairs_set_aside(candidates, aside, kept))
+    return _count_pairs(parts.withColumn("slack", F.lit(0)), min_shared)
 
 
-def _count_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+def _count_pairs(pairs: DataFrame, min_shared: int) -> DataFrame:
+    """The total ``shared`` of the pairs that reach the minimum with the help of their ``slack``."""
+    counted = pairs.groupBy("a", "b", "slack").agg(F.sum("shared").alias("shared"))
+    return counted.where(f"shared + slack >= {min_shared}").drop("slack")
 
 
 def _pairs_of_small(contents: DataFrame) -> DataFrame:
     return (
         contents.groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(F.sort_array(F.collect_list(F.struct("item", "slack"))).alias("items"))
         .selectExpr("items", "posexplode(items) AS (place, a)")
-        .selectExpr("a", "explode(slice(items, place + 2, size(items))) AS b", "1L AS shared")
+        .selectExpr("a", "explode(slice(items, place + 2, size(items))) AS b")
+        .selectExpr(*_PAIR)
     )
 
 
 def _pairs_of_large(contents: DataFrame, slice_size: int) -> DataFrame:
     """Pairs within baskets, each basket cut into slices so that no task gets the whole of one."""
-    sliced = contents.withColumn("slices", F.ceil(F.col("size") / slice_size))
-    firsts = sliced.selectExpr("basket", "pmod(xxhash64(item), slices) AS slice", "item AS a")
-    seconds = sliced.selectExpr("basket", "explode(sequence(0, slices - 1)) AS slice", "item AS b")
+    slices, entry = F.ceil(F.col("size") / slice_size), F.struct("item", "slack")
+    sliced = contents.withColumns({"slices": slices, "entry": entry})
+    firsts = sliced.selectExpr("basket", "pmod(xxhash64(item), slices) AS slice", "entry AS a")
+    seconds = sliced.selectExpr("basket", "explode(sequence(0, slices - 1)) AS slice", "entry AS b")
     pairs = firsts.join(seconds.hint("merge"), ["basket", "slice"])
-    return pairs.where("a < b").selectExpr("a", "b", "1L AS shared")
+    return pairs.where("a.item < b.item").selectExpr(*_PAIR)
 
 
 def _pairs_set_aside(candidates: DataFrame, aside: DataFrame, kept: DataFrame) -> DataFrame:

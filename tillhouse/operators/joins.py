@@ -8,11 +8,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tillhouse.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+# How far the planner's estimate, which goes by stored sizes, must be from that limit to be trusted.
+_ESTIMATE_MARGIN = 16
+
 # A key with more rows than this is hot, and its rows are cut into slices of about this size.
 ROWS_PER_SLICE = 250_000
 
@@ -22,7 +26,14 @@ MAX_HOT_KEYS = 100_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table's rows, uncompressed, are few enough to send to every executor."""
+    """Whether a table's rows are few enough to send to every executor.
+
+    The size of its files settles the clear cases without a job. In between, the rows are measured
+    uncompressed, so no table that is much too large is ever read for this.
+    """
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if not 1 / _ESTIMATE_MARGIN <= MAX_BROADCAST_BYTES / max(estimate, 1) <= _ESTIMATE_MARGIN:
+        return estimate <= MAX_BROADCAST_BYTES
     (size,) = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()
     return (size or 0) <= MAX_BROADCAST_BYTES
 
@@ -30,7 +41,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join with a table that has few rows per key.
 
-    The table is broadcast if its measured size allows it, and otherwise joined by ``salted_join``.
+    The table is broadcast if its checked size allows it, and otherwise joined by ``salted_join``.
     Both sides may be read twice, so they should be stored or cheap to compute.
     """
     if fits_broadcast(table):
@@ -63,9 +74,12 @@ def salted_join(
         marked = side.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_slices")
 
-    # Unlike a hash of the row, its partition tells identical rows apart. Unlike a random number,
-    # it is the same when a lost task is run again.
+    # The partition tells identical rows apart, and the hash those of one partition. Unlike a random
+    # number, both are the same when a lost task is run again.
+    plain = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+    cells = (F.col(f"`{name.replace('`', '``')}`") for name in plain)
     slices = F.coalesce("_slices", F.lit(1))
-    dealt = salted(rows, F.spark_partition_id() % slices)
+    spread = F.hash(key_hash, *cells).cast("long") + F.spark_partition_id()
+    dealt = salted(rows, F.pmod(spread, slices))
     copied = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
