@@ -111,3 +111,8 @@ def csv_lines(files: dict[int, list[str]]) -> pa.Table:
 def column(table, name: str) -> list:
     """The values of one column, in the order in which they come."""
     return [row[name] for row in table.collect()]
+
+
+def data_files(table, folder: str = "") -> set[Path]:
+    """The Parquet files of a stored table, or of one of its folders."""
+    return set(Path(table.path, folder).rglob("part-*"))

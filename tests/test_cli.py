@@ -121,3 +121,19 @@ def test_commands_refuse_a_silver_table_that_they_would_damage(spark, lake, tmp_
         with pytest.raises(SystemExit, match=message):
             main(arguments)
     assert set(Path(lake.silver().path).rglob("*")) == stored
+
+
+def test_every_report_honours_the_day_or_says_that_it_takes_none(spark, lake, tmp_path):
+    rows = [line(order_date=f"{year}-03-05", customer_name=str(year)) for year in (2017, 2018)]
+    rows += [line(order_date="2017-03-06", customer_name="Other", product_name="Rope")]
+    build_silver(raw(spark, rows), lake.silver())
+
+    def report(name):
+        main(["report", name, lake.base, "--as-of", "2019-06-01", "--output", str(tmp_path / name)])
+        return pq.read_table(tmp_path / name).to_pydict()
+
+    assert sorted(report("churn_risk")["customer_name"]) == ["2017", "Other"]
+    assert sorted(report("backtest_recommendations")["customer_name"]) == ["2017", "Other"]
+    assert sum(filter(None, report("forecast_next_year")["actual_sales"])) == 20.0
+    with pytest.raises(SystemExit, match="takes no --as-of"):
+        report("abc_classes")

@@ -1,11 +1,10 @@
 """Appends, corrections, merges and backfills can be repeated and reordered."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
-from tests.building import column, corrected, delivered, line, raw, silver, utc
+from tests.building import column, corrected, data_files, delivered, line, raw, silver, utc
 from tests.comparing import assert_same_rows
 from tillhouse.operators import joins
 from tillhouse.plans.incremental import (
@@ -21,10 +20,6 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
 
 
-def data_files(table, folder=""):
-    return set(Path(table.path, folder).rglob("part-*"))
-
-
 def test_appends_skip_resent_lines_and_leave_earlier_files_alone(spark, lake):
     first = [delivered(1, 1), delivered(1, 1), delivered(3, 1)]
     append_deliveries(raw(spark, first), lake.silver(), 1)
@@ -69,7 +64,7 @@ def test_a_late_old_correction_neither_wins_nor_revives_a_cancelled_order(
         ],
     ]
     for rows in arrivals:
-        apply_corrections(raw(spark, rows), table, lake.state("journal"))
+        apply_corrections(raw(spark, rows), table)
 
     assert_same_rows(
         Lake(spark, lake.base).silver().read().select("order_id", "month", "sales").collect(),
@@ -79,6 +74,44 @@ def test_a_late_old_correction_neither_wins_nor_revives_a_cancelled_order(
     assert data_files(table, "Year=2023") == quiet_month != set()
 
 
+def test_a_resent_or_outdated_correction_rewrites_no_file(spark, lake):
+    table = lake.silver(partition_by=MONTH).overwrite(silver(spark, [line()]))
+    newest, outdated = corrected(2, 1, utc(2024, 4, 2), sales="7"), corrected(1, 1, utc(2024, 4, 1))
+    apply_corrections(raw(spark, [newest]), table)
+    merged = data_files(table)
+    for rows in ([newest], [newest, outdated]):
+        apply_corrections(raw(spark, rows), table)
+    assert data_files(table) == merged and column(table.read(), "sales") == [7.0]
+
+
+def test_no_later_writer_undoes_a_correction_or_an_anonymisation(spark, lake):
+    # A made-up person and note.
+    ann = {"customer_name": "Ann", "order_date": "2021-01-05", "notes": "Call Ann"}
+    bronze = raw(spark, [line(**ann), line(**ann, order_id="2", sales="3")])
+    fixes = [corrected(number, 1, utc(2024, 4, number), **ann, sales="7") for number in (1, 2)]
+    table = lake.silver(partition_by=MONTH)
+    build_silver(bronze, table)
+    apply_corrections(raw(spark, fixes[:1]), table)
+    anonymise_inactive(table, date(2023, 1, 1))
+    expected = table.read().collect()
+    (alias,) = {row.customer_name for row in expected}
+    assert alias != "Ann" and sorted(row.sales for row in expected) == [3.0, 7.0]
+
+    for write in (
+        lambda: apply_corrections(raw(spark, fixes), table),
+        lambda: backfill_months(bronze, table, date(2021, 1, 1), date(2021, 1, 1)),
+        lambda: build_silver(bronze, table),
+    ):
+        write()
+        assert_same_rows(table.read().collect(), expected)
+
+    late = delivered(1, 1, **ann, order_id="late")
+    returned = delivered(1, 2, customer_name="Ann", order_id="returned")
+    append_deliveries(raw(spark, [late, returned]), table, 1)
+    appended = table.read().where("load_run = 1").select("order_id", "customer_name", "notes")
+    assert_same_rows(appended.collect(), [("late", alias, None), ("returned", "Ann", None)])
+
+
 def test_a_backfill_replaces_exactly_its_months(spark, lake):
     def months(notes, *numbers):
         return raw(spark, [line(order_date=f"2024-{month}-15", notes=notes) for month in numbers])

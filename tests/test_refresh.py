@@ -1,11 +1,12 @@
 """Whole runs: what they store, and how they recover."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import line, put_export, raw
+from tests.building import csv_file, line, put_export, raw
 from tillhouse.cli import main
 from tillhouse.plans import gold
 from tillhouse.plans.refresh import inventory, refresh, run_medallion
@@ -37,6 +38,28 @@ def test_a_rerun_replaces_everything_and_keeps_the_stored_names(spark, lake, cap
     assert table("docs", "dashboard").to_pylist() == table("reports", "dashboard").to_pylist()
 
 
+def test_a_whole_run_infers_the_types_of_each_export_alone(spark, lake, setting):
+    fractional = line(order_id="007", order_quantity="2.5", order_date="2024-12-31 23:30:00")
+    put_export(lake, [fractional, line(order_quantity="3e9"), line(order_quantity="NaN")])
+    spoilt = [fractional, line(order_quantity="x"), line(order_quantity="5")]
+    Path(lake.bronze_folder, "other.csv").write_text("\n".join(csv_file(spoilt)))
+    with setting("spark.sql.session.timeZone", "America/Los_Angeles"):
+        run_medallion(spark, lake.base, infer_types=True)
+    stored = lake.silver().read().select("order_id", "order_quantity", "order_date").collect()
+    assert sorted(stored) == [("007", 2, date(2024, 12, 31)), ("1", 5, date(2024, 3, 5))]
+    assert gold.SUMMARY.read(lake).first().units_sold == 7
+
+
+def test_a_strict_run_fails_with_the_value_and_leaves_every_file(spark, lake):
+    put_export(lake, [line(ship_date=None), line(ship_date="pending", sales="0")])
+    main(["run", lake.base, "--strict-ship-date"])
+    put_export(lake, [line(), line(ship_date="pending")])
+    before = {path for path in Path(lake.base).rglob("*") if path.is_file()}
+    with pytest.raises(SystemExit, match="Unreadable ship date: pending$"):
+        main(["run", lake.base, "--strict-ship-date"])
+    assert {path for path in Path(lake.base).rglob("*") if path.is_file()} == before
+
+
 def test_nothing_is_written_without_exports(lake):
     with pytest.raises(SystemExit, match="does not exist"):
         main(["run", lake.base])

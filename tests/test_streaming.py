@@ -36,7 +36,7 @@ STREAMS = {
     "stream_order_upsert": (
         CORRECTIONS,
         corrections.keep_corrected_orders,
-        lambda lake: corrections.corrected_orders(lake).read().drop("year", "month"),
+        corrections.corrected_orders,
     ),
 }
 
@@ -113,3 +113,11 @@ def test_a_running_stream_publishes_each_batch_and_leaves_the_session_as_it_was(
         assert lake.gold(totals.LIVE_KPIS).read().first() == (30.0, 10.0, 4, 1, 2, 15.0)
     finally:
         stream.stop()
+
+
+def test_state_has_the_partitions_asked_for_and_daily_sales_keep_one_store(spark, lake):
+    DELIVERIES.receive(lake, raw(spark, [delivered(1, 1)]))
+    main(["stream", "daily-sales", lake.base, "--state-partitions", "5"])
+    stores = Path(lake.checkpoint_folder("")).glob("*/state/*/[0-9]*")
+    assert sorted(store.name for store in stores) == list("01234")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -18,7 +18,9 @@ from tillhouse.plans.feeds import REPORT_YEARS
 from tillhouse.plans.gold import build_gold
 from tillhouse.plans.refresh import inventory, run_medallion
 from tillhouse.plans.retention import anonymise_inactive
-from tillhouse.plans.silver import store_quarantine
+from tillhouse.plans.silver import UnreadableShipDateError, store_quarantine
+from tillhouse.plans.star import StarSchema
+from tillhouse.plans.upkeep import update_lake
 from tillhouse.quality.profiles import audit_files
 from tillhouse.quality.reconciliation import reconcile
 from tillhouse.quality.rejects import screen_deliveries
@@ -27,11 +29,13 @@ from tillhouse.schema import MONTH, MissingColumnsError
 from tillhouse.session import build_session
 from tillhouse.sources.exports import read_text_lines
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import LayoutError, Table
+from tillhouse.sources.tables import TARGET_FILE_BYTES, LayoutError, Table
 from tillhouse.streaming import corrections, ingest, totals
 from tillhouse.streaming.inbox import CORRECTIONS, DELIVERIES
 from tillhouse.streaming.running import wait_for
 
+_SHOWN_REFUSALS = 20
+
 _DATE_STYLES = {style.name: style for style in (ISO, US, DOTTED)}
 _STREAMS = {
     "silver": (DELIVERIES, ingest.ingest_silver),
@@ -87,19 +91,39 @@ def _append(options: Namespace) -> None:
     deliveries = Table(lake.spark, options.deliveries).read()
     if options.screen:
         deliveries, verdicts = screen_deliveries(deliveries)
-        for row in verdicts.where("NOT accepted").toLocalIterator():
+        refused = verdicts.where("NOT accepted").drop("accepted")
+        report = lake.table("reports", "refused_deliveries").overwrite(refused)
+        for row in refused.orderBy("delivery_id").take(_SHOWN_REFUSALS):
             print(f"Refused delivery {row.delivery_id}: ship date {row.first_bad_value!r}")
-    silver, journal = lake.silver(partition_by=MONTH), lake.state(incremental.CORRECTION_JOURNAL)
-    current = incremental.without_corrected_orders(deliveries, journal)
-    incremental.append_deliveries(current, silver, options.load_run, _policy(options))
+        print(f"All refused deliveries are listed in {report.path}")
+    silver = lake.silver(partition_by=MONTH)
+    incremental.append_deliveries(deliveries, silver, options.load_run, _policy(options))
 
 
 def _correct(options: Namespace) -> None:
     """replace, insert or delete the orders in silver that were restated"""
     lake = _lake(options)
     restated = Table(lake.spark, options.corrections).read()
-    silver, journal = lake.silver(partition_by=MONTH), lake.state(incremental.CORRECTION_JOURNAL)
-    incremental.apply_corrections(restated, silver, journal, _policy(options))
+    incremental.apply_corrections(restated, lake.silver(partition_by=MONTH), _policy(options))
+
+
+def _update(options: Namespace) -> None:
+    """apply deliveries and corrections, and update gold from the months that changed"""
+    lake = _lake(options)
+    paths = (options.deliveries, options.corrections)
+    offered = (path and Table(lake.spark, path).read() for path in paths)
+    settings = {"load_run": options.load_run, "policy": _policy(options), "years": options.years}
+    for folder in update_lake(lake, *offered, **settings):
+        print(f"Totalled {folder}")
+
+
+def _star(options: Namespace) -> None:
+    """publish silver as a star schema, and from then on add deliveries to that"""
+    lake = _lake(options)
+    star = StarSchema(lake)
+    star.load_history(lake.silver().read())
+    if options.deliveries:
+        star.load_deliveries(Table(lake.spark, options.deliveries).read(), options.load_run)
 
 
 def _backfill(options: Namespace) -> None:
@@ -124,7 +148,8 @@ def _quarantine(options: Namespace) -> None:
 
 def _compact(options: Namespace) -> None:
     """merge the small files that appends and corrections left in silver"""
-    for folder in sorted(_lake(options).silver(partition_by=MONTH).compact()):
+    silver = _lake(options).silver(partition_by=MONTH)
+    for folder in sorted(silver.compact(options.target_bytes)):
         print(f"Compacted {folder}")
 
 
@@ -143,7 +168,7 @@ def _audit(options: Namespace) -> None:
 def _stream(options: Namespace) -> None:
     """process the files that arrive in BASE/inbox"""
     inbox, job = _STREAMS[options.job]
-    lake = _lake(options)
+    lake = Lake(build_session(), options.base, options.state_partitions)
     wait_for(job(inbox.read(lake), lake, options.every))
 
 
@@ -151,7 +176,9 @@ def _report(options: Namespace) -> None:
     """run a report or model on the stored silver"""
     report = all_reports()[options.name]
     takes_a_day = "as_of" in inspect.signature(report).parameters
-    parameters = {"as_of": options.as_of} if takes_a_day else {}
+    if options.as_of and not takes_a_day:
+        raise SystemExit(f"tillhouse: {options.name} covers all of silver and takes no --as-of")
+    parameters = {"as_of": options.as_of or date.today()} if takes_a_day else {}
     _present(report(_lake(options).silver().read(), **parameters), options)
 
 
@@ -211,20 +238,25 @@ def _parser() -> ArgumentParser:
     months = [_argument(end, type=month, help="a month as 2025-10") for end in ("first", "last")]
     deliveries = _argument("deliveries", help="a Parquet table")
     screening = switch("--screen", "leave out each delivery that has an unreadable ship date")
-    as_of = _argument("--as-of", type=day, default=date.today(), help="the day to look back from")
+    as_of = _argument("--as-of", type=day, help="the day to look back from; today by default")
+    offered = [_argument(name, help="a Parquet table") for name in ("--deliveries", "--corrections")]
+    target = _argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="of each file")
+    state = _argument("--state-partitions", type=int, help="fixed at the stream's first start")
 
     command(_run, base, *cleaning, inferring, years, by_month, version)
     command(_publish, base, years)
     command(_append, base, deliveries, load_run, screening, *cleaning)
     command(_correct, base, _argument("corrections", help="a Parquet table"), *cleaning)
+    command(_update, base, *offered, load_run, *cleaning, years)
+    command(_star, base, offered[0], load_run)
     command(_backfill, base, *months, *cleaning, inferring)
     command(_anonymise, base, _argument("inactive_since", type=day, help="a day as 2023-01-01"))
-    command(_compact, base)
+    command(_compact, base, target)
     command(_quarantine, base, *cleaning, *result)
     command(_reconcile, base, *cleaning, inferring, *result)
     command(_audit, _argument("folder"), *result)
     every = _argument("--every", help="keep running at this interval, such as '1 minute'")
-    command(_stream, _argument("job", choices=_STREAMS), base, every)
+    command(_stream, _argument("job", choices=_STREAMS), base, every, state)
     command(_report, _argument("name", choices=all_reports(), metavar="name"), base, as_of, *result)
     query = _argument("name", choices=all_queries(), metavar="name")
     command(_query, query, _argument("data_dir"), *result)
@@ -239,5 +271,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (FileNotFoundError, LayoutError, MissingColumnsError) as error:
+    except (FileNotFoundError, LayoutError, MissingColumnsError, UnreadableShipDateError) as error:
         raise SystemExit(f"tillhouse: {error}") from error

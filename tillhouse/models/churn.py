@@ -4,28 +4,29 @@ The model is a logistic regression that learns from the year before: what each c
 when that year began, and whether they came back in it.
 """
 
+from datetime import date
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.inputs import read_clean
+from tillhouse.sources.inputs import AS_OF, read_clean
 from tillhouse.sources.workspace import materialize
 
-SCORED_YEAR = 2025
-
 _HABITS = ("recency_days", "tenure_days", "buying_days")
 
 # Just enough to keep the weights finite where the habits tell leavers from stayers perfectly.
 _REGULARISATION = 1e-3
 
 
-def churn_risk(silver: DataFrame, year: int = SCORED_YEAR) -> DataFrame:
-    """Each customer known when ``year`` began: their habits until then, and their ``churn_risk``.
+def churn_risk(silver: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """The habits and ``churn_risk`` of each customer at the start of the year before ``as_of``.
 
     ``churned`` says whether they really bought nothing in that year, which the model never sees.
     The risk is null if no customer was known a year earlier to learn from.
     """
+    year = as_of.year - 1
     histories = materialize(_histories(silver, [year - 1, year]))
     risk = _learn_risk(histories.where(F.col("year") == year - 1))
     scored = histories.where(F.col("year") == year)

@@ -5,16 +5,18 @@ comes from the yearly totals of the whole business. A category's own seasonal sh
 more, the more lines it rests on, and is otherwise replaced by the common one.
 """
 
+from datetime import date
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import dollars, is_finite, sum_cents
 from tillhouse.schema import MONTH
-from tillhouse.sources.inputs import read_clean
+from tillhouse.sources.inputs import AS_OF, read_clean
 from tillhouse.sources.workspace import materialize
 
-TRAINING_YEARS = range(2021, 2025)
+TRAINING_YEARS = 4
 
 # With this many lines, a category's own seasonal shape counts as much as the common one.
 _LINES_TO_TRUST_SEASON = 2500
@@ -32,8 +34,9 @@ def next_year_total(yearly: np.ndarray) -> float:
     return float(max(slope * len(yearly) + intercept, 0.0) ** 2)
 
 
-def forecast_next_year(silver: DataFrame, years: range = TRAINING_YEARS) -> DataFrame:
-    """Forecast the year after ``years`` from those alone, beside actual and last year's sales."""
+def forecast_next_year(silver: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Forecast the year before ``as_of`` from earlier ones, beside actual and last year's sales."""
+    years = range(as_of.year - 1 - TRAINING_YEARS, as_of.year - 1)
     months = materialize(
         silver.where(F.col("year").between(years.start, years.stop))
         .where("product_category IS NOT NULL")

@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group, with_running_totals
-from tillhouse.sources.inputs import read_clean
+from tillhouse.sources.inputs import AS_OF, read_clean
 from tillhouse.sources.workspace import materialize
 
-HISTORY_BEFORE = date(2025, 1, 1)
-
 _PURCHASE = ["customer_name", "product_name"]
 _CATALOGUE = "catalogue"
 
@@ -79,9 +77,9 @@ def _places_to_score(shelved: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def backtest_recommendations(silver: DataFrame, before: date = HISTORY_BEFORE) -> DataFrame:
-    """Recommend from the lines before a day; ``hit`` marks what the customer bought afterwards."""
-    is_history = F.col("order_date") < F.lit(before)
+def backtest_recommendations(silver: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Recommend at the start of the year before ``as_of``; ``hit`` marks what was bought since."""
+    is_history = F.col("order_date") < F.lit(date(as_of.year - 1, 1, 1))
     bought_later = silver.where(~is_history).select(_PURCHASE).distinct()
     return (
         recommend(silver.where(is_history))

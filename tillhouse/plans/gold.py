@@ -36,7 +36,7 @@ _AGGREGATES = {
 _NOT_ADDITIVE = {"customers", "orders"}
 
 # Partial totals that the tables share, smallest first. Columns that vary together share a grain.
-_SHARED_GRAINS = (
+SHARED_GRAINS = (
     ("product_category", "product_sub_category", "customer_segment"),
     ("region", "state", "city"),
     (*MONTH, "product_name"),
@@ -87,10 +87,15 @@ class GoldTable:
         """Rows of this table, sorted for presentation."""
         return rows.orderBy(*self.order()) if self.keys else rows
 
-    def store(self, rows: DataFrame, lake: Lake) -> None:
-        """Overwrite the table in a lake. Each file is sorted, which needs no further shuffle."""
+    def store(self, rows: DataFrame, lake: Lake, version: str | None = None) -> None:
+        """Overwrite the table in a lake, and stamp it with a ``version`` if there is one.
+
+        Each file is sorted, which needs no further shuffle.
+        """
         sorted_files = rows.sortWithinPartitions(*self.order()) if self.keys else rows
         lake.gold(self.name).overwrite(sorted_files)
+        if version is not None:
+            lake.gold(self.name).stamp(version)
 
     def read(self, lake: Lake) -> DataFrame:
         """The rows stored in a lake."""
@@ -157,15 +162,18 @@ GOLD_TABLES = (
 )
 
 
-def _shared_totals(facts: DataFrame) -> dict[tuple[str, ...], DataFrame]:
-    """Facts at each shared grain, from one scan."""
-    keys = [key for grain in _SHARED_GRAINS for key in grain]
-    grain_no = F.coalesce(
-        *(F.when(F.grouping(grain[0]) == 0, number) for number, grain in enumerate(_SHARED_GRAINS))
-    )
-    grouped = facts.groupingSets([list(grain) for grain in _SHARED_GRAINS], *keys)
-    stored = materialize(grouped.agg(*sums(), grain_no.alias("grain")), partition_by=["grain"])
-    return {grain: stored.where(f"grain = {number}") for number, grain in enumerate(_SHARED_GRAINS)}
+def grain_totals(facts: DataFrame, grains: Sequence[Sequence[str]]) -> DataFrame:
+    """Facts at several grains, numbered in ``grain``, from one scan. Their last keys must differ."""
+    keys = dict.fromkeys(key for grain in grains for key in grain)
+    number = F.coalesce(*(F.when(F.grouping(grain[-1]) == 0, n) for n, grain in enumerate(grains)))
+    grouped = facts.groupingSets([list(grain) for grain in grains], *keys)
+    return grouped.agg(*sums(), number.alias("grain"))
+
+
+def at_grain(totals: DataFrame, grains: Sequence[Sequence[str]], keys: Sequence[str]) -> DataFrame:
+    """Those of the ``grain_totals`` that are at the first grain with all of these keys."""
+    number = next(n for n, grain in enumerate(grains) if set(keys) <= set(grain))
+    return totals.where(f"grain = {number}")
 
 
 def build_gold(
@@ -179,13 +187,11 @@ def build_gold(
     facts = as_facts(lake.silver().read())
 
     def store(table: GoldTable, source: DataFrame) -> None:
-        table.store(table.roll_up(source), lake)
-        if version is not None:
-            lake.gold(table.name).stamp(version)
+        table.store(table.roll_up(source), lake, version)
 
     def store_from_shared_totals(additive: Sequence[GoldTable]) -> None:
-        shared = _shared_totals(facts)
-        sources = (next(shared[g] for g in shared if set(t.keys) <= set(g)) for t in additive)
+        shared = materialize(grain_totals(facts, SHARED_GRAINS), partition_by=["grain"])
+        sources = (at_grain(shared, SHARED_GRAINS, table.keys) for table in additive)
         run_concurrently(lake.spark, (partial(store, *job) for job in zip(additive, sources)))
 
     jobs = [partial(store, table, facts) for table in tables if not table.is_additive]
@@ -196,7 +202,7 @@ def build_gold(
 
 # The columns of the long form, each with the other names that gold tables have for it.
 _LONG_FORM = {
-    "label": tuple(key for grain in _SHARED_GRAINS for key in grain if key not in MONTH),
+    "label": tuple(key for grain in SHARED_GRAINS for key in grain if key not in MONTH),
     "year": (),
     "month": (),
     "ranking": (),

@@ -13,6 +13,7 @@ from tillhouse.functions.money import dollars, money_total
 from tillhouse.operators.cleaning import STANDARD, CleaningPolicy, clean_lines
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rollups import MEASURES, sums, totals
+from tillhouse.plans.amendments import VERSION, Amendments, newest_versions
 from tillhouse.plans.silver import build_silver
 from tillhouse.schema import CORRECTION_LINE, DELIVERY_LINE, MONTH
 from tillhouse.sources.inputs import read_clean, read_input, read_snapshots
@@ -22,7 +23,6 @@ from tillhouse.sources.workspace import materialize
 
 FIRST_LOAD_AT = datetime(2026, 2, 15, tzinfo=timezone.utc)
 BACKFILL_MONTHS = (date(2025, 10, 1), date(2025, 12, 1))
-CORRECTION_JOURNAL = "correction_journal"
 
 _PRODUCT_MONTH = (*MONTH, "product_name")
 
@@ -30,45 +30,37 @@ _PRODUCT_MONTH = (*MONTH, "product_name")
 def append_deliveries(
     deliveries: DataFrame, silver: Table, load_run: int, policy: CleaningPolicy = STANDARD
 ) -> None:
-    """Append the clean delivered lines that silver does not hold yet, marked with ``load_run``."""
-    lines = clean_lines(deliveries, policy).withColumn("load_run", F.lit(load_run))
-    silver.append_new(lines, DELIVERY_LINE)
+    """Append the clean delivered lines that are neither stored nor corrected, with ``load_run``."""
+    amendments = Amendments(silver)
+    lines = amendments.without_corrected_orders(clean_lines(deliveries, policy))
+    marked = amendments.anonymised(lines).withColumn("load_run", F.lit(load_run))
+    silver.append_new(marked, DELIVERY_LINE)
 
 
 def apply_corrections(
-    corrections: DataFrame,
-    silver: PartitionedTable,
-    journal: Table,
-    policy: CleaningPolicy = STANDARD,
+    corrections: DataFrame, silver: PartitionedTable, policy: CleaningPolicy = STANDARD
 ) -> None:
     """Make silver hold the clean lines of the newest version of every corrected order.
 
-    A version without clean lines deletes its order. The journal keeps all correction lines ever
-    offered, so neither an older version nor the rest of a split one does harm by coming later.
-    Only the months that held or now get lines of these orders are rewritten.
+    A version without clean lines deletes its order. The journal keeps all correction lines that
+    were applied, so neither an older version nor the rest of a split one does harm by coming later.
+    Only orders whose newest version has gained a line are merged, and only their months rewritten.
+    Lines are journaled last, so a merge that stopped is repeated by the next one.
     """
-    corrections = corrections.where("order_id IS NOT NULL")
-    journal.append_new(corrections, CORRECTION_LINE)
-    versions = journal.read()
-    winners = materialize(
-        versions.groupBy("order_id")
-        .agg(F.max(F.struct("issued_at", "correction_id")).alias("newest"))
-        .join(corrections.select("order_id").distinct(), "order_id", "semi")
-        .select("order_id", "newest.*")
-    )
-    lines = clean_lines(lookup(versions, winners, winners.columns, "semi"), policy)
+    amendments = Amendments(silver)
+    journal = amendments.journal
+    silver.recover()
+    news = materialize(journal.unseen(corrections.where("order_id IS NOT NULL"), CORRECTION_LINE))
+    versions = news.withColumn("is_new", F.lit(True))
+    if journal.exists():
+        if news.isEmpty():
+            return
+        earlier = lookup(journal.read(), news.select("order_id").distinct(), ["order_id"], "semi")
+        versions = versions.unionByName(earlier, allowMissingColumns=True)
+    winners = materialize(newest_versions(versions, "is_new").where("is_new").select(*VERSION))
+    lines = amendments.anonymised(clean_lines(lookup(versions, winners, VERSION, "semi"), policy))
     silver.upsert(lines.to(silver.read().schema), ["order_id"], replaced_keys=winners)
-
-
-def without_corrected_orders(deliveries: DataFrame, journal: Table) -> DataFrame:
-    """The delivered rows of orders that no journaled correction has restated.
-
-    A correction holds all lines of its order. Appending the original ones after it, because they
-    came late or were sent again, would undo it.
-    """
-    if not journal.exists():
-        return deliveries
-    return lookup(deliveries, journal.read().select("order_id").distinct(), ["order_id"], "anti")
+    journal.append(news)
 
 
 def backfill_months(
@@ -78,9 +70,13 @@ def backfill_months(
     last: date,
     policy: CleaningPolicy = STANDARD,
 ) -> None:
-    """Replace the months from that of ``first`` to that of ``last`` with bronze's clean lines."""
+    """Replace the months from that of ``first`` to that of ``last`` with bronze's clean lines.
+
+    Corrections and anonymisations of those months still hold afterwards.
+    """
     in_range = month_start().between(F.lit(first.replace(day=1)), F.lit(last))
-    silver.replace_where(in_range, clean_lines(bronze, policy))
+    lines = Amendments(silver).applied_to(clean_lines(bronze, policy), policy)
+    silver.replace_where(in_range, lines)
 
 
 class ProductMonthTotals:
@@ -138,6 +134,7 @@ class ProductMonthTotals:
         return Table(self._lake.spark, f"{self._journal.path}/run={run}")
 
     def _add(self, lines: Table, run: int) -> None:
+        self._totals.recover()
         additions = totals(lines.read(), *_PRODUCT_MONTH)
         stored = self._totals.read_partitions(self._totals.partitions_of(lines.read()))
         pending = additions.join(stored.where(f"last_run >= {run}"), list(_PRODUCT_MONTH), "anti")
@@ -179,12 +176,10 @@ def silver_incremental_append(
 
 def silver_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, merge the corrected orders into it and return the merged table."""
-    lake = Lake.create(spark, "silver_order_upsert")
-    silver = lake.silver(partition_by=MONTH)
+    silver = Lake.create(spark, "silver_order_upsert").silver(partition_by=MONTH)
     uncorrected = F.lit(None).cast("bigint")
     silver.overwrite(read_clean(spark, data_dir).withColumn("correction_id", uncorrected))
-    corrections = read_input(spark, data_dir, "correction_lines")
-    apply_corrections(corrections, silver, lake.state(CORRECTION_JOURNAL))
+    apply_corrections(read_input(spark, data_dir, "correction_lines"), silver)
     return silver.read()
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import dollars
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.rollups import totals
+from tillhouse.plans.amendments import Amendments, name_digest
 from tillhouse.plans.silver import build_silver
 from tillhouse.schema import MONTH
 from tillhouse.sources.inputs import read_bronze
@@ -18,32 +18,35 @@ from tillhouse.sources.workspace import materialize
 INACTIVE_SINCE = date(2023, 1, 1)
 ALIAS_PREFIX = "anonymous:"
 
-# The columns besides the name that may identify a person.
-_PERSONAL = ("customer_age", "notes")
-
 
 def anonymise_inactive(silver: PartitionedTable, inactive_since: date) -> None:
     """Replace the name, and blank the age and notes, of customers without a line since that day.
 
     Each name becomes one random alias that cannot be worked out from it, so the lines stay and so
-    does the number of distinct customers. Only months that hold such lines are rewritten, and a
-    rerun rewrites nothing. Bronze, the quarantine and the journals are not touched.
+    does the number of distinct customers. The aliases are recorded first, and every later writer of
+    silver applies them, so no correction, append or reload brings a name back. Only months that
+    hold such lines are rewritten, and a rerun rewrites nothing. Bronze, the quarantine and the
+    journal keep the names, and whoever can read the record can test it for a name.
     """
-    stored = silver.read()
-    aliases = materialize(
+    amendments = Amendments(silver)
+    silver.recover()
+    stored, until = silver.read(), F.lit(inactive_since)
+    recorded = amendments.aliases.read().where(F.col("until") >= until)
+    new_aliases = materialize(
         stored.where(~F.col("customer_name").startswith(ALIAS_PREFIX))
         .groupBy("customer_name")
         .agg(F.max("order_date").alias("last_order"))
-        .where(F.col("last_order") < F.lit(inactive_since))
-        .select("customer_name", F.concat(F.lit(ALIAS_PREFIX), F.uuid()).alias("_alias"))
+        .where(F.col("last_order") < until)
+        .select(name_digest().alias("name_digest"))
+        .join(recorded, "name_digest", "anti")
+        .withColumns({"alias": F.concat(F.lit(ALIAS_PREFIX), F.uuid()), "until": until})
     )
-    if aliases.isEmpty():
-        return
-    blanks = {name: F.lit(None).cast(kind) for name, kind in stored.dtypes if name in _PERSONAL}
+    if not new_aliases.isEmpty():
+        amendments.aliases.append(new_aliases)
     earlier = stored.where(F.col("year") <= inactive_since.year)
-    lines = lookup(earlier, aliases, ["customer_name"])
-    anonymous = lines.withColumns({"customer_name": F.col("_alias"), **blanks}).to(stored.schema)
-    silver.upsert(anonymous, ["customer_name"], replaced_keys=aliases)
+    named = amendments.still_named(earlier.select("customer_name", "order_date", *MONTH))
+    if months := silver.partitions_of(named):
+        silver.replace_partitions(amendments.anonymised(silver.read_partitions(months)))
 
 
 def anonymised_by_year(silver: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import read_as
-from tillhouse.functions.csv_text import field_count, is_blank
+from tillhouse.functions.csv_text import is_blank
 from tillhouse.operators.cleaning import judged_lines
 from tillhouse.schema import COLUMN_TYPES, require_source_columns
-from tillhouse.sources.headers import find_headers
+from tillhouse.sources.headers import find_headers, parse_records
 from tillhouse.sources.inputs import read_bronze, read_input
 
 
@@ -20,16 +20,15 @@ def audit_files(lines: DataFrame) -> DataFrame:
     headers = find_headers(lines)
     layouts = headers.layouts().select("file_id", "indexes", F.array_size("names").alias("width"))
     filled = headers.attach(lines.where(~is_blank("line_text")), layouts)
-    surplus = filled.withColumn("surplus", field_count("line_text") - F.col("width"))
 
     # The header line is among these rows, but it is neither short, long nor clean.
     counts = (
-        judged_lines(headers.parse_records(surplus, keep=["file_id", "surplus"]))
+        judged_lines(parse_records(filled, keep=["file_id", "field_count", "width"]))
         .groupBy("file_id")
         .agg(
             F.expr("count(*) - 1 AS records"),
-            F.expr("count_if(surplus < 0) AS short_records"),
-            F.expr("count_if(surplus > 0) AS long_records"),
+            F.expr("count_if(field_count < width) AS short_records"),
+            F.expr("count_if(field_count > width) AS long_records"),
             F.expr("count_if(is_clean) AS clean_lines"),
         )
     )

@@ -3,6 +3,9 @@
 They go through the session's Hadoop file system, so they work on any path that Spark can read.
 """
 
+from collections.abc import Callable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -29,10 +32,42 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a new path, at which it appears whole or not at all."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.rename(hadoop_path, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def make_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a new folder, and return the function that removes it again."""
+    file_system, hadoop_path = _create_new_folder(spark, path)
+    return lambda: file_system.delete(hadoop_path, True)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
+    file_system, hadoop_path = _create_new_folder(spark, path)
+    file_system.deleteOnExit(hadoop_path)
+
+
+def _create_new_folder(spark: SparkSession, path: str):
     file_system, hadoop_path = _resolve(spark, path)
     if file_system.exists(hadoop_path):
         raise FileExistsError(f"A temporary folder must be new, but {path} exists")
     file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
+    return file_system, hadoop_path

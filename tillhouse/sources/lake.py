@@ -18,18 +18,25 @@ class Lake:
 
     ``bronze`` holds the CSV exports, ``silver`` and ``gold`` one Parquet folder per table,
     ``reports`` and ``docs`` the dashboard data, and ``state`` what incremental and streaming jobs
-    remember between runs.
+    remember between runs. A new stream's state is split, for good, into ``state_partitions``
+    parts, by default the session's number of shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, state_partitions: int | None = None):
         self.spark = spark
         self.base = str(base).rstrip("/")
+        self.state_partitions = state_partitions
         self._tables: dict[str, Table] = {}
 
     @classmethod
-    def create(cls, spark: SparkSession, purpose: str) -> "Lake":
+    def create(cls, spark: SparkSession, purpose: str, **layout) -> "Lake":
         """An empty lake of its own in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, purpose))
+        return cls(spark, new_folder(spark, purpose), **layout)
+
+    @classmethod
+    def holding(cls, table: Table) -> "Lake":
+        """The lake that a table belongs to."""
+        return cls(table.spark, table.path.rsplit("/", 2)[0])
 
     @property
     def bronze_folder(self) -> str:
@@ -73,4 +80,5 @@ class Lake:
         reader = self.spark.read.schema(StructType(list(fields.values())))
         folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
         table_name = F.substring_index(folder_and_file, ".parquet/", 1).alias("table_name")
-        return from_headers(reader.parquet(*(t.path for t in tables)).select(table_name, "*"))
+        rows = reader.parquet(*(table.current_path() for table in tables))
+        return from_headers(rows.select(table_name, "*"))

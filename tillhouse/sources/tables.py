@@ -1,23 +1,25 @@
 """Parquet tables at a path: overwrite, append without repeats, and rewrite by partition.
 
 Files carry the headers that report users know (``Total Sales``); the DataFrames going in and out
-use the names of the code (``total_sales``). A table has one writer at a time.
+use the names of the code (``total_sales``). A table has one writer at a time. Stored rows are
+only replaced through ``staging``, so a failed job loses none.
 """
 
 from collections.abc import Collection, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse.operators.joins import fits_broadcast, lookup, salted_join
+from tillhouse.operators.partitioning import dealt_out
 from tillhouse.schema import from_headers, header, to_headers
 from tillhouse.sources import files
+from tillhouse.sources.staging import Arrangement, StagedWrite, folder_of, replace_safely
 from tillhouse.sources.workspace import cached, materialize
 
-# Compaction rewrites a partition whose files are on average smaller than this.
-SMALL_FILE_BYTES = 8 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 class LayoutError(RuntimeError):
@@ -31,22 +33,31 @@ class Table:
     schema is known, reading needs no look at the files, and a table never written reads as empty.
     """
 
+    partition_by: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def exists(self) -> bool:
-        """Whether the table's folder is there."""
-        return files.exists(self.spark, self.path)
+        """Whether the table was ever written."""
+        return files.exists(self.spark, self.path) or self._pending() is not None
 
     def read(self) -> DataFrame:
-        """The rows stored now."""
+        """The rows stored now. A write that stopped midway counts as finished."""
+        if pending := self._pending():
+            return from_headers(pending.outcome(self.spark))
         if self.schema is not None and not self.exists():
             return self.spark.createDataFrame([], self.schema).limit(0)
         stored = self.stored_schema()
         return from_headers(self.spark.read.schema(stored).parquet(self.path).to(stored))
 
+    def current_path(self) -> str:
+        """The folder that holds the rows of an unpartitioned table now."""
+        pending = self._pending()
+        return pending.copy if pending else self.path
+
     def stored_schema(self) -> StructType:
         """The columns under their headers. Appends may have added some to part of the files."""
         if self.schema is not None:
@@ -54,22 +65,41 @@ class Table:
             return StructType(fields).toNullable()
         if not self.exists():
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return self.spark.read.parquet(self.path, mergeSchema=True).schema
+        return self.spark.read.parquet(self.current_path(), mergeSchema=True).schema
+
+    def recover(self) -> None:
+        """Finish a write that stopped midway. A job does this before it reads in order to write."""
+        if pending := self._pending():
+            pending.finish(self.spark)
 
     def overwrite(self, rows: DataFrame) -> "Table":
         """Replace everything that is stored, the version stamp included."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        self.recover()
+        if files.exists(self.spark, self.path):
+            replace_safely(to_headers(rows), self.path, self._partition_headers())
+        else:
+            self._add_files(rows)
+        self.schema = rows.schema
         return self
 
     def append(self, rows: DataFrame) -> "Table":
-        """Add rows to those that are stored."""
-        self._writer(rows).mode("append").parquet(self.path)
+        """Add rows to those that are stored. They may bring new columns or lack some."""
+        self.recover()
+        is_new = not files.exists(self.spark, self.path)
+        self._add_files(rows)
+        if is_new:
+            self.schema = rows.schema
+        elif self.schema is not None:
+            added = [field for field in rows.schema if field.name not in self.schema.names]
+            self.schema = StructType(self.schema.fields + added)
         return self
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> "Table":
-        """Append one row for each key that is not stored yet; a rerun therefore adds nothing."""
-        return self.append(self.unseen(rows, key))
+        """Append one row for each key that is not stored yet; a rerun therefore writes nothing."""
+        if not self.exists():
+            return self.append(self.unseen(rows, key))
+        new_keys = self._new_keys(rows, key)
+        return self if new_keys.isEmpty() else self.append(_one_per_key(rows, new_keys))
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """One of the rows for each key that is not stored. Keys are never null.
@@ -78,15 +108,9 @@ class Table:
         ones are picked out without a shuffle. Stored keys are read only where the first column lies
         in the range on offer: with growing upload numbers, Parquet statistics skip the history.
         """
-        key = list(key)
         if not self.exists():
-            return rows.dropDuplicates(key)
-        keys = rows.select(key)
-        low, high = keys.agg(F.min(key[0]), F.max(key[0])).first()
-        stored = Table(self.spark, self.path, keys.schema).read()
-        in_range = stored.where(F.col(key[0]).between(low, high))
-        new_keys = materialize(keys.distinct().join(in_range, key, "anti"))
-        return lookup(rows, new_keys, key, "semi").dropDuplicates(key)
+            return rows.dropDuplicates(list(key))
+        return _one_per_key(rows, self._new_keys(rows, key))
 
     def stamp(self, version: str) -> None:
         """Record that the table is complete and holds this version of the data."""
@@ -94,14 +118,31 @@ class Table:
 
     def holds(self, version: str) -> bool:
         """Whether the table was stamped with this version since it was last overwritten."""
-        return files.exists(self.spark, self._stamp_path(version))
+        return files.exists(self.spark, self._stamp_path(version)) and not self._pending()
 
     def _stamp_path(self, version: str) -> str:
         return f"{self.path}/_VERSION-{quote(version, safe='')}"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        self.schema = rows.schema
-        return to_headers(rows).write
+    def _new_keys(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        keys = rows.select(*key)
+        low, high = keys.agg(F.min(key[0]), F.max(key[0])).first()
+        stored = Table(self.spark, self.path, keys.schema).read().to(keys.schema.toNullable())
+        in_range = stored.where(F.col(key[0]).between(low, high))
+        return materialize(keys.distinct().join(in_range, list(key), "anti"))
+
+    def _pending(self) -> StagedWrite | None:
+        return StagedWrite.pending(self.spark, self.path)
+
+    def _partition_headers(self) -> list[str]:
+        return [header(name) for name in self.partition_by]
+
+    def _add_files(self, rows: DataFrame) -> None:
+        writer = to_headers(rows).write.partitionBy(*self._partition_headers())
+        writer.mode("append").parquet(self.path)
+
+
+def _one_per_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup(rows, keys, keys.columns, "semi").dropDuplicates(keys.columns)
 
 
 class PartitionedTable(Table):
@@ -129,12 +170,38 @@ class PartitionedTable(Table):
         """The rows stored in these folders; no other folder is scanned."""
         return self.read().where(self._folder().isin(sorted(folders)))
 
+    def partition(self, folder: str) -> Table:
+        """One folder as a table of its own, which can carry a stamp until it is rewritten."""
+        return Table(self.spark, f"{self.path}/{folder}")
+
+    def file_statistics(self) -> DataFrame:
+        """Per ``folder``: its ``files``, their ``bytes``, the ``largest``, and a ``signature``.
+
+        The signature changes whenever a file comes or goes. No file is opened.
+        """
+        self._require_partitions()
+        columns = ", ".join(f"{name} int" for name in self.partition_by)
+        listing = self.spark.createDataFrame([], f"{columns}, path string, length long").limit(0)
+        if self.exists():
+            listing = self.spark.read.format("binaryFile").load(self.path).to(listing.schema)
+        name_hash = F.xxhash64(F.substring_index("path", "/", -1)).cast("decimal(20, 0)")
+        return listing.groupBy(*self.partition_by, self._folder().alias("folder")).agg(
+            F.count("*").alias("files"),
+            F.sum("length").alias("bytes"),
+            F.max("length").alias("largest"),
+            F.sum(name_hash).cast("string").alias("signature"),
+        )
+
     def overwrite(self, rows: DataFrame) -> "PartitionedTable":
         return super().overwrite(self._arranged(rows))
 
     def append(self, rows: DataFrame) -> "PartitionedTable":
+        return self.append_as_dealt(self._arranged(rows))
+
+    def append_as_dealt(self, rows: DataFrame) -> "PartitionedTable":
+        """Append without a shuffle: each task writes one file into each folder of its rows."""
         self._require_partitions()
-        return super().append(self._arranged(rows))
+        return super().append(rows)
 
     def replace_partitions(self, rows: DataFrame, outdated: Collection[str] = ()) -> None:
         """Overwrite the folders that ``rows`` fall in, and leave other ``outdated`` ones empty."""
@@ -142,6 +209,7 @@ class PartitionedTable(Table):
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Make the partitions that meet a condition hold exactly the rows that meet it."""
+        self.recover()
         self.schema = rows.schema
         outdated = self.partitions_of(self.read().where(condition))
         self.replace_partitions(rows.where(condition), outdated)
@@ -159,6 +227,7 @@ class PartitionedTable(Table):
         if not self.exists():
             self.overwrite(rows)
             return
+        self.recover()
         self.schema = rows.schema
         key = list(key)
         with cached(rows):
@@ -169,49 +238,48 @@ class PartitionedTable(Table):
                 keys = F.broadcast(keys)
                 touched = self.partitions_of(incoming.union(places.join(keys, key, "semi")))
                 kept = self.read_partitions(touched).join(keys, key, "anti")
-                self._replace(self._arranged(rows).unionByName(kept), touched)
+                merged = self._arranged(rows).unionByName(kept)
             else:
                 outdated = places.distinct().join(keys, key, "semi")
                 touched = self.partitions_of(incoming.union(outdated))
                 kept = salted_join(self.read_partitions(touched), keys, key, "anti")
-                self.replace_partitions(rows.unionByName(kept), touched)
+                merged = self._arranged(rows.unionByName(kept))
+            if touched:
+                self._replace(merged, touched)
 
-    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> set[str]:
-        """Rewrite the folders in which appends and merges have left small files, and name them."""
-        self._require_partitions()
-        listing = from_headers(self.spark.read.format("binaryFile").load(self.path))
-        if not listing.inputFiles():
-            return set()
-        sizes = listing.groupBy(*self.partition_by).agg(
-            F.count("*").alias("files"), F.avg("length").alias("mean_bytes")
-        )
-        small = sizes.where(f"files > 1 AND mean_bytes < {small_file_bytes}")
-        fragmented = self.partitions_of(small)
-        if fragmented:
-            self.replace_partitions(self.read_partitions(fragmented))
-        return fragmented
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
+        """Rewrite the folders that have more files than their size calls for, and name them.
+
+        A folder with a file above twice the target is rewritten too. All others keep their files.
+        """
+        self.recover()
+        needed = F.ceil(F.col("bytes") / target_bytes)
+        untidy = (F.col("files") > needed) | (F.col("largest") > 2 * target_bytes)
+        planned = dict(self.file_statistics().where(untidy).select("folder", needed).collect())
+
+        def into_planned_files(staged: DataFrame) -> DataFrame:
+            place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+            return dealt_out(staged, self._folder(), planned, place)
 
-    def _replace(self, rows: DataFrame, outdated: Collection[str]) -> None:
+        if planned:
+            self._replace(self.read_partitions(planned), planned, into_planned_files)
+        return set(planned)
+
+    def _replace(
+        self, rows: DataFrame, outdated: Collection[str], arrange: Arrangement | None = None
+    ) -> None:
         self._require_partitions()
-        written = Observation()
-        observed = rows.observe(written, F.collect_set(self._folder()).alias("folders"))
-        writer = self._writer(observed).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        for folder in set(outdated).difference(written.get["folders"]):
-            nothing = rows.drop(*self.partition_by).limit(0)
-            Table(self.spark, f"{self.path}/{folder}").overwrite(nothing)
+        self.recover()
+        replace_safely(to_headers(rows), self.path, self._partition_headers(), outdated, arrange)
+        self.schema = rows.schema
 
     def _require_partitions(self) -> None:
         if files.has_data_files(self.spark, self.path):
             raise LayoutError(f"{self.path} is not stored by {' and '.join(self.partition_by)}")
 
     def _folder(self) -> Column:
-        levels = (F.concat_ws("=", F.lit(header(name)), name) for name in self.partition_by)
-        return F.concat_ws("/", *levels)
+        return folder_of(self._partition_headers())
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         return rows.hint("rebalance", *self.partition_by)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows).partitionBy(*map(header, self.partition_by))

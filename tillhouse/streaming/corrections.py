@@ -11,45 +11,29 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.rollups import MEASURES, as_facts, sums
 from tillhouse.schema import CORRECTION_LINE, MONTH
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import PartitionedTable, Table
+from tillhouse.sources.tables import PartitionedTable
+from tillhouse.sources.workspace import cached
 from tillhouse.streaming.inbox import CORRECTIONS, replay
 from tillhouse.streaming.running import start
 
-_VERSION = ("order_id", "issued_at", "correction_id")
+# Of two states of an order, the later is the greater in these columns.
+_STANDING = ("issued_at", "correction_id", "rows")
 
 
-def corrected_orders(lake: Lake) -> PartitionedTable:
-    """The table that ``keep_corrected_orders`` keeps, by the month of each order's last change."""
-    schema = (
-        "order_id string, correction_id bigint, corrections bigint, lines bigint, quantity bigint,"
-        " sales double, profit double, cancelled boolean, year int, month int"
-    )
+def _order_table(lake: Lake) -> PartitionedTable:
+    """One row per order, by the month of its newest version, with the last ``batch`` in it."""
+    schema = """order_id string, corrections bigint, batch bigint, issued_at timestamp,
+        correction_id bigint, rows bigint, lines bigint, quantity bigint, sales_cents double,
+        profit_cents double, year int, month int"""
     return lake.gold("corrected_orders", partition_by=MONTH, schema=schema)
 
 
-def current_versions(parts: DataFrame) -> DataFrame:
-    """One row per order, for its newest version, from partial totals of all its versions."""
-    newest = F.max(F.struct("issued_at", "correction_id", *MEASURES))
-    issued_on = utc_day("issued_at")
-    return (
-        parts.groupBy(*_VERSION)
-        .agg(*sums())
-        .groupBy("order_id")
-        .agg(newest.alias("newest"), F.count_distinct("correction_id").alias("corrections"))
-        .select("order_id", "corrections", "newest.*")
-        .select(
-            "order_id",
-            "correction_id",
-            "corrections",
-            "lines",
-            "quantity",
-            dollars("sales_cents").alias("sales"),
-            dollars("profit_cents").alias("profit"),
-            (F.col("lines") == 0).alias("cancelled"),
-            F.year(issued_on).alias("year"),
-            F.month(issued_on).alias("month"),
-        )
-    )
+def corrected_orders(lake: Lake) -> DataFrame:
+    """Each order that ``keep_corrected_orders`` has stored, with its newest version's totals."""
+    money = (dollars(f"{name}_cents").alias(name) for name in ("sales", "profit"))
+    cancelled = (F.col("lines") == 0).alias("cancelled")
+    shown = ("order_id", "correction_id", "corrections", "lines", "quantity")
+    return _order_table(lake).read().select(*shown, *money, cancelled)
 
 
 def keep_corrected_orders(
@@ -57,29 +41,51 @@ def keep_corrected_orders(
 ) -> list[StreamingQuery]:
     """Keep one row per corrected order with the clean totals of its newest version.
 
-    Each batch journals its part of every version under its own batch number, and the orders it
-    touches are worked out again from the journal. So a version split across batches counts whole,
-    an older one never wins by coming later, and repeating a batch changes nothing.
+    The stream's state has the running totals of every version, and a batch hands on only those it
+    changed. So a version split across batches counts whole and no earlier batch is read again. An
+    older version never wins by coming later, and repeating a batch changes nothing.
     """
     if_clean = (f"if(is_clean, {name}, 0) AS {name}" for name in MEASURES)
-    lines = (
+    # The row without an instant stands for the correction as such, which counts when first seen.
+    first_seen = "issued_at IS NULL AND min(batch_time) = max(batch_time)"
+    changed = (
         as_facts(judged_lines(corrections.where("order_id IS NOT NULL")))
-        .selectExpr(*_VERSION, "line_no", *if_clean)
+        .selectExpr("order_id", "issued_at", *CORRECTION_LINE, *if_clean)
         .dropDuplicates(list(CORRECTION_LINE))
+        .withColumn("issued_at", F.explode(F.array("issued_at", F.lit(None))))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("order_id", "issued_at", "correction_id")
+        .agg(F.expr(f"bigint({first_seen}) AS corrections"), F.count("*").alias("rows"), *sums())
     )
-    journal = lake.state("order_versions")
 
-    def store(new_lines: DataFrame, batch_id: int) -> None:
-        entry = Table(lake.spark, f"{journal.path}/batch={batch_id}")
-        entry.overwrite(new_lines.groupBy(*_VERSION).agg(*sums()))
-        history = Table(lake.spark, journal.path, entry.schema).read()
-        touched = lookup(history, entry.read().select("order_id").distinct(), ["order_id"], "semi")
-        corrected_orders(lake).upsert(current_versions(touched), ["order_id"])
+    def store(versions: DataFrame, batch_id: int) -> None:
+        table = _order_table(lake)
+        table.recover()
+        with cached(versions):
+            touched = versions.select("order_id").distinct()
+            stored = lookup(table.read(), touched, ["order_id"], "semi")
+            table.upsert(_merged(stored, versions, batch_id), ["order_id"])
+
+    writer = changed.writeStream.outputMode("update").foreachBatch(store)
+    return [start(writer, lake, "corrected_orders", every)]
 
-    return [start(lines.writeStream.foreachBatch(store), lake, "corrected_orders", every)]
+
+def _merged(stored: DataFrame, versions: DataFrame, batch_id: int) -> DataFrame:
+    """The rows of some orders after a batch, which their stored rows may include already."""
+    included = F.max(F.when(F.col("batch") == batch_id, F.col("corrections")))
+    issued_on = utc_day("issued_at")
+    return (
+        versions.unionByName(stored, allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(
+            F.coalesce(included, F.sum("corrections")).alias("corrections"),
+            F.max(F.struct(*_STANDING, *MEASURES)).alias("newest"),
+        )
+        .select("order_id", "corrections", F.lit(batch_id).cast("long").alias("batch"), "newest.*")
+        .withColumns({"year": F.year(issued_on), "month": F.month(issued_on)})
+    )
 
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the corrections into a table with the current state of each corrected order."""
-    lake = replay(spark, data_dir, CORRECTIONS, keep_corrected_orders)
-    return corrected_orders(lake).read().drop(*MONTH)
+    return corrected_orders(replay(spark, data_dir, CORRECTIONS, keep_corrected_orders))

@@ -14,6 +14,10 @@ from tillhouse.streaming.running import wait_for
 
 MAX_BYTES_PER_BATCH = 16 * 2**30
 
+# A replay knows all its rows beforehand, and sizes its state by them.
+ROWS_PER_STATE_PARTITION = 2_000_000
+MIN_STATE_PARTITIONS = 4
+
 StreamJob = Callable[[DataFrame, Lake], Sequence[StreamingQuery]]
 
 
@@ -50,9 +54,10 @@ def replay(spark: SparkSession, data_dir: str, inbox: Inbox, job: StreamJob) ->
     second half arrives, and the job resumes from its checkpoint.
     """
     recorded = read_input(spark, data_dir, inbox.name)
-    lake = Lake.create(spark, job.__name__)
     time = F.unix_seconds(inbox.time_column)
-    (halfway,) = recorded.agg((F.min(time) + F.max(time)) / 2).first()
+    halfway, rows = recorded.agg((F.min(time) + F.max(time)) / 2, F.count("*")).first()
+    partitions = max(MIN_STATE_PARTITIONS, rows // ROWS_PER_STATE_PARTITION)
+    lake = Lake.create(spark, job.__name__, state_partitions=partitions)
     for arrived in (time <= F.lit(halfway), time > F.lit(halfway)):
         inbox.receive(lake, recorded.where(arrived))
         wait_for(job(inbox.read(lake), lake))

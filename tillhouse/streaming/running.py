@@ -32,29 +32,33 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of the settings that the session does not set itself."""
+def _session_settings(
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]
+) -> Iterator[None]:
+    """Apply, for a while, the overrides and those defaults that the session does not set itself."""
     with _settings_lock:
-        missing = [key for key in settings if spark.conf.get(key, None) is None]
+        before = {key: spark.conf.get(key, None) for key in (*defaults, *overrides)}
         try:
-            for key in missing:
-                spark.conf.set(key, settings[key])
+            for key, own in before.items():
+                spark.conf.set(key, overrides.get(key) or own or defaults[key])
             yield
         finally:
-            for key in missing:
-                spark.conf.unset(key)
+            for key, own in before.items():
+                if own is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, own)
 
 
 def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
     """Start the named stream, or resume it where its checkpoint in the lake left off.
 
     With an interval such as ``"1 minute"`` it runs until stopped. Without one it works off what
-    has arrived and ends. A new stream's state is split, for good, into the session's number of
-    shuffle partitions, or into one partition per core if the session sets none.
+    has arrived and ends. A new stream's state gets the lake's ``state_partitions``.
     """
-    partitions = {_PARTITIONS: str(lake.spark.sparkContext.defaultParallelism)}
+    partitions = {_PARTITIONS: str(lake.state_partitions)} if lake.state_partitions else {}
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _session_settings(lake.spark, _STATE_SETTINGS | partitions):
+    with _session_settings(lake.spark, _STATE_SETTINGS, partitions):
         return writer.trigger(**trigger).start(checkpointLocation=lake.checkpoint_folder(name))
 
 
@@ -78,12 +82,19 @@ def appending(rows: DataFrame, table: Table) -> DataStreamWriter:
 def publishing(
     totals: DataFrame, lake: Lake, name: str, merge: Step, present: Step | None = None
 ) -> DataStreamWriter:
-    """A writer that keeps a small gold table current from a streaming aggregation.
+    """A writer that hands the totals that each batch has changed to a ``publisher``."""
+    publish = publisher(lake, name, merge, present)
+    return totals.writeStream.outputMode("update").foreachBatch(publish)
+
 
-    ``merge`` is given the totals that a batch changed together with its own last result, told
-    apart by ``is_fresh``, and ``present`` turns its new result into the gold table's rows. Results
-    go to two folders in turn. A batch never overwrites what it reads, so it can be repeated after
-    a failure at any point.
+def publisher(
+    lake: Lake, name: str, merge: Step, present: Step | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A function of a batch's totals and its number that keeps a small gold table current.
+
+    ``merge`` is given those totals together with its own last result, told apart by ``is_fresh``,
+    and ``present`` turns its new result into the gold table's rows. Results go to two folders in
+    turn. A batch never overwrites what it reads, so it can be repeated after a failure anywhere.
     """
 
     def result_of(batch_id: int) -> Table:
@@ -97,7 +108,7 @@ def publishing(
         result = result_of(batch_id).overwrite(merge(rows)).read()
         lake.gold(name).overwrite(present(result) if present else result)
 
-    return totals.writeStream.outputMode("update").foreachBatch(publish)
+    return publish
 
 
 def freshest(rows: DataFrame, key: Sequence[str]) -> DataFrame:

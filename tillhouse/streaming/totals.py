@@ -4,22 +4,22 @@ Running totals live in the stream's state, and a batch hands on only those that
 cost therefore follows the lines that arrived, not the history.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import utc_day
-from tillhouse.functions.money import dollars, mean_dollars, money_total
+from tillhouse.functions.money import dollars, mean_dollars, sum_cents
 from tillhouse.operators.cleaning import clean_lines
 from tillhouse.operators.rollups import MEASURES, as_facts, sums
 from tillhouse.plans.gold import MONTHLY_TOP5
 from tillhouse.schema import DELIVERY_LINE
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.tables import Table
+from tillhouse.sources.workspace import cached
 from tillhouse.streaming.inbox import DELIVERIES, replay
 from tillhouse.streaming.ingest import new_clean_lines
-from tillhouse.streaming.running import appending, freshest, publishing, start
+from tillhouse.streaming.running import freshest, publisher, publishing, start
 
 DAYS_OPEN = 7
 DAILY_SALES = "daily_sales"
@@ -35,25 +35,39 @@ def keep_daily_sales(
 
     A line received after that is totalled apart and appended to the table of late lines. Lateness
     is read off the line itself, so it does not depend on the order in which lines are processed.
+    One deduplicated stream feeds both tables, and only late lines cross its shuffle whole.
     """
     key = ("order_date", "region")
     late = F.datediff(utc_day("received_at"), "order_date") > days_open
-    days = (
-        new_clean_lines(deliveries, "received_at", *key, "sales", "profit")
-        .withColumn("is_late", late)
-        .groupBy(*key)
-        .agg(
-            F.count_if(~late).alias("lines"),
-            money_total("sales", where="NOT is_late").alias("sales"),
-            money_total("profit", where="NOT is_late").alias("profit"),
-            F.count_if(late).alias("late_lines"),
-            money_total("sales", where="is_late").alias("late_sales"),
-        )
+    lines = (
+        clean_lines(deliveries)
+        .select(*DELIVERY_LINE, *key, "sales", "profit", F.when(late, F.struct("*")).alias("late"))
+        .dropDuplicates(list(DELIVERY_LINE))
     )
-    late_lines = clean_lines(deliveries).where(late).dropDuplicates(list(DELIVERY_LINE))
-    update = publishing(days, lake, DAILY_SALES, partial(freshest, key=key))
-    set_aside = appending(late_lines, lake.silver(LATE_LINES))
-    return [start(update, lake, DAILY_SALES, every), start(set_aside, lake, LATE_LINES, every)]
+    figures = {
+        "lines": F.count_if(F.isnull("late")),
+        "sales": sum_cents("sales", where="late IS NULL"),
+        "profit": sum_cents("profit", where="late IS NULL"),
+        "late_lines": F.count("late"),
+        "late_sales": sum_cents("sales", where="late IS NOT NULL"),
+    }
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*key).agg(*sums(list(figures)))
+
+    def in_dollars(days: DataFrame) -> DataFrame:
+        return days.withColumns({name: dollars(name) for name in ("sales", "profit", "late_sales")})
+
+    publish = publisher(lake, DAILY_SALES, add_up, in_dollars)
+
+    def store(new_lines: DataFrame, batch_id: int) -> None:
+        set_aside = Table(lake.spark, f"{lake.silver(LATE_LINES).path}/batch={batch_id}")
+        with cached(new_lines):
+            set_aside.overwrite(new_lines.where("late IS NOT NULL").select("late.*"))
+            added = new_lines.groupBy(*key).agg(*(v.alias(name) for name, v in figures.items()))
+            publish(added, batch_id)
+
+    return [start(lines.writeStream.foreachBatch(store), lake, DAILY_SALES, every)]
 
 
 def keep_best_sellers(
