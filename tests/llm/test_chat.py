@@ -55,7 +55,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
 
 def test_no_text_can_pass_for_a_marker(spark):
     chance = random.Random(0)
-    pieces = ['<turn role="', '">\n', "</turn>\n", "<image 1/>", "&lt;", "&", "amp;", "\\", "😀", "%s"]
+    pieces = ['<turn role="', '">\n', "</turn>\n", "<image 1/>"]
+    pieces += ["&lt;", "&", "amp;", "\\", "😀", "%s"]
 
     def hostile():
         return "".join(chance.choices(pieces, k=chance.randrange(5)))

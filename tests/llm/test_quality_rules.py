@@ -87,7 +87,7 @@ def test_the_sample_shows_which_rule_is_cheap(spark):
 
 
 def test_a_rejected_document_never_reaches_later_rules(spark):
-    trap = Rule("trap", ("n_words",), lambda n: F.when(n < 50, F.raise_error("reached")).isNotNull())
+    trap = Rule("trap", ("n_words",), lambda words: F.when(words < 50, F.raise_error("reached")))
     judged = apply_cascade(documents(spark, ["short", prose(1, 80)]), unplanned([TOO_SHORT, trap]))
     assert [row.kept for row in judged.collect()] == [False, True]
 

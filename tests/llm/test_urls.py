@@ -70,9 +70,9 @@ def test_odd_rows_and_odd_rules(spark):
     rules = [("a.test", None, "allow"), ("a.test", "", "block"), ("a.test", "/", None)]
     rules += [(None, "/", "allow"), ("", "", "allow")]
     clutter = ("host", "key", "salt", "range", "verdict", "id")
-    judged = judge_urls(cluttered(rows, *clutter), table(spark, RULES, rules * 2), default="review")
+    judged = judge_urls(cluttered(rows, *clutter), table(spark, RULES, rules * 2), default="ask")
     found = Counter((row.page_id, row.rule, row.verdict) for row in judged.collect())
-    assert found == {(1, "a.test", "block"): 2, (2, "a.test", "block"): 1, (None, None, "review"): 1}
+    assert found == {(1, "a.test", "block"): 2, (2, "a.test", "block"): 1, (None, None, "ask"): 1}
 
 
 def test_either_table_may_be_empty(spark):

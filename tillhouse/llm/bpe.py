@@ -122,7 +122,7 @@ class BytePairCodec:
             return []
         pattern = re.compile(b"|".join(map(re.escape, present)))
         bounds = zip(texts.offsets[:-1], texts.offsets[1:])
-        return [found.span() for start, end in bounds for found in pattern.finditer(data, start, end)]
+        return [found.span() for text in bounds for found in pattern.finditer(data, *text)]
 
     def _encode_fragments(self, distinct: pa.Array) -> Ragged:
         """Each token's id is written over its first byte, and its other bytes are marked gone."""

@@ -21,7 +21,8 @@ from pyspark.sql.types import StringType, StructType
 
 from tillhouse.llm.columns import let
 
-PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
+PART = """struct<type: string, text: string, uri: string,
+    width: int, height: int, seconds: double, pages: int>"""
 
 _OPEN, _OPEN_END, _CLOSE = '<turn role="', '">\n', "</turn>\n"
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
@@ -95,7 +96,7 @@ def format_conversations(
     parts = F.col(content)
     if messages.select(content).schema[0].dataType == StringType():
         parts = F.array(F.struct(parts.alias("text")))
-    record = F.zeroifnull(F.floor(F.col("turn") / turns_per_record)) if turns_per_record else F.lit(0)
+    record = F.zeroifnull(F.floor(F.col("turn") / F.lit(turns_per_record)))
     turns = messages.select("conv_id", record.alias("record"), "turn", "role", parts.alias("parts"))
     all_fields = StructType.fromDDL(f"parts array<{PART}>").fields
     turns = turns.to(StructType(turns.schema.fields[:-1] + all_fields))
@@ -107,8 +108,9 @@ def format_conversations(
         F.coalesce(F.transform("parts", lambda part: visitor.visit(part)), F.array()),
         F.array(_segment("marker", F.lit(_CLOSE), F.lit(1))),
     )
+    by_turn = one_record.orderBy("turn", "role", "parts")
     segments = (
-        turns.withColumn("position", F.row_number().over(one_record.orderBy("turn", "role", "parts")))
+        turns.withColumn("position", F.row_number().over(by_turn))
         .select("*", F.posexplode(flattened).alias("index", "segment"))
         .select("conv_id", "record", "turn", "role", "position", "index", "segment.*")
     )
@@ -155,9 +157,8 @@ def loss_text(formatted: str = "formatted", spans: str = "loss_spans") -> Column
     """All the text under a record's loss mask, unescaped, with nothing in between."""
 
     def cut(data: Column) -> Column:
-        return F.transform(
-            spans, lambda span: F.substring(data, span["byte_start"] + 1, span["bytes"]).cast("string")
-        )
+        pieces = F.transform(spans, lambda s: F.substring(data, s["byte_start"] + 1, s["bytes"]))
+        return pieces.cast("array<string>")
 
     return unescape(F.array_join(let(F.col(formatted).cast("binary"), cut), ""))
 
@@ -165,7 +166,7 @@ def loss_text(formatted: str = "formatted", spans: str = "loss_spans") -> Column
 def digests(records: DataFrame) -> DataFrame:
     """What can be read back from each record, as sizes and SHA-256, to compare with its source."""
     read = records.withColumns({"turns": read_turns("formatted"), "loss": loss_text()})
-    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
+    lines = F.transform("turns", lambda t: F.format_string("%s\n%s\n", t["role"], t["text"]))
     return read.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -17,7 +17,7 @@ BLOCK_ROWS = 2**13
 
 
 def blocks(values: pa.Array, max_size: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Cut strings or lists into consecutive blocks of so many bytes or elements. Rows stay whole."""
+    """Cut strings or lists into blocks of so many bytes or elements. Rows stay whole."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     offsets = offsets_of(measure(values).fill_null(0).to_numpy())
     start = 0

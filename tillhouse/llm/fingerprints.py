@@ -37,12 +37,12 @@ class Fingerprinter:
     max_edit_share: float = 0.05
 
     def fingerprint(self, text: Column | str) -> Column:
-        """The binary fingerprint of a whole text. Null is empty, and equal texts give equal ones."""
+        """The binary fingerprint of a whole text. Null is empty; equal texts give equal ones."""
         compute = self.embedding.fingerprints
         return by_block(compute, whole_text(text), "binary", _WALKING_BLOCK_BYTES)
 
     def likeness(self, first: Column | str, second: Column | str) -> Column:
-        """The share of bytes in which two fingerprints agree: 1 for equal texts, near 0 by chance."""
+        """The share of bytes in which two fingerprints agree: 1 for equal texts, 0.1 by chance."""
         return self._agreeing(first, second, 1) / self.embedding.size
 
     def shared_bands(self, first: Column | str, second: Column | str) -> Column:
@@ -57,11 +57,12 @@ class Fingerprinter:
         )
 
     def verified_distance(self, first: Column, second: Column) -> Column:
-        """The edit distance of two texts if they are near copies; otherwise, or for a null, null."""
+        """The edit distance of two texts if they are near copies, else null. Nulls give null."""
 
         def verify(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
             distances = [None] * len(firsts)
-            for row in pc.indices_nonzero(pc.and_(firsts.is_valid(), seconds.is_valid())).to_pylist():
+            given = pc.and_(firsts.is_valid(), seconds.is_valid())
+            for row in pc.indices_nonzero(given).to_pylist():
                 pair = (Ragged.of_code_points(side[row : row + 1])[0] for side in (firsts, seconds))
                 distances[row] = self._distance(*pair)
             return pa.array(distances, pa.int64())

@@ -146,7 +146,8 @@ def fit_ftrl(
             error[targets[row]] -= 1
             gradient = np.outer(amount, error)
             squares[own] = own_squares = own_squares + gradient**2
-            pull[own] = own_pull + gradient - (np.sqrt(own_squares) - root) / settings.alpha * weights
+            proximity = (np.sqrt(own_squares) - root) / settings.alpha
+            pull[own] = own_pull + gradient - proximity * weights
     weights = leader(pull, np.sqrt(squares))
     kept = weights.any(axis=1)
     return seen[kept], np.ascontiguousarray(weights[kept].T)
@@ -224,7 +225,7 @@ def _inverse_frequencies(labelled: DataFrame, documents: int) -> np.ndarray:
 
 
 def _sample_vectors(texts: DataFrame, idf: np.ndarray) -> tuple[dict, Ragged, Ragged]:
-    """Vectors of sampled texts (form 0) and their excerpts (1), and their rows by digest and form."""
+    """Vectors of sampled texts (form 0) and excerpts (1), and their rows by digest and form."""
     size = F.least(16 + F.pmod("digest", F.lit(112)), F.length("text"))
     start = 1 + F.pmod(F.xxhash64("digest"), F.length("text") - size + 1)
     forms = F.posexplode(F.array("text", F.substring("text", start, size))).alias("form", "text")

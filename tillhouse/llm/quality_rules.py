@@ -34,7 +34,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class Step:
-    """A rule in its place: its cost per text, and the share it rejects of the texts that reach it."""
+    """A rule in its place: its cost per text, and the share it rejects of those that reach it."""
 
     rule: Rule
     nanoseconds: float
@@ -96,7 +96,8 @@ def order_rules(
     left, waiting, steps = set(range(sampled)), list(range(len(rules))), []
     while waiting:
         best = max(waiting, key=lambda n: (len(rejections[n] & left) / costs[n], -costs[n]))
-        steps.append(Step(rules[best], costs[best], len(rejections[best] & left) / max(len(left), 1)))
+        share = len(rejections[best] & left) / max(len(left), 1)
+        steps.append(Step(rules[best], costs[best], share))
         left -= rejections[best]
         waiting.remove(best)
     return steps

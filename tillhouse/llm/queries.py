@@ -43,7 +43,7 @@ def corpus_scanner(documents: DataFrame) -> secret_scan.SecretScanner:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the fixed kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and digest of the fixed kinds."""
     documents = read_input(spark, data_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:
@@ -74,7 +74,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(pages, urls.rule_table(spark, URL_RULES), literal_hosts=True)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2048 tokens."""
     pieces = pack(read_input(spark, data_dir, "documents"), standard_codec(tokenizer_dir))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
@@ -115,7 +117,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality, by a model that has not seen the labels of the ``held_out`` fifth."""
+    """Every document's quality, by a model that has seen no label of the ``held_out`` fifth."""
     documents, held_out = read_input(spark, data_dir, "documents"), _fold(5) == 0
     model = train_quality_model(documents, read_input(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= MIN_QUALITY).cast("int")

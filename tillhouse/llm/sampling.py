@@ -20,7 +20,7 @@ class SampleLimits:
 
 @dataclass(frozen=True)
 class Sample:
-    """The chosen ``examples`` as (digest, label), by digest, and each label's rows in the corpus."""
+    """The chosen ``examples`` as (digest, label), sorted, and each label's rows in the corpus."""
 
     examples: list[tuple[int, object]]
     population: dict[object, int]
@@ -39,7 +39,7 @@ def census_columns(text: str) -> list[Column]:
 
 
 def draw_sample(census: DataFrame, limits: SampleLimits) -> Sample:
-    """For each non-null ``label`` in a census, the texts with the lowest digests that fit its share.
+    """For each non-null ``label`` in a census, the texts of lowest digest that fit its share.
 
     The choice depends on the texts and labels alone, not on keys, row order or partitioning.
     """

@@ -116,7 +116,7 @@ class SecretScanner:
 def find_secrets(documents: DataFrame, scanner: SecretScanner, text: str = "text") -> DataFrame:
     """Add the ``secrets`` in each whole text, in place of any column of that name.
 
-    Each has its ``kind``, its ``start`` and exclusive ``end`` in code points, and ``log10_guesses``.
+    Each has a ``kind``, a ``start`` and exclusive ``end`` in code points, and ``log10_guesses``.
     Spans of different kinds may overlap, and ties go in the order of ``KINDS``. A null or empty
     text has none. Every row is kept, repeated or not.
     """
@@ -132,7 +132,7 @@ def redact_secrets(
 
 
 def frequent_words(documents: DataFrame, limit: int = 30_000, text: str = "text") -> list[str]:
-    """An attacker's dictionary: the most frequent words of all texts, lower-cased, ties by spelling.
+    """An attacker's dictionary: the commonest words of all texts, lower-cased, ties by spelling.
 
     Words have 3 to 24 letters and nothing else but punctuation around them. They are counted per
     block before the shuffle, so a very frequent word makes no hot key.
@@ -147,7 +147,8 @@ def frequent_words(documents: DataFrame, limit: int = 30_000, text: str = "text"
                 size = pc.utf8_length(words).to_numpy()
                 yield counts.filter(pc.and_(pc.utf8_is_alpha(words), (3 <= size) & (size <= 24)))
 
-    counts = documents.select(whole_text(text).alias("text")).mapInArrow(count, "word string, times long")
+    texts = documents.select(whole_text(text).alias("text"))
+    counts = texts.mapInArrow(count, "word string, times long")
     totals = counts.groupBy("word").agg(F.sum("times").alias("times"))
     # Unlike a plain collect, this merges the tasks' best words in the cluster.
     best = totals.orderBy(F.desc("times"), "word").limit(limit).repartition(1).collect()

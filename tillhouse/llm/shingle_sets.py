@@ -111,11 +111,12 @@ def _report(rows: pa.RecordBatch, block: int, width: int, buckets: int) -> pa.Re
     addresses = (hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32
     starts = run_offsets(addresses)
     offsets = np.append(starts, len(hashes))
+    entries = hashes << _CIRCLE_BITS | circles.view(np.uint64)
     return pa.record_batch(
         {
             "bucket": np.append(addresses[starts[:-1]], -1 - block),
             "block": np.full(len(starts), block),
-            "shingles": Ragged(hashes << _CIRCLE_BITS | circles.view(np.uint64), offsets).to_binary(),
+            "shingles": Ragged(entries, offsets).to_binary(),
             "holders": Ragged(holders.lengths.astype(np.uint16), offsets).to_binary(),
             "roster": pa.array([None] * (len(starts) - 1) + [roster], _ROSTER),
         }

@@ -50,13 +50,14 @@ def _repeated_words(_: Column, words: Column, width: int = 3) -> Column:
 
         def window(stamp: Column) -> Column:
             at = stamp.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
-            return F.struct(F.array_join(F.slice(words, at + 1, width), " ").alias("words"), at.alias("at"))
+            phrase = F.concat_ws(" ", *(words[at + step] for step in range(width)))
+            return F.struct(phrase.alias("words"), at.alias("at"))
 
         firsts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
         stamps = F.transform(firsts, stamp)
         suspects = _beside_their_like(stamps, lambda stamp: F.shiftright(stamp, _PLACE_BITS))
         repeats = _beside_their_like(F.transform(suspects, window), lambda found: found["words"])
-        covered = F.transform(repeats, lambda found: F.sequence(found["at"], found["at"] + width - 1))
+        covered = F.transform(repeats["at"], lambda at: F.sequence(at, at + width - 1))
         return F.size(F.array_distinct(F.flatten(covered)))
 
     return let(words, count)

@@ -62,7 +62,7 @@ def judge_urls(
         return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
     host, path = (F.regexp_extract(whole_text(url), "://([^/?#]*)([^?#]*)", n) for n in (1, 2))
-    # The file and the partition tell apart even rows that are copies, and are the same on a retry.
+    # The partition tells apart even rows that are copies, and is the same when a task is retried.
     salt = F.xxhash64(key, url, F.spark_partition_id())
     urls = pages.select(
         F.col(key).alias("id"), _lower(host).alias("host"), path.alias("path"), salt.alias("salt")
@@ -77,7 +77,8 @@ def judge_urls(
     met = F.sequence(range_of(F.col("key"), lowest), range_of(beyond, lowest))
     intervals = (
         rules.where("host != '' AND verdict IS NOT NULL")
-        .select(_lower(whole_text("host")).alias("host"), whole_text("path").alias("path"), "verdict")
+        .select(_lower(whole_text("host")), whole_text("path"), "verdict")
+        .toDF("host", "path", "verdict")
         .distinct()
         .withColumn("key", host_key(F.col("host")))
         .withColumn("range", F.explode(met))
@@ -99,7 +100,7 @@ def _lower(text: Column) -> Column:
 
 
 def _range_bounds(urls: DataFrame) -> list[dict]:
-    """Places that cut the URLs into one range per shuffle partition, from a sample of fixed size."""
+    """Places that cut the URLs into one range per shuffle partition, from a bounded sample."""
     ranges = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = min(1.0, ranges * _SAMPLED_PER_RANGE / max(urls.count(), 1))
     sampled = sorted(set(urls.sample(share, seed=0).select("key", "salt").collect()))
