@@ -21,7 +21,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on ``labels`` rejects, and those without words."""
+    """Drop what a classifier trained on ``labels`` rejects, and the documents without words."""
     model = quality_model.train_quality_model(docs, read_input(spark, sf_dir, "labels"))
     scored = quality_model.score_quality(_wrapped(docs), model)
     return scored.where(F.col("score") >= queries.MIN_QUALITY).select("document.*")
@@ -40,18 +40,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of copies and near copies, keep the one with the smallest id. Texts without words all stay."""
+    """Of copies and near copies, keep the one with the smallest id. Texts without words stay."""
     return jaccard.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mask and recount ``n_chars``. All documents stay; null stays null."""
+    """Replace credentials by a mask and recount ``n_chars``. All rows stay, null texts too."""
     redacted = secret_scan.redact_secrets(docs, queries.corpus_scanner(docs))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids as pieces of sequences of 2048 tokens. A null text counts as empty."""
+    """The documents' token ids as pieces of sequences of 2048 tokens. A null text is empty."""
     return packing.pack(docs, queries.standard_codec())
 
 
@@ -65,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder. Without documents there are no pieces."""
+    """Apply all stages to the ``documents`` of a data folder. No documents give no pieces."""
     docs = read_input(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
