@@ -36,7 +36,7 @@ def test_the_cube_tells_a_null_region_from_all_regions(query):
     cube = query("sales_cube", [line(), line(region=None, sales="1")])
     assert len(cube) == 8 * 2 + 8
     assert_same_rows(
-        [(row.grain, row.region, row.sales, row.customers) for row in cube if row.grain in (13, 15)],
+        [(r.grain, r.region, r.sales, r.customers) for r in cube if r.grain in (13, 15)],
         [(13, "North", 20.0, 1), (13, None, 1.0, 1), (15, None, 21.0, 1)],
     )
 

@@ -20,7 +20,7 @@ def region_day():
 
 
 def busy_days(lines):
-    return sorted(day for day, _ in lines.groupBy(region_day()).count().where("count > 5").collect())
+    return sorted(day for day, size in lines.groupBy(region_day()).count().collect() if size > 5)
 
 
 def test_accidents_stand_out_but_a_quiet_weekday_and_one_large_order_do_not(spark):

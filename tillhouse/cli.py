@@ -239,7 +239,7 @@ def _parser() -> ArgumentParser:
     deliveries = _argument("deliveries", help="a Parquet table")
     screening = switch("--screen", "leave out each delivery that has an unreadable ship date")
     as_of = _argument("--as-of", type=day, help="the day to look back from; today by default")
-    offered = [_argument(name, help="a Parquet table") for name in ("--deliveries", "--corrections")]
+    offered = [_argument(flag, help="Parquet rows") for flag in ("--deliveries", "--corrections")]
     target = _argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="of each file")
     state = _argument("--state-partitions", type=int, help="fixed at the stream's first start")
 

@@ -83,7 +83,7 @@ def _profiles(silver: DataFrame) -> DataFrame:
     """The numbered profiles with their activity, and ``name`` and ``town`` in standard spelling."""
     age = F.when(F.col("customer_age").between(1, _MAX_AGE), F.col("customer_age").cast("int"))
     of_name, of_year = Window.partitionBy("name"), Window.partitionBy("name", "year")
-    has_neighbour = F.expr(f"exists(years, other -> abs(other - year) BETWEEN 1 AND {_STRAY_YEARS})")
+    has_neighbour = F.expr(f"exists(years, y -> abs(y - year) BETWEEN 1 AND {_STRAY_YEARS})")
     is_real = has_neighbour | (F.col("year") == F.col("main_year"))
     profiles = (
         silver.groupBy("customer_name", "city", "year", age.alias("age"))
@@ -169,7 +169,8 @@ def _links(profiles: DataFrame) -> DataFrame:
 
     leaving_day = f"greatest(first_day + 1, last_day - {_MOVING_DAYS})"
     events = stays.selectExpr("*", f"stack(2, first_day, true, {leaving_day}, false) (day, begins)")
-    in_turn = Window.partitionBy("intended", "birth_year", "is_home").orderBy("day", "begins", "town")
+    homes = Window.partitionBy("intended", "birth_year", "is_home")
+    in_turn = homes.orderBy("day", "begins", "town")
     just_left = F.lag(F.when(~F.col("begins"), F.col("node"))).over(in_turn)
     partner = F.when(F.col("is_home"), just_left).otherwise(F.col("likeliest"))
     edges = events.select("begins", F.col("node").alias("a"), partner.alias("b"))

@@ -163,7 +163,7 @@ GOLD_TABLES = (
 
 
 def grain_totals(facts: DataFrame, grains: Sequence[Sequence[str]]) -> DataFrame:
-    """Facts at several grains, numbered in ``grain``, from one scan. Their last keys must differ."""
+    """Facts at several grains, numbered in ``grain``, from one scan. Their last keys differ."""
     keys = dict.fromkeys(key for grain in grains for key in grain)
     number = F.coalesce(*(F.when(F.grouping(grain[-1]) == 0, n) for n, grain in enumerate(grains)))
     grouped = facts.groupingSets([list(grain) for grain in grains], *keys)

@@ -18,6 +18,7 @@ SELECT 1 AS run_no, table_name, false AS failed, row_count, total_sales FROM old
 UNION ALL
 SELECT 2, table_name, true, row_count, total_sales FROM oldest WHERE (SELECT failed FROM strict)
 UNION ALL
-SELECT 2, table_name, false, row_count, total_sales FROM newest WHERE NOT (SELECT failed FROM strict)
+SELECT 2, table_name, false, row_count, total_sales FROM newest
+WHERE NOT (SELECT failed FROM strict)
 UNION ALL
 SELECT 3, table_name, false, row_count, total_sales FROM newest

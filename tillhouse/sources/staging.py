@@ -63,7 +63,7 @@ class StagedWrite:
         return self._read(spark, self.table).where(~replaced).union(self.rows(spark))
 
     def finish(self, spark: SparkSession, arrange: Arrangement | None = None) -> None:
-        """Overwrite the table from the copy, file by file unless ``arrange`` deals the rows anew."""
+        """Overwrite the table from the copy, file by file unless ``arrange`` deals rows anew."""
         rows = self.rows(spark)
         writer = (arrange(rows) if arrange else rows).write.partitionBy(*self.partition_by)
         scope = "static" if self.filled is None else "dynamic"
