@@ -6,10 +6,12 @@ the cheapest cut. Only boundedly many patterns end at any character, so the time
 """
 
 import re
+from array import array
+from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from heapq import merge
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, groupby, islice, pairwise
 from math import inf, log10
 from operator import attrgetter
 from typing import NamedTuple
@@ -48,7 +50,7 @@ _DAY, _MONTH, _YEAR = "(?:[12][0-9]|3[01]|0?[1-9])", "(?:1[0-2]|0?[1-9])", "(?:1
 _DATE_ORDERS = ((_DAY, _MONTH, _YEAR), (_MONTH, _DAY, _YEAR), (_YEAR, _MONTH, _DAY))
 _DATE = re.compile("|".join("[-/._]?".join(order) for order in _DATE_ORDERS))
 _FULL_YEAR = re.compile("(?:19|20)[0-9]{2}")
-_DATE_LIKE = re.compile("(?=([0-9][-/._0-9]{3,9}))")
+_DATE_LIKE = re.compile("[0-9][-/._0-9]{3,}")
 
 _LONGEST_PERIOD = _LONGEST_WALK = 16
 
@@ -70,16 +72,30 @@ class GuessModel:
 
     def cost(self, value: str) -> float:
         """The decimal logarithm of the guesses that a value takes; 0 for an empty one."""
-        segments = self.cheapest_segments(value)
-        return sum(part.cost for part in segments) + SEGMENT_COST * max(len(segments) - 1, 0)
+        last_step = deque(self._prefixes(value), maxlen=1)
+        return last_step[0][0] if value else 0.0
 
     def cheapest_segments(self, value: str) -> list[Segment]:
         """The cheapest way to explain all of a value."""
-        brute_force = [0.0, *accumulate(map(character_cost, value))]
+        last_segments = [segment for _, segment in self._prefixes(value)]
+        segments = last_segments[-1:]
+        while segments and segments[-1].start:
+            segments.append(last_segments[segments[-1].start - 1])
+        return segments[::-1]
+
+    def patterns(self, value: str) -> Iterator[Segment]:
+        """All words, dates, repeats and walks in a value, in the order of their ends."""
+        periods = range(1, min(_LONGEST_PERIOD, len(value) // 2) + 1)
+        repeats = (_repeats(value, period) for period in periods)
+        kinds = (self._known_words(value), _dates(value), *repeats, _walks(value))
+        return merge(*kinds, key=attrgetter("end"))
+
+    def _prefixes(self, value: str) -> Iterator[tuple[float, Segment]]:
+        """For each prefix of a value: its least cost, and the last segment on the way there."""
+        brute_force = array("d", accumulate(map(character_cost, value), initial=0))
+        least = array("d", [-SEGMENT_COST])
         patterns = self.patterns(value)
         pattern = next(patterns, None)
-        # For each prefix: its least cost, and the last segment on the way there.
-        least, last = [-SEGMENT_COST], [None]
         span_start, span_offset = 0, inf
         for end in range(1, len(value) + 1):
             # Brute force costs a difference of running sums, so one best start serves all ends.
@@ -92,19 +108,7 @@ class GuessModel:
                 pattern = next(patterns, None)
             best = min(options, key=lambda option: least[option.start] + option.cost)
             least.append(least[best.start] + SEGMENT_COST + best.cost)
-            last.append(best)
-
-        segments, end = [], len(value)
-        while end:
-            segments.append(last[end])
-            end = last[end].start
-        return segments[::-1]
-
-    def patterns(self, value: str) -> Iterator[Segment]:
-        """All words, dates, repeats and walks in a value, in the order of their ends."""
-        by_end = attrgetter("end")
-        dates, repeats = sorted(_dates(value), key=by_end), sorted(_repeats(value), key=by_end)
-        return merge(self._known_words(value), dates, repeats, _walks(value), key=by_end)
+            yield least[-1], best
 
     def _known_words(self, value: str) -> Iterator[Segment]:
         plain = "".join(character.lower()[0] for character in value).translate(_LOOKALIKES)
@@ -133,25 +137,25 @@ def character_cost(character: str) -> float:
 
 
 def _dates(value: str) -> Iterator[Segment]:
-    for found in _DATE_LIKE.finditer(value):
-        start, longest = found.span(1)
-        for end in range(start + 4, longest + 1):
-            if _FULL_YEAR.fullmatch(value, start, end):
-                yield Segment("date", start, end, log10(100))
-            elif _DATE.fullmatch(value, start, end):
-                separators = 1 if value[start:end].isdigit() else 4
-                yield Segment("date", start, end, log10(365 * 100 * separators))
-
-
-def _repeats(value: str) -> Iterator[Segment]:
-    """Stretches that go on copying the characters just before them, at least once in full."""
-    for period in range(1, min(_LONGEST_PERIOD, len(value) // 2) + 1):
-        start = period
-        for copies, run in groupby(map(str.__eq__, value[period:], value)):
-            length = sum(1 for _ in run)
-            if copies and length >= max(period, 2):
-                yield Segment("repeat", start, start + length, log10(period * length))
-            start += length
+    """Years and whole dates, which take 4 to 10 characters."""
+    for run in _DATE_LIKE.finditer(value):
+        for end in range(run.start() + 4, run.end() + 1):
+            for start in range(max(run.start(), end - 10), end - 3):
+                if _FULL_YEAR.fullmatch(value, start, end):
+                    yield Segment("date", start, end, log10(100))
+                elif _DATE.fullmatch(value, start, end):
+                    separators = 1 if value[start:end].isdigit() else 4
+                    yield Segment("date", start, end, log10(365 * 100 * separators))
+
+
+def _repeats(value: str, period: int) -> Iterator[Segment]:
+    """Stretches that go on copying the ``period`` characters before them, at least once in full."""
+    start = period
+    for copies, run in groupby(map(str.__eq__, islice(value, period, None), value)):
+        length = sum(1 for _ in run)
+        if copies and length >= max(period, 2):
+            yield Segment("repeat", start, start + length, log10(period * length))
+        start += length
 
 
 def _walks(value: str) -> Iterator[Segment]:

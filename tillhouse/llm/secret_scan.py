@@ -39,9 +39,7 @@ KINDS = (*BASE_PATTERNS, "credential")
 _PASSWORD = "password|passwd|passphrase|passcode|pwd|passwort|kennwort|contraseña|mot de passe"
 _SECRET = f"{_PASSWORD}|secret|token|credentials?|(?:api|access|private|secret)[_ -]?key"
 
-# Quoted, or bare and not the start of a call or an index. Closing punctuation is no part of it.
-_BARE = r"""[^\s"'`,;<>()\[\]{}]"""
-_VALUE = rf"""(?:"([^"\n]+)"|'([^'\n]+)'|({_BARE}+)(?!{_BARE}|[(\[{{]))"""
+_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'`,;<>()\[\]{}]+))"""
 _CONTEXTS = re.compile(
     "|".join(
         (
@@ -164,6 +162,7 @@ def _context_values(text: str) -> Iterator[tuple[int, int]]:
     for match in _CONTEXTS.finditer(text):
         value, start = match[match.lastindex], match.start(match.lastindex)
         if match.end(match.lastindex) == match.end():
-            value = value.rstrip(".")
+            # A bare value may close a sentence, or be code that goes on with a bracket.
+            value = "" if text.startswith(("(", "[", "{"), match.end()) else value.rstrip(".")
         if value and not _REFERENCE.fullmatch(value):
             yield start, start + len(value)
