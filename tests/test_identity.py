@@ -6,8 +6,6 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
-import pytest
-
 from tests.building import column, line, silver
 from tests.comparing import over_silver
 from tillhouse.models import identity

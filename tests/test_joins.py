@@ -10,6 +10,7 @@ from tillhouse.models import identity, recommendations, subcategories
 from tillhouse.operators import joins
 from tillhouse.plans import incremental
 from tillhouse.quality import rejects
+from tillhouse.sources.workspace import materialize
 from tillhouse.specs import sql_for
 
 
@@ -60,6 +61,13 @@ def test_only_a_table_of_measured_size_is_broadcast(spark, monkeypatch, setting)
         assert is_broadcast(["short"]) and not is_broadcast(["long" * 300])
 
 
+@pytest.mark.parametrize(("limit", "fits"), [(2**24, True), (100, False)])
+def test_a_clearly_small_or_large_stored_table_is_not_read(spark, monkeypatch, limit, fits):
+    unreadable = materialize(spark.range(5000)).withColumn("trap", F.raise_error("it was read"))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    assert joins.fits_broadcast(unreadable) == fits
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tillhouse.sources import files
-from tillhouse.sources.workspace import materialize, shared_folder
+from tillhouse.sources.workspace import materialize, scratch_scope, shared_folder
 
 
 def session(master, settings):
@@ -32,3 +32,11 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark):
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.make_temporary_folder(spark, str(tmp_path))
+
+
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    earlier = materialize(spark.range(5))
+    with scratch_scope():
+        inside = materialize(spark.range(5)).inputFiles()
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert earlier.count() == materialize(spark.range(5)).count() == 5

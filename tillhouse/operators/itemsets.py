@@ -10,7 +10,7 @@ of a popular item.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import shared_baskets
+from tillhouse.operators.cooccurrence import SMALL_BASKET, shared_baskets
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.workspace import materialize
 
@@ -24,7 +24,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     pairs = shared_baskets(contents, min_baskets)
     level = materialize(pairs.selectExpr("array(a) AS prefix", "b AS item", "shared AS baskets"))
     baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("tail"))
-    occurrences = _extend(baskets.selectExpr("slice(tail, 1, 0) AS prefix", "tail", "1L AS weight"))
+    occurrences = _first_occurrences(baskets)
 
     found = level
     while not level.isEmpty():
@@ -47,6 +47,21 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     return found.selectExpr("array_append(prefix, item) AS items", "baskets")
 
 
+def _first_occurrences(baskets: DataFrame) -> DataFrame:
+    """The occurrences of single items. Those of a large basket are made by several tasks."""
+    whole = baskets.where(f"size(tail) <= {SMALL_BASKET}").selectExpr("*", "0 AS first")
+    shares = baskets.where(f"size(tail) > {SMALL_BASKET}").selectExpr(
+        "*", f"explode(sequence(0, size(tail) - 1, {SMALL_BASKET})) AS first"
+    )
+    return (
+        whole.union(shares.repartition("basket", "first"))
+        .selectExpr("*", f"posexplode(slice(tail, first + 1, {SMALL_BASKET})) AS (place, item)")
+        .selectExpr(
+            "array(item) AS prefix", "slice(tail, first + place + 2, size(tail)) tail", "1L weight"
+        )
+    )
+
+
 def _extend(occurrences: DataFrame) -> DataFrame:
     """Move each tail item but the last into the prefix in turn, keeping the items after it."""
     all_but_last = "slice(tail, 1, greatest(size(tail) - 1, 0))"

@@ -14,8 +14,8 @@ from tillhouse.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
-# How far the planner's estimate, which goes by stored sizes, must be from that limit to be trusted.
-_ESTIMATE_MARGIN = 16
+# How far the size of a table's files must be from that limit to decide the matter.
+_MARGIN = 16
 
 # A key with more rows than this is hot, and its rows are cut into slices of about this size.
 ROWS_PER_SLICE = 250_000
@@ -28,12 +28,16 @@ MAX_HOT_KEYS = 100_000
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's rows are few enough to send to every executor.
 
-    The size of its files settles the clear cases without a job. In between, the rows are measured
-    uncompressed, so no table that is much too large is ever read for this.
+    Stored sizes settle the clear cases without a job: all its files together are tiny, or the
+    columns that it takes from them are far too large. Otherwise its rows are measured uncompressed.
     """
-    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if not 1 / _ESTIMATE_MARGIN <= MAX_BROADCAST_BYTES / max(estimate, 1) <= _ESTIMATE_MARGIN:
-        return estimate <= MAX_BROADCAST_BYTES
+    plan = table._jdf.queryExecution().optimizedPlan()
+    sources = plan.collectLeaves()
+    if sources.size() == 1 and sources.head().nodeName() == "LogicalRelation":
+        if int(sources.head().stats().sizeInBytes()) * _MARGIN <= MAX_BROADCAST_BYTES:
+            return True
+        if int(plan.stats().sizeInBytes()) > MAX_BROADCAST_BYTES * _MARGIN:
+            return False
     (size,) = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()
     return (size or 0) <= MAX_BROADCAST_BYTES
 

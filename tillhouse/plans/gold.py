@@ -21,7 +21,7 @@ from tillhouse.plans.silver import lake_with_silver
 from tillhouse.schema import MONTH
 from tillhouse.sources.inputs import read_bronze, read_clean
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.workspace import materialize
+from tillhouse.sources.workspace import materialize, scratch_scope
 
 # How each kind of measure is aggregated from facts.
 _AGGREGATES = {
@@ -176,6 +176,7 @@ def at_grain(totals: DataFrame, grains: Sequence[Sequence[str]], keys: Sequence[
     return totals.where(f"grain = {number}")
 
 
+@scratch_scope()
 def build_gold(
     lake: Lake, tables: Sequence[GoldTable] = GOLD_TABLES, version: str | None = None
 ) -> None:

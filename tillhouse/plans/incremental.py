@@ -19,7 +19,7 @@ from tillhouse.schema import CORRECTION_LINE, DELIVERY_LINE, MONTH
 from tillhouse.sources.inputs import read_clean, read_input, read_snapshots
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import PartitionedTable, Table
-from tillhouse.sources.workspace import materialize
+from tillhouse.sources.workspace import materialize, scratch_scope
 
 FIRST_LOAD_AT = datetime(2026, 2, 15, tzinfo=timezone.utc)
 BACKFILL_MONTHS = (date(2025, 10, 1), date(2025, 12, 1))
@@ -27,6 +27,7 @@ BACKFILL_MONTHS = (date(2025, 10, 1), date(2025, 12, 1))
 _PRODUCT_MONTH = (*MONTH, "product_name")
 
 
+@scratch_scope()
 def append_deliveries(
     deliveries: DataFrame, silver: Table, load_run: int, policy: CleaningPolicy = STANDARD
 ) -> None:
@@ -37,6 +38,7 @@ def append_deliveries(
     silver.append_new(marked, DELIVERY_LINE)
 
 
+@scratch_scope()
 def apply_corrections(
     corrections: DataFrame, silver: PartitionedTable, policy: CleaningPolicy = STANDARD
 ) -> None:
@@ -63,6 +65,7 @@ def apply_corrections(
     journal.append(news)
 
 
+@scratch_scope()
 def backfill_months(
     bronze: DataFrame,
     silver: PartitionedTable,
@@ -99,6 +102,7 @@ class ProductMonthTotals:
         runs = {"first_run": F.lit(0), "last_run": F.lit(0)}
         self._totals.overwrite(totals(silver, *_PRODUCT_MONTH).withColumns(runs))
 
+    @scratch_scope()
     def merge(self, deliveries: DataFrame) -> None:
         """Add the clean delivered lines that no earlier merge has added."""
         run = 1

@@ -13,12 +13,13 @@ from tillhouse.schema import MONTH
 from tillhouse.sources.inputs import read_bronze
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import PartitionedTable
-from tillhouse.sources.workspace import materialize
+from tillhouse.sources.workspace import materialize, scratch_scope
 
 INACTIVE_SINCE = date(2023, 1, 1)
 ALIAS_PREFIX = "anonymous:"
 
 
+@scratch_scope()
 def anonymise_inactive(silver: PartitionedTable, inactive_since: date) -> None:
     """Replace the name, and blank the age and notes, of customers without a line since that day.
 

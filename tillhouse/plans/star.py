@@ -17,7 +17,7 @@ from tillhouse.schema import DELIVERY_LINE
 from tillhouse.sources.inputs import read_clean, read_input
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
-from tillhouse.sources.workspace import materialize
+from tillhouse.sources.workspace import materialize, scratch_scope
 
 # The columns of each dimension. A member is one combination of them, null matching null.
 DIMENSIONS = {
@@ -43,6 +43,7 @@ class StarSchema:
         columns = ", ".join(f"{column} string" for column in DIMENSIONS[name])
         return self._lake.table("star", name, schema=f"{name}_key bigint, {columns}")
 
+    @scratch_scope()
     def load_history(self, silver: DataFrame) -> None:
         """Store clean lines as load 1, unless that load is complete already."""
         if not self.facts.holds(_HISTORY):
@@ -51,6 +52,7 @@ class StarSchema:
             lines = materialize(keyed.select(*_FIGURES, *_ATTRIBUTES, *DELIVERY_LINE))
             self.facts.overwrite(self._facts_of(lines, 1)).stamp(_HISTORY)
 
+    @scratch_scope()
     def load_deliveries(self, deliveries: DataFrame, load_no: int) -> None:
         """Add the clean delivered lines that are not facts yet, and any members they bring."""
         offered = clean_lines(deliveries).select(*_FIGURES, *_ATTRIBUTES, *DELIVERY_LINE)

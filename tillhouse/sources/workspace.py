@@ -3,12 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import files
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; a local session without one gets its own."""
@@ -18,8 +22,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='tillhouse-')}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,15 +40,27 @@ def materialize(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
 
     This cuts the lineage in a way that survives the loss of executors. It also shows the planner
     the result's true size, so a join broadcasts it only while it is small and can otherwise split
-    the other side's skewed partitions. The files go when the application ends.
+    the other side's skewed partitions. The files go when the enclosing ``scratch_scope`` ends, or
+    else with the application.
     """
     spark = table.sparkSession
     folder = new_folder(spark, "scratch")
-    files.make_temporary_folder(spark, folder)
+    if removals := _removals.get():
+        removals.callback(files.make_folder(spark, folder))
+    else:
+        files.make_temporary_folder(spark, folder)
     table.write.mode("append").partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end, what was materialized inside. It suits jobs that return no DataFrame."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep a table in the executors' cache while several actions use it."""

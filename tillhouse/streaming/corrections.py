@@ -12,7 +12,7 @@ from tillhouse.operators.rollups import MEASURES, as_facts, sums
 from tillhouse.schema import CORRECTION_LINE, MONTH
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import PartitionedTable
-from tillhouse.sources.workspace import cached
+from tillhouse.sources.workspace import cached, scratch_scope
 from tillhouse.streaming.inbox import CORRECTIONS, replay
 from tillhouse.streaming.running import start
 
@@ -61,7 +61,7 @@ def keep_corrected_orders(
     def store(versions: DataFrame, batch_id: int) -> None:
         table = _order_table(lake)
         table.recover()
-        with cached(versions):
+        with scratch_scope(), cached(versions):
             touched = versions.select("order_id").distinct()
             stored = lookup(table.read(), touched, ["order_id"], "semi")
             table.upsert(_merged(stored, versions, batch_id), ["order_id"])
