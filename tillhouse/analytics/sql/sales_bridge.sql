@@ -17,12 +17,12 @@ products AS (
         AND prior.product_name = this.product_name AND prior.year + 1 = this.year
 )
 SELECT product_category, year,
-    sum(old_cents) / 100 AS previous_sales,
+    coalesce(sum(old_cents), 0) / 100 AS previous_sales,
     coalesce(sum(volume), 0) / 100 AS volume_effect,
     coalesce(sum(new_cents - old_cents - volume), 0) / 100 AS price_effect,
     coalesce(sum(new_cents) FILTER (old_cents IS NULL), 0) / 100 AS new_products,
     coalesce(-sum(old_cents) FILTER (new_cents IS NULL), 0) / 100 AS lost_products,
-    sum(new_cents) / 100 AS sales
+    coalesce(sum(new_cents), 0) / 100 AS sales
 FROM products
 WHERE year IN (SELECT year FROM years WHERE cents > 0)
     AND year IN (SELECT year + 1 FROM years WHERE cents > 0)
