@@ -147,7 +147,7 @@ def _answer(batches: Batches) -> Batches:
     tokens = np.empty(len(order), np.int64)
     tokens[order] = np.repeat(token_of_shingle, shingles.lengths)
     shared = entries.holding(tokens).where(tokens != 0)
-    yield pa.record_batch(
+    answers = pa.record_batch(
         {
             "block": senders,
             "circles": shared.holding(circles[tokens != 0].astype(np.uint32)).to_binary(),
@@ -155,6 +155,7 @@ def _answer(batches: Batches) -> Batches:
             "roster": reports["roster"].combine_chunks(),
         }
     )
+    yield answers.filter(pc.or_(answers["roster"].is_valid(), shared.lengths > 0))
 
 
 def _sets_of_block(answers: pa.Table, threshold: Fraction) -> pa.RecordBatch:
