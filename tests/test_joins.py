@@ -51,6 +51,14 @@ def test_a_hot_key_is_spread_over_the_tasks_of_the_join(spark, nothing_fits, set
     assert sum(per_task) == 200 and max(per_task) <= 100
 
 
+def test_a_hot_key_from_one_partition_is_spread_and_no_column_clashes(spark, nothing_fits, setting):
+    rows = spark.range(200, numPartitions=1).selectExpr("'hot' AS key", "id AS _salt", "1 AS _key")
+    with setting("spark.sql.adaptive.enabled", "false"):
+        joined = joins.lookup(rows, frame(spark, key=["hot"]), ["key"])
+        per_task = column(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert joined.columns == rows.columns and sum(per_task) == 200 and max(per_task) <= 100
+
+
 def test_only_a_table_of_measured_size_is_broadcast(spark, monkeypatch, setting):
     def is_broadcast(keys):
         joined = joins.lookup(skewed_rows(spark), frame(spark, key=keys), ["key"])

@@ -61,29 +61,32 @@ def salted_join(
     Those rows are dealt out over slices, and the table's rows of that key are copied to each
     slice. Other keys are neither split nor copied.
     """
+    # The working columns get names that neither side has.
+    unused = "_" * max(map(len, rows.columns + table.columns))
+    key, count, salt = (unused + name for name in ("key", "slices", "salt"))
     # Equal values of different types have different hashes, so both sides hash the rows' types.
     key_types = rows.select(*on).schema
-    key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in key_types))
+    key_hash = F.xxhash64(*(F.col(part.name).try_cast(part.dataType) for part in key_types))
     hot_keys = materialize(
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"))
+        rows.groupBy(key_hash.alias(key))
+        .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias(count))
+        .where(F.col(count) > 1)
+        .orderBy(F.desc(count))
         .limit(MAX_HOT_KEYS)
     )
     if hot_keys.isEmpty():
         return rows.join(table, list(on), how)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_slices")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.withColumn(key, key_hash).join(F.broadcast(hot_keys), key, "left")
+        return marked.withColumn(salt, value).drop(key, count)
 
     # The partition tells identical rows apart, and the hash those of one partition. Unlike a random
     # number, both are the same when a lost task is run again.
     plain = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
     cells = (F.col(f"`{name.replace('`', '``')}`") for name in plain)
-    slices = F.coalesce("_slices", F.lit(1))
+    slices = F.coalesce(count, F.lit(1))
     spread = F.hash(key_hash, *cells).cast("long") + F.spark_partition_id()
     dealt = salted(rows, F.pmod(spread, slices))
     copied = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*on, salt], how).drop(salt)
