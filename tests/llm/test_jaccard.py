@@ -6,10 +6,12 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import cluttered, documents, prose, reworded, smallest_reachable
+from tests.test_cluster import failing_once
 from tillhouse.llm.jaccard import drop_near_duplicates, jaccard_join
 from tillhouse.llm.set_trie import SetTrie, WeightedSets
 
@@ -61,6 +63,14 @@ def test_components_and_link_counts_equal_brute_force(spark, width, threshold, t
     assert sorted(map(tuple, joined.collect())) == all_pairs(texts, width, Fraction(threshold))
 
 
+@pytest.mark.parametrize("sets_per_slice", [2, 16])
+def test_skipping_connected_tiles_loses_no_link(spark, sets_per_slice):
+    texts = families()
+    joined = jaccard_join(documents(spark, texts), count_links=False, sets_per_slice=sets_per_slice)
+    expected = [row[:3] for row in all_pairs(texts, 5, Fraction(4, 5))]
+    assert sorted(map(tuple, joined.collect())) == expected
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_the_tree_prunes_no_match(seed):
     chance, threshold = random.Random(seed), Fraction(2, 3)
@@ -74,14 +84,15 @@ def test_the_tree_prunes_no_match(seed):
         common = sum(map(weight.get, set(sets[a]) & set(sets[b])))
         return common >= threshold * (sizes[a] + sizes[b] - common)
 
-    found = {(a, b) for a, matches in SetTrie(stored).search(stored, threshold) for b in matches}
+    results = SetTrie(stored).search(stored, threshold, np.array(list(weight)))
+    found = {(a, b) for a, matches in results for b in matches}
     assert found == {(a, b) for a in range(40) for b in range(40) if similar(a, b)}
 
 
-def test_a_similarity_of_exactly_the_threshold_links(spark):
+def test_a_similarity_of_exactly_the_threshold_links_even_if_tasks_are_lost(spark):
     words = [f"w{n}" for n in range(20)]
     texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:])]
-    joined = jaccard_join(documents(spark, texts), width=1, threshold=0.85)
+    joined = jaccard_join(failing_once(documents(spark, texts)), width=1, threshold=0.85)
     assert sorted(map(tuple, joined.collect())) == [(0, 20, 0, 1), (1, 17, 0, 1), (2, 16, 2, 0)]
 
 

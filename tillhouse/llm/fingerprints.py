@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.columns import by_block, whole_text
 from tillhouse.llm.edit_embedding import EditEmbedding, edit_distance
-from tillhouse.llm.groups import Batches, Forest, map_tiles, smallest_linked
+from tillhouse.llm.groups import Batches
+from tillhouse.llm.tiles import Forest, enough_links, smallest_linked, take_seats
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.workspace import materialize
 
@@ -74,14 +75,15 @@ class Fingerprinter:
         stored_ids, probe_ids = indexed["id"].to_numpy(), probes["id"].to_numpy()
         stored, searching = (Ragged.of_code_points(t["text"].chunk(0)) for t in (indexed, probes))
         stored_bands, probe_bands = (
-            Ragged.of_lists(side["bands"]).values.reshape(len(side), -1) for side in (indexed, probes)
+            Ragged.of_lists(t["bands"]).values.reshape(len(t), -1) for t in (indexed, probes)
         )
-        # A pair is verified only in the bucket of the first band that it agrees in.
-        band = np.argmax(stored_bands[0] == indexed["bucket"][0].as_py())
+        owned = np.isin(probe_bands, Ragged.of_lists(indexed["buckets"]).values)
         forest = Forest(stored_ids, probe_ids)
         for row, own_id in enumerate(probe_ids):
-            met_before = (stored_bands[:, :band] == probe_bands[row, :band]).any(axis=1)
-            waiting = np.flatnonzero((stored_ids < own_id) & ~met_before)
+            # A pair is verified only by the group that owns the first band it agrees in.
+            agreeing = stored_bands == probe_bands[row]
+            is_ours = agreeing.any(axis=1) & owned[row, agreeing.argmax(axis=1)]
+            waiting = np.flatnonzero(is_ours & ((stored_ids < own_id) | (own_id not in stored_ids)))
             while len(waiting := waiting[forest.root(stored_ids[waiting]) != forest.root(own_id)]):
                 if self._distance(stored[waiting[0]], searching[row]) is not None:
                     forest.unite(np.array([own_id, stored_ids[waiting[0]]]))
@@ -111,8 +113,8 @@ def near_copy_classes(
 ) -> DataFrame:
     """For each row its integer ``key`` and as ``class_id`` the smallest key of its near copies.
 
-    Classes are closed under verified links. Equal texts are reduced to one beforehand, only texts
-    with a candidate are sent to buckets, and a hot bucket is cut into tiles.
+    Classes are closed under verified links. Equal texts are reduced to one beforehand, and a hot
+    band is cut into tiles, most of which need not be run once their texts are connected.
 
     Null and empty texts are copies of each other. Rows without a key are left out, and rows that
     repeat a key share a class. Other columns are ignored, and an empty table gives an empty result.
@@ -128,12 +130,12 @@ def near_copy_classes(
         .withColumn("fingerprint", fingerprinter.fingerprint("text"))
         .select("content", "id", "text", fingerprinter.bands("fingerprint").alias("bands"))
     )
-    members = distinct.selectExpr("id", "text", "bands", "explode(bands) AS bucket", "true AS indexed")
     load = F.greatest(F.lit(1 / texts_per_slice), F.octet_length("text") / _BYTES_PER_SLICE)
-    verified = map_tiles(members, load, fingerprinter.link_tile, "id long, root long")
+    seats = take_seats(distinct, F.col("bands"), F.size("bands"), load)
+    verified = enough_links(distinct, seats, fingerprinter.link_tile, "id long, root long")
     firsts = distinct.selectExpr("content", "id AS root")
     rows = materialize(lookup(texts.select("id", "content"), firsts, ["content"]).drop("content"))
-    classes = materialize(smallest_linked(materialize(verified).union(rows)))
+    classes = materialize(smallest_linked(verified.union(rows)))
     return lookup(rows, classes, ["id"], "left").select(
         F.col("id").alias(key), F.coalesce("component_id", "id").alias("class_id")
     )

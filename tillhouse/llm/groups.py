@@ -1,18 +1,13 @@
-"""Handing groups of rows to Python tasks, and turning the links that they find into classes."""
+"""Handing groups of rows to Python tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse.llm.arrays import run_offsets
-from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup
-from tillhouse.sources.workspace import materialize
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -42,73 +37,3 @@ def map_groups(
 
     arranged = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
     return arranged.mapInArrow(over_groups, schema)
-
-
-def map_tiles(
-    members: DataFrame,
-    load: Column,
-    compare: Callable[[pa.Table, pa.Table], Batches],
-    schema: str,
-) -> DataFrame:
-    """Let all members of each ``bucket`` meet those of them that are ``indexed``, without pairs.
-
-    Both sides of a bucket are cut by a hash of ``id`` into slices whose ``load`` adds up to about
-    1. ``compare(indexed, probes)`` is called for every two slices, so a hot bucket becomes many
-    tasks of bounded size. A bucket with one member is skipped. ``members`` is read twice.
-    """
-    slices = materialize(
-        members.groupBy("bucket")
-        .agg(
-            F.count("*").alias("members"),
-            F.ceil(F.sum(F.when(F.col("indexed"), load))).alias("index_slices"),
-            F.ceil(F.sum(load)).alias("probe_slices"),
-        )
-        .where("members > 1 AND index_slices > 0")
-        .drop("members")
-    )
-    seats = """inline(concat(
-        transform(sequence(0, index_slices - 1), other -> struct(
-            other AS index_slice, pmod(xxhash64(id), probe_slices) AS probe_slice, true AS probes)),
-        if(indexed, transform(sequence(0, probe_slices - 1), other -> struct(
-            pmod(xxhash64(id), index_slices) AS index_slice, other AS probe_slice, false AS probes)),
-            array())))"""
-    seated = lookup(members, slices, ["bucket"]).selectExpr(*members.columns, seats)
-
-    def compare_sides(pieces: Batches) -> Batches:
-        tile = pa.Table.from_batches(pieces).combine_chunks()
-        indexed = tile["probes"].chunk(0).false_count
-        if 0 < indexed < len(tile):
-            yield from compare(tile[:indexed], tile[indexed:])
-
-    keys = ["bucket", "index_slice", "probe_slice"]
-    return map_groups(seated, keys, compare_sides, schema, order=["probes", "id"])
-
-
-class Forest:
-    """The classes that links make among the ids of one tile."""
-
-    def __init__(self, *ids: np.ndarray):
-        self.ids = np.unique(np.concatenate(ids))
-        self.roots = self.ids.copy()
-
-    def places(self, ids: np.ndarray) -> np.ndarray:
-        """Where these stand in ``ids`` and ``roots``."""
-        return np.searchsorted(self.ids, ids)
-
-    def root(self, ids: np.ndarray) -> np.ndarray:
-        """The smallest id in the class of each."""
-        return self.roots[self.places(ids)]
-
-    def unite(self, ids: np.ndarray) -> None:
-        """Make one class of the classes of these ids."""
-        roots = self.root(ids)
-        if roots.min() != roots.max():
-            self.roots[np.isin(self.roots, roots)] = roots.min()
-
-
-def smallest_linked(links: DataFrame) -> DataFrame:
-    """For the ids that stored links (``id``, ``root``) connect, the smallest as ``component_id``."""
-    edges = links.where("id != root").selectExpr("id AS a", "root AS b")
-    nodes = materialize(connected_components(edges))
-    smallest = materialize(nodes.groupBy("component").agg(F.min("node").alias("component_id")))
-    return lookup(nodes, smallest, ["component"]).selectExpr("node AS id", "component_id")

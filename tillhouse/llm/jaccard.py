@@ -1,12 +1,12 @@
 """An exact self-join of documents on the Jaccard similarity of their word n-grams.
 
 Equal sets are first reduced to one, so any number of copies costs no comparisons. Each remaining
-set goes to the buckets of its rarest tokens, among which any similar set must share one. A bucket
-stores its sets in a prefix tree and searches it with all its members, and a pair counts only in
-the bucket of its first common token. Tasks return link counts and a spanning forest, never pairs.
+set meets those that share one of its rarest tokens, as any similar set must (``tiles``). A tile
+stores its sets in a prefix tree and searches it with all its probes, and a pair counts only where
+its first common token belongs. Tasks return link counts and a spanning forest, never pairs.
 
-A hot bucket is cut into tiles of bounded size. No link is given up for that, so the work on ``n``
-different texts that are nearly all alike grows with the ``n * n`` links that are being counted.
+No link is given up for speed. Counting the links among ``n`` different texts that are nearly all
+alike takes work in ``n * n``, spread over many tiles. Merely connecting them takes work in ``n``.
 """
 
 from fractions import Fraction
@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.columns import whole_text
-from tillhouse.llm.groups import Batches, Forest, map_tiles, smallest_linked
+from tillhouse.llm.groups import Batches
 from tillhouse.llm.set_trie import SetTrie, WeightedSets
 from tillhouse.llm.shingle_sets import MAX_BLOCK_BYTES, ordered_sets
+from tillhouse.llm.tiles import Forest, all_links, enough_links, smallest_linked, take_seats
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.workspace import materialize
 
@@ -35,6 +37,7 @@ def jaccard_join(
     threshold: float = 0.8,
     key: str = "doc_id",
     text: str = "text",
+    count_links: bool = True,
     sets_per_slice: int = SETS_PER_SLICE,
     block_bytes: int = MAX_BLOCK_BYTES,
 ) -> DataFrame:
@@ -42,7 +45,8 @@ def jaccard_join(
 
     A document's set is its distinct runs of ``width`` words with A-Z lower-cased, or all its words
     as one if it has fewer. Two documents link if their Jaccard similarity reaches the threshold,
-    exactly equal included. ``component_id`` is the smallest key that links lead to.
+    exactly equal included. ``component_id`` is the smallest key that links lead to. Without
+    ``count_links`` the components are the same, and ``n_links`` is left out.
 
     A null or blank text has no shingles and links with nothing. Rows without a key are left out.
     Rows that repeat a key each count as a document, but are one node and so share a component.
@@ -72,7 +76,7 @@ def jaccard_join(
             *(F.first(name).alias(name) for name in same_for_copies),
         )
     )
-    found = materialize(_search_buckets(distinct, ratio, sets_per_slice))
+    found = _search(distinct, ratio, count_links, sets_per_slice)
 
     alike = F.col("shared") * (ratio.numerator + ratio.denominator) >= (
         F.col("size") * 2 * ratio.numerator
@@ -90,12 +94,13 @@ def jaccard_join(
         .unionByName(sets.where("content IS NULL").select("id", "size"), allowMissingColumns=True)
     )
     links = found.select("id", "root").union(members.select("id", "root"))
-    return lookup(members, materialize(smallest_linked(links)), ["id"], "left").select(
+    result = lookup(members, materialize(smallest_linked(links)), ["id"], "left").select(
         F.col("id").alias(key),
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.zeroifnull("n_links").alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -111,7 +116,7 @@ def drop_near_duplicates(
     key a single one stays, chosen by content. ``documents`` is read several times.
     """
     verdicts = materialize(
-        jaccard_join(documents, width, threshold, key, text)
+        jaccard_join(documents, width, threshold, key, text, count_links=False)
         .groupBy(key)
         .agg(F.max(F.col(key) != F.col("component_id")).alias("goes"), F.count("*").alias("rows"))
         .where("goes OR rows > 1")
@@ -129,14 +134,14 @@ def drop_near_duplicates(
     return single.unionByName(chosen.select("row.*"))
 
 
-def _search_buckets(sets: DataFrame, threshold: Fraction, sets_per_slice: int) -> DataFrame:
-    carried = ("content", "id", "copies", "size", "tokens", "weights")
-    members = sets.selectExpr(
-        "*", "posexplode(slice(tokens, 1, probe_prefix)) AS (place, bucket)"
-    ).selectExpr("bucket", "place < index_prefix AS indexed", *carried)
+def _search(sets: DataFrame, threshold: Fraction, count: bool, sets_per_slice: int) -> DataFrame:
     load = F.greatest(F.lit(1 / sets_per_slice), F.size("tokens") / TOKENS_PER_SLICE)
+    prefix = F.expr("slice(tokens, 1, probe_prefix)")
+    seats = take_seats(sets, prefix, F.col("index_prefix"), load)
+    items = sets.select("content", "id", "copies", "size", "tokens", "weights")
+    find = all_links if count else enough_links
     search = partial(_search_tile, threshold=threshold)
-    return map_tiles(members, load, search, "content string, id long, root long, links long")
+    return find(items, seats, search, "content string, id long, root long, links long")
 
 
 def _search_tile(indexed: pa.Table, probes: pa.Table, threshold: Fraction) -> Batches:
@@ -149,7 +154,8 @@ def _search_tile(indexed: pa.Table, probes: pa.Table, threshold: Fraction) -> Ba
     ranks = tile["size"].to_numpy() * len(tile) + content_ranks
 
     forest, links = Forest(ids), np.zeros(len(tile), np.int64)
-    for row, matches in SetTrie(stored).search(searching, threshold, tile["bucket"][0].as_py()):
+    openers = np.unique(Ragged.of_lists(indexed["buckets"]).values)
+    for row, matches in SetTrie(stored).search(searching, threshold, openers):
         matches = matches + len(indexed)
         matches = matches[ranks[matches] > ranks[row]]
         links[matches] += copies[row]

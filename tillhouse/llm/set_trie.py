@@ -70,11 +70,11 @@ class SetTrie:
                 pending.append((node.children, branch[len(node.ending) :], fork))
 
     def search(
-        self, sets: WeightedSets, threshold: Fraction, first_token: int = 0
+        self, sets: WeightedSets, threshold: Fraction, openers: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Stored rows, each with the rows of ``sets`` that reach the Jaccard threshold with it.
 
-        Pairs that share a token below ``first_token`` are left out.
+        Only pairs whose first common token is among the sorted ``openers`` are reported.
         """
         part, whole = threshold.as_integer_ratio()
         probes = _Probes(sets)
@@ -87,10 +87,14 @@ class SetTrie:
         while pending:
             node, rows, overlap = pending.pop()
             held = probes.hold(rows, node.tokens)
-            overlap = overlap + np.einsum("t,tp->p", node.weights, held)
+            gained = np.einsum("t,tp->p", node.weights, held)
+            opening = np.flatnonzero((overlap == 0) & (gained > 0))
+            overlap = overlap + gained
             rest = np.minimum(probes.weight_after(rows, node.tokens[-1]), node.longest_rest)
             hopeful = enough(overlap + rest, rows, node.smallest_size)
-            hopeful &= ~held[node.tokens < first_token].any(axis=0)
+            if len(opening):
+                first = node.tokens[held[:, opening].argmax(axis=0)]
+                hopeful[opening] &= openers.take(openers.searchsorted(first), mode="clip") == first
             if not hopeful.any():
                 continue
             rows, overlap = rows[hopeful], overlap[hopeful]
