@@ -1,8 +1,12 @@
 """Fixtures for the text operators."""
 
 import os
+import pickle
+import subprocess
+import sys
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from tokenizers import Tokenizer
 
 from tillhouse.llm.queries import standard_codec
@@ -16,3 +20,22 @@ def codec():
 @pytest.fixture(scope="session")
 def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+@pytest.fixture(scope="package", autouse=True)
+def tasks_load_without_the_package():
+    """At the end, load all code that was sent to tasks where this package cannot be imported."""
+    shipped, dumps = set(), CloudPickleSerializer.dumps
+
+    def recording(serializer, code):
+        shipped.add(pickled := dumps(serializer, code))
+        return pickled
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(CloudPickleSerializer, "dumps", recording)
+        yield
+    load = """import pickle, sys
+sys.modules["tillhouse"] = None
+for pickled in pickle.load(sys.stdin.buffer):
+    pickle.loads(pickled)"""
+    subprocess.run([sys.executable, "-c", load], input=pickle.dumps(shipped), check=True)

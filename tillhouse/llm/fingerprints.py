@@ -104,6 +104,30 @@ class Fingerprinter:
         return F.size(F.filter(self._starts(width), agree))
 
 
+def compare_versions(rows: DataFrame, prints: Fingerprinter) -> DataFrame:
+    """How near each document is to an ``edited`` text of its own, and to the ``next`` document.
+
+    Rows have a ``doc_id``, a non-null ``text`` and its ``fingerprint``, and ``next`` is a struct of
+    the same two. ``bands_next`` counts the bands shared with that document. Where there is one, the
+    pair is verified, and ``edits_to_next`` is its edit distance if the two are near copies.
+    """
+    bands = prints.shared_bands("fingerprint", "next.fingerprint")
+    compared = rows.withColumns({"of_edited": prints.fingerprint("edited"), "bands_next": bands})
+    candidates = (F.when(F.col("bands_next") > 0, F.col(text)) for text in ("text", "next.text"))
+    report = compared.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        F.hex("of_edited").alias("edited_fingerprint"),
+        prints.likeness("fingerprint", "of_edited").alias("near_edited"),
+        prints.likeness("fingerprint", "next.fingerprint").alias("near_next"),
+        "bands_next",
+        prints.verified_distance(*candidates).alias("edits_to_next"),
+    )
+    return report.withColumn("fingerprint", F.hex("fingerprint"))
+
+
 def near_copy_classes(
     documents: DataFrame,
     fingerprinter: Fingerprinter = Fingerprinter(),
