@@ -78,10 +78,9 @@ def jaccard_join(
     )
     found = _search(distinct, ratio, count_links, sets_per_slice)
 
-    alike = F.col("shared") * (ratio.numerator + ratio.denominator) >= (
-        F.col("size") * 2 * ratio.numerator
-    )
-    among_copies = F.when(alike, F.col("copies") - 1).otherwise(0).alias("links")
+    # Rows of one content are alike, unless they are different texts under one repeated key.
+    part, whole = ratio.as_integer_ratio()
+    among_copies = F.expr(f"if({whole + part} * shared >= {2 * part} * size, copies - 1, 0) links")
     by_content = materialize(
         distinct.select("content", "id", among_copies)
         .unionByName(found.drop("root"))
@@ -149,7 +148,7 @@ def _search_tile(indexed: pa.Table, probes: pa.Table, threshold: Fraction) -> Ba
     stored, searching = WeightedSets.of(indexed), WeightedSets.of(probes)
     tile = pa.concat_tables([indexed, probes])
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    # Only the later set of a pair, by size and then content, probes for the earlier one.
+    # A pair is counted when its later set, by size and then content, probes for the earlier one.
     _, content_ranks = np.unique(tile["content"].to_numpy(), return_inverse=True)
     ranks = tile["size"].to_numpy() * len(tile) + content_ranks
 
@@ -157,11 +156,11 @@ def _search_tile(indexed: pa.Table, probes: pa.Table, threshold: Fraction) -> Ba
     openers = np.unique(Ragged.of_lists(indexed["buckets"]).values)
     for row, matches in SetTrie(stored).search(searching, threshold, openers):
         matches = matches + len(indexed)
-        matches = matches[ranks[matches] > ranks[row]]
-        links[matches] += copies[row]
-        links[row] += copies[matches].sum()
         forest.unite(ids[np.append(matches, row)])
-    content = tile["content"].combine_chunks()
-    found = {"content": content, "id": ids, "root": forest.root(ids), "links": links}
-    if links.any():
-        yield pa.record_batch(found).filter(links > 0)
+        later = matches[ranks[matches] > ranks[row]]
+        links[later] += copies[row]
+        links[row] += copies[later].sum()
+    content, roots = tile["content"].combine_chunks(), forest.root(ids)
+    if (linked := (links > 0) | (roots != ids)).any():
+        found = {"content": content, "id": ids, "root": roots, "links": links}
+        yield pa.record_batch(found).filter(linked)
