@@ -1,12 +1,12 @@
 """Column expressions that the operators share, and the bridge to vectorised task code."""
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of
@@ -15,6 +15,17 @@ from tillhouse.llm.arrays import offsets_of
 BLOCK_BYTES = 2**19
 BLOCK_ROWS = 2**13
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession, batch_bytes: int = 2**22) -> None:
+    """Make a session send Python less text at a time, unless it has a limit of its own.
+
+    Both the JVM and the worker hold a batch several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, batch_bytes)
+
 
 def blocks(values: pa.Array, max_size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut strings or lists into blocks of so many bytes or elements. Rows stay whole."""
@@ -28,6 +39,20 @@ def blocks(values: pa.Array, max_size: int = BLOCK_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def row_blocks(
+    batches: Iterable[pa.RecordBatch], column: str, max_size: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """A stream of rows cut into the ``blocks`` of one column, wherever its batches end."""
+    held = None
+    for batch in filter(len, batches):
+        held = batch if held is None else pa.concat_batches([held, batch])
+        *full, last = blocks(held[column], max_size)
+        yield from (held[block] for block in full)
+        held = held[last]
+    if held is not None:
+        yield held
+
+
 def whole_text(text: Column | str) -> Column:
     """A text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -42,9 +67,9 @@ def by_block(
     """Apply a function from Arrow array to Arrow array to a column, one block at a time."""
 
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for block in blocks(batch, max_size):
-                yield compute(batch[block])
+        rows = (pa.record_batch({"value": batch}) for batch in batches)
+        for block in row_blocks(rows, "value", max_size):
+            yield compute(block["value"])
 
     return F.arrow_udf(over_blocks, returns)(values)
 

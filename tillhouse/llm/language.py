@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, run_offsets
-from tillhouse.llm.columns import blocks, by_block, whole_text, with_fields
+from tillhouse.llm.columns import by_block, row_blocks, whole_text, with_fields
 from tillhouse.llm.groups import Batches
 from tillhouse.llm.sampling import SampleLimits, census_columns, draw_sample
 
@@ -211,10 +211,9 @@ def _inverse_frequencies(labelled: DataFrame, documents: int) -> np.ndarray:
 
     def count(batches: Batches) -> Batches:
         holders = np.zeros(_FEATURES, np.int64)
-        for batch in batches:
-            for block in blocks(batch["text"]):
-                features, _ = _ngram_counts(batch["text"][block])
-                holders += np.bincount(features.values, minlength=_FEATURES)
+        for block in row_blocks(batches, "text"):
+            features, _ = _ngram_counts(block["text"])
+            holders += np.bincount(features.values, minlength=_FEATURES)
         yield pa.record_batch({"feature": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
     partial_counts = labelled.select("text").mapInArrow(count, "feature long, holders long")

@@ -10,7 +10,7 @@ text is shuffled once and tokenised once, after the shuffle.
 """
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, ranges
 from tillhouse.llm.bpe import ENCODING_BLOCK_BYTES, BytePairCodec
-from tillhouse.llm.columns import blocks, range_number, whole_text
+from tillhouse.llm.columns import range_number, row_blocks, whole_text
 from tillhouse.llm.groups import Batches, map_groups
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.sources.workspace import materialize
@@ -151,21 +151,10 @@ def _shard_starts(texts: DataFrame, shard_bytes: int) -> list[int]:
     return sorted(row.id for row in starts.collect())[1:]
 
 
-def _stretches(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The rows in consecutive stretches of bounded size, wherever the batches happen to end."""
-    rest: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.concat_batches([*rest, batch])
-        *full, last = blocks(rows["text"], max_bytes)
-        yield from (rows[stretch] for stretch in full)
-        rest = [rows[last]]
-    yield from rest
-
-
 def _pack_shard(batches: Batches, codec: BytePairCodec, rules: _CutRules) -> Batches:
     policy, earlier_sequences = rules.policy, 0
     # A shard runs over its size by its last document, which need not start a stretch of its own.
-    for rows in _stretches(batches, 2 * policy.shard_bytes):
+    for rows in row_blocks(batches, "text", 2 * policy.shard_bytes):
         bare = codec.encode(rows["text"])
         stream = np.insert(bare.values, bare.offsets[1:], policy.end_id).astype("<u4")
         documents = Ragged(stream, bare.offsets + np.arange(len(bare) + 1))

@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import blocks, by_block, whole_text
+from tillhouse.llm.columns import by_block, row_blocks, whole_text
 from tillhouse.llm.groups import Batches
 from tillhouse.llm.guessing import GuessModel
 
+_COUNTING_BLOCK_BYTES = 2**23
 _ANY_CASE = re.ASCII | re.IGNORECASE
 
 # By kind: a pattern whose last group is the secret, and the fewest characters that it must have.
@@ -137,13 +138,12 @@ def frequent_words(documents: DataFrame, limit: int = 30_000, text: str = "text"
     """
 
     def count(batches: Batches) -> Batches:
-        for batch in batches:
-            for block in blocks(batch["text"], 2**23):
-                tally = pc.value_counts(pc.ascii_split_whitespace(batch["text"][block]).flatten())
-                words = pc.utf8_lower(pc.utf8_trim(tally.field("values"), "\"'.,;:!?()[]"))
-                counts = pa.record_batch({"word": words, "times": tally.field("counts")})
-                size = pc.utf8_length(words).to_numpy()
-                yield counts.filter(pc.and_(pc.utf8_is_alpha(words), (3 <= size) & (size <= 24)))
+        for block in row_blocks(batches, "text", _COUNTING_BLOCK_BYTES):
+            tally = pc.value_counts(pc.ascii_split_whitespace(block["text"]).flatten())
+            words = pc.utf8_lower(pc.utf8_trim(tally.field("values"), "\"'.,;:!?()[]"))
+            counts = pa.record_batch({"word": words, "times": tally.field("counts")})
+            size = pc.utf8_length(words).to_numpy()
+            yield counts.filter(pc.and_(pc.utf8_is_alpha(words), (3 <= size) & (size <= 24)))
 
     texts = documents.select(whole_text(text).alias("text"))
     counts = texts.mapInArrow(count, "word string, times long")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, offsets_of, run_offsets, scramble
-from tillhouse.llm.columns import blocks
+from tillhouse.llm.columns import blocks, row_blocks
 from tillhouse.llm.groups import Batches, map_groups
 from tillhouse.llm.words import Words
 
@@ -65,7 +65,7 @@ def ordered_sets(
     buckets = max(_MIN_BUCKETS, (total_bytes or 0) // _TEXT_BYTES_PER_BUCKET)
 
     def report(batches: Batches) -> Batches:
-        parts = (batch[part] for batch in batches for part in blocks(batch["text"], block_bytes))
+        parts = row_blocks(batches, "text", block_bytes)
         for block, rows in enumerate(parts, TaskContext.get().partitionId() << 32):
             yield _report(rows, block, width, buckets)
 
