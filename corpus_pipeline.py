@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import jaccard, language, packing, quality_model, queries, secret_scan
+from tillhouse.llm.columns import use_small_batches
 from tillhouse.session import build_session
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.workspace import materialize
@@ -22,6 +23,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on ``labels`` rejects, and the documents without words."""
+    use_small_batches(spark)
     model = quality_model.train_quality_model(docs, read_input(spark, sf_dir, "labels"))
     scored = quality_model.score_quality(_wrapped(docs), model)
     return scored.where(F.col("score") >= queries.MIN_QUALITY).select("document.*")
