@@ -6,6 +6,7 @@ import subprocess
 import sys
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 from tokenizers import Tokenizer
 
@@ -28,7 +29,10 @@ def tasks_load_without_the_package():
     shipped, dumps = set(), CloudPickleSerializer.dumps
 
     def recording(serializer, code):
-        shipped.add(pickled := dumps(serializer, code))
+        pickled = dumps(serializer, code)
+        # Large code is pickled once itself and once more as a handle, which only Spark can load.
+        if not isinstance(code, Broadcast):
+            shipped.add(pickled)
         return pickled
 
     with pytest.MonkeyPatch.context() as patched:
