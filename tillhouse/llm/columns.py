@@ -43,14 +43,16 @@ def row_blocks(
     batches: Iterable[pa.RecordBatch], column: str, max_size: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """A stream of rows cut into the ``blocks`` of one column, wherever its batches end."""
-    held = None
+    held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        held = batch if held is None else pa.concat_batches([held, batch])
-        *full, last = blocks(held[column], max_size)
-        yield from (held[block] for block in full)
-        held = held[last]
-    if held is not None:
-        yield held
+        rows = pa.Table.from_batches([*held, batch])
+        *full, last = blocks(rows[column], max_size)
+        yield from (pa.concat_batches(rows[block].to_batches()) for block in full)
+        held = rows[last].to_batches()
+    if held:
+        # Dropping the pieces first keeps a large last block from being held twice.
+        held, rows, batch = [pa.concat_batches(held)], None, None
+        yield from held
 
 
 def whole_text(text: Column | str) -> Column:
