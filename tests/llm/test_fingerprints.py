@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import cluttered, documents, prose, smallest_reachable
+from tillhouse.llm import edit_embedding
 from tillhouse.llm.arrays import scramble
 from tillhouse.llm.edit_embedding import EditEmbedding, edit_distance
 from tillhouse.llm.fingerprints import Fingerprinter, near_copy_classes
@@ -35,7 +36,9 @@ def with_typos(text, seed, typos):
     return "".join(letters)
 
 
-def test_fingerprints_sample_what_the_plain_walk_writes():
+@pytest.mark.parametrize("stretch", [4, 50, 2**19])
+def test_fingerprints_sample_what_the_plain_walk_writes(monkeypatch, stretch):
+    monkeypatch.setattr(edit_embedding, "_STRETCH_CHARACTERS", stretch)
     embedding, tape = EditEmbedding(walks=2, samples=8, seed=3), 2**20
     coins = embedding._random(0, tape) % 2
     offsets, clocks = embedding._random(1, 2**17) % tape, embedding._random(2, 2) % tape

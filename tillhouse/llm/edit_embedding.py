@@ -8,12 +8,14 @@ write the same again.
 
 A fingerprint samples what several walks write. Each of its bytes keeps one tick by reservoir
 sampling with shared coins, so it covers a text of any length evenly, and texts of nearly the same
-length nearly always keep the same tick.
+length nearly always keep the same tick. It also lets a walk forget each stretch that it has passed,
+so the walks take the same memory however long a text is.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,9 @@ from tillhouse.llm.arrays import Ragged, scramble
 
 _TAPE = 2**20
 
-# Texts walk side by side in groups with at most this many characters, padding included.
-_GROUP_CHARACTERS = 2**21
-_GROUP_TEXTS = 2**11
+# So many texts walk side by side, through so many of their characters together at a time.
+_GROUP_TEXTS = 2**8
+_STRETCH_CHARACTERS = 2**19
 
 
 @dataclass(frozen=True)
@@ -45,44 +47,68 @@ class EditEmbedding:
         """The fingerprint of each text; that of an empty one is all zeros."""
         lengths = pc.utf8_length(texts).to_numpy()
         prints = np.zeros((len(texts), self.size), np.uint8)
-        for rows in _similar_lengths(lengths):
+        longest_first = np.argsort(-lengths)[: np.count_nonzero(lengths)]
+        for start in range(0, len(longest_first), _GROUP_TEXTS):
+            rows = longest_first[start : start + _GROUP_TEXTS]
             prints[rows] = self._embed(Ragged.of_code_points(texts.take(rows)))
         return Ragged(prints.ravel(), np.arange(len(texts) + 1) * self.size).to_binary()
 
     def _embed(self, texts: Ragged) -> np.ndarray:
-        """The fingerprints of non-empty texts, one in each row."""
-        arrivals = self._arrivals(texts)
-        lanes = np.arange(arrivals[0].size).reshape(self.walks, -1).repeat(self.samples, axis=0)
-        arrivals = arrivals.reshape(len(arrivals), -1)
-        durations = arrivals[texts.lengths, lanes] - arrivals[0, lanes]
-        slots = np.arange(self.size)[:, None] << 32
-        ticks = self._kept_ticks[np.searchsorted(self._kept_ticks, slots + durations) - 1] - slots
+        """The fingerprints of non-empty texts, which come longest first, one in each row."""
+        prints = np.empty((len(texts), self.size), np.uint8)
+        for passed, arrivals in self._stretches(texts):
+            ends = np.minimum(texts.lengths[: arrivals.shape[2]] - passed, len(arrivals) - 1)
+            rows, kept, places = self._new_samples(arrivals, ends)
+            written = texts.values[texts.offsets[rows] + passed + places]
+            prints[rows, kept >> 32] = scramble(scramble(kept) + written)
+        return prints
+
+    def _stretches(self, texts: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+        """Where each stretch begins, and by place, walk and text the clock on getting there.
+
+        All coins lie on one endless tape, which each character reads from its own offset. A text
+        that ends within a stretch walks on in vain, and is left out of the next.
+        """
+        offset_of = (self._random(1, int(texts.values.max()) + 1) % _TAPE).astype(np.int32)
+        wait, wrap = self._waits.take, np.array(_TAPE - 1, np.int32)
+        lengths, clocks, passed = texts.lengths, self._start_times[:, None], 0
+        while walking := np.count_nonzero(lengths > passed):
+            places = np.arange(passed, min(passed + _STRETCH_CHARACTERS // walking, lengths[0]))
+            characters = texts.values.take(places[:, None] + texts.offsets[:walking], mode="clip")
+            arrivals = np.empty((len(places) + 1, self.walks, walking), np.int32)
+            arrivals[0] = clocks[:, :walking]
+            # Until its clocks are known, each place holds the offsets of the characters before it.
+            arrivals[1:] = offset_of.take(characters)[:, None]
+            for now, then in pairwise(arrivals.reshape(len(arrivals), -1)):
+                then += now
+                then &= wrap
+                then[:] = wait(then)
+                then += now
+            yield passed, arrivals
+            clocks, passed = arrivals[-1], passed + len(places)
+
+    def _new_samples(self, arrivals: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The text, ``slot << 32 | tick`` and place of each sample that a stretch replaces."""
+        slots, everyone = np.arange(self.size), np.arange(len(ends))
+        walk_of = slots // self.samples
+        to_ticks = (slots << 32) - self._start_times[walk_of]
+        reached = arrivals[ends, :, everyone].T[walk_of] + to_ticks[:, None]
+        kept = self._kept_ticks[np.searchsorted(self._kept_ticks, reached) - 1]
+        slots, rows = np.nonzero(kept >= arrivals[0, walk_of] + to_ticks[:, None])
+        kept = kept[slots, rows]
 
         # The character written at a tick is the last one that the walk has reached by then.
-        clock, place = arrivals[0, lanes] + ticks, np.zeros_like(ticks)
+        clock, lanes = kept - to_ticks[slots], walk_of[slots] * len(ends) + rows
+        places = np.zeros_like(rows)
         for power in reversed(range(len(arrivals).bit_length())):
-            further = np.minimum(place + 2**power, texts.lengths)
-            place = np.where(arrivals[further, lanes] <= clock, further, place)
-        written = texts.values[texts.offsets[:-1] + place]
-        return scramble(scramble(slots + ticks) + written).astype(np.uint8).T
-
-    def _arrivals(self, texts: Ragged) -> np.ndarray:
-        """By place, walk and text: the walk's clock when it gets there.
+            further = np.minimum(places + 2**power, len(arrivals) - 1)
+            places += (arrivals.take(further * arrivals[0].size + lanes) <= clock) * 2**power
+        return rows, kept, places
 
-        All coins lie on one endless tape. Each character reads it from its own offset, and each
-        walk's clock starts at its own time.
-        """
-        offsets = np.zeros((texts.lengths.max(), len(texts)), np.int32)
-        offset_of = (self._random(1, int(texts.values.max()) + 1) % _TAPE).astype(np.int32)
-        for row in range(len(texts)):
-            offsets[: len(texts[row]), row] = offset_of.take(texts[row])
-
-        arrivals = np.empty((len(offsets) + 1, self.walks, len(texts)), np.int32)
-        arrivals[0] = (self._random(2, self.walks) % _TAPE)[:, None]
-        wait, wrap = self._waits.take, np.int32(_TAPE - 1)
-        for offset, now, then in zip(offsets, arrivals, arrivals[1:]):
-            np.add(now, wait((now + offset) & wrap), out=then)
-        return arrivals
+    @cached_property
+    def _start_times(self) -> np.ndarray:
+        """What each walk's clock shows at the first character."""
+        return (self._random(2, self.walks) % _TAPE).astype(np.int32)
 
     @cached_property
     def _waits(self) -> np.ndarray:
@@ -110,15 +136,6 @@ class EditEmbedding:
         return scramble(origin + np.arange(count, dtype=np.uint64))
 
 
-def _similar_lengths(lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """The rows that are not empty, longest first, in groups that fit the limits."""
-    rows = np.argsort(-lengths)[: np.count_nonzero(lengths)]
-    while len(rows):
-        count = np.clip(_GROUP_CHARACTERS // lengths[rows[0]], 1, _GROUP_TEXTS)
-        yield rows[:count]
-        rows = rows[count:]
-
-
 def edit_distance(first: np.ndarray, second: np.ndarray, limit: int) -> int | None:
     """The Levenshtein distance of two arrays of code points, or None if it exceeds the limit.
 

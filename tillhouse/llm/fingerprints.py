@@ -22,7 +22,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.workspace import materialize
 
 # Many texts must walk side by side to keep each NumPy call busy.
-_WALKING_BLOCK_BYTES = 2**25
+_WALKING_BLOCK_BYTES = 2**23
 
 # One side of a tile holds about so many texts or so many bytes, whichever is reached first.
 TEXTS_PER_SLICE = 128
