@@ -12,7 +12,8 @@ from tests.llm.corpus import cluttered, documents, prose, smallest_reachable
 from tillhouse.llm import edit_embedding
 from tillhouse.llm.arrays import scramble
 from tillhouse.llm.edit_embedding import EditEmbedding, edit_distance
-from tillhouse.llm.fingerprints import Fingerprinter, near_copy_classes
+from tillhouse.llm.fingerprints import Fingerprinter, compare_versions, near_copy_classes
+from tillhouse.sources.workspace import materialize
 
 
 def points(text):
@@ -82,6 +83,20 @@ def test_likeness_falls_as_texts_drift_apart(spark):
     assert distances[0] == 0 and distances[1] <= 3 and distances[2:] == (None, None, None)
 
 
+def test_versions_are_compared_in_one_python_step(spark):
+    prints, text = Fingerprinter(), prose(1, 300)
+    (stored,) = prints.embedding.fingerprints(pa.array([text])).to_pylist()
+    following = F.struct(F.lit(text).alias("text"), F.lit(stored).alias("fingerprint"))
+    rows = documents(spark, [text, text + "!", prose(2, 300), ""])
+    rows = materialize(rows.withColumn("fingerprint", prints.fingerprint("text")))
+    versions = rows.withColumns({"edited": F.col("text"), "next": following})
+    compared = compare_versions(versions, prints)
+    assert compared._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+    found = sorted(compared.collect())
+    assert [row.edits_to_next for row in found] == [0, 1, None, None]
+    assert all(row.edited_fingerprint == row.fingerprint for row in found)
+
+
 def test_the_end_of_a_very_long_text_counts():
     text = prose(3, 30_000)
     texts = [text, "short", text[:-20_000] + "z" * 20_000, text, ""]

@@ -5,6 +5,7 @@ band are candidates, and candidates are verified by their true edit distance (Zh
 2017). So a reported near copy is always one, while a few near copies may be missed.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged
-from tillhouse.llm.columns import by_block, whole_text
+from tillhouse.llm.columns import by_block, row_blocks, whole_text
 from tillhouse.llm.edit_embedding import EditEmbedding, edit_distance
 from tillhouse.llm.groups import Batches
 from tillhouse.llm.tiles import Forest, enough_links, smallest_linked, take_seats
@@ -61,15 +62,30 @@ class Fingerprinter:
         """The edit distance of two texts if they are near copies, else null. Nulls give null."""
 
         def verify(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-            distances = [None] * len(firsts)
-            given = pc.and_(firsts.is_valid(), seconds.is_valid())
-            for row in pc.indices_nonzero(given).to_pylist():
-                pair = (Ragged.of_code_points(side[row : row + 1])[0] for side in (firsts, seconds))
-                distances[row] = self._distance(*pair)
-            return pa.array(distances, pa.int64())
+            return self._distances(firsts, seconds)
 
         return F.arrow_udf(verify, "long")(F.make_valid_utf8(first), F.make_valid_utf8(second))
 
+    def fingerprint_and_distance(self, text: Column | str, first: Column, second: Column) -> Column:
+        """A text's ``fingerprint`` and the verified ``distance`` of a pair, as one struct.
+
+        Asked for apart, each of the two would keep a Python worker of its own for every task.
+        """
+
+        def both(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            batches = map(pa.RecordBatch.from_struct_array, structs)
+            for block in row_blocks(batches, "text", _WALKING_BLOCK_BYTES):
+                prints = self.embedding.fingerprints(block["text"])
+                distances = self._distances(block["first"], block["second"])
+                yield pa.StructArray.from_arrays([prints, distances], ["fingerprint", "distance"])
+
+        texts = F.struct(
+            whole_text(text).alias("text"),
+            F.make_valid_utf8(first).alias("first"),
+            F.make_valid_utf8(second).alias("second"),
+        )
+        return F.arrow_udf(both, "fingerprint binary, distance long")(texts)
+
     def link_tile(self, indexed: pa.Table, probes: pa.Table) -> Batches:
         """Verify the candidates of a tile, except those that are already connected."""
         stored_ids, probe_ids = indexed["id"].to_numpy(), probes["id"].to_numpy()
@@ -91,6 +107,14 @@ class Fingerprinter:
         links = pa.record_batch({"id": forest.ids, "root": forest.roots})
         yield links.filter(forest.ids != forest.roots)
 
+    def _distances(self, firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        distances = [None] * len(firsts)
+        given = pc.and_(firsts.is_valid(), seconds.is_valid())
+        for row in pc.indices_nonzero(given).to_pylist():
+            pair = (Ragged.of_code_points(side[row : row + 1])[0] for side in (firsts, seconds))
+            distances[row] = self._distance(*pair)
+        return pa.array(distances, pa.int64())
+
     def _distance(self, first: np.ndarray, second: np.ndarray) -> int | None:
         return edit_distance(first, second, int(self.max_edit_share * max(len(first), len(second))))
 
@@ -112,18 +136,19 @@ def compare_versions(rows: DataFrame, prints: Fingerprinter) -> DataFrame:
     pair is verified, and ``edits_to_next`` is its edit distance if the two are near copies.
     """
     bands = prints.shared_bands("fingerprint", "next.fingerprint")
-    compared = rows.withColumns({"of_edited": prints.fingerprint("edited"), "bands_next": bands})
     candidates = (F.when(F.col("bands_next") > 0, F.col(text)) for text in ("text", "next.text"))
+    found = prints.fingerprint_and_distance("edited", *candidates)
+    compared = rows.withColumn("bands_next", bands).withColumn("found", found)
     report = compared.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
         "fingerprint",
-        F.hex("of_edited").alias("edited_fingerprint"),
-        prints.likeness("fingerprint", "of_edited").alias("near_edited"),
+        F.hex("found.fingerprint").alias("edited_fingerprint"),
+        prints.likeness("fingerprint", "found.fingerprint").alias("near_edited"),
         prints.likeness("fingerprint", "next.fingerprint").alias("near_next"),
         "bands_next",
-        prints.verified_distance(*candidates).alias("edits_to_next"),
+        F.col("found.distance").alias("edits_to_next"),
     )
     return report.withColumn("fingerprint", F.hex("fingerprint"))
 
