@@ -1,6 +1,7 @@
 """Packing keeps every token once and in order, and its cuts are the cheapest possible."""
 
 import random
+from collections import Counter
 from itertools import combinations, groupby, pairwise
 
 import numpy as np
@@ -75,5 +76,23 @@ def test_null_keys_ties_and_repeats_are_all_packed(spark, codec):
     assert (sequence.n_tokens, ids_of(sequence)) == (8, [66, 1, 64, 1, 65, 1, 65, 1, 9, 9])
 
 
+@pytest.mark.parametrize("hot_key", [None, 50])
+def test_a_hot_key_is_spread_over_shards_and_keeps_its_place(spark, codec, tokenizer, hot_key):
+    ids = [n if n % 3 == 0 else hot_key for n in range(240)]
+    texts = [prose(n, 150) for n in range(240)]
+    pieces = in_order(pack(documents(spark, texts, ids), codec, SMALL))
+
+    keys = [-1 if piece.doc_id is None else piece.doc_id for piece in pieces]
+    assert keys == sorted(keys)
+    rebuilt = []
+    for piece in pieces:
+        rebuilt += [[piece.doc_id]] if piece.start == 0 else []
+        rebuilt[-1] += ids_of(piece)
+    wanted = ((key, *tokenizer.encode(text).ids, 1) for key, text in zip(ids, texts))
+    assert Counter(map(tuple, rebuilt)) == Counter(wanted)
+    shards = Counter(p.sequence_id >> 32 for p in pieces if p.doc_id == hot_key and p.start == 0)
+    assert max(shards.values()) < shards.total() / 3
+
+
 def test_no_documents_give_no_pieces(spark, codec):
     assert pack(documents(spark, []), codec).collect() == []

@@ -5,8 +5,8 @@ window costs the padding that it needs plus a penalty for what its cut truncates
 end of a document, a little between sentences, and more inside a sentence.
 
 The stream is solved in shards of consecutive documents, each of them exactly. Shards follow from
-the keys and text sizes alone, so the result does not depend on how the input is partitioned. The
-text is shuffled once and tokenised once, after the shuffle.
+the keys and text sizes alone, so with distinct keys the result does not depend on how the input is
+partitioned. The text is shuffled once and tokenised once, after the shuffle.
 """
 
 from collections import deque
@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, ranges
@@ -31,6 +31,9 @@ from tillhouse.sources.workspace import materialize
 # is solved in consecutive stretches of the usual size.
 MAX_SHARDS = 100_000
 
+# Where a row stands in the stream. Null keys count as the lowest.
+_PLACE = f"coalesce(id, {-(2**63)}L)"
+
 _PIECES = """id long, start long, length long, ids binary, doc_tokens long, sequence_id long,
     offset long"""
 
@@ -68,11 +71,12 @@ def pack(
     id is in exactly one piece. ``sequence_id`` ascends with the stream but has gaps between shards.
 
     A null or empty text is just the closing id. Null keys come first, rows with equal keys go by
-    text, and repeated rows are packed each time. Other columns are ignored, and an empty table
-    gives no pieces.
+    text, and repeated rows are packed each time. The rows of a key that fills several shards are
+    dealt out over that many, and go by text within each. Other columns are ignored, and an empty
+    table gives no pieces.
     """
     texts = documents.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
-    shard = range_number(F.col("id"), _shard_starts(texts, policy.shard_bytes))
+    shard = _shard_of(_shard_starts(texts, policy.shard_bytes))
     pack_shard = partial(_pack_shard, codec=codec, rules=_CutRules(codec, policy))
     sharded = texts.withColumn("shard", shard)
     pieces = map_groups(sharded, ["shard"], pack_shard, _PIECES, order=["id", "text"])
@@ -142,13 +146,34 @@ class _CutRules:
 
 
 def _shard_starts(texts: DataFrame, shard_bytes: int) -> list[int]:
-    """The first key of each shard but the first, from a running total of the sizes alone."""
-    size = F.sum(F.octet_length("text") + 1).alias("size")
-    sizes = materialize(texts.where("id IS NOT NULL").groupBy("id").agg(size))
-    shard = f"(running_size - size) DIV greatest({shard_bytes}, total_size DIV {MAX_SHARDS} + 1)"
-    placed = with_running_totals(sizes, [], ["id"], ["size"])
-    starts = placed.groupBy(F.expr(shard)).agg(F.min("id").alias("id"))
-    return sorted(row.id for row in starts.collect())[1:]
+    """The first key of each shard but the first, from a running total of the sizes alone.
+
+    A key whose rows fill several shards is listed for each of them.
+    """
+    size, rows = F.sum(F.octet_length("text") + 1).alias("size"), F.count("*").alias("rows")
+    sizes = materialize(texts.groupBy(F.expr(_PLACE).alias("id")).agg(size, rows))
+    shard_size = f"greatest({shard_bytes}, total_size DIV {MAX_SHARDS} + 1)"
+    shards = (
+        with_running_totals(sizes, [], ["id"], ["size"])
+        .groupBy(F.expr(f"(running_size - size) DIV {shard_size}"))
+        .agg(F.min("id"), F.max("id"), F.expr(f"max(least(rows, size DIV {shard_size}))"))
+    )
+    starts = []
+    # Only a shard's last key can be larger than the shard.
+    for _, first, last, filled in shards.collect():
+        starts += [first, *[last] * filled] if filled > 1 else [first]
+    return sorted(starts)[1:]
+
+
+def _shard_of(starts: list[int]) -> Column:
+    """The last shard that starts at or before a row's key, or any of several that start at it."""
+    last = range_number(F.expr(_PLACE), starts)
+    if len(set(starts)) == len(starts):
+        return last
+    own_shards = last - range_number(F.expr(f"try_subtract({_PLACE}, 1)"), starts)
+    # The partition tells apart even rows that are copies, and is the same when a task is retried.
+    salt = F.hash("text", F.spark_partition_id())
+    return last - F.pmod(salt, F.greatest(own_shards, F.lit(1)))
 
 
 def _pack_shard(batches: Batches, codec: BytePairCodec, rules: _CutRules) -> Batches:
