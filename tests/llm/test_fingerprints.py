@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import cluttered, documents, prose, smallest_reachable
 from tillhouse.llm import edit_embedding
 from tillhouse.llm.arrays import scramble
-from tillhouse.llm.edit_embedding import EditEmbedding, edit_distance
+from tillhouse.llm.edit_embedding import EditEmbedding, edit_distance, fewest_edits
 from tillhouse.llm.fingerprints import Fingerprinter, compare_versions, near_copy_classes
 from tillhouse.sources.workspace import materialize
 
@@ -65,6 +65,23 @@ def test_edit_distance_equals_the_textbook_table():
         limit, distance = chance.randrange(12), levenshtein(first, second)
         expected = distance if distance <= limit else None
         assert edit_distance(points(first), points(second), limit) == expected
+        assert fewest_edits(points(first), points(second)) <= distance
+
+
+def test_the_lower_bound_spares_a_pair_that_is_exactly_at_the_limit():
+    text = points(prose(1, 600))
+    changed = text.copy()
+    changed[20:3220:40] = ord("#")
+    assert fewest_edits(text, changed) == edit_distance(text, changed, 80) == 80
+    assert edit_distance(text, changed, 79) is None
+
+
+def test_very_long_unlike_texts_are_ruled_out_without_the_full_search():
+    unrelated = (prose(1, 60_000)[:300_000], prose(2, 60_000)[:300_000])
+    for pair in (unrelated, ("a" * 300_000, "ab" * 150_000)):
+        first, second = map(points, pair)
+        assert fewest_edits(first, second) > 15_000
+        assert edit_distance(first, second, 15_000) is None
 
 
 def test_likeness_falls_as_texts_drift_apart(spark):

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import Ragged, scramble
+from tillhouse.llm.arrays import Ragged, run_offsets, scramble
 
 _TAPE = 2**20
 
@@ -29,6 +29,10 @@ _TAPE = 2**20
 _GROUP_TEXTS = 2**8
 _STRETCH_CHARACTERS = 2**19
 
+# A pair that is still apart after so many edits is first tested by its n-grams of these widths.
+_QUICK_EDITS = 32
+_GRAM_WIDTHS = (2, 4, 8, 16)
+
 
 @dataclass(frozen=True)
 class EditEmbedding:
@@ -140,7 +144,8 @@ def edit_distance(first: np.ndarray, second: np.ndarray, limit: int) -> int | No
     """The Levenshtein distance of two arrays of code points, or None if it exceeds the limit.
 
     For 0, 1, 2 … edits this finds how far each diagonal can get (Ukkonen, 1985), so the work
-    follows the square of the distance and not that of the length.
+    follows the square of the distance and not that of the length. Most pairs that are far beyond
+    the limit are ruled out early, by a lower bound.
     """
     goal = len(second) - len(first)
     if abs(goal) > limit:
@@ -163,6 +168,25 @@ def edit_distance(first: np.ndarray, second: np.ndarray, limit: int) -> int | No
             sliding, width = sliding[~stopped], min(8 * width, 1024)
         if abs(goal) <= edits and reach[goal + edits] == len(first):
             return edits
+        if edits == _QUICK_EDITS and fewest_edits(first, second) > limit:
+            return None
         around = np.pad(reach, 2, constant_values=unreachable)
         reach = np.maximum(np.maximum(around[1:-1], around[2:]) + 1, around[:-2])
     return None
+
+
+def fewest_edits(first: np.ndarray, second: np.ndarray) -> int:
+    """A lower bound on the Levenshtein distance, from the n-grams that have no partner.
+
+    An edit removes at most ``n`` of a text's n-grams and adds at most ``n`` (Ukkonen, 1992). They
+    are compared by hash, and a collision can only lower the bound.
+    """
+    grams, fewest = (scramble(first), scramble(second)), 0
+    for width in _GRAM_WIDTHS:
+        half = width // 2
+        own, other = grams = [scramble(3 * side[:-half] + side[half:]) for side in grams]
+        marked = np.sort(np.concatenate([own << 1, other << 1 | 1]))
+        sides = Ragged(marked & 1 == 1, run_offsets(marked >> 1))
+        unmatched = np.abs(2 * sides.sums() - sides.lengths).sum()
+        fewest = max(fewest, int(unmatched) // (2 * width))
+    return fewest
