@@ -9,10 +9,10 @@ from tests.building import delivered, raw, utc
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tillhouse.cli import main
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import LayoutError, Table
 from tillhouse.specs import sql_for
 from tillhouse.streaming import corrections, ingest, totals
-from tillhouse.streaming.inbox import CORRECTIONS, DELIVERIES
+from tillhouse.streaming.inbox import CORRECTIONS, DELIVERIES, replay
 from tillhouse.streaming.running import wait_for
 
 STREAMS = {
@@ -121,3 +121,29 @@ def test_state_has_the_partitions_asked_for_and_daily_sales_keep_one_store(spark
     stores = Path(lake.checkpoint_folder("")).glob("*/state/*/[0-9]*")
     assert sorted(store.name for store in stores) == list("01234")
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_replay_with_hot_lines_spreads_them_and_gives_the_same_result(
+    spark, awkward_tables, monkeypatch, name
+):
+    inbox, job, result = STREAMS[name]
+    monkeypatch.setattr("tillhouse.streaming.inbox.COPIES_PER_TASK", 1)
+    lake = replay(spark, awkward_tables, inbox, job)
+    assert lake.spread_copies
+    assert_matches_sql(result(lake), awkward_tables, sql_for(name))
+
+
+def test_one_copy_per_input_partition_reaches_the_task_of_a_hot_line(spark, lake):
+    spreading = Lake(spark, lake.base, state_partitions=4, spread_copies=True)
+    DELIVERIES.receive(lake, raw(spark, [delivered(1, 1)] * 900).repartition(3))
+    (stream,) = ingest.ingest_silver(DELIVERIES.read(lake), spreading)
+    wait_for([stream])
+    steps = stream.lastProgress.stateOperators
+    assert [step.customMetrics["numDroppedDuplicateRows"] for step in steps] == [2, 897]
+
+    DELIVERIES.receive(lake, raw(spark, [delivered(1, 1), delivered(1, 2)]))
+    with pytest.raises(LayoutError, match="began with spread_copies=True"):
+        ingest.ingest_silver(DELIVERIES.read(lake), lake)
+    main(["stream", "silver", lake.base, "--spread-copies"])
+    assert lake.silver().read().count() == 2

@@ -168,7 +168,7 @@ def _audit(options: Namespace) -> None:
 def _stream(options: Namespace) -> None:
     """process the files that arrive in BASE/inbox"""
     inbox, job = _STREAMS[options.job]
-    lake = Lake(build_session(), options.base, options.state_partitions)
+    lake = Lake(build_session(), options.base, options.state_partitions, options.spread_copies)
     wait_for(job(inbox.read(lake), lake, options.every))
 
 
@@ -242,6 +242,7 @@ def _parser() -> ArgumentParser:
     offered = [_argument(flag, help="Parquet rows") for flag in ("--deliveries", "--corrections")]
     target = _argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="of each file")
     state = _argument("--state-partitions", type=int, help="fixed at the stream's first start")
+    spread = _argument("--spread-copies", action="store_true", help="for lines sent very often")
 
     command(_run, base, *cleaning, inferring, years, by_month, version)
     command(_publish, base, years)
@@ -256,7 +257,7 @@ def _parser() -> ArgumentParser:
     command(_reconcile, base, *cleaning, inferring, *result)
     command(_audit, _argument("folder"), *result)
     every = _argument("--every", help="keep running at this interval, such as '1 minute'")
-    command(_stream, _argument("job", choices=_STREAMS), base, every, state)
+    command(_stream, _argument("job", choices=_STREAMS), base, every, state, spread)
     command(_report, _argument("name", choices=all_reports(), metavar="name"), base, as_of, *result)
     query = _argument("name", choices=all_queries(), metavar="name")
     command(_query, query, _argument("data_dir"), *result)

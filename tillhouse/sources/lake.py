@@ -19,13 +19,21 @@ class Lake:
     ``bronze`` holds the CSV exports, ``silver`` and ``gold`` one Parquet folder per table,
     ``reports`` and ``docs`` the dashboard data, and ``state`` what incremental and streaming jobs
     remember between runs. A new stream's state is split, for good, into ``state_partitions``
-    parts, by default the session's number of shuffle partitions.
+    parts, by default the session's number of shuffle partitions. ``spread_copies``, also for good,
+    prepares its streams for uploads that repeat one line more often than a task should read it.
     """
 
-    def __init__(self, spark: SparkSession, base: str, state_partitions: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        state_partitions: int | None = None,
+        spread_copies: bool = False,
+    ):
         self.spark = spark
         self.base = str(base).rstrip("/")
         self.state_partitions = state_partitions
+        self.spread_copies = spread_copies
         self._tables: dict[str, Table] = {}
 
     @classmethod

@@ -14,7 +14,7 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import PartitionedTable
 from tillhouse.sources.workspace import cached, scratch_scope
 from tillhouse.streaming.inbox import CORRECTIONS, replay
-from tillhouse.streaming.running import start
+from tillhouse.streaming.running import first_arrivals, start
 
 # Of two states of an order, the later is the greater in these columns.
 _STANDING = ("issued_at", "correction_id", "rows")
@@ -51,7 +51,7 @@ def keep_corrected_orders(
     changed = (
         as_facts(judged_lines(corrections.where("order_id IS NOT NULL")))
         .selectExpr("order_id", "issued_at", *CORRECTION_LINE, *if_clean)
-        .dropDuplicates(list(CORRECTION_LINE))
+        .transform(first_arrivals, CORRECTION_LINE, lake)
         .withColumn("issued_at", F.explode(F.array("issued_at", F.lit(None))))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("order_id", "issued_at", "correction_id")

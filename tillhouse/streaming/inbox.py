@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.schema import CORRECTION_SCHEMA, DELIVERY_SCHEMA
+from tillhouse.schema import CORRECTION_LINE, CORRECTION_SCHEMA, DELIVERY_LINE, DELIVERY_SCHEMA
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.running import wait_for
@@ -18,6 +18,9 @@ MAX_BYTES_PER_BATCH = 16 * 2**30
 ROWS_PER_STATE_PARTITION = 2_000_000
 MIN_STATE_PARTITIONS = 4
 
+# It spreads copies over several tasks if any line has more than this many.
+COPIES_PER_TASK = 1_000_000
+
 StreamJob = Callable[[DataFrame, Lake], Sequence[StreamingQuery]]
 
 
@@ -28,6 +31,7 @@ class Inbox:
     name: str
     schema: str
     time_column: str
+    line_key: tuple[str, ...]
 
     def folder(self, lake: Lake) -> str:
         """Where the files arrive."""
@@ -43,8 +47,8 @@ class Inbox:
         rows.write.mode("append").parquet(self.folder(lake))
 
 
-DELIVERIES = Inbox("delivery_lines", DELIVERY_SCHEMA, "received_at")
-CORRECTIONS = Inbox("correction_lines", CORRECTION_SCHEMA, "issued_at")
+DELIVERIES = Inbox("delivery_lines", DELIVERY_SCHEMA, "received_at", DELIVERY_LINE)
+CORRECTIONS = Inbox("correction_lines", CORRECTION_SCHEMA, "issued_at", CORRECTION_LINE)
 
 
 def replay(spark: SparkSession, data_dir: str, inbox: Inbox, job: StreamJob) -> Lake:
@@ -57,7 +61,9 @@ def replay(spark: SparkSession, data_dir: str, inbox: Inbox, job: StreamJob) ->
     time = F.unix_seconds(inbox.time_column)
     halfway, rows = recorded.agg((F.min(time) + F.max(time)) / 2, F.count("*")).first()
     partitions = max(MIN_STATE_PARTITIONS, rows // ROWS_PER_STATE_PARTITION)
-    lake = Lake.create(spark, job.__name__, state_partitions=partitions)
+    hot_lines = recorded.groupBy(*inbox.line_key).count().where(F.col("count") > COPIES_PER_TASK)
+    spread = rows > COPIES_PER_TASK and not hot_lines.isEmpty()
+    lake = Lake.create(spark, job.__name__, state_partitions=partitions, spread_copies=spread)
     for arrived in (time <= F.lit(halfway), time > F.lit(halfway)):
         inbox.receive(lake, recorded.where(arrived))
         wait_for(job(inbox.read(lake), lake))

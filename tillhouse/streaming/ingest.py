@@ -10,27 +10,27 @@ from tillhouse.operators.cleaning import RULES, clean_lines, judged_lines
 from tillhouse.schema import DELIVERY_LINE
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.inbox import DELIVERIES, replay
-from tillhouse.streaming.running import appending, freshest, publishing, start
+from tillhouse.streaming.running import appending, first_arrivals, freshest, publishing, start
 
 ALERT_RATE = 0.25
 REJECT_PERIODS = "reject_periods"
 
 
-def new_clean_lines(deliveries: DataFrame, *columns: str) -> DataFrame:
+def new_clean_lines(deliveries: DataFrame, lake: Lake, *columns: str) -> DataFrame:
     """These columns of each clean line of a delivery stream, the first time it arrives.
 
     Cleaning comes first, so only what is needed of the kept lines is shuffled.
     """
     lines = clean_lines(deliveries)
     narrow = lines.select(*DELIVERY_LINE, *columns) if columns else lines
-    return narrow.dropDuplicates(list(DELIVERY_LINE))
+    return first_arrivals(narrow, DELIVERY_LINE, lake)
 
 
 def ingest_silver(
     deliveries: DataFrame, lake: Lake, every: str | None = None
 ) -> list[StreamingQuery]:
     """Append each clean line to silver exactly once, however late or often it is sent."""
-    lines = new_clean_lines(deliveries.drop("received_at"))
+    lines = new_clean_lines(deliveries.drop("received_at"), lake)
     return [start(appending(lines, lake.silver()), lake, "silver", every)]
 
 
@@ -48,7 +48,7 @@ def monitor_rejects(
     periods = (
         judged_lines(deliveries)
         .select(*DELIVERY_LINE, "received_at", "rule_no")
-        .dropDuplicates(list(DELIVERY_LINE))
+        .transform(first_arrivals, DELIVERY_LINE, lake)
         .groupBy(F.window("received_at", "24 hours", "6 hours"))
         .agg(
             F.count("*").alias("lines"),

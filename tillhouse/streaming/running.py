@@ -50,18 +50,42 @@ def _session_settings(
                     spark.conf.set(key, own)
 
 
+def first_arrivals(lines: DataFrame, key: Sequence[str], lake: Lake) -> DataFrame:
+    """Each line of a stream, the first time that its key arrives.
+
+    Spark combines nothing before this shuffle, so all copies of a line go to one task. With the
+    lake's ``spread_copies``, those of each input partition are first reduced to one, in different
+    tasks. That costs a second shuffle and a second store of keys.
+    """
+    if lake.spread_copies:
+        marked = lines.withColumn("_partition", F.spark_partition_id())
+        lines = marked.dropDuplicates([*key, "_partition"]).drop("_partition")
+    return lines.dropDuplicates(list(key))
+
+
 def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
     """Start the named stream, or resume it where its checkpoint in the lake left off.
 
     With an interval such as ``"1 minute"`` it runs until stopped. Without one it works off what
     has arrived and ends. A new stream's state gets the lake's ``state_partitions``.
     """
+    _keep_layout(lake, name)
     partitions = {_PARTITIONS: str(lake.state_partitions)} if lake.state_partitions else {}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _session_settings(lake.spark, _STATE_SETTINGS, partitions):
         return writer.trigger(**trigger).start(checkpointLocation=lake.checkpoint_folder(name))
 
 
+def _keep_layout(lake: Lake, name: str) -> None:
+    """Record whether a new stream spreads copies, and refuse to resume one in the other way."""
+    folder = lake.checkpoint_folder(name)
+    marker = f"{folder}/_SPREADS_COPIES"
+    if lake.spread_copies and not files.exists(lake.spark, folder):
+        files.touch(lake.spark, marker)
+    elif lake.spread_copies != files.exists(lake.spark, marker):
+        raise LayoutError(f"The stream {name} began with spread_copies={not lake.spread_copies}")
+
+
 def wait_for(streams: Sequence[StreamingQuery]) -> None:
     """Wait until the streams have ended. If one fails, stop the others and raise its error."""
     try:

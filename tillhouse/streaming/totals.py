@@ -19,7 +19,7 @@ from tillhouse.sources.tables import Table
 from tillhouse.sources.workspace import cached
 from tillhouse.streaming.inbox import DELIVERIES, replay
 from tillhouse.streaming.ingest import new_clean_lines
-from tillhouse.streaming.running import freshest, publisher, publishing, start
+from tillhouse.streaming.running import first_arrivals, freshest, publisher, publishing, start
 
 DAYS_OPEN = 7
 DAILY_SALES = "daily_sales"
@@ -42,7 +42,7 @@ def keep_daily_sales(
     lines = (
         clean_lines(deliveries)
         .select(*DELIVERY_LINE, *key, "sales", "profit", F.when(late, F.struct("*")).alias("late"))
-        .dropDuplicates(list(DELIVERY_LINE))
+        .transform(first_arrivals, DELIVERY_LINE, lake)
     )
     figures = {
         "lines": F.count_if(F.isnull("late")),
@@ -80,7 +80,7 @@ def keep_best_sellers(
     products that the batch changed. Nothing else is read or ranked.
     """
     key = MONTHLY_TOP5.keys
-    lines = new_clean_lines(deliveries, *key, "order_quantity")
+    lines = new_clean_lines(deliveries, lake, *key, "order_quantity")
     units = lines.groupBy(*key).agg(F.sum("order_quantity").alias(MONTHLY_TOP5.ranked_by))
 
     def rank_again(contenders: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def keep_kpis(deliveries: DataFrame, lake: Lake, every: str | None = None) -> li
     customer's lines do not all meet in one task.
     """
     lines = new_clean_lines(
-        deliveries, "customer_name", "order_id", "order_quantity", "sales", "profit"
+        deliveries, lake, "customer_name", "order_id", "order_quantity", "sales", "profit"
     )
     members = "stack(3, 'customers', customer_name, 'orders', order_id, 'all', '') AS (kind, name)"
     seen = (
