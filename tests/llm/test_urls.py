@@ -29,8 +29,8 @@ def every_rule(url, rules):
     return (host, path, *max(fitting, default=(None, "allow"))[-2:])
 
 
-@pytest.mark.parametrize("ranges", ["1", "13"])
-def test_verdicts_equal_brute_force(spark, setting, ranges):
+@pytest.mark.parametrize(("ranges", "held"), [("1", 1000), ("13", 1000), ("13", 1)])
+def test_verdicts_equal_brute_force(spark, setting, ranges, held):
     chance = random.Random(0)
 
     def host():
@@ -45,7 +45,8 @@ def test_verdicts_equal_brute_force(spark, setting, ranges):
     urls += [f"https://A.B{path()}" for _ in range(500)]
     urls += [None, "", "a.b/x", "://", "x://a?/x", "http://a.b:80/", "http://É/", "ftp://.a/\n"]
     with setting("spark.sql.shuffle.partitions", ranges):
-        judged = judge_urls(pages(spark, urls), table(spark, RULES, rules), literal_hosts=True)
+        given = pages(spark, urls), table(spark, RULES, rules)
+        judged = judge_urls(*given, literal_hosts=True, rules_per_host=held)
         found = sorted(map(tuple, judged.collect()))
     assert found == [(number, *every_rule(url, rules)) for number, url in enumerate(urls)]
 
@@ -64,6 +65,16 @@ def test_a_hot_url_is_spread_over_the_ranges(spark):
     assert max(Counter(row.task for row in tasks).values()) < 1400
 
 
+def test_the_rules_of_a_crowded_host_compete_with_those_around_it(spark):
+    rules = [("big.test", f"/{n}", "block" if n % 3 else "allow") for n in range(3000)]
+    rules += [("test", "/12/long/path", "allow"), ("www.big.test", "/1", "allow")]
+    urls = [f"http://{sub}big.test/{n}/x" for n in range(0, 4000, 7) for sub in ("", "www.", "a")]
+    urls += ["http://big.test/12/long/path", "http://big.test/7\U0010ffff", "http://big.test", None]
+    judged = judge_urls(pages(spark, urls), table(spark, RULES, rules), rules_per_host=100)
+    expected = [(number, *every_rule(url, rules)) for number, url in enumerate(urls)]
+    assert sorted(map(tuple, judged.collect())) == expected
+
+
 def test_odd_rows_and_odd_rules(spark):
     long = "http://a.test/" + "x" * 300_000
     rows = pages(spark, ["http://a.test/", "http://a.test/", long, None], [1, 1, 2, None])

@@ -4,9 +4,10 @@ With its labels reversed, ``www.example.com`` has the key ``com.example.www.``,
 its subdomains fill one interval of keys, and any two such intervals are nested or apart. Rules and
 URLs are sorted together, and one sweep keeps the rules around the current key on a stack.
 
-Neither side is broadcast. The keys are cut into ranges of about equally many URLs, within a hot
+Neither side is broadcast. The keys are cut into ranges of about equally many rows, within a hot
 host too, and a rule goes to each range that its interval meets. A task holds only the rules of the
-current host and its parent domains.
+current host and its parent domains. A host with too many rules for that is swept beforehand, with
+the path as part of the key, so that the stack holds just the prefixes of one path.
 """
 
 from bisect import bisect_right
@@ -18,15 +19,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.llm.columns import range_number, whole_text
 from tillhouse.llm.groups import Batches
+from tillhouse.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# The most rules of one host that a task keeps in memory.
+RULES_PER_HOST = 100_000
+
 _SAMPLED_PER_RANGE = 20
 _PLACE = "struct<key: string, salt: bigint>"
+_URL = ["id", "host", "path", "salt"]
+_WINNER = pa.schema({"rule": pa.string(), "host_length": pa.int32(), "verdict": pa.string()})
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
@@ -43,13 +49,15 @@ def judge_urls(
     url: str = "url",
     default: str = ALLOW,
     literal_hosts: bool = False,
+    rules_per_host: int = RULES_PER_HOST,
 ) -> DataFrame:
     """For each row: its ``key``, ``host``, ``path``, the ``rule`` that decides and the ``verdict``.
 
     A rule (``host``, ``path``, ``verdict``) fits its host and all subdomains if the URL's path
     starts with its own. The longest rule wins, then the longer host, then ``block``. Without any,
     the rule is null and the verdict ``default``. Hosts are compared with A-Z lower-cased and,
-    unless ``literal_hosts`` is set, without user, port and closing dot.
+    unless ``literal_hosts`` is set, without user, port and closing dot. ``rules_per_host`` bounds
+    a task's memory and never changes a verdict.
 
     A URL that is null or lacks ``://`` has an empty host and path. Rules without a host or verdict
     are ignored, and one without a path fits all paths. Every row is judged, repeated or not. Other
@@ -66,44 +74,64 @@ def judge_urls(
     salt = F.xxhash64(key, url, F.spark_partition_id())
     urls = pages.select(
         F.col(key).alias("id"), _lower(host).alias("host"), path.alias("path"), salt.alias("salt")
-    ).withColumn("key", host_key(F.col("host")))
-    bounds = _range_bounds(urls)
-
-    def range_of(host_key: Column, salt: Column) -> Column:
-        return range_number(F.struct(host_key, salt).cast(_PLACE), bounds, _PLACE)
-
-    # A slash sorts right after the dot, so this is the first key beyond the rule's interval.
-    beyond, lowest = F.regexp_replace("key", r"\.\z", "/"), F.lit(None).cast("long")
-    met = F.sequence(range_of(F.col("key"), lowest), range_of(beyond, lowest))
-    intervals = (
+    )
+    own_key = host_key(F.col("host"))
+    rules = (
         rules.where("host != '' AND verdict IS NOT NULL")
         .select(_lower(whole_text("host")), whole_text("path"), "verdict")
         .toDF("host", "path", "verdict")
         .distinct()
-        .withColumn("key", host_key(F.col("host")))
-        .withColumn("range", F.explode(met))
+        .withColumns({"rule": F.concat("host", "path"), "host_length": F.length("host")})
+        .withColumn("key", own_key)
     )
-    points = urls.withColumn("range", range_of(F.col("key"), F.col("salt"))).drop("salt")
+    sizes = rules.groupBy("key").count()
+    crowded = [row.key for row in sizes.where(F.col("count") > rules_per_host).collect()]
+
+    # A URL lies under at most one host of each depth, so one sweep serves all hosts of a depth.
+    for depth in sorted({name.count(".") for name in crowded}):
+        names = [name for name in crowded if name.count(".") == depth]
+        domain = F.concat(F.substring_index(own_key, ".", depth), F.lit("."))
+        under = domain.isin(names) & own_key.startswith(domain)
+        points = urls.where(under).withColumn("key", F.concat(domain, "path"))
+        by_path = {"key": F.concat("key", "path"), "path": F.lit("")}
+        swept = _range_join(points, rules.where(F.col("key").isin(names)).withColumns(by_path))
+        urls = urls.where(~under).unionByName(materialize(swept), allowMissingColumns=True)
+
+    judged = _range_join(urls.withColumn("key", own_key), rules.where(~F.col("key").isin(crowded)))
+    verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
+    return judged.select(F.col("id").alias(key), "host", "path", "rule", verdict)
+
+
+def _range_join(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Give each URL the best of the rule that it has and those that prefix its key and path."""
+    places = urls.select("key", "salt").union(rules.select("key", F.lit(0).cast("long")))
+    bounds = _range_bounds(places)
+
+    def range_of(key: Column, salt: Column) -> Column:
+        return range_number(F.struct(key, salt).cast(_PLACE), bounds, _PLACE)
+
+    # UTF-8 has no byte 0xFF, so this sorts after every key that starts with the rule's.
+    beyond, lowest = F.concat("key", F.lit(b"\xff").cast("string")), F.lit(None).cast("long")
+    met = F.sequence(range_of(F.col("key"), lowest), range_of(beyond, lowest))
+    points = urls.withColumn("range", range_of(F.col("key"), F.col("salt")))
     merged = (
-        points.unionByName(intervals, allowMissingColumns=True)
+        points.unionByName(rules.withColumn("range", F.explode(met)), allowMissingColumns=True)
         .repartitionById(len(bounds) + 1, "range")
-        .sortWithinPartitions("key", F.col("verdict").isNull(), "path")
+        .withColumn("is_url", F.col("salt").isNotNull())
+        .sortWithinPartitions("key", "is_url", "path")
     )
-    result = StructType(merged.select("id", "host", "path").schema.fields)
-    result.add("rule", "string").add("verdict", "string")
-    judged = merged.mapInArrow(_sweep, result).fillna({"verdict": default})
-    return judged.withColumnRenamed("id", key)
+    return merged.mapInArrow(_sweep, merged.select(*_URL, *_WINNER.names).schema)
 
 
 def _lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def _range_bounds(urls: DataFrame) -> list[dict]:
-    """Places that cut the URLs into one range per shuffle partition, from a bounded sample."""
-    ranges = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(1.0, ranges * _SAMPLED_PER_RANGE / max(urls.count(), 1))
-    sampled = sorted(set(urls.sample(share, seed=0).select("key", "salt").collect()))
+def _range_bounds(places: DataFrame) -> list[dict]:
+    """Those of a bounded sample of places that cut them into one range per shuffle partition."""
+    ranges = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, ranges * _SAMPLED_PER_RANGE / max(places.count(), 1))
+    sampled = sorted(set(places.sample(share, seed=0).collect()))
     return [row.asDict() for row in sampled[_SAMPLED_PER_RANGE::_SAMPLED_PER_RANGE]]
 
 
@@ -116,6 +144,10 @@ class _Rule(NamedTuple):
     name: str | None
     verdict: str | None
 
+    @classmethod
+    def of(cls, name: str, host_length: int, verdict: str) -> "_Rule":
+        return cls(len(name), host_length, verdict == BLOCK, name, verdict)
+
 
 _NO_RULE = _Rule(-1, -1, False, None, None)
 
@@ -152,18 +184,19 @@ def _sweep(batches: Batches) -> Batches:
     active: list[_HostRules] = []
     for batch in batches:
         winners = []
-        columns = (batch[name].to_pylist() for name in ("key", "host", "path", "verdict"))
-        for key, host, path, verdict in zip(*columns):
+        columns = (batch[name].to_pylist() for name in ("key", "path", "is_url", *_WINNER.names))
+        for key, path, is_url, name, host_length, verdict in zip(*columns):
+            own = _NO_RULE if name is None else _Rule.of(name, host_length, verdict)
             while active and not key.startswith(active[-1].key):
                 active.pop()
-            if verdict is None:
-                winners.append(max((rules.best_for(path) for rules in active), default=_NO_RULE))
+            if is_url:
+                winners.append(max([own, *(rules.best_for(path) for rules in active)]))
                 continue
             if not active or active[-1].key != key:
                 active.append(_HostRules(key))
-            name = host + path
-            active[-1].add(path, _Rule(len(name), len(host), verdict == BLOCK, name, verdict))
-        urls = batch.filter(pc.is_null(batch["verdict"])).select(["id", "host", "path"])
-        names = pa.array([rule.name for rule in winners], pa.string())
-        verdicts = pa.array([rule.verdict for rule in winners], pa.string())
-        yield urls.append_column("rule", names).append_column("verdict", verdicts)
+            active[-1].add(path, own)
+        urls = batch.filter(batch["is_url"]).select(_URL)
+        for column, part in zip(_WINNER, ("name", "host_length", "verdict")):
+            values = [getattr(rule, part) for rule in winners]
+            urls = urls.append_column(column, pa.array(values, column.type))
+        yield urls
