@@ -79,6 +79,13 @@ def test_fixed_patterns_equal_plain_matching():
         ("My password is kV8rtz2p.", "kV8rtz2p"),
         ('passphrase = "blorf quenta zix"', "blorf quenta zix"),
         ("db://app:Zr4%qq81@db.example/main", "Zr4%qq81"),
+        ("cache://:Zr4%qq81@cache.example:6379", "Zr4%qq81"),
+        ("db://app:Z@r4%qq81@db.example/main", "Z@r4%qq81"),
+        ("db://app:Zr4%qq81@db.example?mail=me@a.example", "Zr4%qq81"),
+        (r'{"pwd": "x\"7#Lq9!z", "user": "me"}', r"x\"7#Lq9!z"),
+        ("pwd = 'x7#Lq9!z\\'", "x7#Lq9!z\\"),
+        ("The password is `x7#Lq9!z`.", "x7#Lq9!z"),
+        ("CONTRASEÑA: x7#Lq9!z", "x7#Lq9!z"),
         ("run --token Hq72mmXa0 now", "Hq72mmXa0"),
         ("Authorization: Bearer pZ8w.Kk31xQ", "pZ8w.Kk31xQ"),
     ],
@@ -95,6 +102,8 @@ def test_hard_values_in_a_context_are_secrets(text, value):
         "passcode=123456",
         "the password was forgotten",
         'pwd = "${DB_PASS}"',
+        "pwd = `${DB_PASS}`",
+        "cache://:changeme@cache.example",
         "pwd = read_vault_entry(name)",
         "x7#Lq9!z stands in no context",
     ],

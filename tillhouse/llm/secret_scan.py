@@ -37,10 +37,12 @@ BASE_PATTERNS = {
 KINDS = (*BASE_PATTERNS, "credential")
 
 # What a password is called in English, German, Spanish and French, and what other secrets are.
-_PASSWORD = "password|passwd|passphrase|passcode|pwd|passwort|kennwort|contraseña|mot de passe"
+_PASSWORD = "password|passwd|passphrase|passcode|pwd|passwort|kennwort|contrase[ñÑ]a|mot de passe"
 _SECRET = f"{_PASSWORD}|secret|token|credentials?|(?:api|access|private|secret)[_ -]?key"
 
-_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'`,;<>()\[\]{}]+))"""
+# A quoted value may hold escaped quotes. If it then has no end, its backslashes are plain ones.
+_QUOTED = "|".join(rf"{q}((?:[^{q}\\\n]|\\.)+|[^{q}\n]+){q}" for q in "\"'`")
+_VALUE = rf"""(?:{_QUOTED}|([^\s"'`,;<>()\[\]{{}}]+))"""
 _CONTEXTS = re.compile(
     "|".join(
         (
@@ -48,7 +50,7 @@ _CONTEXTS = re.compile(
             rf"(?:{_PASSWORD}) (?:is|was|ist|es|est):? +{_VALUE}",
             rf"--(?:{_SECRET}) +{_VALUE}",
             rf"authorization: *(?:bearer|basic) +{_VALUE}",
-            r"://[^\s/:@]+:([^\s/@]+)@",
+            r"://[^\s/:@]*:([^\s/@]+(?:@[^\s/@?#,;]+)*)@",
         )
     ),
     _ANY_CASE,
@@ -57,7 +59,7 @@ _CONTEXTS = re.compile(
 _REFERENCE = re.compile(r"\$[A-Z_]+|\$?[{(].*[})]|<.*>|%[\w()]+%?")
 
 # Every match of the patterns above contains one of these.
-_CUES = rf"(?i:{_SECRET}|authorization:)|AKIA|[0-9a-f]{{32}}|://[^\s/:@]+:"
+_CUES = rf"(?i:{_SECRET}|authorization:)|AKIA|[0-9a-f]{{32}}|://[^\s/:@]*:"
 
 _SPANS = "array<struct<kind: string, start: long, end: long, log10_guesses: double>>"
 _SPAN_TYPE = pa.struct(
