@@ -70,3 +70,11 @@ def test_without_both_labels_every_text_gets_the_prior(spark, marks, score):
     rows = documents(spark, [prose(1, 80), junk(3, 80)])
     scored = score_quality(rows, train_quality_model(rows, labels(spark, marks)))
     assert [row.score for row in scored.collect()] == [score, score]
+
+
+def test_fractional_labels_are_ignored_rather_than_rounded(spark):
+    rows = documents(spark, [prose(1, 80), prose(2, 80), junk(3, 80)])
+    types = {"doc_id": pa.int64(), "quality": pa.float64()}
+    marks = table(spark, types, [(0, 1.0), (1, 0.9), (2, float("nan"))])
+    scored = score_quality(rows, train_quality_model(rows, marks))
+    assert [row.score for row in scored.collect()] == pytest.approx([2 / 3] * 3)

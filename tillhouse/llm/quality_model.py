@@ -72,8 +72,9 @@ def train_quality_model(
     Unless both labels occur there is nothing to tell apart, and the model gives every text with
     words the smoothed share of label 1, which is one half without any labels.
     """
-    marks = labels.select(F.col(key).alias("key"), F.col(label).try_cast("int").alias("label"))
-    marks = materialize(marks.where("label IN (0, 1)").distinct())
+    marks = labels.select(F.col(key).alias("key"), F.col(label).try_cast("double").alias("mark"))
+    usable = marks.where("mark IN (0, 1)").selectExpr("key", "int(mark) AS label")
+    marks = materialize(usable.distinct())
     worded = documents.where(F.col(text).rlike(r"\S"))
     census = lookup(worded.select(F.col(key).alias("key"), *census_columns(text)), marks, ["key"])
     sample = draw_sample(census, limits)
