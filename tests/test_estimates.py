@@ -68,6 +68,23 @@ def test_heavy_sellers_are_all_found_and_nothing_light_is_listed(spark, data_dir
     assert not found
 
 
+def test_heavy_sellers_stand_out_from_a_catalogue_larger_than_the_sketches(spark):
+    lines = spark.range(200_000, numPartitions=70).selectExpr(
+        "2024 AS year",
+        "string(if(id % 50 = 0, -(id % 3) - 1, id)) AS product_name",
+        "int(if(id = 7, 9000, 1 + id % 7)) AS order_quantity",
+    )
+    units = Counter()
+    for line in range(200_000):
+        product = str(-(line % 3) - 1 if line % 50 == 0 else line)
+        units[product] += 9000 if line == 7 else 1 + line % 7
+    found = approximate.heavy_sellers(lines).collect()
+    assert {row.product_name for row in found} == {"-1", "-2", "-3", "7"}
+    for row in found:
+        assert row.year_units == units.total() and isinstance(row.estimated_units, int)
+        assert 0 <= units[row.product_name] - row.estimated_units <= units.total() / 2000
+
+
 def test_the_sample_draws_a_tenth_of_each_year_in_whole_orders(spark, data_dir):
     orders = over_silver(
         data_dir,

@@ -1,17 +1,23 @@
-"""The heaviest items of each group in one pass and bounded memory (Misra and Gries, 1982).
+"""The heaviest items of each group in one pass and bounded memory, without leaving the JVM.
 
-Every task keeps a fixed number of counters per group, and the summaries of all tasks are added up
-(Agarwal et al., "Mergeable Summaries", 2012). The long tail of items is never shuffled.
+Spark's frequent items sketch (Anderson et al., 2017) counts rows, not weights. So every binary
+digit of the weights gets a sketch of its own, and the counts are scaled and added up. Their errors
+add up in the same proportion, so the bound of one sketch holds for the sum. The long tail of items
+is never shuffled.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.workspace import materialize
 
+# But for a negligible chance, a sketch counts too high by at most this many times its rows per
+# slot. It leaves out the items below twice its error.
+_ERROR_PER_SLOT = 3.5
+
+# No task merges the sketches of more input partitions than this.
+_PARTITIONS_PER_SKETCH = 64
+
 
 def estimate_heavy_items(
     rows: DataFrame, group: str, item: str, weight: str, counters: int
@@ -22,41 +28,29 @@ def estimate_heavy_items(
     is never too high, and too low by at most ``total / (counters + 1)``. An item without a row has
     no more weight than that.
     """
-
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def summarise(batches):
-        def added_up(table, keys):
-            summed = table.group_by(keys, use_threads=False).aggregate([("weight", "sum")])
-            return summed.select([*keys, "weight_sum"]).rename_columns([*keys, "weight"])
-
-        def trimmed(table):
-            """At most ``counters`` items: all lose the weight of the first that does not fit."""
-            if table.num_rows <= counters:
-                return table
-            cut = np.partition(table["weight"].to_numpy(), -counters - 1)[-counters - 1]
-            lowered = table.set_column(2, "weight", pc.subtract(table["weight"], int(cut)))
-            return lowered.filter(pc.greater(lowered["weight"], 0))
-
-        summaries, totals = {}, {}
-        for batch in batches:
-            counted = added_up(pa.table(batch), ["group", "item"])
-            for key in pc.unique(counted["group"]).to_pylist():
-                part = counted.filter(pc.equal(counted["group"], key))
-                totals[key] = totals.get(key, 0) + pc.sum(part["weight"]).as_py()
-                if key in summaries:
-                    part = added_up(pa.concat_tables([summaries[key], part]), ["group", "item"])
-                summaries[key] = trimmed(part)
-        for key, summary in summaries.items():
-            nullable = pa.schema([field.with_nullable(True) for field in summary.schema])
-            yield from summary.cast(nullable).to_batches()
-            yield pa.record_batch([[key], [None], [totals[key]]], schema=nullable)
-
-    narrow = rows.select(group, item, F.col(weight).cast("bigint")).toDF("group", "item", "weight")
+    slots = 2 ** int(2 * _ERROR_PER_SLOT * (counters + 1)).bit_length()
+    tracked = slots * 3 // 4
+    sketches = (
+        rows.select(group, item, F.col(weight).cast("bigint"))
+        .toDF("group", "item", "weight")
+        .withColumn("shard", F.floor(F.spark_partition_id() / _PARTITIONS_PER_SKETCH))
+        .withColumn("digit", F.expr("explode(sequence(0, length(bin(weight)) - 1))"))
+        .where("bit_get(weight, digit) = 1")
+        .groupBy("group", "shard", "digit")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(item, {tracked}, {tracked}) AS top"))
+    )
+    error = f"least(bigint({_ERROR_PER_SLOT} * rows / {slots}), array_min(top.count) DIV 2)"
+    # The null item carries the total.
+    counts = """inline(array_append(
+        transform(top, found -> struct(found.item AS item, found.count - error AS times)),
+        struct(NULL AS item, rows AS times)))"""
     merged = materialize(
-        narrow.mapInArrow(summarise, narrow.schema.toNullable())
+        sketches.withColumn("error", F.expr(error))
+        .selectExpr("group", "digit", counts)
         .groupBy("group", "item")
-        .agg(F.sum("weight").alias("estimate"))
+        .agg(F.expr("sum(shiftleft(times, digit)) AS estimate"))
     )
     totals = merged.where("item IS NULL").select("group", F.col("estimate").alias("total"))
     items = merged.where("item IS NOT NULL").join(totals, "group")
-    return items.toDF(group, item, "estimate", "total")
+    surely_light = F.col("total") * (1 / (counters + 1) - 2 * _ERROR_PER_SLOT / slots)
+    return items.where(F.col("estimate") > surely_light).toDF(group, item, "estimate", "total")
