@@ -37,6 +37,20 @@ def with_typos(text, seed, typos):
     return "".join(letters)
 
 
+def copies_at_the_limit():
+    """Pairs of a text and a copy of it with up to 5% of edits, all made up for the tests."""
+    changes = [
+        lambda text: prose(99, 2000)[: len(text) // 20] + text,
+        lambda text: text[len(text) // 20 :],
+        lambda text: with_typos(text, 0, len(text) // 20),
+        lambda text: "".join("#" if n % 20 == 19 else c for n, c in enumerate(text)),
+        lambda text: "".join(c + "😀" * (n % 20 == 19) for n, c in enumerate(text)),
+    ]
+    for seed, change in enumerate(changes):
+        for text in (prose(seed, 8), prose(seed, 300), prose(seed, 3000), prose(seed, 3) * 200):
+            yield text, change(text)
+
+
 @pytest.mark.parametrize("stretch", [4, 50, 2**19])
 def test_fingerprints_sample_what_the_plain_walk_writes(monkeypatch, stretch):
     monkeypatch.setattr(edit_embedding, "_STRETCH_CHARACTERS", stretch)
@@ -139,5 +153,26 @@ def test_classes_equal_those_of_all_pairs(spark, texts_per_slice):
     assert len(found) == len(texts) + 1
 
 
+def test_shifted_and_much_edited_copies_join_their_originals(spark):
+    texts = [text for pair in copies_at_the_limit() for text in pair]
+    found = near_copy_classes(documents(spark, texts)).collect()
+    assert dict(found) == {number: number - number % 2 for number in range(len(texts))}
+
+
+def test_shifted_and_much_edited_neighbours_share_a_band_and_get_their_distance(spark):
+    prints, pairs = Fingerprinter(), list(copies_at_the_limit())
+    texts, others = zip(*pairs, (prose(1, 300), prose(2, 300)))
+    following = F.struct(
+        F.col("edited").alias("text"), prints.fingerprint("edited").alias("fingerprint")
+    )
+    rows = documents(spark, texts, edited=others)
+    rows = rows.withColumns({"fingerprint": prints.fingerprint("text"), "next": following})
+    *near, unrelated = sorted(compare_versions(materialize(rows), prints).collect())
+    distances = [edit_distance(points(one), points(other), len(one)) for one, other in pairs]
+    assert [row.edits_to_next for row in near] == distances
+    assert all(row.bands_next > 0 for row in near)
+    assert (unrelated.bands_next, unrelated.edits_to_next) == (0, None)
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_copy_classes(documents(spark, [])).collect() == []

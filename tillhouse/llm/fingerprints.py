@@ -2,7 +2,11 @@
 
 Fingerprints (``edit_embedding``) are cut into bands of sampled bytes. Texts that agree in a whole
 band are candidates, and candidates are verified by their true edit distance (Zhang and Zhang,
-2017). So a reported near copy is always one, while a few near copies may be missed.
+2017). So a reported near copy is always one.
+
+Walks that a shift or many edits have parted rarely meet again, so their bands find only the closest
+copies. Texts are therefore also candidates if they agree in a band of ``anchors``. Those reach up
+to the limit at any length, and their module gives the small chance of a miss.
 """
 
 from collections.abc import Iterator
@@ -14,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.anchors import AnchorBands
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.columns import by_block, row_blocks, whole_text
 from tillhouse.llm.edit_embedding import EditEmbedding, edit_distance
@@ -37,6 +42,12 @@ class Fingerprinter:
     embedding: EditEmbedding = EditEmbedding()
     band_bytes: int = 8
     max_edit_share: float = 0.05
+    anchor_band_count: int = 192
+
+    @property
+    def anchors(self) -> AnchorBands:
+        """The bands that are taken from a text itself, beside those of its fingerprint."""
+        return AnchorBands(self.max_edit_share, self.anchor_band_count, self.embedding.seed)
 
     def fingerprint(self, text: Column | str) -> Column:
         """The binary fingerprint of a whole text. Null is empty; equal texts give equal ones."""
@@ -58,6 +69,15 @@ class Fingerprinter:
             lambda start: F.xxhash64(start, F.substring(fingerprint, start, self.band_bytes)),
         )
 
+    def anchor_bands(self, text: Column | str) -> Column:
+        """A bucket number for each band of a text's anchors. Null is empty."""
+
+        def compute(texts: pa.Array) -> pa.Array:
+            offsets = np.arange(len(texts) + 1) * self.anchor_band_count
+            return Ragged(self.anchors.buckets(texts).ravel(), offsets).to_lists()
+
+        return by_block(compute, whole_text(text), "array<long>")
+
     def verified_distance(self, first: Column, second: Column) -> Column:
         """The edit distance of two texts if they are near copies, else null. Nulls give null."""
 
@@ -67,9 +87,9 @@ class Fingerprinter:
         return F.arrow_udf(verify, "long")(F.make_valid_utf8(first), F.make_valid_utf8(second))
 
     def fingerprint_and_distance(self, text: Column | str, first: Column, second: Column) -> Column:
-        """A text's ``fingerprint`` and the verified ``distance`` of a pair, as one struct.
+        """A text's ``fingerprint``, and a pair's verified ``distance`` and shared ``anchor_bands``.
 
-        Asked for apart, each of the two would keep a Python worker of its own for every task.
+        Asked for apart and not as one struct, each would keep a Python worker for every task.
         """
 
         def both(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -77,14 +97,17 @@ class Fingerprinter:
             for block in row_blocks(batches, "text", _WALKING_BLOCK_BYTES):
                 prints = self.embedding.fingerprints(block["text"])
                 distances = self._distances(block["first"], block["second"])
-                yield pa.StructArray.from_arrays([prints, distances], ["fingerprint", "distance"])
+                shared = self.anchors.shared(block["first"], block["second"])
+                yield pa.StructArray.from_arrays(
+                    [prints, distances, shared], ["fingerprint", "distance", "anchor_bands"]
+                )
 
         texts = F.struct(
             whole_text(text).alias("text"),
             F.make_valid_utf8(first).alias("first"),
             F.make_valid_utf8(second).alias("second"),
         )
-        return F.arrow_udf(both, "fingerprint binary, distance long")(texts)
+        return F.arrow_udf(both, "fingerprint binary, distance long, anchor_bands int")(texts)
 
     def link_tile(self, indexed: pa.Table, probes: pa.Table) -> Batches:
         """Verify the candidates of a tile, except those that are already connected."""
@@ -132,13 +155,13 @@ def compare_versions(rows: DataFrame, prints: Fingerprinter) -> DataFrame:
     """How near each document is to an ``edited`` text of its own, and to the ``next`` document.
 
     Rows have a ``doc_id``, a non-null ``text`` and its ``fingerprint``, and ``next`` is a struct of
-    the same two. ``bands_next`` counts the bands shared with that document. Where there is one, the
-    pair is verified, and ``edits_to_next`` is its edit distance if the two are near copies.
+    the same two. ``bands_next`` counts the bands of both kinds shared with that document. Every
+    pair is verified, even without one, so ``edits_to_next`` is its edit distance exactly if the two
+    are near copies.
     """
-    bands = prints.shared_bands("fingerprint", "next.fingerprint")
-    candidates = (F.when(F.col("bands_next") > 0, F.col(text)) for text in ("text", "next.text"))
-    found = prints.fingerprint_and_distance("edited", *candidates)
-    compared = rows.withColumn("bands_next", bands).withColumn("found", found)
+    bands = prints.shared_bands("fingerprint", "next.fingerprint") + F.col("found.anchor_bands")
+    found = prints.fingerprint_and_distance("edited", F.col("text"), F.col("next.text"))
+    compared = rows.withColumn("found", found).withColumn("bands_next", bands)
     report = compared.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
@@ -173,11 +196,12 @@ def near_copy_classes(
         .where("id IS NOT NULL")
         .withColumn("content", F.md5("text"))
     )
+    bands = F.concat(fingerprinter.bands("fingerprint"), fingerprinter.anchor_bands("text"))
     distinct = materialize(
         texts.groupBy("content")
         .agg(F.min("id").alias("id"), F.first("text").alias("text"))
         .withColumn("fingerprint", fingerprinter.fingerprint("text"))
-        .select("content", "id", "text", fingerprinter.bands("fingerprint").alias("bands"))
+        .select("content", "id", "text", bands.alias("bands"))
     )
     load = F.greatest(F.lit(1 / texts_per_slice), F.octet_length("text") / _BYTES_PER_SLICE)
     seats = take_seats(distinct, F.col("bands"), F.size("bands"), load)
