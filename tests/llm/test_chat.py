@@ -106,6 +106,31 @@ def test_a_long_conversation_can_be_split_into_records(spark):
     assert "".join(record.loss for record in records) == "".join(f"{n};" for n in range(250))
 
 
+def test_records_stay_bounded_when_turn_numbers_repeat(spark):
+    rows = messages(spark, [(1, n % 2 or None, "assistant", f"{n:03};") for n in range(250)])
+    records = sorted(read_back(chat.bounded_records(rows, 20)))
+    assert max(len(record.turns) for record in records) <= 20
+    in_order = [*range(0, 250, 2), *range(1, 250, 2)]
+    assert "".join(record.loss for record in records) == "".join(f"{n:03};" for n in in_order)
+
+
+def test_conversations_read_back_in_records_have_the_digests_of_whole_ones(spark):
+    chance = random.Random(0)
+    choices = (
+        [None, 1, 1, 2],
+        [None, -(2**62), -9, 0, 1, 2, 50, 2**62],
+        [None, "", "user", "assistant", "assistant"],
+        [None, "", "</turn>\n", "&", "amp;", "é😀"],
+    )
+    rows = [tuple(map(chance.choice, choices)) for _ in range(400)]
+    rows = messages(spark, [*rows, (3, 0, "assistant", "short"), *[(4, 0, "user", "same")] * 20])
+    found = chat.round_trip(rows, turns_per_record=7)
+    expected = chat.digests(chat.format_conversations(rows))
+    assert found.dtypes == expected.dtypes
+    assert sorted(found.collect(), key=repr) == sorted(expected.collect(), key=repr)
+    assert chat.round_trip(messages(spark, [])).collect() == []
+
+
 def test_no_messages_give_no_records_and_no_python_runs(spark):
     records = chat.digests(chat.format_conversations(messages(spark, [])))
     assert records.collect() == []

@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillhouse.llm.columns import let
+from tillhouse.sources.workspace import materialize
 
 PART = """struct<type: string, text: string, uri: string,
     width: int, height: int, seconds: double, pages: int>"""
 
+TURNS_PER_RECORD = 256
+
 _OPEN, _OPEN_END, _CLOSE = '<turn role="', '">\n', "</turn>\n"
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
+_HASHED = {"turns": "turns_sha256", "loss": "loss_sha256"}
 
 
 @dataclass(frozen=True)
@@ -165,29 +169,73 @@ def loss_text(formatted: str = "formatted", spans: str = "loss_spans") -> Column
 
 def digests(records: DataFrame) -> DataFrame:
     """What can be read back from each record, as sizes and SHA-256, to compare with its source."""
+    return _hashed(_read_back(records).drop("record"))
+
+
+def bounded_records(messages: DataFrame, turns_per_record: int, content: str = "text") -> DataFrame:
+    """Formatted records of at most so many turns, even where turn numbers repeat or are null.
+
+    Turns are numbered anew, with gaps, by a sort that spreads a conversation over the tasks. Its
+    records ascend in ``record``, but where they are cut may differ between runs.
+    """
+    order = ("conv_id", "turn", "role", content)
+    ranked = messages.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = ranked.withColumn("turn", F.monotonically_increasing_id())
+    return format_conversations(numbered, content, turns_per_record=turns_per_record)
+
+
+def round_trip(
+    messages: DataFrame, content: str = "text", turns_per_record: int = TURNS_PER_RECORD
+) -> DataFrame:
+    """The ``digests`` of whole conversations, which are formatted and read back record by record.
+
+    A long conversation goes through ``bounded_records``. Only the two strings read back from them
+    meet in one task, which they must fit, because SHA-256 cannot be put together from pieces.
+    """
+    sizes = messages.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = materialize(sizes.where(F.col("count") > turns_per_record).select("long_id"))
+    is_long = messages["conv_id"].eqNullSafe(long_ids["long_id"])
+    short, long = (messages.join(long_ids, is_long, how) for how in ("anti", "semi"))
+
+    def whole(name: str) -> Column:
+        joined = F.expr(f"listagg({name}) WITHIN GROUP (ORDER BY record)")
+        return (joined if name in _HASHED else F.sum(name)).alias(name)
+
+    read = _read_back(bounded_records(long, turns_per_record, content))
+    merged = read.groupBy("conv_id").agg(*map(whole, read.drop("conv_id", "record").columns))
+    return digests(format_conversations(short, content)).unionByName(_hashed(merged))
+
+
+def escape(text: Column) -> Column:
+    """A text without the characters that markers are made of."""
+    return reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), _ESCAPES, text)
+
+
+def unescape(text: Column) -> Column:
+    """The exact inverse of ``escape``."""
+    undone = [pair[::-1] for pair in reversed(_ESCAPES)]
+    return reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), undone, text)
+
+
+def _read_back(records: DataFrame) -> DataFrame:
     read = records.withColumns({"turns": read_turns("formatted"), "loss": loss_text()})
     lines = F.transform("turns", lambda t: F.format_string("%s\n%s\n", t["role"], t["text"]))
     return read.select(
         "conv_id",
+        "record",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.array_join(lines, "").alias("turns"),
         F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
+        "loss",
         F.length("formatted").cast("long").alias("formatted_chars"),
         F.size("attachments").cast("long").alias("n_attachments"),
         "expanded_tokens",
     )
 
 
-def escape(text: Column) -> Column:
-    """A text without the characters that markers are made of."""
-    return reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), _ESCAPES, text)
-
-
-def unescape(text: Column) -> Column:
-    """The exact inverse of ``escape``."""
-    undone = [pair[::-1] for pair in reversed(_ESCAPES)]
-    return reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), undone, text)
+def _hashed(read: DataFrame) -> DataFrame:
+    hashed = read.withColumns({name: F.sha2(name, 256) for name in _HASHED})
+    return hashed.withColumnsRenamed(_HASHED)
 
 
 def _segment(kind: str, text: Column, tokens: Column, uri: Column | None = None) -> Column:
