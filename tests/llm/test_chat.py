@@ -53,6 +53,15 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
     assert record.expanded_tokens == 6 + 51 + 1024 + (2 + 2 + 1) + 4
 
 
+def test_a_text_part_counts_the_tokens_it_carries_and_is_otherwise_estimated(spark):
+    counted = pa.list_(pa.struct({"text": pa.string(), "tokens": pa.int32()}))
+    given = enumerate([11, 0, None, -1])
+    rows = [(n, 0, "user", [{"text": "1 2 3 4 5 6", "tokens": tokens}]) for n, tokens in given]
+    records = chat.format_conversations(table(spark, KEYS | {"parts": counted}, rows), "parts")
+    markers = 2
+    assert [r.expanded_tokens - markers for r in sorted(records.collect())] == [11, 0, 3, 3]
+
+
 def test_no_text_can_pass_for_a_marker(spark):
     chance = random.Random(0)
     pieces = ['<turn role="', '">\n', "</turn>\n", "<image 1/>"]

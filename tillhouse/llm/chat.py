@@ -23,7 +23,7 @@ from tillhouse.llm.columns import let
 from tillhouse.sources.workspace import materialize
 
 PART = """struct<type: string, text: string, uri: string,
-    width: int, height: int, seconds: double, pages: int>"""
+    width: int, height: int, seconds: double, pages: int, tokens: bigint>"""
 
 TURNS_PER_RECORD = 256
 
@@ -36,8 +36,9 @@ _HASHED = {"turns": "turns_sha256", "loss": "loss_sha256"}
 class PartVisitor:
     """What each type of part becomes, and how many tokens a model expands it to.
 
-    A subclass handles another type by adding a ``visit_<type>`` method. Text tokens are estimated
-    from the bytes. An attachment of unknown type or size counts ``fallback_tokens``.
+    A subclass handles another type by adding a ``visit_<type>`` method. A text part counts the
+    ``tokens`` that it carries; if they are null or negative, they are estimated from its bytes. An
+    attachment of unknown type or size counts ``fallback_tokens``.
     """
 
     bytes_per_token: int = 4
@@ -56,7 +57,9 @@ class PartVisitor:
     def visit_text(self, part: Column) -> Column:
         """The escaped text itself."""
         text = escape(F.coalesce(part["text"], F.lit("")))
-        return _segment("text", text, F.ceil(F.octet_length(text) / self.bytes_per_token))
+        estimate = F.ceil(F.octet_length(text) / self.bytes_per_token)
+        tokens = F.when(part["tokens"] >= 0, part["tokens"]).otherwise(estimate)
+        return _segment("text", text, tokens)
 
     def visit_image(self, part: Column) -> Column:
         """One token for each square patch."""
