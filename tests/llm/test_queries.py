@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 
+from tests.llm.corpus import documents
 from tillhouse.llm import queries
 from tillhouse.llm.fingerprints import Fingerprinter
 from tillhouse.specs import sql_for
@@ -83,6 +84,22 @@ def test_secret_digests_describe_the_spans(spark, medium_tables):
     assert 0 < sum(bool(row.spans) for row in rows) < len(rows) / 10
 
 
+def test_a_fixed_span_is_the_whole_match(spark, tmp_path):
+    # These credentials are made up for the test.
+    digits = "9f1c04be7a35d268" * 2
+    cases = [
+        (None, "", ""),
+        ("token=aaaa", "", ""),
+        ('😀 "API_Key" : "Zk38dhq2"', "assign:3:23", ""),
+        (f"token={digits}", "assign:0:38,hex:6:38", ""),
+        ("pwd: token=Zk38dhq2", "assign:5:19", ",credential:5:19"),
+    ]
+    documents(spark, [case[0] for case in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    expected = [(sha256(fixed), fixed + added) for _, fixed, added in cases]
+    assert [(row.base_sha256, row.spans) for row in rows] == expected
+
+
 def test_held_out_languages_are_right(spark, medium_tables):
     truth = by_id(medium_tables, "documents", "lang")
     rows = queries.language_predictions(spark, medium_tables).collect()

@@ -43,15 +43,23 @@ def corpus_scanner(documents: DataFrame) -> secret_scan.SecretScanner:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and digest of the fixed kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and digest of the fixed kinds.
+
+    The span of a fixed kind is its pattern's whole match, so an assignment includes its keyword.
+    """
     documents = read_input(spark, data_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
+    def entry(span: Column) -> Column:
+        kind, start = span["kind"], span["match_start"]
+        rank = F.array_position(F.lit(list(secret_scan.KINDS)), kind)
+        written = F.concat_ws(":", kind, start, span["end"])
+        return F.struct(start.alias("start"), rank.alias("rank"), written.alias("written"))
+
     def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(written, ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["written"], ",")
 
     base = secret_scan.BASE_PATTERNS
     return secret_scan.find_secrets(documents, corpus_scanner(documents)).select(

@@ -61,9 +61,17 @@ _REFERENCE = re.compile(r"\$[A-Z_]+|\$?[{(].*[})]|<.*>|%[\w()]+%?")
 # Every match of the patterns above contains one of these.
 _CUES = rf"(?i:{_SECRET}|authorization:)|AKIA|[0-9a-f]{{32}}|://[^\s/:@]*:"
 
-_SPANS = "array<struct<kind: string, start: long, end: long, log10_guesses: double>>"
+_SPANS = (
+    "array<struct<kind: string, start: long, end: long, log10_guesses: double, match_start: long>>"
+)
 _SPAN_TYPE = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log10_guesses": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "log10_guesses": pa.float64(),
+        "match_start": pa.int64(),
+    }
 )
 
 
@@ -76,15 +84,19 @@ class SecretScanner:
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """The kind, start and end of each secret in a text, by start and then kind."""
+        return [match[:3] for match in self.matches(text)]
+
+    def matches(self, text: str) -> list[tuple[str, int, int, int]]:
+        """The ``spans``, each with the start of its fixed pattern's match, or else its own."""
         found = [
-            (kind, *match.span(match.lastindex))
+            (kind, *match.span(match.lastindex), match.start())
             for kind, (pattern, shortest) in BASE_PATTERNS.items()
             for match in pattern.finditer(text)
             if len(match[match.lastindex]) >= shortest
         ]
-        taken = {(start, end) for _, start, end in found}
+        taken = {(start, end) for _, start, end, _ in found}
         found += [
-            ("credential", start, end)
+            ("credential", start, end, start)
             for start, end in _context_values(text)
             if (start, end) not in taken and self.model.cost(text[start:end]) >= self.min_cost
         ]
@@ -95,8 +107,8 @@ class SecretScanner:
         found = [()] * len(texts)
         for row, text in _with_cues(texts):
             found[row] = [
-                (kind, start, end, self.model.cost(text[start:end]))
-                for kind, start, end in self.spans(text)
+                (kind, start, end, self.model.cost(text[start:end]), match_start)
+                for kind, start, end, match_start in self.matches(text)
             ]
         return pa.array(found, pa.list_(_SPAN_TYPE))
 
@@ -118,6 +130,7 @@ def find_secrets(documents: DataFrame, scanner: SecretScanner, text: str = "text
     """Add the ``secrets`` in each whole text, in place of any column of that name.
 
     Each has a ``kind``, a ``start`` and exclusive ``end`` in code points, and ``log10_guesses``.
+    ``match_start`` is at the keyword of an ``assign``, and equals ``start`` for the other kinds.
     Spans of different kinds may overlap, and ties go in the order of ``KINDS``. A null or empty
     text has none. Every row is kept, repeated or not.
     """
