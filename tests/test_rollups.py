@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.building import line, silver
 from tests.comparing import assert_same_rows
-from tillhouse.analytics.drilldown import CUBE_DIMENSIONS, cube
+from tillhouse.analytics.drilldown import CUBE_DIMENSIONS, cube, place_rollup
 
 
 @pytest.fixture
@@ -41,3 +41,11 @@ def test_the_cube_holds_no_customer_once_per_grain(lines):
     found = result.select(*CUBE_DIMENSIONS, "grain", "lines", "sales", "customers")
     assert_same_rows(found.collect(), plain.collect())
     assert not any({"customer_name", "grain"} <= keys for keys in aggregation_keys(result))
+
+
+def test_the_drill_down_holds_no_order_once_per_level(lines):
+    result, places = place_rollup(lines), ("region", "state", "city")
+    plain = lines.rollup(*places).agg(F.round(F.sum("sales"), 2), F.count_distinct("order_id"))
+    assert_same_rows(result.select(*places, "sales", "orders").collect(), plain.collect())
+    by_order = [keys for keys in aggregation_keys(result) if "order_id" in keys]
+    assert all(keys == {"order_id", *places} for keys in by_order)
