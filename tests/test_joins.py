@@ -39,6 +39,15 @@ def test_salting_changes_no_result(spark, nothing_fits, monkeypatch, how, max_ho
     assert_same_rows(joins.lookup(rows, table, ["key"], how).collect(), expected)
 
 
+@pytest.mark.parametrize("limit", [-1, 60])
+def test_splitting_a_lookup_changes_no_result(spark, nothing_fits, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    rows = skewed_rows(spark)
+    table = frame(spark, key=["hot", "hot", "2", "4", "unused", None], value=[1, 2, 3, 4, 5, 6])
+    joined = joins.split_lookup(rows, table, ["key"], uses=rows.where("key != '4'"))
+    assert_same_rows(joined.collect(), rows.join(table, "key").collect())
+
+
 def test_a_hot_key_matches_across_integer_types(spark, nothing_fits):
     rows = spark.range(60, numPartitions=6).selectExpr("int(7) AS key")
     assert joins.lookup(rows, frame(spark, key=[7, 2**40]), ["key"]).count() == 60

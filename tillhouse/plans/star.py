@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_concurrently
 from tillhouse.operators.cleaning import clean_lines
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import split_lookup
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.schema import DELIVERY_LINE
 from tillhouse.sources.inputs import read_clean, read_input
@@ -20,6 +20,7 @@ from tillhouse.sources.tables import Table
 from tillhouse.sources.workspace import materialize, scratch_scope
 
 # The columns of each dimension. A member is one combination of them, null matching null.
+# The largest is first: it is joined while the rows carry keys in place of the others' text.
 DIMENSIONS = {
     "customer": ("customer_name", "customer_segment"),
     "product": ("product_name", "product_category", "product_sub_category"),
@@ -62,19 +63,22 @@ class StarSchema:
 
     def read(self) -> DataFrame:
         """Every fact with the keys and columns of its three members."""
-        rows = self.facts.read()
+        rows = facts = self.facts.read()
         for name in DIMENSIONS:
-            rows = lookup(rows, self.dimension(name).read(), [f"{name}_key"])
+            rows = split_lookup(rows, self.dimension(name).read(), [f"{name}_key"], facts)
         members = (c for name, columns in DIMENSIONS.items() for c in (f"{name}_key", *columns))
         return rows.select("load_no", *_FIGURES, *members)
 
     def _facts_of(self, lines: DataFrame, load_no: int) -> DataFrame:
         additions = (partial(self._add_members, name, lines) for name in DIMENSIONS)
         run_concurrently(self._lake.spark, additions)
-        for name, columns in DIMENSIONS.items():
-            described = lines.withColumn("member", F.struct(*columns)).drop(*columns)
-            lines = lookup(described, self._keys(name), ["member"]).drop("member")
-        return lines.withColumn("load_no", F.lit(load_no))
+        facts = lines
+        for name, columns in reversed(DIMENSIONS.items()):
+            member = F.struct(*columns).alias("member")
+            described, uses = facts.select("*", member).drop(*columns), lines.select(member)
+            facts = split_lookup(described, self._keys(name), ["member"], uses).drop("member")
+        keys = (f"{name}_key" for name in DIMENSIONS)
+        return facts.select(*_FIGURES, *DELIVERY_LINE, *keys, F.lit(load_no).alias("load_no"))
 
     def _keys(self, name: str) -> DataFrame:
         # As one struct, a member equals itself even with a null in it.
