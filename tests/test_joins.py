@@ -48,6 +48,15 @@ def test_splitting_a_lookup_changes_no_result(spark, nothing_fits, monkeypatch,
     assert_same_rows(joined.collect(), rows.join(table, "key").collect())
 
 
+def test_sifting_clears_most_rows_and_none_that_has_a_match(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 2)
+    rows = spark.range(500).selectExpr("int(nullif(id, 0)) AS key")
+    parts = joins.sifted(rows, frame(spark, key=[7, 8, 499, 2**40]), ["key"])
+    clear, suspect = (part.collect() for part in parts)
+    assert_same_rows(clear + suspect, rows.collect())
+    assert {7, 8, 499} < {key for (key,) in suspect} and len(suspect) < 50
+
+
 def test_a_hot_key_matches_across_integer_types(spark, nothing_fits):
     rows = spark.range(60, numPartitions=6).selectExpr("int(7) AS key")
     assert joins.lookup(rows, frame(spark, key=[7, 2**40]), ["key"]).count() == 60

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.building import column, data_files, line, silver
 from tillhouse.schema import MONTH
+from tillhouse.sources import files, staging
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.staging import StagedWrite
 
@@ -78,6 +79,29 @@ def test_an_interrupted_merge_loses_no_untouched_line(spark, lake, crash_in_the_
     assert orders_in_files(table) == "abde"
 
 
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_large_files_are_moved_in_and_a_crash_loses_or_doubles_none(
+    spark, lake, monkeypatch, moves
+):
+    table = lake.silver(partition_by=MONTH).overwrite(lines(spark, a=1, b=1, c=2, d=2, e=3))
+    rename, arrived = files.rename, []
+
+    def crash_after_some_moves(spark, path, new_path):
+        if not path.endswith("_RECORD"):
+            if len(arrived) == moves:
+                raise ConnectionError("made-up loss of the cluster")
+            arrived.append(Path(new_path))
+        rename(spark, path, new_path)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(staging, "MIN_MOVED_BYTES", 0)
+        patched.setattr(files, "rename", crash_after_some_moves)
+        table.upsert(lines(spark, b=1, f=2), ["order_id"], lines(spark, b=1, d=1, e=1, f=1))
+    assert orders(spark, lake) == "abcf"
+    Lake(spark, lake.base).silver().recover()
+    assert orders_in_files(table) == "abcf" and set(arrived) <= data_files(table)
+
+
 def test_a_rerun_finishes_an_interrupted_compaction(spark, lake, crash_in_the_swap):
     table = lake.silver(partition_by=MONTH)
     for _ in range(3):

@@ -45,6 +45,15 @@ def test_gold_follows_the_changed_months_and_a_rerun_writes_nothing(spark, lake,
     assert all_files(lake) == before
 
 
+def test_the_stored_totals_do_not_grow_with_orders_or_customers(spark, lake):
+    history = [line(order_id=str(n % 10), customer_name=str(n % 4)) for n in range(40)]
+    history += [line(order_id=None), line(order_id="1", customer_name="1", order_date="2024-04-01")]
+    build_silver(raw(spark, history), lake.silver(partition_by=MONTH))
+    update_lake(lake)
+    assert gold.SUMMARY.read(lake).first() == (840.0, 210.0, 84, 5, 10)
+    assert lake.state("month_totals").read().count() == 2 * len(gold.SHARED_GRAINS)
+
+
 def test_star_keys_are_stable_and_null_matches_null(spark, lake, tmp_path):
     build_silver(raw(spark, [line(state=None), line(state=None), line(city="Zed")]), lake.silver())
     star = StarSchema(lake)

@@ -7,7 +7,7 @@ stopped anywhere is finished by the next.
 """
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import partial
 
@@ -34,9 +34,7 @@ from tillhouse.sources.workspace import materialize
 # A day with more delivered lines than this is appended by several tasks.
 LINES_PER_TASK = 2_000_000
 
-# Distinct counts do not add up over months, so each month keeps its customers and its orders.
-_CUSTOMERS, _ORDERS = (*MONTH, "customer_name"), (*MONTH, "order_id")
-_GRAINS = (*(tuple(dict.fromkeys(MONTH + g)) for g in gold.SHARED_GRAINS), _CUSTOMERS, _ORDERS)
+_GRAINS = tuple(tuple(dict.fromkeys(MONTH + grain)) for grain in gold.SHARED_GRAINS)
 
 
 def update_lake(
@@ -63,10 +61,13 @@ def update_lake(
     signatures = dict(silver.file_statistics().select("folder", "signature").collect())
     version = hashlib.sha256(repr(sorted(signatures.items())).encode()).hexdigest()
     month_totals = lake.state("month_totals", partition_by=MONTH)
-    changed = _update_month_totals(silver, signatures, month_totals)
+    month_orders = lake.state("month_orders", partition_by=MONTH)
+    summaries = ((month_totals, _totals_of), (month_orders, _orders_of))
+    updates = (partial(_update_months, silver, signatures, *summary) for summary in summaries)
+    changed = sorted(set().union(*run_concurrently(lake.spark, updates)))
     if outdated := [t for t in gold.GOLD_TABLES if not lake.gold(t.name).holds(version)]:
-        stored = month_totals.read()
-        run_concurrently(lake.spark, (partial(_store, t, stored, lake, version) for t in outdated))
+        stored = (month_totals.read(), month_orders.read())
+        run_concurrently(lake.spark, (partial(_store, t, *stored, lake, version) for t in outdated))
 
     years = tuple(years)
     edition = hashlib.sha256(repr((version, years)).encode()).hexdigest()
@@ -76,28 +77,39 @@ def update_lake(
     return changed
 
 
-def _update_month_totals(
-    silver: PartitionedTable, signatures: dict[str, str], month_totals: PartitionedTable
+def _totals_of(lines: DataFrame) -> DataFrame:
+    return gold.grain_totals(as_facts(lines), _GRAINS)
+
+
+def _orders_of(lines: DataFrame) -> DataFrame:
+    # Distinct counts do not add up over months, so each month keeps its customers and its orders.
+    # They far outnumber its totals, and so are stored apart, without any other column.
+    return lines.select(*MONTH, "customer_name", "order_id").distinct()
+
+
+def _update_months(
+    silver: PartitionedTable,
+    signatures: dict[str, str],
+    summary: PartitionedTable,
+    summarise: Callable[[DataFrame], DataFrame],
 ) -> list[str]:
-    month_totals.recover()
-    known = month_totals.file_statistics().select("folder").collect()
+    summary.recover()
+    known = summary.file_statistics().select("folder").collect()
     wanted = {folder: "gone" for (folder,) in known} | signatures
-    changed = sorted(f for f, stamp in wanted.items() if not month_totals.partition(f).holds(stamp))
+    changed = sorted(f for f, stamp in wanted.items() if not summary.partition(f).holds(stamp))
     if changed or not known:
-        fresh = gold.grain_totals(as_facts(silver.read_partitions(changed)), _GRAINS)
-        month_totals.replace_partitions(fresh, changed)
+        summary.replace_partitions(summarise(silver.read_partitions(changed)), changed)
     for folder in changed:
-        month_totals.partition(folder).stamp(wanted[folder])
+        summary.partition(folder).stamp(wanted[folder])
     return changed
 
 
-def _store(table: gold.GoldTable, month_totals: DataFrame, lake: Lake, version: str) -> None:
-    if table.is_additive:
-        facts = gold.at_grain(month_totals, _GRAINS, table.keys)
-    else:
-        orders = gold.at_grain(month_totals, _GRAINS, _ORDERS).drop(*MEASURES)
-        customers = gold.at_grain(month_totals, _GRAINS, _CUSTOMERS)
-        facts = customers.unionByName(orders, allowMissingColumns=True)
+def _store(
+    table: gold.GoldTable, month_totals: DataFrame, orders: DataFrame, lake: Lake, version: str
+) -> None:
+    facts = gold.at_grain(month_totals, _GRAINS, table.keys)
+    if not table.is_additive:
+        facts = facts.select(*MEASURES).unionByName(orders, allowMissingColumns=True)
     table.store(table.roll_up(facts), lake, version)
 
 
