@@ -8,12 +8,15 @@ import pytest
 
 from tests.building import arrow, column, corrected, data_files, delivered, line, raw, silver, utc
 from tests.comparing import assert_same_rows, duck
+from tests.scanning import file_scans
 from tillhouse.cli import main
 from tillhouse.plans import gold
+from tillhouse.plans.incremental import apply_corrections
 from tillhouse.plans.silver import build_silver
 from tillhouse.plans.star import DIMENSIONS, StarSchema
 from tillhouse.plans.upkeep import append_day_by_day, silver_compaction, update_lake
 from tillhouse.schema import MONTH
+from tillhouse.sources import tables
 from tillhouse.sources.lake import Lake
 from tillhouse.specs import sql_for
 
@@ -54,6 +57,48 @@ def test_the_stored_totals_do_not_grow_with_orders_or_customers(spark, lake):
     assert lake.state("month_totals").read().count() == 2 * len(gold.SHARED_GRAINS)
 
 
+def assert_gold_equals_a_rebuild(lake):
+    lines = lake.silver().read()
+    for table in gold.GOLD_TABLES:
+        assert_same_rows(table.read(lake).collect(), table.compute(lines).collect())
+
+
+def test_an_update_shares_its_scans_and_keeps_nulls_and_repeats(spark, lake):
+    unlabelled = dict.fromkeys(["order_id", *gold.SHARED_GRAINS[0], *gold.SHARED_GRAINS[1]])
+    history = [line(order_date=day, **unlabelled) for day in ("2023-03-01", "2024-03-01")] * 2
+    history += [line(order_id="blank", product_name="", city=""), line(order_date="2022-01-01")]
+    table = lake.silver(partition_by=MONTH)
+    build_silver(raw(spark, history), table)
+    fixes = [corrected(n, 1, utc(2024, 4, n), sales=str(n)) for n in (1, 2, 2)]
+    apply_corrections(raw(spark, fixes[:1]), table)
+    uploads = [delivered(1, 1, order_id=None), delivered(1, 2)] * 2
+
+    with file_scans(spark) as scans:
+        update_lake(lake, raw(spark, uploads), raw(spark, fixes))
+    assert gold.SUMMARY.read(lake).first() == (122.0, 35.0, 14, 1, 2)
+    assert_gold_equals_a_rebuild(lake)
+    most = {"month_totals": 2, "month_orders": 1, "correction_journal": 3}
+    assert {name: sum(name in scan for scan in scans) for name in most} == most
+
+
+def test_month_summaries_that_a_failure_loses_are_computed_again(spark, lake, monkeypatch):
+    history = [line(order_id="old", order_date="2021-05-01"), line()]
+    build_silver(raw(spark, history), lake.silver(partition_by=MONTH))
+    update_lake(lake)
+    replace = tables.replace_directly
+
+    def lose_the_folders(rows, *place):
+        replace(rows.limit(0), *place)
+        raise ConnectionError("made-up loss of the cluster")
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(tables, "replace_directly", lose_the_folders)
+        update_lake(lake, raw(spark, [delivered(1, 1, order_id="new")]))
+    reopened = Lake(spark, lake.base)
+    assert update_lake(reopened) == ["Year=2024/Month=3"]
+    assert gold.SUMMARY.read(reopened).first() == (60.0, 15.0, 6, 1, 3)
+
+
 def test_star_keys_are_stable_and_null_matches_null(spark, lake, tmp_path):
     build_silver(raw(spark, [line(state=None), line(state=None), line(city="Zed")]), lake.silver())
     star = StarSchema(lake)

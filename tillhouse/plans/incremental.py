@@ -58,7 +58,7 @@ def apply_corrections(
         if news.isEmpty():
             return
         earlier = lookup(journal.read(), news.select("order_id").distinct(), ["order_id"], "semi")
-        versions = versions.unionByName(earlier, allowMissingColumns=True)
+        versions = versions.unionByName(materialize(earlier), allowMissingColumns=True)
     winners = materialize(newest_versions(versions, "is_new").where("is_new").select(*VERSION))
     lines = amendments.anonymised(clean_lines(lookup(versions, winners, VERSION, "semi"), policy))
     silver.upsert(lines.to(silver.read().schema), ["order_id"], replaced_keys=winners)

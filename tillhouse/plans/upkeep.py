@@ -19,7 +19,7 @@ from tillhouse.functions.dates import utc_day
 from tillhouse.functions.money import dollars
 from tillhouse.operators.cleaning import STANDARD, CleaningPolicy, clean_lines
 from tillhouse.operators.partitioning import dealt_out
-from tillhouse.operators.rollups import MEASURES, as_facts, totals
+from tillhouse.operators.rollups import MEASURES, as_facts, sums, totals
 from tillhouse.plans import gold
 from tillhouse.plans.dashboard import dashboard_table, publish_dashboard
 from tillhouse.plans.feeds import REPORT_YEARS
@@ -29,7 +29,7 @@ from tillhouse.schema import DELIVERY_LINE, MONTH
 from tillhouse.sources.inputs import read_bronze, read_input
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import TARGET_FILE_BYTES, PartitionedTable
-from tillhouse.sources.workspace import materialize
+from tillhouse.sources.workspace import materialize, scratch_scope
 
 # A day with more delivered lines than this is appended by several tasks.
 LINES_PER_TASK = 2_000_000
@@ -66,8 +66,7 @@ def update_lake(
     updates = (partial(_update_months, silver, signatures, *summary) for summary in summaries)
     changed = sorted(set().union(*run_concurrently(lake.spark, updates)))
     if outdated := [t for t in gold.GOLD_TABLES if not lake.gold(t.name).holds(version)]:
-        stored = (month_totals.read(), month_orders.read())
-        run_concurrently(lake.spark, (partial(_store, t, *stored, lake, version) for t in outdated))
+        _update_gold(outdated, month_totals.read(), month_orders.read(), lake, version)
 
     years = tuple(years)
     edition = hashlib.sha256(repr((version, years)).encode()).hexdigest()
@@ -98,16 +97,36 @@ def _update_months(
     wanted = {folder: "gone" for (folder,) in known} | signatures
     changed = sorted(f for f, stamp in wanted.items() if not summary.partition(f).holds(stamp))
     if changed or not known:
-        summary.replace_partitions(summarise(silver.read_partitions(changed)), changed)
+        # A month that a failure leaves without its stamp is simply computed from silver again.
+        rows = summarise(silver.read_partitions(changed))
+        summary.replace_partitions(rows, changed, staged=False)
     for folder in changed:
         summary.partition(folder).stamp(wanted[folder])
     return changed
 
 
+@scratch_scope()
+def _update_gold(
+    tables: list[gold.GoldTable], monthly: DataFrame, orders: DataFrame, lake: Lake, version: str
+) -> None:
+    # The months of each place and product are added up once, for all tables. The first grain is
+    # small and keeps its months, so only a table of places or products by month needs ``monthly``.
+    kept_months = {name: F.when(F.col("grain") == 0, F.col(name)) for name in MONTH}
+    keys = [name for name in monthly.columns if name not in MEASURES]
+    added_up = monthly.withColumns(kept_months).groupBy(*keys).agg(*sums())
+    shared = materialize(added_up, partition_by=["grain"])
+
+    def store(table: gold.GoldTable) -> None:
+        by_month = set(table.keys) & set(MONTH) and set(table.keys) - set(_GRAINS[0])
+        _store(table, monthly if by_month else shared, orders, lake, version)
+
+    run_concurrently(lake.spark, (partial(store, table) for table in tables))
+
+
 def _store(
-    table: gold.GoldTable, month_totals: DataFrame, orders: DataFrame, lake: Lake, version: str
+    table: gold.GoldTable, grain_totals: DataFrame, orders: DataFrame, lake: Lake, version: str
 ) -> None:
-    facts = gold.at_grain(month_totals, _GRAINS, table.keys)
+    facts = gold.at_grain(grain_totals, _GRAINS, table.keys)
     if not table.is_additive:
         facts = facts.select(*MEASURES).unionByName(orders, allowMissingColumns=True)
     table.store(table.roll_up(facts), lake, version)
