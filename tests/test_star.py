@@ -1,9 +1,19 @@
-"""The star schema when its dimensions have outgrown a broadcast."""
+"""How the star schema finds its members, also when its dimensions have outgrown a broadcast."""
 
-from tests.building import line, silver
+from posixpath import dirname
+
+import pytest
+
+from tests.building import delivered, line, raw, silver
 from tests.comparing import assert_same_rows
+from tests.scanning import file_scans
 from tillhouse.operators import joins
-from tillhouse.plans.star import StarSchema
+from tillhouse.plans.star import DIMENSIONS, StarSchema
+from tillhouse.sources.lake import Lake
+from tillhouse.sources.tables import Table
+from tillhouse.sources.workspace import materialize
+
+KEYS = [f"{name}_key" for name in DIMENSIONS]
 
 
 def shuffled_rows(plan):
@@ -26,3 +36,39 @@ def test_only_the_facts_of_rare_members_are_shuffled(spark, lake, monkeypatch, s
     found = [tuple(row[name] for name in shared) for row in rows]
     assert_same_rows(found, lines.select(shared).collect())
     assert 0 < shuffled_rows(result._jdf.queryExecution().executedPlan()) < 100
+
+
+@pytest.mark.parametrize(("limit", "joining_scans"), [(2**24, 1), (400, 2)])
+def test_one_scan_finds_and_counts_all_members(spark, lake, monkeypatch, limit, joining_scans):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    rows = [delivered(1, n, customer_name=name) for n, name in enumerate("aaabcdefghijkl")]
+    lines = materialize(silver(spark, rows))
+    with file_scans(spark) as scans:
+        facts = StarSchema(lake)._facts_of(lines, 1).collect()
+    assert sorted(fact.customer_key for fact in facts) == [1, 1, *range(1, 13)]
+    folder = dirname(lines.inputFiles()[0]).removeprefix("file://")
+    assert sum(folder in scan for scan in scans) == 1 + joining_scans
+
+
+def test_null_and_empty_members_are_numbered_in_order_even_after_a_stop(spark, lake, monkeypatch):
+    nowhere, blank = dict.fromkeys(DIMENSIONS["place"]), dict.fromkeys(DIMENSIONS["place"], "")
+    odd = line(order_id=None, customer_segment=None, product_category=None, **nowhere)
+    history = silver(spark, [line(), odd, odd])
+    append = Table.append
+
+    def crash_before_the_places(table, rows):
+        if "place_key" in rows.columns:
+            raise ConnectionError("made-up loss of the cluster")
+        return append(table, rows)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Table, "append", crash_before_the_places)
+        StarSchema(lake).load_history(history)
+    star = StarSchema(Lake(spark, lake.base))
+    star.load_history(history)
+    uploads = [delivered(1, 1, **nowhere), delivered(1, 2, customer_name="", **blank)]
+    star.load_deliveries(raw(spark, uploads * 2), 2)
+
+    expected = [(1, 1, 1, 1), (1, 1, 1, 1), (1, 2, 2, 2), (2, 2, 2, 1), (2, 3, 2, 3)]
+    assert_same_rows(star.read().select("load_no", *KEYS).collect(), expected)
+    assert [star.dimension(name).read().count() for name in DIMENSIONS] == [3, 2, 3]

@@ -5,8 +5,9 @@ facts that use them, which lets a load that stopped halfway simply be run again.
 """
 
 from functools import partial
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_concurrently
@@ -31,6 +32,10 @@ _FIGURES = ("order_id", "order_date", "order_quantity", "sales", "profit")
 _ATTRIBUTES = tuple(column for columns in DIMENSIONS.values() for column in columns)
 _HISTORY = "history"
 
+# The members of all dimensions are found and numbered together, in columns that they share.
+_NUMBERS = {name: number for number, name in enumerate(DIMENSIONS, start=1)}
+_LABELS = tuple(f"label_{n}" for n in range(max(map(len, DIMENSIONS.values()))))
+
 
 class StarSchema:
     """The four tables in a lake's ``star`` folder."""
@@ -70,13 +75,15 @@ class StarSchema:
         return rows.select("load_no", *_FIGURES, *members)
 
     def _facts_of(self, lines: DataFrame, load_no: int) -> DataFrame:
-        additions = (partial(self._add_members, name, lines) for name in DIMENSIONS)
-        run_concurrently(self._lake.spark, additions)
+        members = materialize(_members_of(lines), partition_by=["dimension"])
+        self._add_members(members)
         facts = lines
         for name, columns in reversed(DIMENSIONS.items()):
             member = F.struct(*columns).alias("member")
-            described, uses = facts.select("*", member).drop(*columns), lines.select(member)
-            facts = split_lookup(described, self._keys(name), ["member"], uses).drop("member")
+            described = facts.select("*", member).drop(*columns)
+            uses = _only(name, members).select(member, "lines")
+            keyed = split_lookup(described, self._keys(name), ["member"], uses, weight="lines")
+            facts = keyed.drop("member")
         keys = (f"{name}_key" for name in DIMENSIONS)
         return facts.select(*_FIGURES, *DELIVERY_LINE, *keys, F.lit(load_no).alias("load_no"))
 
@@ -85,14 +92,45 @@ class StarSchema:
         member = F.struct(*DIMENSIONS[name]).alias("member")
         return self.dimension(name).read().select(member, f"{name}_key")
 
-    def _add_members(self, name: str, lines: DataFrame) -> None:
-        columns, known = DIMENSIONS[name], self._keys(name)
-        (last_key,) = known.agg(F.zeroifnull(F.max(f"{name}_key"))).first()
-        offered = lines.select(*columns).distinct().select(F.struct(*columns).alias("member"))
-        new = offered.join(known, "member", "anti").select("member.*", F.lit(1).alias("count"))
-        key = (F.col("running_count") + last_key).alias(f"{name}_key")
-        numbered = with_running_totals(new, [], columns, ["count"])
-        self.dimension(name).append(numbered.select(key, *columns))
+    def _add_members(self, offered: DataFrame) -> None:
+        member = F.struct("dimension", *_LABELS).alias("member")
+        new, last_keys = offered.select(member), dict.fromkeys(DIMENSIONS, 0)
+        if stored := [name for name in DIMENSIONS if self.dimension(name).exists()]:
+            known = self._lake.read_together("star", stored)
+            highest = (F.zeroifnull(F.max(f"{name}_key")).alias(name) for name in stored)
+            last_keys |= known.agg(*highest).first().asDict()
+            numbers = (F.when(F.col("table_name") == name, _NUMBERS[name]) for name in stored)
+            new = new.join(_labelled(known, F.coalesce(*numbers)).select(member), "member", "anti")
+        new = new.select("member.*", F.lit(1).alias("count"))
+        counted = with_running_totals(new, ["dimension"], _LABELS, ["count"])
+        numbered = materialize(counted.drop("count", "total_count"), partition_by=["dimension"])
+
+        def append(name: str) -> None:
+            key = (F.col("running_count") + last_keys[name]).alias(f"{name}_key")
+            self.dimension(name).append(_only(name, numbered).select(key, *DIMENSIONS[name]))
+
+        run_concurrently(self._lake.spark, (partial(append, name) for name in DIMENSIONS))
+
+
+def _labelled(rows: DataFrame, dimension: Column) -> DataFrame:
+    """The number of a ``dimension`` and, as ``_LABELS``, its columns. Spare labels are null."""
+    labels = []
+    for label, columns in zip(_LABELS, zip_longest(*DIMENSIONS.values())):
+        choices = ", ".join(column if column in rows.columns else "NULL" for column in columns)
+        labels.append(f"elt(dimension, {choices}) AS {label}")
+    return rows.withColumn("dimension", dimension).selectExpr("dimension", *labels)
+
+
+def _members_of(lines: DataFrame) -> DataFrame:
+    """The members of all dimensions, each with its number of ``lines``, from one scan."""
+    members = _labelled(lines, F.explode(F.lit(list(_NUMBERS.values()))))
+    return members.groupBy("dimension", *_LABELS).agg(F.count("*").alias("lines"))
+
+
+def _only(name: str, members: DataFrame) -> DataFrame:
+    """The members of one dimension, with its own column names in place of the labels."""
+    own = members.where(F.col("dimension") == _NUMBERS[name])
+    return own.withColumnsRenamed(dict(zip(_LABELS, DIMENSIONS[name])))
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
