@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import line, silver
 from tests.comparing import assert_same_rows
 from tillhouse.analytics.drilldown import CUBE_DIMENSIONS, cube, place_rollup
+from tillhouse.operators.rollups import rollup_with_distinct
 
 
 @pytest.fixture
@@ -49,3 +50,40 @@ def test_the_drill_down_holds_no_order_once_per_level(lines):
     assert_same_rows(result.select(*places, "sales", "orders").collect(), plain.collect())
     by_order = [keys for keys in aggregation_keys(result) if "order_id" in keys]
     assert all(keys == {"order_id", *places} for keys in by_order)
+
+
+def shuffled_bytes(plan):
+    own = plan.metrics().get("shuffleBytesWritten")
+    below = (plan.children().apply(n) for n in range(plan.children().size()))
+    return ([own.get().value()] if own.isDefined() else []) + sum(map(shuffled_bytes, below), [])
+
+
+def test_the_shuffle_by_customer_carries_no_amounts(spark, setting):
+    def bytes_with(amount):
+        customers = spark.range(20_000, numPartitions=2).selectExpr(
+            "string(id) AS customer_name",
+            "'North' AS region",
+            "2024 AS year",
+            f"int({amount}) AS order_quantity",
+            f"{amount} / 100 AS sales",
+            f"{amount} / 25 AS profit",
+        )
+        with setting("spark.sql.adaptive.enabled", "false"):
+            result = cube(customers, ["year", "region"])
+            assert {(row.lines, row.customers) for row in result.collect()} == {(20_000, 20_000)}
+        _, by_customer, _ = shuffled_bytes(result._jdf.queryExecution().executedPlan())
+        return by_customer
+
+    assert bytes_with("pmod(hash(id), 999983)") < 1.05 * bytes_with("100")
+
+
+@pytest.mark.parametrize("kept", ["true", "order_id IS NULL", "false"])
+def test_lines_without_a_counted_value_and_repeats_are_summed_once_each(lines, kept):
+    repeated = lines.union(lines).where(kept)
+    grains = {0: ["region", "city"], 1: ["region"], 2: ["city"], 3: []}
+    result = rollup_with_distinct(repeated, grains, counted="order_id")
+    plain = repeated.cube("region", "city").agg(
+        F.grouping_id(), F.count("*"), F.sum("order_quantity"), F.count_distinct("order_id")
+    )
+    found = result.select("region", "city", "grain", "lines", "quantity", "distinct")
+    assert_same_rows(found.collect(), plain.collect())

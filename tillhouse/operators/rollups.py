sales_cube: shuffle customers without their measures

Symptom: The cube shuffled more than twice its input, as every customer's rows took four measures along into the shuffle that only serves to count customers.
Evidence: On the large input that shuffle wrote 45 of 98 MB, and the stage behind it, which sorted those measures once per grain, took 28 of 36 CPU seconds.
Fix: The same scan now adds up the measures per finest group, and each such total travels as one row of its own. Customers carry only their groups. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 642 -> 540 s, shuffle 0.96 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 38 -> 26 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2914 -> 2289 s, shuffle 5.84 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 63 -> 58 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 603 -> 419 s, shuffle 0.84 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -65,18 +65,17 @@ def rollup_with_distinct(silver: DataFrame, grains: Grains, counted: str) -> Dat
     finest group before it meets one task.
     """
     dimensions = list(dict.fromkeys(name for grain in grains.values() for name in grain))
-    finest = totals(silver, counted, *dimensions).repartition(counted)
     nested = all(set(grain) == set(dimensions[: len(grain)]) for grain in grains.values())
     copies = _nested_copies if nested else _crossed_copies
     return (
-        copies(finest, grains, dimensions, counted)
+        copies(silver, grains, dimensions, counted)
         .groupBy("grain", *dimensions)
         .agg(*sums(), F.count_if(F.col("is_first") & F.isnotnull(counted)).alias("distinct"))
     )
 
 
 def _nested_copies(
-    finest: DataFrame, grains: Grains, dimensions: Sequence[str], counted: str
+    silver: DataFrame, grains: Grains, dimensions: Sequence[str], counted: str
 ) -> DataFrame:
     """For the levels of a hierarchy, one sort puts a value's rows of any group side by side."""
 
@@ -85,13 +84,14 @@ def _nested_copies(
         repeats = " AND ".join(f"_before.{name} <=> {name}" for name in (counted, *grain))
         return F.struct(F.lit(label).alias("grain"), *group, F.expr(f"NOT ({repeats}) AS is_first"))
 
+    finest = totals(silver, counted, *dimensions).repartition(counted)
     in_order = Window.partitionBy(counted).orderBy(*dimensions or [counted])
     paired = finest.withColumn("_before", F.lag(F.struct(counted, *dimensions)).over(in_order))
     return paired.select(counted, *MEASURES, F.inline(F.array(*map(copy, grains, grains.values()))))
 
 
 def _crossed_copies(
-    finest: DataFrame, grains: Grains, dimensions: Sequence[str], counted: str
+    silver: DataFrame, grains: Grains, dimensions: Sequence[str], counted: str
 ) -> DataFrame:
     """For any grains, the rows of one value, which must fit in memory, are sorted anew for each."""
     choices = (
@@ -99,20 +99,34 @@ def _crossed_copies(
         for label, grain in grains.items()
     )
 
-    def coarsened(row: Column) -> Column:
-        group = (F.when(F.col("kept")[n], row[d]).alias(d) for n, d in enumerate(dimensions))
-        return F.struct(F.struct(*group).alias("group"), row["measures"].alias("measures"))
+    def coarsened(group: Column) -> Column:
+        parts = (F.when(F.col("kept")[n], group[d]).alias(d) for n, d in enumerate(dimensions))
+        return F.struct(*parts)
 
-    def marked(row: Column, place: Column) -> Column:
-        repeats = row["group"].eqNullSafe(F.get("copies", place - 1)["group"])
-        return row.withField("is_first", ~repeats)
+    def is_first(group: Column, place: Column) -> Column:
+        return ~group.eqNullSafe(F.get("copies", place - 1))
 
-    whole_row = F.struct(*dimensions, F.struct(*MEASURES).alias("measures"))
+    # Each group's measures stay a row of their own, so that they do not all meet in one task.
+    finest_group = F.struct(*dimensions)
+    owner = (counted, F.when(F.isnull(counted), finest_group))
     return (
-        finest.groupBy(counted)
-        .agg(F.collect_list(whole_row).alias("own"))
-        .select("*", F.inline(F.array(*choices)))
-        .select(counted, "grain", F.sort_array(F.transform("own", coarsened)).alias("copies"))
-        .select(counted, "grain", F.inline(F.transform("copies", marked)))
-        .select(counted, "grain", "group.*", "measures.*", "is_first")
+        _values_and_totals(silver, dimensions, counted)
+        .repartition(*owner)
+        .groupBy(*owner)
+        .agg(F.collect_list(finest_group).alias("own"), F.first("measures").alias("measures"))
+        .select(counted, "measures", "own", F.inline(F.array(*choices)))
+        .withColumn("copies", F.sort_array(F.transform("own", coarsened)))
+        .select(counted, "measures", "grain", F.inline(F.filter("copies", is_first)))
+        .select(counted, "grain", *dimensions, "measures.*", F.lit(True).alias("is_first"))
     )
+
+
+def _values_and_totals(silver: DataFrame, dimensions: Sequence[str], counted: str) -> DataFrame:
+    """Per finest group, from one scan: a row for each counted value, and one with a null for it.
+
+    Only the latter has ``measures``, those of the whole group, so the values travel without them.
+    """
+    value_and_null = F.explode(F.array_distinct(F.array(counted, F.lit(None))))
+    finest = totals(silver.withColumn(counted, value_and_null), counted, *dimensions)
+    measures = F.when(F.isnull(counted), F.struct(*MEASURES))
+    return finest.select(counted, *dimensions, measures.alias("measures"))
